@@ -1,0 +1,21 @@
+"""Helpers for putting column names into SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, safe for dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def struct_of(names: Iterable[str]) -> str:
+    """The named columns as one struct. Structs compare field by field, nulls first."""
+    return f"struct({', '.join(map(quoted, names))})"
+
+
+def differing_fields(left: str, right: str, names: Iterable[str]) -> str:
+    """The names, joined by commas, of the fields in which two structs differ. Null equals only null."""
+    checks = (f"IF({left}.{name} <=> {right}.{name}, NULL, '{name}')" for name in names)
+    return f"concat_ws(',', {', '.join(checks)})"

@@ -1,0 +1,37 @@
+"""Support for the few steps that Spark has no function for, which run as Python over Arrow batches."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from quaybook.schemas import record
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so that executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def map_content(files: DataFrame, name: str, kind: DataType, convert: Callable[[bytes], Any]) -> DataFrame:
+    """Replace the binary column `content` with a column of what `convert` makes of each file."""
+    arrow_type = to_arrow_type(kind)
+
+    def convert_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            values = pa.array([convert(content.as_py()) for content in batch["content"]], arrow_type)
+            yield batch.drop_columns(["content"]).append_column(name, values)
+
+    return files.mapInArrow(convert_batches, record(files.drop("content").schema, **{name: kind}))
+
+
+ship_with_tasks(__name__)

@@ -1,0 +1,53 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is not so
+when the lookup side is an aggregate on the join key, which is the usual case here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SLICE = 250_000
+# Only this many keys are spread, which bounds the broadcast. Any other key holds under 1/10,000 of the
+# rows, and is joined in the ordinary way.
+MAX_HOT_KEYS = 10_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """`rows.join(lookup, key, how)` for a lookup with one row per key, as an inner, left, semi or anti join.
+
+    A lookup within the broadcast limit is left to Spark. Otherwise the rows of each hot key are dealt into
+    slices by the `spread_by` columns, and that key's lookup row is copied to each of its slices. `rows`
+    is read twice then, so it should be cheap or materialized.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(key), how)
+
+    fingerprint = F.xxhash64(*key).alias("_fingerprint")
+    hot = (
+        rows.groupBy(fingerprint)
+        .agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS _slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), "_fingerprint")
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def sliced(side: DataFrame, slice_number: str) -> DataFrame:
+        sized = side.select("*", fingerprint).join(F.broadcast(hot), "_fingerprint", "left")
+        return sized.selectExpr("* EXCEPT (_fingerprint, _slices)", f"{slice_number} AS _slice")
+
+    dealt = sliced(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
+    copied = sliced(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return dealt.join(copied, [*key, "_slice"], how).drop("_slice")

@@ -1,0 +1,50 @@
+"""Joining jobs to their stored files, and reading the pages among them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaybook.operators.events import flatten_entities, flatten_events, list_items
+from quaybook.operators.skew import fits_broadcast
+from quaybook.schemas import LISTED_ENTITY, LISTED_EVENT
+from quaybook.sources.json_pages import parse_page_ids, parse_pages
+
+# A path up to its last underscore names a source, an endpoint and a day. Such a shelf is hashed to 20 bits,
+# so any set of shelves is at most a million integers.
+_SHELF = "shiftrightunsigned(hash(left(file_path, length(file_path) - length(substring_index(file_path, '_', -1)))), 12)"
+
+
+def attach_objects(wanted: DataFrame, objects: DataFrame) -> DataFrame:
+    """The inner join on `file_path`, moving as little content as it can.
+
+    While `wanted` is small enough to broadcast, no content is shuffled. Beyond that, only the objects on
+    the shelves of wanted paths are.
+    """
+    if not fits_broadcast(wanted):
+        shelves = wanted.selectExpr(f"{_SHELF} AS _shelf").distinct()
+        objects = objects.join(F.broadcast(shelves), F.expr(f"{_SHELF} = _shelf"), "left_semi")
+    return wanted.join(objects, "file_path")
+
+
+def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each job that has an object, with the object's `content`."""
+    wanted = jobs.selectExpr(*dict.fromkeys([*columns, "file_path"]))
+    return attach_objects(wanted, objects.selectExpr("file_path", "content")).selectExpr(*columns, "content")
+
+
+def stored_events(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
+    """One row per event on the jobs' good pages: the named job columns, `list_position` and the event columns."""
+    pages = parse_pages(stored_files(jobs, objects, *columns), "events", LISTED_EVENT)
+    return flatten_events(list_items(pages.drop("reason")))
+
+
+def stored_entities(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns: str) -> DataFrame:
+    """The same as `stored_events`, for the attractions or the venues."""
+    pages = parse_pages(stored_files(jobs, objects, *columns), endpoint, LISTED_ENTITY)
+    return flatten_entities(list_items(pages.drop("reason")))
+
+
+def stored_ids(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns: str) -> DataFrame:
+    """One row per job with a good page: the named job columns and the `ids` on the page, in list order."""
+    return parse_page_ids(stored_files(jobs, objects, *columns), endpoint).where("reason IS NULL").drop("reason")

@@ -1,0 +1,48 @@
+"""The few file operations that DataFrame writers lack, on whatever file system Spark uses for a path."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders directly in `path`."""
+        entries = self._fs.listStatus(self._path(path)) if self.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file. An existing one is an error."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def move(self, source: str, target: str) -> bool:
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        return self._fs.rename(self._path(source), destination)
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder. Only for one that the caller has itself just made, under a generated name."""
+        self._fs.delete(self._path(folder), True)

@@ -1,0 +1,91 @@
+"""Intermediate results, written to the shared folder that `spark.checkpoint.dir` names.
+
+Writing a result cuts its lineage, survives the loss of any executor, and tells the optimizer its size.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quaybook.storage.filesystem import FileSystem
+
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quaybook-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block in one new folder, and remove that folder at the end.
+
+    Outside any scope, intermediate results stay, because the DataFrames handed to the caller read them.
+    """
+    folder = new_folder(spark, "scratch")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        FileSystem(spark, folder).discard(folder)
+
+
+@dataclass(frozen=True)
+class Saved:
+    """Rows that were written to a folder, and the figures gathered while writing them."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    metrics: Mapping[str, Any]
+
+    @property
+    def count(self) -> int:
+        return self.metrics["count"]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+
+def save(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = (), **metrics: str) -> Saved:
+    """Write rows to a new folder, a scratch one by default. `metrics` are aggregates to compute on the way."""
+    spark = rows.sparkSession
+    folder = folder or f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    observation = Observation()
+    aggregates = [F.expr(f"{value} AS {name}") for name, value in {"count": "count(1)", **metrics}.items()]
+    writer = rows.observe(observation, *aggregates).write
+    # Nothing learns of the folder before the write has returned, so it needs no success marker.
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    return Saved(spark, folder, rows.schema, observation.get)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from scratch."""
+    return save(rows).rows

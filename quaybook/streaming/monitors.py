@@ -1,0 +1,155 @@
+"""Streams that keep figures about fetches and workers' calls current.
+
+Each appends the arriving rows to a narrow log, and computes anew from that log just the results that
+those rows can touch. A late row therefore corrects the past, and a repeated one changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from quaybook.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, period_number
+from quaybook.operators.columns import derive, summarize
+from quaybook.operators.ordered import scan
+from quaybook.operators.replay import replayed_states
+from quaybook.operators.skew import join_lookup
+from quaybook.plans.lake import Lake
+from quaybook.schemas import BOOLEAN, LONG, STAGES, STRING, TIMESTAMP, record
+from quaybook.storage.scratch import Saved, materialize
+from quaybook.storage.table import Table
+from quaybook.streaming.runner import start_stream
+
+LATE_AFTER_SECONDS = 10 * 60
+STAGE_TIMEOUT_SECONDS = 15 * 60
+
+LOGGED_FETCH = record(
+    fetch_id=LONG, source_system=STRING, hour=LONG, failed=BOOLEAN, retried=BOOLEAN, late=BOOLEAN, body_bytes=LONG
+)
+FETCH_HOUR = record(
+    source_system=STRING,
+    window_start=TIMESTAMP,
+    responses=LONG,
+    failed_fetches=LONG,
+    retried_fetches=LONG,
+    late_responses=LONG,
+    body_bytes=LONG,
+)
+LOGGED_CALL = record(call_id=LONG, ingestion_id=STRING, stage=STRING, verb=STRING, called_at=TIMESTAMP)
+JOB_STATUS = record(
+    ingestion_id=STRING,
+    bronze_status=STRING,
+    silver_status=STRING,
+    applied_calls=LONG,
+    ignored_calls=LONG,
+    last_called_at=TIMESTAMP,
+)
+STAGE_OUTCOME = record(
+    call_id=LONG, ingestion_id=STRING, stage=STRING, outcome=STRING, end_call_id=LONG, elapsed_micros=LONG
+)
+
+
+def fetch_hours(lake: Lake) -> Table:
+    return lake.table("fetch_hours", FETCH_HOUR, ["source_system", "window_start"])
+
+
+def job_statuses(lake: Lake) -> Table:
+    return lake.table("job_statuses", JOB_STATUS, ["ingestion_id"])
+
+
+def stage_outcomes(lake: Lake) -> Table:
+    return lake.table("stage_outcomes", STAGE_OUTCOME, ["call_id"])
+
+
+def start_fetch_monitor(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep `fetch_hours` at the volume, failures, retries and lateness of each source and hour of fetching."""
+
+    def step(lake: Lake, batch: DataFrame, _: int) -> None:
+        log = lake.table("fetch_log", LOGGED_FETCH)
+        described = derive(
+            batch,
+            hour=period_number("fetched_at", SECONDS_PER_HOUR),
+            failed="body IS NULL",
+            retried="attempts > 1",
+            late=f"{micros_between('fetched_at', 'received_at')} > {LATE_AFTER_SECONDS * MICROS_PER_SECOND}",
+            body_bytes="coalesce(length(body), 0L)",
+        )
+        arrived = log.append(described, low="min(hour)", high="max(hour)")
+        key = ["source_system", "hour"]
+        touched = arrived.rows.selectExpr(*key).distinct()
+        fetches = join_lookup(_near(log, "hour", arrived), touched, key, "left_semi", spread_by=["fetch_id"])
+        hours = summarize(
+            fetches.distinct(),
+            ["source_system", f"timestamp_seconds(hour * {SECONDS_PER_HOUR}) AS window_start"],
+            responses="count(1)",
+            failed_fetches="count_if(failed)",
+            retried_fetches="count_if(retried)",
+            late_responses="count_if(late)",
+            body_bytes="sum(body_bytes)",
+        )
+        fetch_hours(lake).upsert(hours)
+
+    return start_stream(lake, "fetch_monitor", responses, step, every)
+
+
+def start_status_monitor(lake: Lake, calls: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep `job_statuses` at what each called job's statuses are after all its calls so far, taken in order.
+
+    The ledger gives the statuses before the first call, and is not changed.
+    """
+
+    def step(lake: Lake, batch: DataFrame, _: int) -> None:
+        log = lake.table("call_log", LOGGED_CALL)
+        touched = log.append(batch.where("ingestion_id IS NOT NULL")).rows.select("ingestion_id").distinct()
+        history = join_lookup(log.read(), touched, ["ingestion_id"], "left_semi", spread_by=["call_id"])
+        job_statuses(lake).upsert(replayed_states(lake.ledger.read(), history))
+
+    return start_stream(lake, "status_monitor", calls, step, every)
+
+
+def start_timeout_monitor(lake: Lake, calls: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep `stage_outcomes` at how each start ended. It stands as `timed_out` until an end in time arrives."""
+
+    def step(lake: Lake, batch: DataFrame, _: int) -> None:
+        # Time is cut into slots as long as the timeout, so a start's end lies in its own slot or the next.
+        log = lake.table("stage_call_log", record(LOGGED_CALL, slot=LONG))
+        watched = batch.where(f"ingestion_id IS NOT NULL AND stage IN {STAGES} AND verb IN ('start', 'complete', 'fail')")
+        slotted = derive(watched, slot=period_number("called_at", STAGE_TIMEOUT_SECONDS))
+        arrived = log.append(slotted, low="min(slot) - 1", high="max(slot) + 1")
+        slots = summarize(
+            derive(arrived.rows, step="explode(array(-1, 0, 1))"),
+            ["ingestion_id", "stage", "slot + step AS slot"],
+            may_change="min(step) <= 0",
+        )
+        key = ["ingestion_id", "stage", "slot"]
+        nearby = join_lookup(_near(log, "slot", arrived), slots, key, "inner", spread_by=["call_id"])
+        stage_outcomes(lake).upsert(materialize(match_ends(nearby.distinct()).where("may_change")))
+
+    return start_stream(lake, "timeout_monitor", calls, step, every)
+
+
+def match_ends(calls: DataFrame) -> DataFrame:
+    """The starts among distinct start, complete and fail calls, each with the first end in time of its job and stage."""
+    # Going back in time, with ends before starts at equal times, the last end passed is the next to come.
+    backwards = {"time_back": "~unix_micros(called_at)", "is_start": "verb = 'start'", "id_back": "~call_id"}
+    passed = scan(
+        derive(calls, **backwards),
+        ["ingestion_id", "stage"],
+        list(backwards),
+        previous={"next_end": "IF(is_start, NULL, struct(call_id, verb, called_at))"},
+    )
+    elapsed = micros_between("called_at", "next_end.called_at")
+    in_time = f"{elapsed} <= {STAGE_TIMEOUT_SECONDS * MICROS_PER_SECOND}"
+    return derive(
+        passed.where("is_start"),
+        outcome=f"IF({in_time}, IF(next_end.verb = 'fail', 'failed', 'completed'), 'timed_out')",
+        end_call_id=f"IF({in_time}, next_end.call_id, NULL)",
+        elapsed_micros=f"IF({in_time}, {elapsed}, NULL)",
+    ).selectExpr(*calls.columns, "outcome", "end_call_id", "elapsed_micros")
+
+
+def _near(log: Table, column: str, arrived: Saved) -> DataFrame:
+    """The log's rows in the range of the arrived ones. Parquet statistics skip the rest of the log."""
+    if not arrived.count:
+        return arrived.rows
+    return log.read().where(f"{column} BETWEEN {arrived.metrics['low']} AND {arrived.metrics['high']}")
