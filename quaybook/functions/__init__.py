@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-They take and return Spark SQL text, so they compose inside `selectExpr`, `where` and `F.expr`,
-run in the JVM, and give the same answer whatever the session's time zone or ANSI mode.
-"""
+"""Column expressions. All run in the JVM, and none depends on the session's time zone or ANSI mode."""

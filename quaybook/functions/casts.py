@@ -6,6 +6,9 @@ and a timestamp without a zone in the session's zone.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _SECOND = r":[0-5]\d"
@@ -19,9 +22,9 @@ TEXT_FORMS = {
 }
 
 
-def parse_text(text: str, type_name: str) -> str:
+def parse_text(text: Column, type_name: str) -> Column:
     """Text as a value of a Spark SQL type, or null. The type `time` gives `HH:mm:ss` text."""
-    value = f"rpad({text}, 8, ':00')" if type_name == "time" else f"try_cast({text} AS {type_name})"
+    value = F.rpad(text, len("HH:mm:ss"), ":00") if type_name == "time" else text.try_cast(type_name)
     if type_name not in TEXT_FORMS:
         return value
-    return rf"IF({text} RLIKE r'\A{TEXT_FORMS[type_name]}\z', {value}, NULL)"
+    return F.when(text.rlike(rf"\A{TEXT_FORMS[type_name]}\z"), value)

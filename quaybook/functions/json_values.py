@@ -1,50 +1,59 @@
-"""Reading JSON values by their JSON type.
+"""Strict reading of JSON: exactly one value per file, and each field only from its own JSON type.
 
-A value of another type than its field is null, except that an integer in a string field gives its digits.
-`from_json` cannot promise that: it puts any value into a string field, so `true` and `"true"` look alike.
-Variants know their type but are slower, so they are kept for the documents where it could matter.
+`from_json` promises neither. It ignores whatever follows the first value, and it puts any value into a
+string field, so that `true` and `"true"` look alike. Variants keep each value's type, so files are parsed
+as variants and then cast to the declared schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from quaybook.functions.sql_text import quoted
-from quaybook.schemas import BOOLEAN, STRING
+from quaybook.schemas import BOOLEAN, LONG, STRING, record
 
 # The variant types that a field accepts. Integers beyond 64 bits show as decimals of 19 digits or more.
-_ACCEPTED_TYPES = {STRING: r"STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\)", BOOLEAN: "BOOLEAN"}
-# How `from_json` begins a list, an object, a boolean or a fraction that it finds in a string field.
-_NOT_TEXT = r"\A(?:[\[{]|true\z|false\z|-?\d++[.eE][-+]?\d)"
+ACCEPTED_TYPES = {STRING: r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z", BOOLEAN: r"\ABOOLEAN\z"}
 
 
-def with_variant_leaves(schema: DataType) -> str:
-    """The schema as a SQL type, with its nesting kept and every scalar left as a variant."""
-    if isinstance(schema, StructType):
-        fields = (f"{quoted(field.name)}: {with_variant_leaves(field.dataType)}" for field in schema)
-        return f"struct<{', '.join(fields)}>"
-    if isinstance(schema, ArrayType):
-        return f"array<{with_variant_leaves(schema.elementType)}>"
-    return "variant"
+def parse_document(content: Column, schema: DataType) -> Column:
+    """Bytes as a value of the schema, or null unless they are valid UTF-8 holding exactly one JSON value.
+
+    A value of another type than its field is null, and takes nothing beside it along. Only an integer in
+    a string field is converted: it gives its digits.
+    """
+    # Inside an envelope, trailing text is a syntax error. The seal shows that the file did not close the
+    # envelope by itself.
+    seal = F.crc32(content)
+    text = F.try_validate_utf8(content.cast("string"))
+    envelope = F.try_parse_json(F.concat(F.lit('{"held":['), text, F.lit('],"seal":'), seal, F.lit("}")))
+    parsed = envelope.try_cast(record(held=ArrayType(_with_variant_leaves(schema)), seal=LONG))
+
+    def opened(sealed: Column) -> Column:
+        intact = (sealed["seal"] == seal) & (F.size(sealed["held"]) == 1)
+        return F.when(intact, _typed(F.get(sealed["held"], 0), schema))
+
+    # As a lambda's argument the file is parsed once, however often `opened` looks at it.
+    return F.get(F.transform(F.array(parsed), opened), 0)
 
 
-def typed_leaves(value: str, schema: DataType) -> str:
-    """A value with variant leaves as the schema of strings and booleans that it was made from."""
+def _with_variant_leaves(schema: DataType) -> DataType:
+    """The schema with its nesting kept, and its strings and booleans left as variants."""
     if isinstance(schema, StructType):
-        names = {quoted(field.name): field.dataType for field in schema}
-        fields = (f"{typed_leaves(f'{value}.{name}', kind)} AS {name}" for name, kind in names.items())
-        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+        return record(**{field.name: _with_variant_leaves(field.dataType) for field in schema})
     if isinstance(schema, ArrayType):
-        return f"transform({value}, element -> {typed_leaves('element', schema.elementType)})"
-    accepted = rf"schema_of_variant({value}) RLIKE r'\A(?:{_ACCEPTED_TYPES[schema]})\z'"
-    return f"IF({accepted}, try_cast({value} AS {schema.simpleString()}), NULL)"
+        return ArrayType(_with_variant_leaves(schema.elementType))
+    return VariantType() if schema in ACCEPTED_TYPES else schema
 
 
-def may_hide_other_types(value: str, schema: DataType) -> str:
-    """Whether some string in a value from `from_json` could have been another JSON type. Null means no."""
+def _typed(value: Column, schema: DataType) -> Column:
+    """A value with variant leaves as the schema that it was made from."""
     if isinstance(schema, StructType):
-        checks = (may_hide_other_types(f"{value}.{quoted(field.name)}", field.dataType) for field in schema)
-        return f"({' OR '.join(checks)})"
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in schema)
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(schema, ArrayType):
-        return f"exists({value}, element -> {may_hide_other_types('element', schema.elementType)})"
-    return f"{value} RLIKE r'{_NOT_TEXT}'" if schema == STRING else "false"
+        return F.transform(value, lambda element: _typed(element, schema.elementType))
+    if schema in ACCEPTED_TYPES:
+        return F.when(F.schema_of_variant(value).rlike(ACCEPTED_TYPES[schema]), value.try_cast(schema))
+    return value

@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaybook.functions.values import mapped
 from quaybook.schemas import CONTENT_TYPES
 
 # The layers of the store: files as fetched, and rows published from them.
@@ -19,55 +23,62 @@ def snake_case_name(name: str) -> str:
     return "_".join(word.lower() for word in re.split(WORD_BREAK, name) if word)
 
 
-def snake_case(text: str) -> str:
+def snake_case(text: Column | str) -> Column:
     """The same as `snake_case_name`, for names that are data, such as CSV headers."""
-    joined = f"regexp_replace({text}, r'{WORD_BREAK}', '_')"
-    return f"translate(btrim({joined}, '_'), '{ascii_uppercase}', '{ascii_lowercase}')"
+    words = F.btrim(F.regexp_replace(text, WORD_BREAK, "_"), F.lit("_"))
+    # Only ASCII is left, so there is no need for `lower` and the Unicode tables that it loads.
+    return F.translate(words, ascii_uppercase, ascii_lowercase)
 
 
-def content_hash(content: str) -> str:
+def content_hash(content: Column | str) -> Column:
     """The identity of a file: the SHA-256 of its bytes, in lower-case hex."""
-    return f"sha2({content}, 256)"
+    return F.sha2(content, 256)
+
+
+def byte_count(content: Column | str) -> Column:
+    return F.length(content).cast("long")
 
 
-def job_id(file_hash: str) -> str:
+def job_id(file_hash: Column | str) -> Column:
     """A version 8 UUID cut from the content hash. A random one would change when a task is retried."""
-    return f"regexp_replace({file_hash}, '^(.{{8}})(.{{4}})(.{{3}})(.{{3}})(.{{12}}).*', '$1-$2-8$3-8$4-$5')"
+    return F.regexp_replace(file_hash, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
 
 
-def batch_id(source: str, endpoint: str, day: str, file_hash: str, file_type: str) -> str:
+def batch_id(
+    source: Column | str, endpoint: Column | str, day: Column, file_hash: Column | str, file_type: Column | str
+) -> Column:
     """A file's name: `{source}_{endpoint}_{YYYY-MM-DD}_{hash}.{file_type}`."""
-    return f"concat({source}, '_', {endpoint}, '_', CAST({day} AS STRING), '_', {file_hash}, '.', {file_type})"
+    return F.concat_ws(".", F.concat_ws("_", source, endpoint, day.cast("string"), file_hash), file_type)
 
 
-def layer_folder(source: str, endpoint: str, layer: str) -> str:
+def layer_folder(source: Column | str, endpoint: Column | str, layer: str) -> Column:
     """A folder of the store: `{source}/{endpoint}/{raw|clean}`."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    return f"concat({source}, '/', {endpoint}, '/{layer}')"
+    return F.concat_ws("/", source, endpoint, F.lit(layer))
 
 
-def object_path(source: str, endpoint: str, layer: str, file_name: str) -> str:
+def object_path(source: Column | str, endpoint: Column | str, layer: str, file_name: Column | str) -> Column:
     """A file's path in the store."""
-    return f"concat({layer_folder(source, endpoint, layer)}, '/', {file_name})"
+    return F.concat_ws("/", layer_folder(source, endpoint, layer), file_name)
 
 
-def content_type(file_type: str) -> str:
+def content_type(file_type: Column | str) -> Column:
     """The content type of a supported file type, else null."""
-    cases = " ".join(f"WHEN '{name}' THEN '{value}'" for name, value in CONTENT_TYPES.items())
-    return f"CASE {file_type} {cases} END"
+    return mapped(file_type, CONTENT_TYPES)
 
 
-def folder_name(text: str) -> str:
+def folder_name(text: Column | str) -> Column:
     """Any text as one safe, visible folder name. Ordinary names stay as they are.
 
     Slashes and the like are percent-encoded. A name that is empty, or that Spark would hide for its
     leading dot or underscore, gets a `~` in front, which the encoding itself never yields.
     """
-    encoded = f"replace(replace(url_encode({text}), '+', '%20'), '*', '%2A')"
-    return f"regexp_replace({encoded}, r'^(?=[._]|$)', '~')"
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(text), r"\+", "%20"), r"\*", "%2A")
+    return F.regexp_replace(encoded, r"^(?=[._]|$)", "~")
 
 
-def folder_text(name: str) -> str:
+def folder_text(name: Column | str) -> Column:
     """The text that `folder_name` encoded. A name that is no such encoding stands for itself."""
-    return f"coalesce(try_url_decode(replace(ltrim('~', {name}), '+', '%2B')), {name})"
+    encoded = F.regexp_replace(F.regexp_replace(name, "^~", ""), r"\+", "%2B")
+    return F.coalesce(F.try_url_decode(encoded), name)

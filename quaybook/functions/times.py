@@ -2,44 +2,42 @@
 
 from __future__ import annotations
 
-import time
 from datetime import UTC, datetime, timedelta
 
-MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def now_micros() -> int:
-    """The wall clock, in microseconds since the epoch."""
-    return time.time_ns() // 1_000
+MICROS_PER_SECOND = 1_000_000
 
 
-def to_micros(moment: datetime) -> int:
-    """A datetime with a time zone, in microseconds since the epoch."""
-    return (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+def utc_now() -> datetime:
+    return datetime.now(UTC)
 
 
-def instant(micros: int) -> str:
-    """A timestamp literal."""
-    return f"timestamp_micros({micros}L)"
+def in_micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
 
 
-def period_number(timestamp: str, seconds: int) -> str:
+def period_number(timestamp: Column | str, length: timedelta) -> Column:
     """How many whole periods of this length lie between the epoch and the timestamp."""
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+    return F.floor(F.unix_seconds(timestamp) / length.total_seconds())
 
 
-def utc_day(timestamp: str) -> str:
-    """The timestamp's calendar day."""
-    return f"date_from_unix_date(CAST({period_number(timestamp, SECONDS_PER_DAY)} AS INT))"
+def utc_day(timestamp: Column | str) -> Column:
+    """The timestamp's calendar day. A cast to date would take it in the session's time zone."""
+    return F.date_from_unix_date(period_number(timestamp, timedelta(days=1)).cast("int"))
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: Column | str, end: Column | str) -> Column:
     """The time from `start` to `end`, negative if it runs backwards."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def whole_seconds(micros: Column) -> Column:
+    """Microseconds as seconds, without the fraction."""
+    return F.call_function("div", micros, F.lit(MICROS_PER_SECOND))
 
 
-def rounded_seconds(start: str, end: str) -> str:
+def rounded_seconds(start: Column | str, end: Column | str) -> Column:
     """The time from `start` to `end` in whole seconds, halves rounded away from zero."""
-    return f"(round({micros_between(start, end)}, -6) DIV {MICROS_PER_SECOND})"
+    return whole_seconds(F.round(micros_between(start, end), -6))

@@ -1,41 +1,35 @@
-"""Operations on a DataFrame's columns: deriving, unnesting, renaming and casting them."""
+"""Operations on a DataFrame's columns: selecting, unnesting, renaming and casting them."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quaybook.functions.casts import parse_text
 from quaybook.functions.naming import snake_case_name
-from quaybook.functions.sql_text import quoted
+from quaybook.functions.values import quoted
 
 log = logging.getLogger(__name__)
 
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns by SQL expressions, all of which see the columns as they were."""
-    expressions = {name: quoted(name) for name in rows.columns} | columns
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in expressions.items()))
+def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, each once, in this order."""
+    names = list(dict.fromkeys(names))
+    return rows if names == rows.columns else rows.selectExpr(*map(quoted, names))
 
 
-def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down, which would parse a
     file several times over. It never does so with a generator's output.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
-
-
-def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by columns or aliased SQL expressions, and compute the named aggregates."""
-    named = (F.expr(f"{value} AS {quoted(name)}") for name, value in aggregates.items())
-    return rows.groupBy(*map(F.expr, by)).agg(*named)
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def unnest(rows: DataFrame, *names: str) -> DataFrame:
@@ -45,7 +39,7 @@ def unnest(rows: DataFrame, *names: str) -> DataFrame:
         if not isinstance(struct, StructType):
             raise TypeError(f"column {name!r} is {struct.simpleString()}, not a struct")
         _refuse_clashes([other for other in rows.columns if other != name] + struct.names)
-        rows = rows.selectExpr(*(f"{quoted(other)}.*" if other == name else quoted(other) for other in rows.columns))
+        rows = rows.select(*(f"{quoted(other)}.*" if other == name else quoted(other) for other in rows.columns))
     return rows
 
 
@@ -65,12 +59,13 @@ def cast_leniently(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     if absent:
         log.warning("cannot cast columns that are absent: %s", ", ".join(absent))
 
-    def cast(name: str) -> str:
+    def cast(name: str) -> Column:
+        value = F.col(quoted(name))
         if isinstance(rows.schema[name].dataType, StringType) or types[name] == "time":
-            return parse_text(f"CAST({quoted(name)} AS STRING)", types[name])
-        return f"try_cast({quoted(name)} AS {types[name]})"
+            return parse_text(value.cast("string"), types[name])
+        return value.try_cast(types[name])
 
-    return derive(rows, **{name: cast(name) for name in types if name not in absent})
+    return rows.withColumns({name: cast(name) for name in types if name not in absent})
 
 
 def _refuse_clashes(names: Sequence[str]) -> None:

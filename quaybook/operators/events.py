@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.operators.columns import cast_leniently
 from quaybook.schemas import BOOLEAN, EVENT
@@ -54,8 +55,8 @@ def list_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a page without elements keeps one row, in which both are null.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return pages.selectExpr("* EXCEPT (items)", f"{explode}(items) AS (list_position, item)")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return pages.select("*", explode("items").alias("list_position", "item")).drop("items")
 
 
 def flatten_events(listed: DataFrame) -> DataFrame:
@@ -69,4 +70,4 @@ def flatten_entities(listed: DataFrame) -> DataFrame:
 
 
 def _flatten(listed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return listed.selectExpr("* EXCEPT (item)", *(f"{path} AS {name}" for name, path in fields.items()))
+    return listed.withColumns({name: F.expr(place) for name, place in fields.items()}).drop("item")

@@ -2,58 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import quoted, struct_of
+from quaybook.functions.values import quoted
+from quaybook.operators.columns import select_named
+from quaybook.operators.joins import narrowed_to
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key by the `order` columns, nulls first, taken whole."""
-    return _one_per_key(rows, key, order, "min_by")
+    return _one_per_key(rows, key, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by the `order` columns, nulls first, taken whole."""
-    return _one_per_key(rows, key, order, "max_by")
+    return _one_per_key(rows, key, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     # An aggregate combines before the shuffle, so even a dominant key sends only one row per task.
-    values = [name for name in rows.columns if name not in key]
-    picked = rows.groupBy(*map(quoted, key)).agg(F.expr(f"{pick}({struct_of(values)}, {struct_of(order)}) AS _row"))
-    return picked.selectExpr(*(quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns))
+    row = _struct([name for name in rows.columns if name not in key])
+    picked = rows.groupBy(*map(quoted, key)).agg(pick(row, _struct(order)).alias("_row"))
+    return picked.select(*map(quoted, key), "_row.*")
 
 
-def has_key(key: Sequence[str]) -> str:
-    """The condition that no part of the key is null."""
-    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
+def has_key(key: Sequence[str]) -> Column:
+    """Whether no part of the key is null."""
+    return reduce(and_, (F.isnotnull(quoted(name)) for name in key))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that a primary key would refuse, null or repeated ones, with their `count`."""
-    return rows.groupBy(*map(quoted, key)).count().where(f"count > 1 OR NOT ({has_key(key)})")
+    """The key values that a primary key would refuse, null or repeated ones, with their number of `uses`."""
+    counted = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("uses"))
+    return counted.where((F.col("uses") > 1) | ~has_key(key))
 
 
 def absent_from(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key the target does not hold: what an append writes."""
-    return rows.join(target, list(key), "left_anti").selectExpr(*map(quoted, rows.columns))
+    return rows.join(narrowed_to(rows, select_named(target, key), key), list(key), "left_anti")
 
 
 def overlay(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target after an upsert of `rows`, which hold each key once."""
-    return absent_from(rows, target, key).unionByName(rows)
+    untouched = target.join(rows, list(key), "left_anti")
+    return select_named(untouched, target.columns).unionByName(rows)
 
 
 def completed_from(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows that have only some columns, with the others taken from the target, or null for new keys."""
-    kept = [name for name in target.columns if name in key or name not in rows.columns]
-    return rows.join(target.selectExpr(*map(quoted, kept)), list(key), "left")
+    kept = select_named(target, [*key, *(name for name in target.columns if name not in rows.columns)])
+    return rows.join(narrowed_to(rows, kept, key), list(key), "left")
 
 
 def newer_than(target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that are new to the target, or come after its row by the `order` columns."""
-    held = target.selectExpr(*map(quoted, key), f"{struct_of(order)} AS _held")
-    return rows.join(held, list(key), "left").where(f"_held IS NULL OR {struct_of(order)} > _held").drop("_held")
+    held = target.select(*map(quoted, key), _struct(order).alias("_held"))
+    compared = rows.join(narrowed_to(rows, held, key), list(key), "left")
+    return compared.where(F.isnull("_held") | (_struct(order) > F.col("_held"))).drop("_held")
+
+
+def _struct(names: Sequence[str]) -> Column:
+    """Structs compare field by field, with nulls first."""
+    return F.struct(*map(quoted, names))

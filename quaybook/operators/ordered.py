@@ -2,25 +2,22 @@
 
 A window over a key sorts all of that key's rows in one task. Here the rows are first cut into ranges of
 even size, called segments, so that a dominant key spans many. Windows run per key and segment, and what
-a key accumulated in earlier segments is carried over through a table with at most one row per segment.
+a key accumulated in earlier segments is carried over through a table with at most two rows per segment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import struct_of
-from quaybook.operators.columns import derive, summarize
-from quaybook.storage.scratch import materialize
+from quaybook.storage.scratch import save
 
 SEGMENT = "_segment"
 
-_THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def into_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows range-partitioned by `order`, numbered by partition.
@@ -30,54 +27,46 @@ def into_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SEGMENT, F.spark_partition_id())
 
 
-def scan(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    *,
-    totals: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add columns that accumulate over each key's rows in `order`. Keys must not be null.
+@dataclass(frozen=True)
+class Timelines:
+    """Each key's rows in a total order, cut into segments. Keys must not be null."""
 
-    `totals` are running sums that include the current row. `previous` are the last non-null values of
-    earlier rows. The result keeps its segments, so a second scan by the same key and order reuses them.
-    """
-    totals, previous = totals or {}, previous or {}
-    if SEGMENT not in rows.columns:
-        rows = materialize(into_segments(rows, [*key, *order]))
-    window = f"PARTITION BY {', '.join(key)}, {SEGMENT} ORDER BY {', '.join(order)}"
-    local = derive(
-        rows,
-        **{name: f"sum({value}) OVER ({window} {_THROUGH_THIS_ROW})" for name, value in totals.items()},
-        **{name: f"last({value}, true) OVER ({window} {_BEFORE_THIS_ROW})" for name, value in previous.items()},
-    )
-    carried = local.join(F.broadcast(_carry_over(rows, key, order, totals, previous)), [*key, SEGMENT], "left")
-    return derive(
-        carried,
-        **{name: f"{name} + coalesce(_carry.{name}, 0)" for name in totals},
-        **{name: f"coalesce({name}, _carry.{name})" for name in previous},
-    ).drop("_carry")
-
-
-def _carry_over(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, str], previous: Mapping[str, str]
-) -> DataFrame:
-    """What each key brings into a segment. Only a segment's first key can have begun in an earlier one."""
-    per_segment = summarize(
-        rows,
-        [*key, SEGMENT],
-        **{name: f"sum({value})" for name, value in totals.items()},
-        **{
-            name: f"max_by({value}, {struct_of(order)}) FILTER (WHERE ({value}) IS NOT NULL)"
-            for name, value in previous.items()
-        },
-    )
-    earlier = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {SEGMENT} {_BEFORE_THIS_ROW})"
-    fields = [f"sum({name}) {earlier} AS {name}" for name in totals]
-    fields += [f"last({name}, true) {earlier} AS {name}" for name in previous]
-    return (
-        per_segment.selectExpr(*key, SEGMENT, *fields, f"count(1) {earlier} AS _earlier_segments")
-        .where("_earlier_segments > 0")
-        .selectExpr(*key, SEGMENT, f"{struct_of([*totals, *previous])} AS _carry")
-    )
+    rows: DataFrame
+    key: Sequence[str]
+    order: Sequence[str]
+    # The last key of each segment: only these can go on in the next. None if there is just one segment.
+    border_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
+        saved = save(into_segments(rows, [*key, *order]), last_segment=F.max(SEGMENT))
+        if not saved.metrics["last_segment"]:
+            return cls(saved.rows, key, order, None)
+        borders = saved.rows.groupBy(SEGMENT).agg(F.max(F.struct(*key)).alias("last")).select("last.*")
+        return cls(saved.rows, key, order, borders)
+
+    def with_total(self, name: str, value: Column) -> Timelines:
+        """Add the sum of `value` over the key's rows up to and including each row."""
+        rows = self._with_carry(F.sum(value), F.sum)
+        within = F.sum(value).over(self._in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return replace(self, rows=rows.withColumn(name, within + F.zeroifnull("_carry")).drop("_carry"))
+
+    def with_previous(self, name: str, value: Column) -> Timelines:
+        """Add the last non-null `value` among the key's earlier rows."""
+        last_filled = partial(F.last, ignorenulls=True)
+        rows = self._with_carry(F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))), last_filled)
+        within = last_filled(value).over(self._in_segment().rowsBetween(Window.unboundedPreceding, -1))
+        return replace(self, rows=rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry"))
+
+    def _in_segment(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, SEGMENT).orderBy(*self.order)
+
+    def _with_carry(self, of_segment: Column, combine: Callable[[str], Column]) -> DataFrame:
+        """The rows with `_carry`: an aggregate of each of their key's earlier segments, combined."""
+        if self.border_keys is None:
+            return self.rows.withColumn("_carry", F.lit(None))
+        bordering = self.rows.join(F.broadcast(self.border_keys), list(self.key), "left_semi")
+        segments = bordering.groupBy(*self.key, SEGMENT).agg(of_segment.alias("_carry"))
+        earlier = Window.partitionBy(*self.key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+        carries = segments.withColumn("_carry", combine("_carry").over(earlier))
+        return self.rows.join(F.broadcast(carries), [*self.key, SEGMENT], "left")

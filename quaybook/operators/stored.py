@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.operators.columns import select_named
 from quaybook.operators.events import flatten_entities, flatten_events, list_items
-from quaybook.operators.skew import fits_broadcast
+from quaybook.operators.joins import fits_broadcast
 from quaybook.schemas import LISTED_ENTITY, LISTED_EVENT
 from quaybook.sources.json_pages import parse_page_ids, parse_pages
 
-# A path up to its last underscore names a source, an endpoint and a day. Such a shelf is hashed to 20 bits,
-# so any set of shelves is at most a million integers.
-_SHELF = "shiftrightunsigned(hash(left(file_path, length(file_path) - length(substring_index(file_path, '_', -1)))), 12)"
+# Any set of shelves is at most this many integers, so it can always be broadcast.
+SHELVES = 2**20
 
 
 def attach_objects(wanted: DataFrame, objects: DataFrame) -> DataFrame:
-    """The inner join on `file_path`, moving as little content as it can.
+    """The inner join on `file_path`, partitioned by it, moving as little content as it can.
 
-    While `wanted` is small enough to broadcast, no content is shuffled. Beyond that, only the objects on
-    the shelves of wanted paths are.
+    While `wanted` fits a broadcast, only its own files move, to be parsed on all cores rather than the few
+    that read them. Beyond that, the objects on the shelves of wanted paths are shuffled.
     """
-    if not fits_broadcast(wanted):
-        shelves = wanted.selectExpr(f"{_SHELF} AS _shelf").distinct()
-        objects = objects.join(F.broadcast(shelves), F.expr(f"{_SHELF} = _shelf"), "left_semi")
-    return wanted.join(objects, "file_path")
+    if fits_broadcast(wanted):
+        cores = objects.sparkSession.sparkContext.defaultParallelism
+        return objects.join(F.broadcast(wanted), "file_path").repartition(cores, "file_path")
+    shelves = wanted.select(_shelf().alias("shelf")).distinct()
+    return objects.join(F.broadcast(shelves), _shelf() == F.col("shelf"), "left_semi").join(wanted, "file_path")
+
+
+def _shelf() -> Column:
+    """A number for a path's source, endpoint and day, which is all that stands before its last underscore."""
+    name_length = F.length(F.substring_index("file_path", "_", -1))
+    return F.pmod(F.hash(F.left("file_path", F.length("file_path") - name_length)), SHELVES)
 
 
 def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
     """The named columns of each job that has an object, with the object's `content`."""
-    wanted = jobs.selectExpr(*dict.fromkeys([*columns, "file_path"]))
-    return attach_objects(wanted, objects.selectExpr("file_path", "content")).selectExpr(*columns, "content")
+    wanted = select_named(jobs, [*columns, "file_path"])
+    return attach_objects(wanted, objects.select("file_path", "content")).select(*columns, "content")
 
 
 def stored_events(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:

@@ -2,38 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructType
-
-from quaybook.functions.json_values import may_hide_other_types, typed_leaves, with_variant_leaves
-from quaybook.functions.sql_text import quoted
-from quaybook.operators.columns import derive_once
-from quaybook.schemas import LISTED_ID, record
-
-# Spark's parsers stop after the first value and ignore whatever follows. So each file is parsed inside an
-# envelope, where trailing text is a syntax error; the seal shows that the file did not close it by itself.
-_SEAL = "crc32(content)"
-_ENVELOPE = f"""concat('{{"held":[', try_validate_utf8(CAST(content AS STRING)), '],"seal":', {_SEAL}, '}}')"""
-_STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                         'columnNameOfCorruptRecord', 'misfit')"""
+from functools import cache
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-def parse_objects(files: DataFrame, schema: StructType) -> DataFrame:
-    """Replace `content` with `document`: the file read by a schema of structs, lists, strings and booleans.
-
-    It is null unless the file is valid UTF-8 that holds exactly one JSON object. Values that do not fit
-    the schema are null, and take nothing beside them along.
-    """
-    envelope_type = f"held array<{schema.simpleString()}>, seal bigint, misfit string"
-    quick = derive_once(files, "_quick", f"from_json({_ENVELOPE}, '{envelope_type}', {_STRICT_OPTIONS})")
-    doubtful = f"_quick.misfit IS NOT NULL OR {may_hide_other_types('_quick.held', ArrayType(schema))}"
-    exact = f"get({typed_leaves(_as_variants(with_variant_leaves(schema)), ArrayType(schema))}, 0)"
-    return derive_once(quick, "document", f"IF({doubtful}, {exact}, {_opened('_quick')})").drop("content", "_quick")
+from quaybook.functions.json_values import parse_document
+from quaybook.operators.columns import with_column_once
+from quaybook.schemas import LISTED_ID, record
 
 
-def parse_members(files: DataFrame) -> DataFrame:
-    """Replace `content` with `members`, the object's top-level keys with their values as variants, or null."""
-    return derive_once(files, "members", f"get({_as_variants('map<string, variant>')}, 0)").drop("content")
+def parse_json(files: DataFrame, schema: DataType) -> DataFrame:
+    """Replace `content` with `document`: the file read by the schema, or null if it holds no such value."""
+    return with_column_once(files, "document", _document(schema)).drop("content")
 
 
 def parse_pages(files: DataFrame, endpoint: str, item_schema: StructType) -> DataFrame:
@@ -42,29 +24,26 @@ def parse_pages(files: DataFrame, endpoint: str, item_schema: StructType) -> Dat
     The reasons are `unreadable` (no JSON object), `no_events` (no list) and `null_key` (an element without
     an id). A page is taken whole or not at all, so a bad one has no items.
     """
-    pages = _parse_lists(files, endpoint, item_schema)
-    return pages.selectExpr("* EXCEPT (items)", "IF(reason IS NULL, items, NULL) AS items")
+    return _parse_lists(files, endpoint, item_schema).withColumn("items", F.when(F.isnull("reason"), F.col("items")))
 
 
 def parse_page_ids(files: DataFrame, endpoint: str) -> DataFrame:
     """Like `parse_pages`, but with only the elements' `ids`, also those that a bad page does list."""
-    return _parse_lists(files, endpoint, LISTED_ID).selectExpr("* EXCEPT (items)", "items.id AS ids")
+    return _parse_lists(files, endpoint, LISTED_ID).withColumn("ids", F.col("items.id")).drop("items")
 
 
 def _parse_lists(files: DataFrame, endpoint: str, item_schema: StructType) -> DataFrame:
-    documents = parse_objects(files, record(_embedded=record(**{endpoint: ArrayType(item_schema)})))
-    items = f"document._embedded.{quoted(endpoint)}"
-    reason = f"""CASE WHEN document IS NULL THEN 'unreadable'
-                      WHEN {items} IS NULL THEN 'no_events'
-                      WHEN exists({items}, item -> item.id IS NULL) THEN 'null_key' END"""
-    return derive_once(documents, "reason", reason).selectExpr("* EXCEPT (document)", f"{items} AS items")
-
-
-def _as_variants(sql_type: str) -> str:
-    """A list of one value: the file parsed as a variant and cast to the type, or null."""
-    envelope = f"try_cast(try_parse_json({_ENVELOPE}) AS struct<held: array<{sql_type}>, seal: bigint>)"
-    return f"transform(array({envelope}), envelope -> {_opened('envelope')})"
-
-
-def _opened(envelope: str) -> str:
-    return f"IF({envelope}.seal = {_SEAL} AND size({envelope}.held) = 1, get({envelope}.held, 0), NULL)"
+    documents = parse_json(files, record(_embedded=record(**{endpoint: ArrayType(item_schema)})))
+    items = F.col("document._embedded")[endpoint]
+    reason = (
+        F.when(F.isnull("document"), "unreadable")
+        .when(items.isNull(), "no_events")
+        .when(F.exists(items, lambda item: item["id"].isNull()), "null_key")
+    )
+    return with_column_once(documents, "reason", reason).withColumn("items", items).drop("document")
+
+
+@cache
+def _document(schema: DataType) -> Column:
+    """Building the expression for a wide schema takes hundreds of calls into the JVM, so it is done once."""
+    return parse_document(F.col("content"), schema)

@@ -1 +1 @@
-"""Where results live: Parquet folders on the cluster's file system, published by atomic commits."""
+"""Where results live: Parquet folders that Spark writes, each made visible by one atomic rename."""

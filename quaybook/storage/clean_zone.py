@@ -13,14 +13,16 @@ from quaybook.functions.naming import CLEAN, folder_name, folder_text, layer_fol
 from quaybook.schemas import STRING, record
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import save
+from quaybook.storage.scratch import no_rows, save
 
 
 class CleanZone:
     """One endpoint's exports. Each is a whole tree of clean folders that replaces the last in one commit."""
 
     def __init__(self, spark: SparkSession, root: str, endpoint: str) -> None:
-        self._spark, self._root, self._endpoint = spark, root, endpoint
+        self._spark = spark
+        self._root = root
+        self._endpoint = endpoint
         self._fs = FileSystem(spark, root)
         self._log = CommitLog(self._fs, f"{root}/_commits/{endpoint}")
 
@@ -29,7 +31,7 @@ class CleanZone:
         export = f"export-{uuid4().hex}"
         tree = f"{self._root}/{export}"
         # Rebalancing gathers small sources into few files and splits a dominant one over many tasks.
-        placed = rows.withColumn("source_system", F.expr(folder_name("source_system")))
+        placed = rows.withColumn("source_system", folder_name("source_system"))
         save(placed.hint("rebalance", "source_system"), tree, ["source_system"])
         folders = []
         for partition in self._fs.subfolders(tree):
@@ -53,9 +55,9 @@ class CleanZone:
             raise FileNotFoundError(f"nothing has been published for {self._endpoint} under {self._root}")
         schema = StructType.fromJson(manifest["schema"])
         if not manifest["folders"]:
-            return self._spark.createDataFrame([], record(schema, folder=STRING))
-        # File paths come as URIs, in which the percent signs of a folder's name are escaped once more.
-        source = folder_text("replace(element_at(split(_metadata.file_path, '/'), -4), '%25', '%')")
+            return no_rows(self._spark, record(schema, folder=STRING))
         rows = self._spark.read.schema(schema).parquet(*(f"{self._root}/{name}" for name in manifest["folders"]))
-        labelled = rows.withColumn("folder", F.lit(self._endpoint))
-        return labelled.withColumn("folder", F.expr(layer_folder(source, "folder", CLEAN)))
+        # File paths come as URIs, in which the percent signs of a folder's name are escaped once more.
+        in_uri = F.element_at(F.split("_metadata.file_path", "/"), -4)
+        source = folder_text(F.regexp_replace(in_uri, "%25", "%"))
+        return rows.withColumn("folder", layer_folder(source, F.lit(self._endpoint), CLEAN))

@@ -26,6 +26,7 @@ class CommitLog:
     def latest(self) -> tuple[int, Manifest | None]:
         """The current version and its manifest, or `(0, None)` before the first commit."""
         known = self._known
+        # Versions have no gaps, so probing in growing strides finds the last without listing the history.
         version, stride = known[0], 1
         while stride:
             if self._fs.exists(self._manifest_path(version + stride)):

@@ -6,39 +6,38 @@ one object apiece. The store only grows: storing a path again adds a newer gener
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.functions.naming import content_type
-from quaybook.functions.times import instant
-from quaybook.operators.columns import summarize
+from quaybook.operators.keyed import last_per_key
 from quaybook.operators.stored import attach_objects
 from quaybook.schemas import LONG, RAW_OBJECT, record
-from quaybook.storage.scratch import materialize
+from quaybook.storage.scratch import Saved
 from quaybook.storage.table import Table
 
 STORED_OBJECT = record(RAW_OBJECT, generation=LONG)
 
 # Beyond this size it pays to find out which packs hold the wanted paths before reading any content.
 SCAN_WHOLE_BYTES = 2**30
-
-_PACK = "xxhash64(_metadata.file_path)"
+# If more packs than this are needed, all are scanned.
+MAX_NAMED_PACKS = 20_000
 
 
 class RawStore:
     def __init__(self, table: Table) -> None:
         self.table = table
 
-    def put(self, files: DataFrame, stored_at: int) -> None:
+    def put(self, files: DataFrame, stored_at: datetime) -> Saved:
         """Store `content` at `file_path`, with the content type of `file_type`. Each path may be given once."""
-        self.table.append(
-            files.selectExpr(
-                "file_path",
-                f"{content_type('file_type')} AS content_type",
-                f"{instant(stored_at)} AS stored_at",
-                "content",
-                f"{self.table.snapshot().version}L AS generation",
-            )
-        )
+        stamps = {
+            "content_type": content_type("file_type"),
+            "stored_at": F.lit(stored_at),
+            "generation": F.lit(self.table.snapshot().version).cast("long"),
+        }
+        return self.table.append(files.withColumns(stamps))
 
     def paths(self) -> DataFrame:
         """The stored values of `file_path`, once per generation."""
@@ -46,27 +45,32 @@ class RawStore:
 
     def objects(self) -> DataFrame:
         """Every stored path with its current object."""
-        return self.fetch(self.paths().distinct())
+        return _current(self.table.read())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows of `wanted` whose `file_path` is stored, each with its object's columns.
-
-        Generations are resolved on paths alone, so the content passes through a single join.
-        """
+        """The rows of `wanted`, which names each `file_path` once, with their objects. Unstored paths are left out."""
         snapshot = self.table.snapshot()
         stored = self.table.read(snapshot)
         if snapshot.size > SCAN_WHOLE_BYTES:
             stored = _packs_holding(stored, wanted)
-        if len(snapshot.parts) <= 1:
-            return attach_objects(wanted, stored.drop("generation"))
-        stored = stored.fillna(0, "generation")
-        newest = summarize(stored.join(wanted, "file_path", "left_semi"), ["file_path"], newest="max(generation)")
-        located = materialize(wanted.join(newest, "file_path"))
-        return attach_objects(located, stored).where("generation >= newest").drop("generation", "newest")
+        # The join leaves the rows partitioned by path, so choosing a generation moves no content again.
+        return _current(attach_objects(wanted, stored))
+
+    def get(self, file_path: str) -> bytes:
+        """One file's bytes, for a look at it."""
+        found = _current(self.table.read().where(F.col("file_path") == file_path)).first()
+        if found is None:
+            raise FileNotFoundError(f"the raw store has no object at {file_path}")
+        return bytes(found.content)
+
+
+def _current(generations: DataFrame) -> DataFrame:
+    return last_per_key(generations, ["file_path"], ["generation"]).drop("generation")
 
 
 def _packs_holding(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Narrow a scan to the Parquet files that hold a wanted path. One number per such file is collected."""
-    holding = stored.selectExpr("file_path", f"{_PACK} AS pack").join(wanted, "file_path", "left_semi")
-    packs = [f"{row.pack}L" for row in holding.select("pack").distinct().collect()]
-    return stored.where(f"{_PACK} IN ({', '.join(packs)})" if packs else "false")
+    """Narrow a scan to the Parquet files that hold a wanted path, found by reading nothing but paths."""
+    pack = F.xxhash64("_metadata.file_path")
+    holding = stored.select("file_path", pack.alias("pack")).join(wanted, "file_path", "left_semi")
+    packs = [row.pack for row in holding.select("pack").distinct().take(MAX_NAMED_PACKS + 1)]
+    return stored if len(packs) > MAX_NAMED_PACKS else stored.where(pack.isin(packs))

@@ -14,7 +14,7 @@ from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).discard(folder)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimizer so, which then drops whatever is joined to it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Saved:
     """Rows that were written to a folder, and the figures gathered while writing them."""
@@ -70,15 +75,17 @@ class Saved:
 
     @cached_property
     def rows(self) -> DataFrame:
+        if not self.count:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
-def save(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = (), **metrics: str) -> Saved:
+def save(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = (), **metrics: Column) -> Saved:
     """Write rows to a new folder, a scratch one by default. `metrics` are aggregates to compute on the way."""
     spark = rows.sparkSession
     folder = folder or f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
     observation = Observation()
-    aggregates = [F.expr(f"{value} AS {name}") for name, value in {"count": "count(1)", **metrics}.items()]
+    aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
     writer = rows.observe(observation, *aggregates).write
     # Nothing learns of the folder before the write has returned, so it needs no success marker.
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -1,8 +1,8 @@
 """A Parquet table that can be appended to, merged into and replaced, each all or nothing.
 
-Plain Parquet has neither MERGE nor an atomic overwrite. So every write goes to a new folder, and a commit
-then lists the folders that count: *parts*, which hold rows, and *patches*, whose rows override those with
-the same key. A failed write is never listed, and nothing that was ever listed is changed or removed.
+Plain Parquet has neither MERGE nor an atomic overwrite. So Spark writes every change to a new folder, and
+a commit then lists the folders that count: *parts*, which hold rows, and *patches*, whose rows override
+those with the same key. A failed write is never listed, and a listed folder is never changed or removed.
 """
 
 from __future__ import annotations
@@ -11,27 +11,31 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaybook.functions.sql_text import quoted
+from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import last_per_key, overlay
 from quaybook.schemas import LONG, record
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import Saved, save
+from quaybook.storage.scratch import Saved, no_rows, save
 
 # Up to this size an upsert rewrites the table. Beyond it, only the changed rows are written.
 REWRITE_BYTES = 64 * 2**20
-# Patches are merged when there are more than this many: into the parts if they have grown to this share
-# of them, and otherwise into a single patch.
+# Small folders are merged when a table has this many parts, or this many patches.
+MAX_PARTS = 32
 MAX_PATCHES = 16
+# Patches that have grown to this share of the parts are merged into them rather than with each other.
 MAX_PATCH_SHARE = 0.25
 MAX_COMMIT_ATTEMPTS = 100
 
 # Rows to write, or a function that derives them from the table's current rows. When another writer
 # commits first, the function is called again on that writer's result.
 Change = DataFrame | Callable[[DataFrame], DataFrame]
+# Folders with their sizes in bytes.
+Folders = Mapping[str, int]
 
 
 class CommitConflict(RuntimeError):
@@ -40,12 +44,12 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its folders with their sizes in bytes, and notes committed along with them."""
+    """One version of a table: its folders, and the notes committed along with them."""
 
     version: int = 0
-    parts: Mapping[str, int] = field(default_factory=dict)
-    patches: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, int] = field(default_factory=dict)
+    parts: Folders = field(default_factory=dict)
+    patches: Folders = field(default_factory=dict)
+    notes: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def size(self) -> int:
@@ -68,14 +72,16 @@ class Table:
         partition_by: Sequence[str] = (),
         seed: str | None = None,
     ) -> None:
-        self.spark, self.path = spark, path
-        self.schema, self.key, self.partition_by = schema.toNullable(), list(key), list(partition_by)
+        self.spark = spark
+        self.path = path
+        self.schema = schema.toNullable()
+        self.key = list(key)
+        self.partition_by = list(partition_by)
         self._definition = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
         self._fs = FileSystem(spark, path)
         self._log = CommitLog(self._fs, f"{path}/_commits")
         if self._log.latest()[1] is None:
-            seed_fs = FileSystem(spark, seed) if seed else None
-            self._commit(Snapshot(parts={seed_fs.absolute(seed): seed_fs.size(seed)} if seed else {}))
+            self._commit(Snapshot(parts=_seed_folders(spark, seed) if seed else {}))
         if self._log.latest()[1]["definition"] != self._definition:
             raise ValueError(f"the table at {path} exists with other columns, key or partitioning")
 
@@ -93,13 +99,14 @@ class Table:
         return Snapshot(version, manifest["parts"], manifest["patches"], manifest["notes"])
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of the current version. Later commits do not change the returned DataFrame."""
+        """The rows of a version, by default the current one. Later commits do not change the returned DataFrame."""
         snapshot = snapshot or self.snapshot()
         rows = self._scan(snapshot.parts, self.schema)
         return overlay(rows, self._patched_rows(snapshot), self.key) if snapshot.patches else rows
 
-    def append(self, change: Change, **metrics: str) -> Saved:
+    def append(self, change: Change, **metrics: Column) -> Saved:
         """Add rows. In a keyed table, their keys must be new."""
+        self._merge_small_parts()
         return self._transact(change, lambda old, new: replace(old, parts={**old.parts, **new}), metrics=metrics)
 
     def replace(self, change: Change) -> Saved:
@@ -111,20 +118,19 @@ class Table:
         if self.snapshot().size > REWRITE_BYTES:
             self.patch(change)
         else:
-            self.replace(lambda rows: overlay(rows, self._conform(_apply(change, rows)), self.key))
+            self.replace(lambda rows: overlay(rows, self._conform(_rows_of(change, rows)), self.key))
 
-    def patch(self, change: Change, notes: Mapping[str, int | None] | None = None) -> Saved:
+    def patch(self, change: Change, notes: Mapping[str, str | None] | None = None) -> Saved:
         """Upsert by writing only the given rows, which come back as written, with any further columns.
 
-        `notes` are set in the same commit, or removed where None. Without rows nothing is committed.
+        `notes` are set in the same commit, or removed where None.
         """
 
-        def add_patch(old: Snapshot, new: Mapping[str, int]) -> Snapshot:
+        def add_patch(old: Snapshot, new: Folders) -> Snapshot:
             kept = {name: value for name, value in {**old.notes, **(notes or {})}.items() if value is not None}
             return replace(old, patches={**old.patches, **new}, notes=kept) if new else old
 
-        if len(self.snapshot().patches) >= MAX_PATCHES:
-            self._merge_patches()
+        self._merge_patches()
         return self._transact(change, add_patch, as_patch=True)
 
     def ends_with(self, patch: Saved) -> bool:
@@ -133,7 +139,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of evenly sized files, which any Parquet reader can use."""
-        self.replace(lambda rows: rows.hint("rebalance", *self.partition_by))
+        self.replace(self._evened)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not list, for a retention policy to expire by age."""
@@ -144,9 +150,9 @@ class Table:
     def _transact(
         self,
         change: Change,
-        publish: Callable[[Snapshot, Mapping[str, int]], Snapshot],
+        publish: Callable[[Snapshot, Folders], Snapshot],
         as_patch: bool = False,
-        metrics: Mapping[str, str] | None = None,
+        metrics: Mapping[str, Column] | None = None,
     ) -> Saved:
         """Write the change, commit what `publish` makes of the new folder, and start over on a lost race."""
         saved = None
@@ -154,42 +160,58 @@ class Table:
             old = self.snapshot()
             if saved is None or as_patch or callable(change):
                 rows = change(self.read(old)) if callable(change) else change
-                saved, written = self._write(rows, old.version + 1 if as_patch else None, metrics)
+                saved, written = self._write(self._as_patch(rows, old) if as_patch else self._conform(rows), metrics)
             new = publish(old, written)
             if new == old or self._commit(new):
                 return saved
         raise CommitConflict(f"gave up on {self.path} after {MAX_COMMIT_ATTEMPTS} lost commits")
 
+    def _merge_small_parts(self) -> None:
+        """Keep frequent appends from piling up folders. If this commit loses a race, the next append merges."""
+        old = self.snapshot()
+        if len(old.parts) >= MAX_PARTS:
+            smallest = sorted(old.parts, key=old.parts.get)[: MAX_PARTS // 2]
+            _, merged = self._write(self._evened(self._scan(smallest, self.schema)))
+            others = {name: size for name, size in old.parts.items() if name not in smallest}
+            self._commit(replace(old, parts={**others, **merged}))
+
     def _merge_patches(self) -> None:
         old = self.snapshot()
+        if len(old.patches) < MAX_PATCHES:
+            return
         if sum(old.patches.values()) >= MAX_PATCH_SHARE * sum(old.parts.values()):
             self.compact()
-        elif old.patches:
-            # If this commit loses a race, the next patch merges instead.
-            self._commit(replace(old, patches=self._write(self._patched_rows(old), old.version + 1)[1]))
+        else:
+            _, merged = self._write(self._as_patch(self._patched_rows(old), old))
+            self._commit(replace(old, patches=merged))
 
-    def _write(
-        self, rows: DataFrame, patch_version: int | None, metrics: Mapping[str, str] | None = None
-    ) -> tuple[Saved, dict[str, int]]:
+    def _write(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> tuple[Saved, Folders]:
         """Write a new folder. Gives its entry for the manifest too, which is empty if there were no rows."""
-        further = []
-        if patch_version:
-            further = [quoted(name) for name in rows.columns if name not in (*self.schema.names, "_version")]
-            further.append(f"{patch_version}L AS _version")
+        # Named like a partition, several partitioned folders can be read in one scan.
         name = f"write={uuid4().hex}"
-        saved = save(self._conform(rows, further), self._locate(name), self.partition_by, **(metrics or {}))
+        saved = save(rows, self._locate(name), self.partition_by, **(metrics or {}))
         return saved, {name: self._fs.size(saved.folder)} if saved.count else {}
 
     def _commit(self, snapshot: Snapshot) -> bool:
         manifest = {"parts": snapshot.parts, "patches": snapshot.patches, "notes": snapshot.notes}
         return self._log.try_commit(snapshot.version + 1, {"definition": self._definition, **manifest})
 
-    def _conform(self, rows: DataFrame, further: Iterable[str] = ()) -> DataFrame:
+    def _check_columns(self, rows: DataFrame) -> None:
         given = {column.name: column.dataType for column in rows.schema.toNullable()}
         wrong = [column.name for column in self.schema if given.get(column.name) != column.dataType]
         if wrong:
             raise ValueError(f"rows for {self.path} lack these columns or have them with other types: {wrong}")
-        return rows.selectExpr(*map(quoted, self.schema.names), *further)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        self._check_columns(rows)
+        return select_named(rows, self.schema.names)
+
+    def _as_patch(self, rows: DataFrame, old: Snapshot) -> DataFrame:
+        self._check_columns(rows)
+        return rows.withColumn("_version", F.lit(old.version + 1).cast("long"))
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
 
     def _patched_rows(self, snapshot: Snapshot) -> DataFrame:
         if len(snapshot.patches) == 1:
@@ -200,16 +222,21 @@ class Table:
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self._locate(name) for name in folders]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         if not self.partition_by:
             return reader.parquet(*paths)
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths).selectExpr(*map(quoted, schema.names))
+        return select_named(reader.option("basePath", f"{self.path}/data").parquet(*paths), schema.names)
 
     def _locate(self, name: str) -> str:
         """Own folders are listed by name, so that the table can be moved, and a seed by its full path."""
         return name if "/" in name else f"{self.path}/data/{name}"
 
 
-def _apply(change: Change, rows: DataFrame) -> DataFrame:
-    return change(rows) if callable(change) else change
+def _rows_of(change: Change, current: DataFrame) -> DataFrame:
+    return change(current) if callable(change) else change
+
+
+def _seed_folders(spark: SparkSession, seed: str) -> Folders:
+    fs = FileSystem(spark, seed)
+    return {fs.absolute(seed): fs.size(seed)}
