@@ -1,20 +1,26 @@
 """Strict reading of JSON: exactly one value per file, and each field only from its own JSON type.
 
-`from_json` promises neither. It ignores whatever follows the first value, and it puts any value into a
-string field, so that `true` and `"true"` look alike. Variants keep each value's type, so files are parsed
-as variants and then cast to the declared schema.
+`from_json` is quick but promises neither. It ignores whatever follows the first value, and it puts any
+value into a string field, so that `true` and `"true"` look alike. Variants keep each value's type, at
+three times the cost. So every file goes through `from_json`, and the few where its result is in doubt are
+read again as a variant.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from quaybook.schemas import BOOLEAN, LONG, STRING, record
 
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # The variant types that a field accepts. Integers beyond 64 bits show as decimals of 19 digits or more.
 ACCEPTED_TYPES = {STRING: r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z", BOOLEAN: r"\ABOOLEAN\z"}
+# A line like those that `from_json` makes of an object, a list, a flag or a fraction in a string field.
+DOUBTFUL_LINE = r'\n(?:[{\[]|(?:true|false|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")(?![^\n]))'
 
 
 def parse_document(content: Column, schema: DataType) -> Column:
@@ -27,15 +33,33 @@ def parse_document(content: Column, schema: DataType) -> Column:
     # envelope by itself.
     seal = F.crc32(content)
     text = F.try_validate_utf8(content.cast("string"))
-    envelope = F.try_parse_json(F.concat(F.lit('{"held":['), text, F.lit('],"seal":'), seal, F.lit("}")))
-    parsed = envelope.try_cast(record(held=ArrayType(_with_variant_leaves(schema)), seal=LONG))
+    envelope = F.concat(F.lit('{"held":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+
+    def opened(parsed: Column) -> Column:
+        return F.when((parsed["seal"] == seal) & (F.size(parsed["held"]) == 1), F.get(parsed["held"], 0))
+
+    variants = F.try_parse_json(envelope).try_cast(record(held=ArrayType(_with_variant_leaves(schema)), seal=LONG))
+    read_again = _let(_let(variants, opened), lambda document: _typed(document, schema))
+
+    def checked(parsed: Column) -> Column:
+        strings = F.concat_ws("\n", F.lit(""), *_strings_in(F.get(parsed["held"], 0), schema))
+        return F.when(parsed["error"].isNotNull() | strings.rlike(DOUBTFUL_LINE), read_again).otherwise(opened(parsed))
+
+    return _let(F.from_json(envelope, record(held=ArrayType(schema), seal=LONG, error=STRING), STRICT_SYNTAX), checked)
 
-    def opened(sealed: Column) -> Column:
-        intact = (sealed["seal"] == seal) & (F.size(sealed["held"]) == 1)
-        return F.when(intact, _typed(F.get(sealed["held"], 0), schema))
 
-    # As a lambda's argument the file is parsed once, however often `opened` looks at it.
-    return F.get(F.transform(F.array(parsed), opened), 0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` looks at it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _strings_in(value: Column, schema: DataType) -> list[Column]:
+    """The string fields at any depth of a value, as arguments for `concat_ws`."""
+    if isinstance(schema, StructType):
+        return [text for field in schema for text in _strings_in(value[field.name], field.dataType)]
+    if isinstance(schema, ArrayType):
+        return [F.transform(value, lambda element: F.concat_ws("\n", *_strings_in(element, schema.elementType)))]
+    return [value] if schema == STRING else []
 
 
 def _with_variant_leaves(schema: DataType) -> DataType:

@@ -1 +1 @@
-"""DataFrame in, DataFrame out: the transformations that the runs and reports are made of."""
+"""Transformations from DataFrames to DataFrames. They change no table."""

@@ -8,70 +8,101 @@ from __future__ import annotations
 
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.operators.columns import summarize
-from quaybook.operators.skew import join_lookup
+from quaybook.operators.in_tasks import Batches, ship_with_tasks
+from quaybook.operators.joins import join_lookup
 from quaybook.storage.scratch import materialize, save
 
+ship_with_tasks(__name__)
+
+# A task holds about this many nodes at a time, however large its partition is.
+NODES_IN_MEMORY = 1_000_000
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Group the nodes that are connected through shared links, given rows of `node` and `link`.
+    """Group the nodes that are connected through shared links, given rows of a text `node` and its `link`.
 
     Gives `node` and `group_id`, the least node of its group, for all but those least nodes themselves.
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014): the edges never grow in number, and a chain is folded up in logarithmic time.
+    Between the steps each task also folds the edges that it happens to hold, which saves passes.
     """
-    shared = materialize(summarize(links, ["link"], low="min(node)", high="max(node)").where("low < high").drop("high"))
-    edges = join_lookup(links, shared, ["link"], "inner", spread_by=["node"]).where("node > low")
-    edges = edges.selectExpr("node AS high", "low")
+    holders = links.groupBy("link").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = materialize(holders.where("low < high").drop("high"))
+    edges = join_lookup(links, shared, ["link"], "inner", salt_by=["node"]).selectExpr("node AS high", "low")
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize(edges.where("high > low").distinct().mapInArrow(_fold_edges, "high string, low string"))
         # In a finished star every node is a root, with no lower neighbour, or a leaf with no other edge.
-        nodes = save(
-            summarize(
-                edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)"),
-                ["node"],
-                least="min(neighbour)",
-                degree="count(1)",
-            ).where("least < node AND degree > 1")
+        inner_nodes = save(
+            edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+            .groupBy("node")
+            .agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+            .where("least < node AND degree > 1")
         )
-        if not nodes.count:
-            return edges.selectExpr("high AS node", "low AS group_id")
-        edges = _small_star(_large_star(edges, nodes.rows))
+        if not inner_nodes.count:
+            return edges.toDF("node", "group_id")
+        edges = _small_star(_large_star(edges, inner_nodes.rows))
 
 
 def _large_star(edges: DataFrame, inner_nodes: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its least neighbour."""
-    handed = join_lookup(edges, inner_nodes.selectExpr("node AS low", "least"), ["low"], "left", spread_by=["high"])
-    return handed.selectExpr("high", "coalesce(least, low) AS low")
+    handed = join_lookup(edges, inner_nodes.selectExpr("node AS low", "least"), ["low"], "left", salt_by=["high"])
+    return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its other lower neighbours, to its least neighbour."""
     edges = materialize(edges)
-    tied = join_lookup(edges, summarize(edges, ["high"], least="min(low)"), ["high"], "inner", spread_by=["low"])
+    leasts = edges.groupBy("high").agg(F.min("low").alias("least"))
+    tied = join_lookup(edges, leasts, ["high"], "inner", salt_by=["low"])
     return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 
+def _fold_edges(batches: Batches) -> Batches:
+    """Replace edges with ones that tie each node straight to the least node that they connect it with."""
+    lower: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while node in lower:
+            lower[node] = lower.get(lower[node], lower[node])
+            node = lower[node]
+        return node
+
+    def stars() -> pa.RecordBatch:
+        nodes = list(lower)
+        return pa.record_batch({"high": pa.array(nodes, pa.string()), "low": pa.array(map(root, nodes), pa.string())})
+
+    for batch in batches:
+        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                lower[high] = low
+        if len(lower) >= NODES_IN_MEMORY:
+            yield stars()
+            lower.clear()
+    yield stars()
+
+
 def reached_later(nodes: DataFrame) -> DataFrame:
     """The nodes that the seeds reach, with the fewest steps needed as `depth`.
 
     Takes rows of a unique `node`, a comparable `position`, an array of `keys` and `is_seed`; other columns
     are kept. A step leads from a reached node to any node at a later position that shares a key with it.
     """
-    remaining = nodes.selectExpr("* EXCEPT (is_seed)", "IF(is_seed, 0, NULL) AS depth")
+    remaining = nodes.withColumn("depth", F.when(F.col("is_seed"), 0)).drop("is_seed")
     passes = []
     for depth in count(1):
-        state = save(remaining, reached="count(depth)")
+        state = save(remaining, reached=F.count("depth"))
         passes.append(state.folder)
         if state.metrics["reached"] in (0, state.count):
             break
-        keyed = state.rows.selectExpr("node", "position", "depth", "explode(keys) AS key")
+        keyed = state.rows.select("node", "position", "depth", F.explode("keys").alias("key"))
         # Of the newly reached holders of a key, only the earliest matters.
-        earliest = summarize(keyed.where("depth IS NOT NULL"), ["key"], earliest="min(position)")
-        candidates = keyed.where("depth IS NULL").drop("depth")
-        hits = join_lookup(candidates, earliest, ["key"], "inner", spread_by=["node"]).where("position > earliest")
-        stepped = hits.selectExpr("node", f"{depth} AS depth").distinct()
+        earliest = keyed.where("depth IS NOT NULL").groupBy("key").agg(F.min("position").alias("earliest"))
+        hits = join_lookup(keyed.where("depth IS NULL"), earliest, ["key"], "inner", salt_by=["node"])
+        stepped = hits.where("position > earliest").select("node", F.lit(depth).alias("depth")).distinct()
         remaining = state.rows.where("depth IS NULL").drop("depth").join(stepped, "node", "left")
     return nodes.sparkSession.read.schema(state.schema).parquet(*passes).where("depth IS NOT NULL")

@@ -7,45 +7,55 @@ about one unknown hash in 250 looks known, and a known one never looks new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from quaybook.operators.columns import derive, summarize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 HASHES_PER_WORD = 4
 BITS_PER_HASH = 6
 # Words are stored in rows of this many, so that their numbers take next to no room.
 WORDS_PER_BLOCK = 64
 
-_MASK = " | ".join(f"shiftleft(1L, int(xxhash64({bit}, content_hash) & 63))" for bit in range(BITS_PER_HASH))
-
 
 def build_filter(hashes: DataFrame) -> DataFrame:
-    """The filter of a `content_hash` column: rows of `block`, its `words`, and the filter's `word_count`."""
-    word_count = (hashes.count() // (HASHES_PER_WORD * WORDS_PER_BLOCK) + 1) * WORDS_PER_BLOCK
-    bits = hashes.selectExpr(f"{_word(word_count)} AS word", f"{_MASK} AS mask")
-    words = summarize(bits, ["word"], bits="bit_or(mask)")
-    blocks = summarize(
-        words, [f"word DIV {WORDS_PER_BLOCK} AS block"], filled="map_from_entries(collect_list(struct(word, bits)))"
-    )
-    numbers = f"sequence(block * {WORDS_PER_BLOCK}, (block + 1) * {WORDS_PER_BLOCK} - 1)"
-    return blocks.selectExpr(
-        "block",
-        f"transform({numbers}, word -> coalesce(try_element_at(filled, word), 0L)) AS words",
-        f"{word_count}L AS word_count",
+    """The filter of a `content_hash` column: rows of `block`, its `words`, and the filter's `block_count`."""
+    block_count = hashes.count() // (HASHES_PER_WORD * WORDS_PER_BLOCK) + 1
+    places = F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1))
+    return (
+        _addressed(hashes, block_count)
+        .groupBy("block", "place")
+        .agg(F.bit_or("mask").alias("bits"))
+        .groupBy("block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))).alias("filled"))
+        .select(
+            "block",
+            F.transform(places, lambda place: F.coalesce(F.try_element_at("filled", place), F.lit(0))).alias("words"),
+            F.lit(block_count).cast("long").alias("block_count"),
+        )
     )
 
 
 def probe_filter(summary: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidates, one per `content_hash`, with `maybe_known`. False means surely not in the filter."""
-    sized = summary.select("word_count").first()
-    words = summary.selectExpr("block", "posexplode(words) AS (place, bits)").selectExpr(
-        f"block * {WORDS_PER_BLOCK} + place AS word", "bits"
-    )
-    probes = derive(candidates, word=_word(sized.word_count if sized else 1), mask=_MASK)
-    return probes.join(words, "word", "left").selectExpr(
-        "* EXCEPT (word, mask, bits)", "(bits & mask) <=> mask AS maybe_known"
+    sized = summary.select("block_count").first()
+    probes = _addressed(candidates, sized.block_count if sized else 1).join(summary, "block", "left")
+    all_bits_set = F.equal_null(F.get("words", "place").bitwiseAND(F.col("mask")), "mask")
+    return probes.select(*candidates.columns, all_bits_set.alias("maybe_known"))
+
+
+def _addressed(hashes: DataFrame, block_count: int) -> DataFrame:
+    """Hashes with the `block` and `place` of their word, and the `mask` of their bits in it."""
+
+    def draw(purpose: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(purpose), "content_hash"), choices)
+
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, draw(f"bit {bit}", 64).cast("int")) for bit in range(BITS_PER_HASH))
+    return hashes.withColumns(
+        {
+            "block": draw("block", block_count),
+            "place": draw("place", WORDS_PER_BLOCK).cast("int"),
+            "mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits),
+        }
     )
-
-
-def _word(word_count: int) -> str:
-    return f"pmod(xxhash64(content_hash), {word_count}L)"

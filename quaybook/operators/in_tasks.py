@@ -23,13 +23,13 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def map_content(files: DataFrame, name: str, kind: DataType, convert: Callable[[bytes], Any]) -> DataFrame:
-    """Replace the binary column `content` with a column of what `convert` makes of each file."""
+    """Replace the binary column `content` with a column of what `convert` makes of each file. Null stays null."""
     arrow_type = to_arrow_type(kind)
 
     def convert_batches(batches: Batches) -> Batches:
         for batch in batches:
-            values = pa.array([convert(content.as_py()) for content in batch["content"]], arrow_type)
-            yield batch.drop_columns(["content"]).append_column(name, values)
+            values = [convert(content.as_py()) if content.is_valid else None for content in batch["content"]]
+            yield batch.drop_columns(["content"]).append_column(name, pa.array(values, arrow_type))
 
     return files.mapInArrow(convert_batches, record(files.drop("content").schema, **{name: kind}))
 

@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.columns import summarize
-from quaybook.operators.skew import join_lookup
-from quaybook.schemas import STAGES
+from quaybook.operators.joins import join_lookup, narrowed_to
+from quaybook.schemas import BRONZE, SILVER, STAGES
 
 WORK_ITEM = ("ingestion_id", "batch_id", "file_path", "endpoint")
 
 LANDED = "bronze_status = 'completed'"
 NOT_LANDED = "bronze_status IN ('pending', 'failed')"
 WAITS_FOR_BRONZE = "bronze_status = 'pending' AND silver_status = 'pending'"
-WAITS_FOR_SILVER = f"{LANDED} AND silver_status = 'pending'"
-PROCESSED = f"{LANDED} AND silver_status = 'completed'"
+WAITS_FOR_SILVER = "bronze_status = 'completed' AND silver_status = 'pending'"
+PROCESSED = "bronze_status = 'completed' AND silver_status = 'completed'"
 FAILED_SILVER = "silver_status = 'failed'"
-FAILED_ANYWHERE = "'failed' IN (bronze_status, silver_status)"
+FAILED_ANYWHERE = "bronze_status = 'failed' OR silver_status = 'failed'"
 IN_PROGRESS = "bronze_status = 'processing' OR silver_status = 'processing'"
 
 
-def of_endpoint(jobs: DataFrame, endpoint: str, condition: str = "true") -> DataFrame:
-    """The jobs of exactly this endpoint that meet a condition."""
-    return jobs.where(F.col("endpoint") == endpoint).where(condition)
+def of_endpoint(jobs: DataFrame, endpoint: str) -> DataFrame:
+    """The jobs of exactly this endpoint."""
+    return jobs.where(F.col("endpoint") == endpoint)
 
 
 def waiting(jobs: DataFrame) -> DataFrame:
     """The work items of both stages, each with the `stage` that it waits for."""
-    return jobs.where(f"({WAITS_FOR_BRONZE}) OR ({WAITS_FOR_SILVER})").selectExpr(
-        "ingestion_id", f"IF({LANDED}, 'silver', 'bronze') AS stage", "batch_id", "file_path", "endpoint"
+    stage = F.when(F.expr(LANDED), SILVER).otherwise(BRONZE)
+    return jobs.where(F.expr(WAITS_FOR_BRONZE) | F.expr(WAITS_FOR_SILVER)).select(
+        "ingestion_id", stage.alias("stage"), "batch_id", "file_path", "endpoint"
     )
 
 
 def failed_silver(jobs: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's work items whose silver stage failed, with the message."""
-    return of_endpoint(jobs, endpoint, FAILED_SILVER).selectExpr(*WORK_ITEM, "error_msg")
+    return of_endpoint(jobs, endpoint).where(FAILED_SILVER).select(*WORK_ITEM, "error_msg")
+
 
+def named_batches(requests: DataFrame) -> DataFrame:
+    """The different values of `batch_id`, other than null and empty."""
+    return requests.where("batch_id <> ''").select("batch_id").distinct()
 
-def by_batch(jobs: DataFrame, batches: DataFrame) -> DataFrame:
-    """One row per non-empty `batch_id` in `batches`, with its job and both statuses if there is one."""
-    asked = batches.where("batch_id <> ''").select("batch_id").distinct()
-    return asked.join(jobs, "batch_id", "left").selectExpr(
+
+def by_batch(jobs: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per batch that the requests name, with its job and both statuses if there is one."""
+    asked = named_batches(requests)
+    return asked.join(narrowed_to(asked, jobs, ["batch_id"]), "batch_id", "left").select(
         "batch_id",
-        "ingestion_id IS NOT NULL AS job_found",
+        F.isnotnull("ingestion_id").alias("job_found"),
         "ingestion_id",
         "file_path",
         "endpoint",
@@ -55,33 +62,36 @@ def by_batch(jobs: DataFrame, batches: DataFrame) -> DataFrame:
 def answer_retry_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     """What each retry request would requeue on its own, and the HTTP status that it deserves.
 
-    A batch id takes precedence over an endpoint. An unknown batch is 404, an endpoint without failures
-    is still 200, and a request that names neither is 400.
+    A batch id takes precedence over an endpoint. An unknown batch is not found, an endpoint without failures
+    is still fine, and a request that names neither is malformed.
     """
     asked = requests.selectExpr(
         "request_id",
         "CASE WHEN batch_id <> '' THEN 'batch' WHEN endpoint <> '' THEN 'endpoint' END AS retry_scope",
         "IF(batch_id <> '', batch_id, endpoint) AS argument",
     ).distinct()
-    failed = jobs.where(FAILED_SILVER).selectExpr(
-        "stack(2, 'batch', batch_id, 'endpoint', endpoint) AS (retry_scope, argument)"
-    )
     key = ["retry_scope", "argument"]
-    counted = join_lookup(asked, summarize(failed, key, failed="count(1)"), key, "left", spread_by=["request_id"])
-    return counted.selectExpr(
-        "request_id",
-        "retry_scope",
-        """CASE WHEN retry_scope IS NULL THEN 400
-                WHEN retry_scope = 'batch' AND failed IS NULL THEN 404
-                ELSE 200 END AS http_status""",
-        "coalesce(failed, 0) AS requeued",
+    failures = (
+        jobs.where(FAILED_SILVER)
+        .unpivot([], [F.col("batch_id").alias("batch"), "endpoint"], *key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("failed"))
+    )
+    status = (
+        F.when(F.isnull("retry_scope"), HTTPStatus.BAD_REQUEST.value)
+        .when((F.col("retry_scope") == "batch") & F.isnull("failed"), HTTPStatus.NOT_FOUND.value)
+        .otherwise(HTTPStatus.OK.value)
+    )
+    return join_lookup(asked, failures, key, "left", salt_by=["request_id"]).select(
+        "request_id", "retry_scope", status.alias("http_status"), F.zeroifnull("failed").alias("requeued")
     )
 
 
 def by_stage(jobs: DataFrame) -> DataFrame:
-    """Each job once per `stage`, with that stage's `status`, `started_at`, `finished_at` and `seconds`."""
-    stages = ", ".join(
-        f"'{stage}', {stage}_status, {stage}_started_at, {stage}_finished_at, {stage}_run_duration_seconds"
+    """Each job once per `stage`, with that stage's `status`, `started_at`, `finished_at` and `run_duration_seconds`."""
+    fields = ("status", "started_at", "finished_at", "run_duration_seconds")
+    stages = (
+        F.struct(F.lit(stage).alias("stage"), *(F.col(f"{stage}_{name}").alias(name) for name in fields))
         for stage in STAGES
     )
-    return jobs.selectExpr("*", f"stack(2, {stages}) AS (stage, status, started_at, finished_at, seconds)")
+    return jobs.select("*", F.inline(F.array(*stages)))

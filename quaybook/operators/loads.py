@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import differing_fields, struct_of
-from quaybook.operators.columns import derive, summarize
+from quaybook.functions.values import differing_fields
+from quaybook.operators.joins import join_lookup
 from quaybook.operators.keyed import last_per_key
-from quaybook.operators.skew import join_lookup
 from quaybook.schemas import EVENT_COLUMNS, LOAD_ORDER, STAGING_ORDER
 
 APPEND, UPSERT, REPLACE = WRITE_MODES = ("append", "upsert", "replace")
@@ -19,72 +21,77 @@ def check_loads(loads: DataFrame, staged: DataFrame, key: str = "event_id") -> D
     The verdict is the first that applies of `unknown_load`, `bad_mode`, `null_key`, `repeated_key` (which
     an append tolerates) and `ok`. A row that was staged twice counts once.
     """
-    per_key = summarize(staged, ["load_id", key], key_rows="count(DISTINCT row_id)")
-    counts = {
-        "staged_rows": "sum(key_rows)",
-        "null_keys": f"sum(IF({key} IS NULL, key_rows, 0))",
-        "distinct_keys": f"count({key})",
-        "repeated_keys": f"count_if({key} IS NOT NULL AND key_rows > 1)",
-    }
-    return derive(
-        loads.join(summarize(per_key, ["load_id"], **counts), "load_id", "full"),
-        **{name: f"coalesce({name}, 0)" for name in counts},
-        verdict=f"""CASE WHEN submitted_at IS NULL THEN 'unknown_load'
-                         WHEN write_mode IS NULL OR write_mode NOT IN {WRITE_MODES} THEN 'bad_mode'
-                         WHEN null_keys > 0 THEN 'null_key'
-                         WHEN repeated_keys > 0 AND write_mode <> '{APPEND}' THEN 'repeated_key'
-                         ELSE 'ok' END""",
+    per_key = staged.groupBy("load_id", key).agg(F.count_distinct("row_id").alias("key_rows"))
+    counts = per_key.groupBy("load_id").agg(
+        F.sum("key_rows").alias("staged_rows"),
+        F.sum(F.when(F.isnull(key), F.col("key_rows"))).alias("null_keys"),
+        F.count(key).alias("distinct_keys"),
+        F.count_if(F.isnotnull(key) & (F.col("key_rows") > 1)).alias("repeated_keys"),
+    )
+    mode = F.col("write_mode")
+    verdict = (
+        F.when(F.isnull("submitted_at"), "unknown_load")
+        .when(mode.isNull() | ~mode.isin(*WRITE_MODES), "bad_mode")
+        .when(F.col("null_keys") > 0, "null_key")
+        .when((F.col("repeated_keys") > 0) & (mode != APPEND), "repeated_key")
+        .otherwise("ok")
     )
+    return loads.join(counts, "load_id", "full").fillna(0, counts.columns[1:]).withColumn("verdict", verdict)
 
 
 def rows_of(loads: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows of these loads, each with its load's columns."""
-    return join_lookup(staged, loads, ["load_id"], "inner", spread_by=["row_id"])
+    return join_lookup(staged, loads, ["load_id"], "inner", salt_by=["row_id"])
 
 
 def surviving_loads(accepted: DataFrame) -> DataFrame:
     """The loads that no later replace of their target wipes out."""
-    order = struct_of(LOAD_ORDER)
-    replaces = summarize(accepted.where(f"write_mode = '{REPLACE}'"), ["target_table"], last_replace=f"max({order})")
-    judged = join_lookup(accepted, replaces, ["target_table"], "left", spread_by=["load_id"])
-    return judged.where(f"last_replace IS NULL OR {order} >= last_replace").drop("last_replace")
+    order = F.struct(*LOAD_ORDER)
+    replaces = accepted.where(F.col("write_mode") == REPLACE).groupBy("target_table").agg(F.max(order).alias("wipe"))
+    judged = join_lookup(accepted, replaces, ["target_table"], "left", salt_by=["load_id"])
+    return judged.where(F.isnull("wipe") | (order >= F.col("wipe"))).drop("wipe")
 
 
-def net_rows(load_rows: DataFrame, columns: list[str], key: str = "event_id") -> DataFrame:
+def net_rows(load_rows: DataFrame, columns: Sequence[str], key: str = "event_id") -> DataFrame:
     """For each target and key, the one row that is left after its surviving loads ran in order.
 
     That is the row of the last load that `overwrites`, an upsert or a replace, and if there is none, the
     first row that was appended. So a queue of any length takes one aggregation.
     """
-    row = struct_of(name for name in columns if name != key)
-    order = struct_of([*LOAD_ORDER, *STAGING_ORDER])
-    contest = summarize(
-        load_rows,
-        ["target_table", key],
-        overwritten=f"max_by({row}, {order}) FILTER (WHERE write_mode <> '{APPEND}')",
-        appended=f"min_by({row}, {order}) FILTER (WHERE write_mode = '{APPEND}')",
-    )
-    winners = derive(contest, overwrites="overwritten IS NOT NULL", winner="coalesce(overwritten, appended)")
-    return winners.selectExpr(
-        "target_table", "overwrites", *(name if name == key else f"winner.{name}" for name in columns)
+    row = F.struct(*(name for name in columns if name != key))
+    order = F.struct(*LOAD_ORDER, *STAGING_ORDER)
+    appends = F.col("write_mode") == APPEND
+    return (
+        load_rows.groupBy("target_table", key)
+        .agg(
+            F.bool_or(~appends).alias("overwrites"),
+            F.coalesce(F.max_by(row, F.when(~appends, order)), F.min_by(row, order)).alias("winner"),
+        )
+        .select("target_table", "overwrites", key, "winner.*")
     )
 
 
 def upsert_changes(target: DataFrame, staged: DataFrame) -> DataFrame:
     """What upserting the staged events would do to each of their keys: `insert`, `update` or `unchanged`."""
     keyed = staged.where("event_id IS NOT NULL")
-    winners = last_per_key(keyed.drop("load_id"), ["event_id"], STAGING_ORDER)
-    compared = (
-        winners.selectExpr("event_id", "row_id", f"{struct_of(EVENT_COLUMNS)} AS new")
-        .join(summarize(keyed, ["event_id"], superseded_rows="count(DISTINCT row_id) - 1"), "event_id")
-        .join(target.selectExpr("event_id", f"{struct_of(EVENT_COLUMNS)} AS old"), "event_id", "left")
-    )
-    return derive(compared, changed=differing_fields("old", "new", EVENT_COLUMNS)).selectExpr(
-        "event_id",
-        "row_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN changed <> '' THEN 'update' ELSE 'unchanged' END AS change_type",
-        "IF(old IS NOT NULL AND changed <> '', changed, NULL) AS changed_columns",
-        "old.status_code AS old_status_code",
-        "new.status_code AS new_status_code",
-        "superseded_rows",
+    event = F.struct(*EVENT_COLUMNS)
+    rivals = keyed.groupBy("event_id").agg((F.count_distinct("row_id") - 1).alias("superseded_rows"))
+    change = F.when(F.isnull("old"), "insert").when(F.equal_null("old", "new"), "unchanged").otherwise("update")
+    return (
+        last_per_key(keyed.drop("load_id"), ["event_id"], STAGING_ORDER)
+        .select("event_id", "row_id", event.alias("new"))
+        .join(rivals, "event_id")
+        .join(target.select("event_id", event.alias("old")), "event_id", "left")
+        .withColumn("change_type", change)
+        .select(
+            "event_id",
+            "row_id",
+            "change_type",
+            F.when(F.col("change_type") == "update", differing_fields("old", "new", EVENT_COLUMNS)).alias(
+                "changed_columns"
+            ),
+            F.col("old.status_code").alias("old_status_code"),
+            F.col("new.status_code").alias("new_status_code"),
+            "superseded_rows",
+        )
     )

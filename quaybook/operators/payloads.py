@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.functions import naming
-from quaybook.functions.sql_text import struct_of
 from quaybook.functions.times import utc_day
-from quaybook.operators.columns import derive, summarize
-from quaybook.operators.keyed import first_per_key
-from quaybook.operators.skew import fits_broadcast, join_lookup
-from quaybook.schemas import FETCH_ORDER, JOB_STATE, LEDGER, PENDING, STAGES
+from quaybook.operators.joins import fits_broadcast, join_lookup, narrowed_to
+from quaybook.operators.keyed import absent_from, first_per_key
+from quaybook.operators.transitions import rewind
+from quaybook.schemas import FETCH_ORDER, STAGES
 
 
 def receipts(responses: DataFrame) -> DataFrame:
@@ -18,15 +18,15 @@ def receipts(responses: DataFrame) -> DataFrame:
 
     Every decision about a file is taken on these narrow rows, so that bodies are moved only to be stored.
     """
-    return responses.where("body IS NOT NULL").selectExpr(
+    return responses.where("body IS NOT NULL").select(
         *FETCH_ORDER,
         "source_system",
         "endpoint",
         "file_type",
         "source_url",
         # Declared non-null, or a join on the hash would compute it once more for its null check.
-        f"coalesce({naming.content_hash('body')}, '') AS content_hash",
-        "CAST(length(body) AS BIGINT) AS bytes_size",
+        F.coalesce(naming.content_hash("body"), F.lit("")).alias("content_hash"),
+        naming.byte_count("body").alias("bytes_size"),
     )
 
 
@@ -38,34 +38,33 @@ def first_receipts(received: DataFrame) -> DataFrame:
 def named(received: DataFrame) -> DataFrame:
     """Receipts with the `batch_id` and `file_path` under which their body would be stored."""
     batch_id = naming.batch_id("source_system", "endpoint", utc_day("fetched_at"), "content_hash", "file_type")
-    return derive(
-        received, batch_id=batch_id, file_path=naming.object_path("source_system", "endpoint", naming.RAW, batch_id)
-    )
+    file_path = naming.object_path("source_system", "endpoint", naming.RAW, batch_id)
+    return received.withColumns({"batch_id": batch_id, "file_path": file_path})
 
 
 def new_jobs(firsts: DataFrame, jobs: DataFrame) -> DataFrame:
     """A pending job for each first receipt whose content the ledger lacks, with the `fetch_id` behind it."""
-    state = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in JOB_STATE}
-    state.update({f"{stage}_status": f"'{PENDING}'" for stage in STAGES})
-    unknown = named(firsts.join(jobs, "content_hash", "left_anti"))
-    registered = derive(unknown, ingestion_id=naming.job_id("content_hash"), created_at="fetched_at", **state)
-    return registered.selectExpr(*LEDGER.names, "fetch_id")
+    unknown = named(absent_from(jobs, firsts, ["content_hash"])).withColumnRenamed("fetched_at", "created_at")
+    return rewind(unknown.withColumn("ingestion_id", naming.job_id("content_hash")), *STAGES)
 
 
 def decisions(received: DataFrame, jobs: DataFrame) -> DataFrame:
     """Receipts, one per fetch, with the ledger's `decision`: `known`, `inserted` or `repeat`."""
-    contents = summarize(received, ["content_hash"], first_fetch_id=f"min_by(fetch_id, {struct_of(FETCH_ORDER)})")
-    known = contents.join(jobs.selectExpr("content_hash", "ingestion_id AS known_ingestion_id"), "content_hash", "left")
-    return derive(
-        join_lookup(received, known, ["content_hash"], "inner", spread_by=["fetch_id"]),
-        decision="""CASE WHEN known_ingestion_id IS NOT NULL THEN 'known'
-                         WHEN fetch_id = first_fetch_id THEN 'inserted' ELSE 'repeat' END""",
+    key = ["content_hash"]
+    contents = received.groupBy(*key).agg(F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"))
+    known = jobs.select(*key, F.col("ingestion_id").alias("known_ingestion_id"))
+    looked_up = contents.join(narrowed_to(contents, known, key), key, "left")
+    decision = (
+        F.when(F.isnotnull("known_ingestion_id"), "known")
+        .when(F.col("fetch_id") == F.col("first_fetch_id"), "inserted")
+        .otherwise("repeat")
     )
+    return join_lookup(received, looked_up, key, "inner", salt_by=["fetch_id"]).withColumn("decision", decision)
 
 
 def deliveries(received: DataFrame) -> DataFrame:
     """How many different fetches brought each content."""
-    return summarize(received, ["content_hash"], deliveries="count(DISTINCT fetch_id)")
+    return received.groupBy("content_hash").agg(F.count_distinct("fetch_id").alias("deliveries"))
 
 
 def with_bodies(wanted: DataFrame, responses: DataFrame) -> DataFrame:
@@ -73,8 +72,8 @@ def with_bodies(wanted: DataFrame, responses: DataFrame) -> DataFrame:
 
     Bodies are shuffled once: repeated rows collapse on the way, and the join reuses that partitioning.
     """
-    bodies = responses.where("body IS NOT NULL").selectExpr("fetch_id", "body AS content")
+    bodies = responses.where("body IS NOT NULL").select("fetch_id", F.col("body").alias("content"))
     wanted_ids = wanted.select("fetch_id")
     if fits_broadcast(wanted_ids):
-        bodies = bodies.join(wanted_ids, "fetch_id", "left_semi")
+        bodies = bodies.join(F.broadcast(wanted_ids), "fetch_id", "left_semi")
     return bodies.dropDuplicates(["fetch_id"]).join(wanted, "fetch_id")

@@ -5,34 +5,38 @@ can own much of the log. But for each stage a call is just a function from statu
 compose. So the sorted log is cut into even segments, each task composes the calls of its own segment
 without knowing the status at its start, and those few starting statuses are worked out afterwards.
 
-A status is written as one digit, and a function as the digits that it maps `01234` to: `start` is
-`11234`. SQL's `translate` then both applies and composes them.
+A status is written as one digit, and a function as the digits that it maps `01234` to: `start` is `11234`.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import struct_of
 from quaybook.functions.times import rounded_seconds
-from quaybook.operators.columns import derive, summarize
+from quaybook.functions.values import mapped
 from quaybook.operators.in_tasks import Batches, ship_with_tasks
+from quaybook.operators.joins import narrowed_to
+from quaybook.operators.keyed import last_per_key
 from quaybook.operators.ordered import SEGMENT, into_segments
-from quaybook.operators.transitions import RESET, TRANSITIONS
+from quaybook.operators.transitions import COMPLETE, FAIL, RESET, RETRY, START, TRANSITIONS
 from quaybook.schemas import BOOLEAN, CALL_ORDER, PENDING, STAGES, STATUSES, STRING, record
-from quaybook.storage.scratch import save
+from quaybook.storage.scratch import Saved, save
 
 ship_with_tasks(__name__)
 
 # The four statuses in their usual order, and a fifth for jobs that the ledger lacks, which no call changes.
-_DIGITS = "01234"
-_UNKNOWN = _DIGITS[-1]
-_DIGIT = dict(zip(STATUSES, _DIGITS, strict=False))
+_DIGIT = {status: str(number) for number, status in enumerate(STATUSES)}
+_UNKNOWN = "4"
+_NO_CHANGE = "01234"
+
 _LOG_ORDER = ("ingestion_id", *CALL_ORDER)
+# The columns that a trace adds, with their stages.
+TRACED_STATUSES = {f"{stage}_{side}": stage for side in ("before", "after") for stage in STAGES}
 
 
 def trace_calls(jobs: DataFrame, calls: DataFrame, *kept: str) -> DataFrame:
@@ -41,39 +45,21 @@ def trace_calls(jobs: DataFrame, calls: DataFrame, *kept: str) -> DataFrame:
     The outcome is `unknown_job`, `invalid` (no such verb or stage), `refused` (by the guard) or `applied`.
     `kept` names further columns of the calls to pass through.
     """
-    log = calls.selectExpr(*_LOG_ORDER, "stage", "verb", *kept, *map(_step, STAGES))
-    # Each job's calls are led by a row without a time, whose constant function sets the ledger's statuses.
-    openings = calls.select("ingestion_id").distinct().join(jobs, "ingestion_id", "left")
-    openings = openings.selectExpr("ingestion_id", *map(_opening_step, STAGES))
-    states = _run(log.distinct().unionByName(openings, allowMissingColumns=True)).where("call_id IS NOT NULL")
-    changed = " OR ".join(f"{stage}_before <> {stage}_after" for stage in STAGES)
-    return states.selectExpr(
-        *_LOG_ORDER,
-        "stage",
-        "verb",
-        *kept,
-        f"""CASE WHEN bronze_before = '{_UNKNOWN}' THEN 'unknown_job'
-                 WHEN verb = '{RESET}' OR {changed} THEN 'applied'
-                 WHEN verb IN {tuple(TRANSITIONS)} AND stage IN {STAGES} THEN 'refused'
-                 ELSE 'invalid' END AS outcome""",
-        *(
-            f"get(array{STATUSES}, int({stage}_{side})) AS {stage}_{side}"
-            for side in ("before", "after")
-            for stage in STAGES
-        ),
+    log = calls.select(*_LOG_ORDER, "stage", "verb", *kept).distinct()
+    steps = log.withColumns({f"{stage}_step": _step(stage) for stage in STAGES})
+    # Each job's calls are led by a row without a time, whose constant functions set the ledger's statuses.
+    called = calls.select("ingestion_id").distinct()
+    openings = called.join(narrowed_to(called, jobs, ["ingestion_id"]), "ingestion_id", "left").select(
+        "ingestion_id", *(_opening_step(stage).alias(f"{stage}_step") for stage in STAGES)
     )
-
-
-def replayed_states(jobs: DataFrame, calls: DataFrame) -> DataFrame:
-    """For each known job with calls: its final statuses, and how many calls were applied and ignored."""
-    return summarize(
-        trace_calls(jobs, calls).where("outcome <> 'unknown_job'"),
-        ["ingestion_id"],
-        **{f"{stage}_status": f"max_by({stage}_after, {struct_of(CALL_ORDER)})" for stage in STAGES},
-        applied_calls="count_if(outcome = 'applied')",
-        ignored_calls="count_if(outcome <> 'applied')",
-        last_called_at="max(called_at)",
+    outcome = (
+        F.when(F.isnull("bronze_before"), "unknown_job")
+        .when(F.expr("verb = 'reset' OR bronze_before <> bronze_after OR silver_before <> silver_after"), "applied")
+        .when(F.col("verb").isin(*TRANSITIONS) & F.col("stage").isin(*STAGES), "refused")
+        .otherwise("invalid")
     )
+    traced = _with_statuses(steps.unionByName(openings, allowMissingColumns=True)).where("call_id IS NOT NULL")
+    return traced.select(*log.columns, outcome.alias("outcome"), *TRACED_STATUSES)
 
 
 def replayed_jobs(jobs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -81,90 +67,92 @@ def replayed_jobs(jobs: DataFrame, calls: DataFrame) -> DataFrame:
 
     Once the applied calls are known, each column simply has the value from the last one that wrote it.
     """
+    verb, order = F.col("verb"), F.struct(*CALL_ORDER)
 
-    def last_written(value: str, by: str, cleared_by: str) -> str:
-        written = f"struct(IF({by}, {value}, NULL) AS value)"
-        return f"max_by({written}, {struct_of(CALL_ORDER)}) FILTER (WHERE {by} OR {cleared_by} OR verb = '{RESET}')"
+    def last_write(column: str, written_by: Column, cleared_by: Column) -> Column:
+        """The `value` that the last such call wrote, in a struct that is null if there was no such call."""
+        value = F.struct(F.when(written_by, F.col(column)).alias("value"))
+        return F.max_by(value, F.when(written_by | cleared_by | (verb == RESET), order))
 
-    writes = {"error_msg": last_written("error_msg", "verb = 'fail'", "verb = 'retry'")}
+    writes = {"error_msg": last_write("error_msg", verb == FAIL, verb == RETRY)}
     for stage in STAGES:
-        start, complete, retry = (f"stage = '{stage}' AND verb = '{verb}'" for verb in ("start", "complete", "retry"))
-        writes[f"{stage}_status"] = last_written(f"{stage}_after", "true", "false")
-        writes[f"{stage}_started_at"] = last_written("called_at", start, retry)
-        writes[f"{stage}_finished_at"] = last_written("called_at", complete, retry)
-    applied = trace_calls(jobs, calls, "error_msg").where("outcome = 'applied'")
-    latest = f"struct({', '.join(f'{value} AS {name}' for name, value in writes.items())})"
-    replayed = derive(
-        jobs.join(summarize(applied, ["ingestion_id"], latest=latest), "ingestion_id"),
-        **{name: f"IF(latest.{name} IS NULL, {name}, latest.{name}.value)" for name in writes},
+        own_verb = F.when(F.col("stage") == stage, verb)
+        writes[f"{stage}_status"] = F.max_by(F.struct(F.col(f"{stage}_after").alias("value")), order)
+        writes[f"{stage}_started_at"] = last_write("called_at", own_verb == START, own_verb == RETRY)
+        writes[f"{stage}_finished_at"] = last_write("called_at", own_verb == COMPLETE, own_verb == RETRY)
+    written = (
+        trace_calls(jobs, calls, "error_msg")
+        .where("outcome = 'applied'")
+        .groupBy("ingestion_id")
+        .agg(F.struct(*(value.alias(name) for name, value in writes.items())).alias("written"))
     )
+    values = {name: F.nvl2(f"written.{name}", f"written.{name}.value", name) for name in writes}
     # A duration is written together with its finish, after which only a reset can move the start.
     durations = {
-        f"{stage}_run_duration_seconds": f"""IF(latest.{stage}_finished_at IS NULL, {stage}_run_duration_seconds,
-            {rounded_seconds(f"{stage}_started_at", f"{stage}_finished_at")})"""
+        f"{stage}_run_duration_seconds": F.nvl2(
+            f"written.{stage}_finished_at",
+            rounded_seconds(f"{stage}_started_at", f"{stage}_finished_at"),
+            f"{stage}_run_duration_seconds",
+        )
         for stage in STAGES
     }
-    return derive(replayed, **durations).drop("latest")
+    return jobs.join(written, "ingestion_id").withColumns(values).withColumns(durations).drop("written")
 
 
-def _step(stage: str) -> str:
+def _step(stage: str) -> Column:
     """The function that a call is for this stage."""
-    guarded = " ".join(
-        f"WHEN stage = '{stage}' AND verb = '{verb}' THEN '{_DIGITS.replace(_DIGIT[source], _DIGIT[target])}'"
-        for verb, (source, target) in TRANSITIONS.items()
-    )
+    guarded = {verb: _NO_CHANGE.replace(_DIGIT[before], _DIGIT[after]) for verb, (before, after) in TRANSITIONS.items()}
     reset = _DIGIT[PENDING] * len(STATUSES) + _UNKNOWN
-    return f"CASE WHEN verb = '{RESET}' THEN '{reset}' {guarded} ELSE '{_DIGITS}' END AS {stage}_step"
+    step = F.when(F.col("verb") == RESET, reset).when(F.col("stage") == stage, mapped("verb", guarded))
+    return F.coalesce(step, F.lit(_NO_CHANGE))
 
 
-def _opening_step(stage: str) -> str:
-    digits = " ".join(f"WHEN '{status}' THEN '{digit}'" for status, digit in _DIGIT.items())
-    return f"repeat(CASE {stage}_status {digits} ELSE '{_UNKNOWN}' END, {len(_DIGITS)}) AS {stage}_step"
+def _opening_step(stage: str) -> Column:
+    return F.repeat(F.coalesce(mapped(f"{stage}_status", _DIGIT), F.lit(_UNKNOWN)), len(_NO_CHANGE))
 
 
-def _run(steps: DataFrame) -> DataFrame:
-    """Add each stage's status digit before and after every step."""
+def _with_statuses(steps: DataFrame) -> DataFrame:
+    """Add each stage's status before and after every step."""
     ordered = into_segments(steps, _LOG_ORDER).sortWithinPartitions(*_LOG_ORDER)
-    schema = record(ordered.schema, **{f"{stage}_prefix": STRING for stage in STAGES}, ends_segment=BOOLEAN)
-    totals = ", ".join(f"translate({stage}_prefix, '{_DIGITS}', {stage}_step)" for stage in STAGES)
-    composed = save(
-        ordered.mapInArrow(_compose_segment, schema),
-        segments=f"array_join(collect_set(IF(ends_segment, concat_ws(' ', {SEGMENT}, {totals}), NULL)), ',')",
-    )
-    # Only one function per segment and stage comes back from the executors.
-    entries = (entry.split() for entry in composed.metrics["segments"].split(",") if entry)
-    functions = {int(segment): dict(zip(STAGES, rest, strict=True)) for segment, *rest in entries}
-    before = {}
-    for stage in STAGES:
-        across = (functions.get(segment, {}).get(stage, _DIGITS) for segment in range(max(functions, default=0)))
-        at_segment_start = "".join(accumulate(across, _then, initial=_UNKNOWN))
-        before[stage] = f"substr({stage}_prefix, int(substr('{at_segment_start}', {SEGMENT} + 1, 1)) + 1, 1)"
-    return derive(
-        composed.rows,
-        **{f"{stage}_before": digit for stage, digit in before.items()},
-        **{f"{stage}_after": f"substr({stage}_step, int({digit}) + 1, 1)" for stage, digit in before.items()},
+    schema = record(ordered.schema, **dict.fromkeys(TRACED_STATUSES, STRING), ends_batch=BOOLEAN)
+    composed = save(ordered.mapInArrow(_compose_segment, schema), last_segment=F.max(SEGMENT))
+    starts = {stage: _digit_at(F.lit(digits), F.col(SEGMENT)) for stage, digits in _segment_starts(composed).items()}
+    names = F.lit(list(STATUSES))
+    return composed.rows.withColumns(
+        {name: F.get(names, _digit_at(F.col(name), starts[stage])) for name, stage in TRACED_STATUSES.items()}
     )
 
 
 def _compose_segment(batches: Batches) -> Batches:
-    """Give each row the composition of all steps before it in its segment, and mark the segment's last row."""
-    then = partial(_remembered_then, {})
-    so_far = dict.fromkeys(STAGES, _DIGITS)
-    batches = filter(len, batches)
-    batch = next(batches, None)
-    while batch is not None:
-        for stage in STAGES:
-            prefixes = list(accumulate(batch[f"{stage}_step"].to_pylist(), then, initial=so_far[stage]))
-            so_far[stage] = prefixes.pop()
-            batch = batch.append_column(f"{stage}_prefix", pa.array(prefixes, pa.string()))
-        following = next(batches, None)
-        yield batch.append_column("ends_segment", pa.array([False] * (len(batch) - 1) + [following is None]))
-        batch = following
+    """Give each row the composition of its segment's steps before it, and up to and including it."""
+    then = cache(_then)
+    prefixes = dict.fromkeys(STAGES, (_NO_CHANGE,))
+    for batch in filter(len, batches):
+        for stage, earlier in prefixes.items():
+            prefixes[stage] = tuple(accumulate(batch[f"{stage}_step"].to_pylist(), then, initial=earlier[-1]))
+        for name, stage in TRACED_STATUSES.items():
+            batch = batch.append_column(name, prefixes[stage][:-1] if name.endswith("before") else prefixes[stage][1:])
+        yield batch.append_column("ends_batch", pa.array([False] * (len(batch) - 1) + [True]))
+
+
+def _segment_starts(composed: Saved) -> dict[str, str]:
+    """Per stage, the status at the start of each segment. One row per segment is collected for this."""
+    last_segment, ends = composed.metrics["last_segment"] or 0, {}
+    if last_segment:
+        last_rows = last_per_key(composed.rows.where("ends_batch"), [SEGMENT], _LOG_ORDER)
+        ends = {row[SEGMENT]: row for row in last_rows.select(SEGMENT, *TRACED_STATUSES).collect()}
+
+    def across(stage: str) -> list[str]:
+        return [ends[segment][f"{stage}_after"] if segment in ends else _NO_CHANGE for segment in range(last_segment)]
+
+    return {stage: "".join(accumulate(across(stage), _then, initial=_UNKNOWN)) for stage in STAGES}
 
 
 def _then(first: str, second: str) -> str:
-    return first.translate(str.maketrans(_DIGITS, second))
+    """The function `second` applied to a status, or to each result of another function."""
+    return first.translate(str.maketrans(_NO_CHANGE, second))
 
 
-def _remembered_then(known: dict[str, str], first: str, second: str) -> str:
-    return known.get(first + second) or known.setdefault(first + second, _then(first, second))
+def _digit_at(digits: Column, place: Column) -> Column:
+    # Bytes are addressed directly, while text would be scanned from its start.
+    return F.ascii(F.substring(digits.cast("binary"), place + 1, 1).cast("string")) - ord("0")

@@ -7,82 +7,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import struct_of
 from quaybook.functions.times import rounded_seconds
-from quaybook.operators.columns import derive, summarize
-from quaybook.schemas import CALL_ORDER, COMPLETED, FAILED, PENDING, PROCESSING, STAGES
+from quaybook.schemas import CALL_ORDER, COMPLETED, FAILED, JOB_STATE, PENDING, PROCESSING, STAGES
 
-# Each verb with the status that it requires and the status that it leads to.
+START, COMPLETE, FAIL, RETRY, RESET = "start", "complete", "fail", "retry", "reset"
+# Each guarded verb with the status that it requires and the status that it leads to.
 TRANSITIONS = {
-    "start": (PENDING, PROCESSING),
-    "complete": (PROCESSING, COMPLETED),
-    "fail": (PROCESSING, FAILED),
-    "retry": (FAILED, PENDING),
+    START: (PENDING, PROCESSING),
+    COMPLETE: (PROCESSING, COMPLETED),
+    FAIL: (PROCESSING, FAILED),
+    RETRY: (FAILED, PENDING),
 }
-RESET = "reset"
 
 
-def guard(stage: str, verb: str) -> str:
-    """The condition under which a job's stage accepts the verb. The other stage plays no part."""
+def guard(stage: str, verb: str) -> Column:
+    """Whether a job's stage accepts the verb. The other stage plays no part."""
     if stage not in STAGES or verb not in TRANSITIONS:
         raise ValueError(f"cannot {verb!r} the stage {stage!r}")
-    return f"{stage}_status = '{TRANSITIONS[verb][0]}'"
-
-
-def effects(stage: str, verb: str, at: str = "NULL", message: str = "NULL") -> dict[str, str]:
-    """The ledger columns that an accepted verb sets, with their new values."""
-    started, finished, duration = f"{stage}_started_at", f"{stage}_finished_at", f"{stage}_run_duration_seconds"
-    further = {
-        "start": {started: at},
-        "complete": {finished: at, duration: rounded_seconds(started, at)},
-        "fail": {"error_msg": message},
-        "retry": dict.fromkeys((started, finished, duration, "error_msg"), "NULL"),
-    }
-    return {f"{stage}_status": f"'{TRANSITIONS[verb][1]}'", **further[verb]}
+    return F.col(f"{stage}_status") == TRANSITIONS[verb][0]
 
 
 def move(
-    jobs: DataFrame, stage: str, verb: str, *, when: str = "true", at: str = "NULL", message: str = "NULL"
+    jobs: DataFrame,
+    stage: str,
+    verb: str,
+    *,
+    when: Column | None = None,
+    at: Column | None = None,
+    message: Column | None = None,
 ) -> DataFrame:
-    """Apply a verb to the jobs that meet `when` and whose stage accepts it; other jobs pass unchanged.
+    """Apply a verb to the jobs that meet `when` and whose stage accepts it. Other jobs pass unchanged.
 
-    `when`, `at` and `message` are SQL expressions over the job's row.
+    A start and a completion need the time `at`, and a failure takes a `message`.
     """
-    return _assign(jobs, f"({when}) AND {guard(stage, verb)}", effects(stage, verb, at, message))
+    accepted = guard(stage, verb) if when is None else when & guard(stage, verb)
+    values = {f"{stage}_status": F.lit(TRANSITIONS[verb][1]), **_traces(stage, verb, at, message)}
+    return jobs.withColumns({name: F.when(accepted, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
 def rewind(jobs: DataFrame, *stages: str) -> DataFrame:
-    """Put stages back to pending from any status, clearing their times and durations and the message."""
-    return _assign(jobs, "true", {name: value for stage in stages for name, value in effects(stage, "retry").items()})
+    """Make stages pending, whatever their status, without times, durations or a message."""
+    return jobs.withColumns({name: value for stage in stages for name, value in _untouched(stage).items()})
 
 
 def apply_first_calls(jobs: DataFrame, calls: DataFrame, verb: str) -> DataFrame:
     """Apply each job's and stage's earliest call with this verb; the guard would refuse any later one.
 
-    Gives only the jobs that changed, with the number of stages `applied`.
+    Gives only the jobs that changed, with the number of calls `applied`.
     """
-    call = struct_of([*CALL_ORDER, "error_msg"] if verb == "fail" else CALL_ORDER)
-    accepted = {stage: f"({stage}_call IS NOT NULL AND {guard(stage, verb)})" for stage in STAGES}
-    earliest = summarize(
-        calls.where(f"verb = '{verb}'"),
-        ["ingestion_id"],
-        **{f"{stage}_call": f"min({call}) FILTER (WHERE stage = '{stage}')" for stage in STAGES},
+    call = F.struct(*CALL_ORDER, "error_msg")
+    earliest = (
+        calls.where(F.col("verb") == verb)
+        .groupBy("ingestion_id")
+        .agg(*(F.min(F.when(F.col("stage") == stage, call)).alias(f"{stage}_call") for stage in STAGES))
     )
-    called = derive(
-        jobs.join(earliest, "ingestion_id").where(" OR ".join(accepted.values())),
-        applied=" + ".join(f"CAST({condition} AS INT)" for condition in accepted.values()),
-        **{f"{stage}_call": f"IF({accepted[stage]}, {stage}_call, NULL)" for stage in STAGES},
+    accepted = {f"{stage}_call": F.when(guard(stage, verb), F.col(f"{stage}_call")) for stage in STAGES}
+    called = (
+        jobs.join(earliest, "ingestion_id")
+        .withColumns(accepted)
+        .withColumn("applied", sum(F.isnotnull(name).cast("int") for name in accepted))
+        .where("applied > 0")
     )
     # The stages share one message, so when both fail the later call sets it.
-    message = "greatest(bronze_call, silver_call).error_msg"
+    message = F.greatest(*accepted)["error_msg"]
     for stage in STAGES:
-        called = move(
-            called, stage, verb, when=f"{stage}_call IS NOT NULL", at=f"{stage}_call.called_at", message=message
-        )
-    return called.drop("bronze_call", "silver_call")
-
-
-def _assign(jobs: DataFrame, condition: str, values: dict[str, str]) -> DataFrame:
-    return derive(jobs, **{name: f"IF({condition}, {value}, {name})" for name, value in values.items()})
+        called_at = F.col(f"{stage}_call.called_at")
+        called = move(called, stage, verb, when=called_at.isNotNull(), at=called_at, message=message)
+    return called.drop(*accepted)
+
+
+def _traces(stage: str, verb: str, at: Column | None, message: Column | None) -> dict[str, Column | None]:
+    """What an accepted verb writes to the ledger beside the status."""
+    if verb == RETRY:
+        return _untouched(stage)
+    if verb == FAIL:
+        return {"error_msg": message}
+    if at is None:
+        raise ValueError(f"to {verb} a stage takes a time")
+    if verb == START:
+        return {f"{stage}_started_at": at}
+    return {f"{stage}_finished_at": at, f"{stage}_run_duration_seconds": rounded_seconds(f"{stage}_started_at", at)}
+
+
+def _untouched(stage: str) -> dict[str, Column]:
+    """The values of a stage that has never run."""
+    cleared = (f"{stage}_started_at", f"{stage}_finished_at", f"{stage}_run_duration_seconds", "error_msg")
+    return {f"{stage}_status": F.lit(PENDING), **{name: F.lit(None).cast(JOB_STATE[name].dataType) for name in cleared}}

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.naming import content_type
-from quaybook.operators.columns import derive
 from quaybook.operators.jobs import NOT_LANDED
+from quaybook.operators.joins import narrowed_to
 from quaybook.operators.payloads import first_receipts, new_jobs, receipts, with_bodies
-from quaybook.operators.transitions import move
+from quaybook.operators.transitions import RETRY, move
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Claim, Selection
 from quaybook.schemas import BRONZE, SILVER
@@ -69,16 +69,17 @@ def land_again(lake: Lake, select: Selection, delivery: Delivery | None = None)
     """
 
     def unfinished(jobs: DataFrame) -> DataFrame:
-        requeued = move(select(jobs.where(NOT_LANDED)), BRONZE, "retry")
+        requeued = move(select(jobs.where(NOT_LANDED)), BRONZE, RETRY)
         if delivery is None:
-            return derive(requeued, fetch_id="CAST(NULL AS BIGINT)")
-        return requeued.join(delivery.firsts.selectExpr("content_hash", "fetch_id"), "content_hash", "left")
+            return requeued.withColumn("fetch_id", F.lit(None).cast("long"))
+        return requeued.join(delivery.firsts.select("content_hash", "fetch_id"), "content_hash", "left")
 
     def files(wanted: DataFrame) -> DataFrame:
         # Bytes that are in place need writing again only if their content type is wrong.
         stored = lake.store.fetch(wanted.where("fetch_id IS NULL"))
-        mislabelled = stored.where(f"NOT content_type <=> {content_type('file_type')}").drop("content_type", "stored_at")
-        return mislabelled.unionByName(with_bodies(wanted, delivery.responses)) if delivery else mislabelled
+        mislabelled = stored.where(~F.equal_null("content_type", content_type("file_type")))
+        rewritten = mislabelled.select(*wanted.columns, "content")
+        return rewritten.unionByName(with_bodies(wanted, delivery.responses)) if delivery else rewritten
 
     return _land(lake, lake.ledger.claim(BRONZE, unfinished), files)
 
@@ -89,16 +90,18 @@ def requeue_refetched(lake: Lake, fetched: DataFrame) -> Saved:
 
 
 def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what `files` finds for the claimed jobs, and settle each job by whether the store then has its path."""
     try:
         if claim.size:
-            lake.store.put(files(claim.jobs.selectExpr("fetch_id", "file_path", "file_type")), lake.clock())
+            lake.store.put(files(claim.jobs.select("fetch_id", "file_path", "file_type")), lake.clock())
     except Exception as error:
         message = f"the raw store could not be written: {error}".splitlines()[0]
         lake.ledger.settle(claim, lambda jobs: jobs.withColumn("problem", F.lit(message)))
         raise
 
     def verify(jobs: DataFrame) -> DataFrame:
-        present = lake.store.paths().join(jobs, "file_path", "left_semi").distinct().withColumn("found", F.lit(True))
-        return derive(jobs.join(present, "file_path", "left"), problem=f"IF(found, NULL, '{NO_BYTES}')").drop("found")
+        stored = narrowed_to(jobs, lake.store.paths(), ["file_path"]).distinct().withColumn("found", F.lit(True))
+        checked = jobs.join(stored, "file_path", "left")
+        return checked.withColumn("problem", F.when(F.isnull("found"), NO_BYTES)).drop("found")
 
     return lake.ledger.settle(claim, verify)

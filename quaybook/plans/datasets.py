@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaybook.operators.columns import cast_leniently, derive
+from quaybook.operators.columns import cast_leniently
 from quaybook.operators.events import NON_TEXT_TYPES, flatten_entities, flatten_events, list_items
 from quaybook.operators.jobs import of_endpoint
 from quaybook.plans.lake import Lake
@@ -19,6 +18,8 @@ from quaybook.sources.csv_files import keyed_records, parse_csv
 from quaybook.sources.json_pages import parse_pages
 from quaybook.storage.table import Table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -33,12 +34,12 @@ class Dataset:
     table_name: str
     schema: StructType
     key: str
-    parse: Callable[[DataFrame], DataFrame]
+    parse: Transform
     file_type: str | None = None
 
-    def jobs(self, ledger: DataFrame, condition: str) -> DataFrame:
-        """This dataset's jobs that meet a condition."""
-        jobs = of_endpoint(ledger, self.endpoint, condition)
+    def jobs(self, ledger: DataFrame) -> DataFrame:
+        """The jobs whose files belong to this dataset."""
+        jobs = of_endpoint(ledger, self.endpoint)
         return jobs.where(F.col("file_type") == self.file_type) if self.file_type else jobs
 
     def table(self, lake: Lake) -> Table:
@@ -50,26 +51,27 @@ class Dataset:
         return self.table(lake).read().drop("ingestion_id")
 
 
-def _page_records(
-    endpoint: str, item_schema: StructType, flatten: Callable[[DataFrame], DataFrame], files: DataFrame
-) -> DataFrame:
-    pages = derive(parse_pages(files, endpoint, item_schema), row_count="array_size(items)")
-    return flatten(list_items(pages, keep_empty=True))
+def page_parser(endpoint: str, item_schema: StructType, flatten: Transform) -> Transform:
+    """The `parse` of a dataset whose files are JSON pages. `flatten` turns the column `item` into the table's columns."""
+
+    def parse(files: DataFrame) -> DataFrame:
+        pages = parse_pages(files, endpoint, item_schema).withColumn("row_count", F.array_size("items"))
+        return flatten(list_items(pages, keep_empty=True))
+
+    return parse
 
 
-def _csv_event_records(files: DataFrame) -> DataFrame:
+def _parse_csv_events(files: DataFrame) -> DataFrame:
     return cast_leniently(keyed_records(parse_csv(files), EVENT_COLUMNS, "event_id"), NON_TEXT_TYPES)
 
 
 def _entities(endpoint: str) -> Dataset:
-    parse = partial(_page_records, endpoint, LISTED_ENTITY, flatten_entities)
+    parse = page_parser(endpoint, LISTED_ENTITY, flatten_entities)
     return Dataset(endpoint, f"silver_{endpoint}", ENTITY, "entity_id", parse)
 
 
-EVENTS = Dataset(
-    "events", "silver_events", EVENT, "event_id", partial(_page_records, "events", LISTED_EVENT, flatten_events)
-)
-CSV_EXPORTS = Dataset("exports", "silver_events", EVENT, "event_id", _csv_event_records, file_type="csv")
+EVENTS = Dataset("events", "silver_events", EVENT, "event_id", page_parser("events", LISTED_EVENT, flatten_events))
+CSV_EXPORTS = Dataset("exports", "silver_events", EVENT, "event_id", _parse_csv_events, file_type="csv")
 ATTRACTIONS = _entities("attractions")
 VENUES = _entities("venues")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaybook.functions.naming import folder_name, folder_text
-from quaybook.operators.columns import derive, summarize
 from quaybook.operators.jobs import LANDED, PROCESSED, of_endpoint
 from quaybook.operators.keyed import absent_from
 from quaybook.operators.stored import attach_objects, stored_events, stored_files
@@ -31,22 +31,21 @@ def pack_raw_files(lake: Lake, jobs: DataFrame, objects: DataFrame) -> DataFrame
     Jobs that the table holds already are skipped, so each run copies only what is new.
     """
     table = lake.table("bronze_files", BRONZE_FILE, ["ingestion_id"], BRONZE_FOLDERS)
-    landed = jobs.where(LANDED).selectExpr(
-        "ingestion_id", "file_path", *(f"{folder_name(name)} AS {name}" for name in BRONZE_FOLDERS)
-    )
+    folders = (folder_name(name).alias(name) for name in BRONZE_FOLDERS)
+    landed = jobs.where(LANDED).select("ingestion_id", "file_path", *folders)
 
     def unpacked(packed: DataFrame) -> DataFrame:
         # Rebalancing gives each folder files of even size, however large or small its share is.
         return attach_objects(absent_from(packed, landed, table.key), objects).hint("rebalance", *BRONZE_FOLDERS)
 
     table.append(unpacked)
-    return derive(table.read(), **{name: folder_text(name) for name in BRONZE_FOLDERS})
+    return table.read().withColumns({name: folder_text(name) for name in BRONZE_FOLDERS})
 
 
 def export_clean_events(lake: Lake, jobs: DataFrame, objects: DataFrame) -> CleanZone:
     """Publish every event on a processed page to its source's clean folder, in place of the last export."""
     zone = CleanZone(lake.spark, f"{lake.root}/clean_zone", "events")
-    events = stored_events(of_endpoint(jobs, "events", PROCESSED), objects, "source_system", "ingestion_id")
+    events = stored_events(of_endpoint(jobs, "events").where(PROCESSED), objects, "source_system", "ingestion_id")
     zone.publish(events.drop("list_position"))
     return zone
 
@@ -56,24 +55,23 @@ def create_export_tables(lake: Lake, jobs: DataFrame, objects: DataFrame, key: s
 
     Gives the derived columns. One on whose type the files disagree becomes TEXT.
     """
-    files = stored_files(jobs.where(f"{LANDED} AND file_type = 'parquet'"), objects, "source_system", "ingestion_id")
-    found = describe_parquet(files).selectExpr("source_system", "ingestion_id", "inline(columns)")
+    exports = jobs.where(LANDED).where("file_type = 'parquet'")
+    agreed = F.min("sql_type") == F.max("sql_type")
     columns = materialize(
-        summarize(
-            found,
-            ["source_system", "column_name"],
-            sql_type="IF(min(sql_type) = max(sql_type), min(sql_type), 'TEXT')",
-            primary_key=f"column_name = '{key}'",
-            files="count(DISTINCT ingestion_id)",
+        describe_parquet(stored_files(exports, objects, "source_system", "ingestion_id"))
+        .select("source_system", "ingestion_id", F.inline("columns"))
+        .groupBy("source_system", "column_name")
+        .agg(
+            F.when(agreed, F.min("sql_type")).otherwise("TEXT").alias("sql_type"),
+            (F.col("column_name") == key).alias("primary_key"),
+            F.count_distinct("ingestion_id").alias("files"),
         )
     )
     # These rows are the table definitions: one per source and column, however many files there are.
-    fields = defaultdict(list)
-    for column in sorted(columns.collect()):
-        declared = {"sql_type": column.sql_type}
-        fields[column.source_system].append(StructField(column.column_name, STORAGE_TYPES[column.sql_type], True, declared))
-    for source, source_fields in fields.items():
-        schema = StructType(source_fields)
-        if lake.existing_table(f"exports_{source}") is None:
-            lake.table(f"exports_{source}", schema, [key] if key in schema.names else [])
+    schemas = defaultdict(StructType)
+    for source, name, sql_type in sorted(columns.select("source_system", "column_name", "sql_type").collect()):
+        schemas[f"exports_{source}"].add(name, STORAGE_TYPES[sql_type], metadata={"sql_type": sql_type})
+    for table_name, schema in schemas.items():
+        if lake.existing_table(table_name) is None:
+            lake.table(table_name, schema, [key] if key in schema.names else [])
     return columns

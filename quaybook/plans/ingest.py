@@ -1,41 +1,24 @@
-"""The main entry points: bronze and then silver, for responses, a landing folder or a long history."""
+"""The main entry points: bronze and then silver, for fetched responses or a landing folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, time, timedelta
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from quaybook.functions.times import instant, to_micros, utc_day
-from quaybook.operators.columns import summarize
 from quaybook.plans.bronze import BronzeRun, run_bronze
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import run_silver
-from quaybook.schemas import DATE, LONG, record
 from quaybook.sources.landing import read_landing
 from quaybook.storage.scratch import scratch_scope
 
 Result = TypeVar("Result")
 
-WEEKLY_RUN = record(
-    week_start=DATE,
-    responses=LONG,
-    failed_fetches=LONG,
-    new_files=LONG,
-    duplicates=LONG,
-    silver_completed=LONG,
-    silver_failed=LONG,
-    events_inserted=LONG,
-    events_updated=LONG,
-    table_rows=LONG,
-)
-
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -65,57 +48,3 @@ def run_together(lake: Lake, runs: Mapping[str, Callable[[Lake], Result]]) -> di
             for worker, run in runs.items()
         }
         return {worker: future.result() for worker, future in started.items()}
-
-
-def backfill(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Load a history of responses into a new lake, one run per week of `fetched_at`, and report each run.
-
-    A week counts as finished once its report is stored, and a backfill that is started again skips those.
-    The figures are read from the stored tables, so they are right for a week that took two attempts.
-    """
-    reports = lake.table("backfill_weeks", WEEKLY_RUN, ["week_start"])
-    # Both lists have one row per calendar week.
-    finished = {row.week_start: row.table_rows for row in reports.read().collect()}
-    fetches = responses.selectExpr(
-        "fetch_id", f"trunc({utc_day('fetched_at')}, 'week') AS week_start", "body IS NULL AS failed"
-    )
-    weeks = summarize(fetches.distinct(), ["week_start"], responses="count(1)", failed="count_if(failed)").collect()
-    rows_before = 0
-    for week in sorted(weeks):
-        if week.week_start not in finished:
-            ingest(lake, responses.where(_in_week("fetched_at", week.week_start)))
-            stored = _stored_figures(lake, week.week_start)
-            inserted = stored["table_rows"] - rows_before
-            figures = stored | {
-                "responses": week.responses,
-                "failed_fetches": week.failed,
-                "duplicates": week.responses - week.failed - stored["new_files"],
-                "events_inserted": inserted,
-                "events_updated": stored["events_written"] - inserted,
-            }
-            counts = ", ".join(f"{figures[name]}L AS {name}" for name in WEEKLY_RUN.names[1:])
-            reports.append(lake.spark.sql(f"SELECT DATE'{week.week_start}' AS week_start, {counts}"))
-            finished[week.week_start] = stored["table_rows"]
-        rows_before = finished[week.week_start]
-    return reports.read()
-
-
-def _in_week(column: str, monday: date) -> str:
-    """A plain range of instants, which Parquet statistics can answer."""
-    start = datetime.combine(monday, time(), UTC)
-    return f"{column} >= {instant(to_micros(start))} AND {column} < {instant(to_micros(start + timedelta(weeks=1)))}"
-
-
-def _stored_figures(lake: Lake, monday: date) -> dict[str, int]:
-    jobs = lake.ledger.read().where(_in_week("created_at", monday)).selectExpr("ingestion_id", "silver_status")
-    rows_per_job = summarize(EVENTS.table(lake).read(), ["ingestion_id"], events="count(1)")
-    figures = summarize(
-        jobs.join(rows_per_job, "ingestion_id", "full"),
-        [],
-        new_files="count(silver_status)",
-        silver_completed="count_if(silver_status = 'completed')",
-        silver_failed="count_if(silver_status = 'failed')",
-        events_written="coalesce(sum(events) FILTER (WHERE silver_status IS NOT NULL), 0)",
-        table_rows="coalesce(sum(events), 0)",
-    )
-    return figures.first().asDict()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
@@ -12,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quaybook.functions.times import now_micros
+from quaybook.functions.times import utc_now
 from quaybook.plans.ledger import Ledger
 from quaybook.schemas import LEDGER
 from quaybook.sources.tables import table_path
@@ -28,14 +29,14 @@ class Lake:
     """The tables under `root`, each created when it is first used.
 
     `seeds` maps table names to existing Parquet data that those tables start with. `worker` tells
-    overlapping runs apart in the ledger, and `clock` gives the time in microseconds.
+    overlapping runs apart in the ledger, and `clock` gives the times that it records.
     """
 
     spark: SparkSession
     root: str
     seeds: Mapping[str, str] = field(default_factory=dict)
     worker: str = "main"
-    clock: Callable[[], int] = now_micros
+    clock: Callable[[], datetime] = utc_now
 
     @classmethod
     def working_copy(cls, spark: SparkSession, data_dir: str, *tables: str) -> Lake:
@@ -66,7 +67,7 @@ class Lake:
 
     def report(self, name: str, rows: DataFrame) -> Saved:
         """Keep rows that need an operator's attention under `reports/{name}`, and warn if there are any."""
-        saved = save(rows, f"{self.root}/reports/{name}/run={self.clock()}-{uuid4().hex[:8]}")
+        saved = save(rows, f"{self.root}/reports/{name}/run={self.clock():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
         if saved.count:
             log.warning("%d %s, listed in %s", saved.count, name.replace("_", " "), saved.folder)
         return saved

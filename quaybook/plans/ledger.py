@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.functions.times import instant
-from quaybook.operators.columns import derive
 from quaybook.operators.payloads import new_jobs
 from quaybook.operators.replay import replayed_jobs
-from quaybook.operators.transitions import apply_first_calls, guard, move, rewind
+from quaybook.operators.transitions import COMPLETE, FAIL, RETRY, START, apply_first_calls, guard, move, rewind
 from quaybook.schemas import PENDING, PROCESSING, STAGES
 from quaybook.storage.scratch import Saved
 from quaybook.storage.table import Table
@@ -25,7 +27,7 @@ class Claim:
     """The jobs whose stage one run has moved to processing. Their common start time identifies the claim."""
 
     stage: str
-    started_at: int
+    started_at: datetime
     saved: Saved
 
     @property
@@ -44,8 +46,10 @@ class Ledger:
     its last one had claimed but not settled.
     """
 
-    def __init__(self, table: Table, worker: str, clock: Callable[[], int]) -> None:
-        self.table, self._worker, self._clock = table, worker, clock
+    def __init__(self, table: Table, worker: str, clock: Callable[[], datetime]) -> None:
+        self.table = table
+        self._worker = worker
+        self._clock = clock
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,12 +72,12 @@ class Ledger:
 
     def requeue(self, select: Selection, stages: Sequence[str] = STAGES) -> Saved:
         """Put the selected jobs' failed stages back to pending. `{stage}_requeued` tells which they were."""
+        failed = {f"{stage}_requeued": guard(stage, RETRY) for stage in stages}
 
         def change(jobs: DataFrame) -> DataFrame:
-            failed = {f"{stage}_requeued": guard(stage, "retry") for stage in stages}
-            jobs = derive(select(jobs.where(" OR ".join(failed.values()))), **failed)
+            jobs = select(jobs.where(reduce(or_, failed.values()))).withColumns(failed)
             for stage in stages:
-                jobs = move(jobs, stage, "retry")
+                jobs = move(jobs, stage, RETRY)
             return jobs
 
         return self.update(change)
@@ -84,11 +88,11 @@ class Ledger:
 
     def claim(self, stage: str, select: Selection) -> Claim:
         """Start the stage of those selected jobs where it is pending. No other run can get the same ones."""
-        self._release(stage)
+        self.release(stage)
         now = self._clock()
         started = self.table.patch(
-            lambda jobs: move(select(jobs).where(guard(stage, "start")), stage, "start", at=instant(now)),
-            notes={self._note(stage): now},
+            lambda jobs: move(select(jobs).where(guard(stage, START)), stage, START, at=F.lit(now)),
+            notes={self._note(stage): now.isoformat()},
         )
         return Claim(stage, now, started)
 
@@ -97,28 +101,29 @@ class Ledger:
 
         Jobs that were reset since the claim are left alone. The others come back with the judge's columns.
         """
+        stage, problem = claim.stage, F.col("problem")
 
         def change(jobs: DataFrame) -> DataFrame:
-            held = claim.jobs if self.table.ends_with(claim.saved) else jobs.where(_held(claim.stage, claim.started_at))
-            ended = move(judge(held), claim.stage, "complete", when="problem IS NULL", at=instant(self._clock()))
-            return move(ended, claim.stage, "fail", message="problem")
+            held = claim.jobs if self.table.ends_with(claim.saved) else _held(jobs, stage, claim.started_at)
+            completed = move(judge(held), stage, COMPLETE, when=problem.isNull(), at=F.lit(self._clock()))
+            return move(completed, stage, FAIL, message=problem)
 
         if not claim.size:
-            return judge(claim.jobs.limit(0))
-        return self.table.patch(change, notes={self._note(claim.stage): None}).rows
+            return judge(claim.jobs)
+        return self.table.patch(change, notes={self._note(stage): None}).rows
 
-    def _release(self, stage: str) -> None:
+    def release(self, stage: str) -> None:
         """Hand back the jobs that a stopped run of this worker left processing."""
-        started_at = self.table.snapshot().notes.get(self._note(stage))
-        if started_at is not None:
-            unclaimed = {f"{stage}_status": f"'{PENDING}'", f"{stage}_started_at": "CAST(NULL AS TIMESTAMP)"}
-            self.table.patch(
-                lambda jobs: derive(jobs.where(_held(stage, started_at)), **unclaimed), notes={self._note(stage): None}
-            )
+        note = self._note(stage)
+        claimed_at = self.table.snapshot().notes.get(note)
+        if claimed_at is not None:
+            started_at = datetime.fromisoformat(claimed_at)
+            unclaimed = {f"{stage}_status": F.lit(PENDING), f"{stage}_started_at": F.lit(None).cast("timestamp")}
+            self.table.patch(lambda jobs: _held(jobs, stage, started_at).withColumns(unclaimed), notes={note: None})
 
     def _note(self, stage: str) -> str:
         return f"{stage} claim of {self._worker}"
 
 
-def _held(stage: str, started_at: int) -> str:
-    return f"{stage}_status = '{PROCESSING}' AND {stage}_started_at = {instant(started_at)}"
+def _held(jobs: DataFrame, stage: str, started_at: datetime) -> DataFrame:
+    return jobs.where((F.col(f"{stage}_status") == PROCESSING) & (F.col(f"{stage}_started_at") == F.lit(started_at)))

@@ -6,15 +6,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.operators.jobs import IN_PROGRESS, of_endpoint
+from quaybook.operators.jobs import IN_PROGRESS, WORK_ITEM, named_batches, of_endpoint
 from quaybook.operators.payloads import deliveries, receipts
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
 from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Selection
 from quaybook.plans.silver import run_silver
-from quaybook.schemas import SILVER
+from quaybook.schemas import PENDING, SILVER, STAGES
 from quaybook.storage.scratch import materialize, scratch_scope
 
 
@@ -33,7 +34,7 @@ def retry_batches(lake: Lake, batches: DataFrame | Sequence[str], datasets: Sequ
     """
     if not isinstance(batches, DataFrame):
         batches = lake.spark.createDataFrame([(batch_id,) for batch_id in batches], "batch_id string")
-    asked = batches.where("batch_id <> ''").select("batch_id").distinct()
+    asked = named_batches(batches)
     retry = _retry(lake, lambda jobs: jobs.join(asked, "batch_id", "left_semi"), datasets)
     lake.report("batches_without_failed_job", asked.join(retry.requeued, "batch_id", "left_anti"))
     return retry
@@ -43,21 +44,15 @@ def retry_endpoint(lake: Lake, endpoint: str) -> Retry:
     """Requeue and report all failed silver jobs of an endpoint, and run that endpoint's silver stage."""
     datasets = [DATASETS[endpoint]] if endpoint in DATASETS else []
     retry = _retry(lake, lambda jobs: of_endpoint(jobs, endpoint), datasets)
-    lake.report("requeued_jobs", retry.requeued.selectExpr("ingestion_id", "batch_id", "file_path", "endpoint"))
+    lake.report("requeued_jobs", retry.requeued.select(*WORK_ITEM))
     return retry
 
 
-def _retry(lake: Lake, select: Selection, datasets: Sequence[Dataset]) -> Retry:
-    requeued = lake.ledger.requeue(select, [SILVER])
-    to_run = datasets if requeued.count else []
-    return Retry(requeued.rows, {dataset.endpoint: run_silver(lake, dataset) for dataset in to_run})
-
-
 def retry_bronze(lake: Lake, endpoint: str, responses: DataFrame | None = None) -> DataFrame:
     """Land an endpoint's failed bronze jobs again, from fresh responses where they have the bytes."""
     with scratch_scope(lake.spark):
         delivery = None if responses is None else Delivery.of(responses)
-        return land_again(lake, lambda jobs: of_endpoint(jobs, endpoint, "bronze_status = 'failed'"), delivery)
+        return land_again(lake, lambda jobs: of_endpoint(jobs, endpoint).where("bronze_status = 'failed'"), delivery)
 
 
 def reset_jobs(lake: Lake, named: DataFrame) -> DataFrame:
@@ -86,10 +81,9 @@ def recover_duplicates(lake: Lake, responses: DataFrame, dataset: Dataset = EVEN
         )
     )
     requeue_refetched(lake, refetched)
-    settled = run_silver(lake, dataset).selectExpr("ingestion_id", "silver_status")
-    return refetched.join(settled, "ingestion_id", "left").selectExpr(
-        "* EXCEPT (silver_status)", "coalesce(silver_status, IF(requeued, 'pending', silver_before)) AS silver_after"
-    )
+    settled = run_silver(lake, dataset).select("ingestion_id", "silver_status")
+    after = F.coalesce("silver_status", F.when(F.col("requeued"), PENDING), "silver_before")
+    return refetched.join(settled, "ingestion_id", "left").select(*refetched.columns, after.alias("silver_after"))
 
 
 def restart(lake: Lake, dataset: Dataset = EVENTS) -> DataFrame:
@@ -97,7 +91,15 @@ def restart(lake: Lake, dataset: Dataset = EVENTS) -> DataFrame:
 
     For use when no other run is alive. Gives the jobs that silver settled.
     """
-    lake.ledger.reset(lambda jobs: dataset.jobs(jobs, IN_PROGRESS))
-    with scratch_scope(lake.spark):
-        land_again(lake, lambda jobs: dataset.jobs(jobs, "bronze_status = 'pending'"))
+    # A restart that was itself stopped hands its claims back first. A reset would rewind their other stage too.
+    for stage in STAGES:
+        lake.ledger.release(stage)
+    lake.ledger.reset(lambda jobs: dataset.jobs(jobs).where(IN_PROGRESS))
+    land_again(lake, lambda jobs: dataset.jobs(jobs).where("bronze_status = 'pending'"))
     return run_silver(lake, dataset)
+
+
+def _retry(lake: Lake, select: Selection, datasets: Sequence[Dataset]) -> Retry:
+    requeued = lake.ledger.requeue(select, [SILVER])
+    to_run = datasets if requeued.count else []
+    return Retry(requeued.rows, {dataset.endpoint: run_silver(lake, dataset) for dataset in to_run})

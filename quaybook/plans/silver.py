@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quaybook.functions.times import instant
-from quaybook.operators.columns import derive, summarize
+from quaybook.functions.values import mapped
 from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, of_endpoint
 from quaybook.operators.keyed import last_per_key
-from quaybook.operators.transitions import move
+from quaybook.operators.transitions import FAIL, START, move
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.schemas import JOB_ORDER, RECORD_ORDER, SILVER
@@ -31,8 +31,6 @@ REFUSALS = {
     "null_key": "a record has no id",
     "header_clash": "two headers name the same column",
 }
-_WORDS = " ".join(f"WHEN '{reason}' THEN '{words}'" for reason, words in REFUSALS.items())
-REFUSAL_MESSAGE = f"IF(reason IS NULL, NULL, concat_ws(': ', reason, CASE reason {_WORDS} END))"
 
 
 def run_silver(lake: Lake, dataset: Dataset = EVENTS, *, replace: bool = False) -> DataFrame:
@@ -42,17 +40,17 @@ def run_silver(lake: Lake, dataset: Dataset = EVENTS, *, replace: bool = False)
     position wins whole. With `replace`, the rows become the table's whole content.
     """
     table = dataset.table(lake)
-    claim = lake.ledger.claim(SILVER, lambda jobs: dataset.jobs(jobs, WAITS_FOR_SILVER))
+    claim = lake.ledger.claim(SILVER, lambda jobs: dataset.jobs(jobs).where(WAITS_FOR_SILVER))
     with scratch_scope(lake.spark):
-        files = lake.store.fetch(claim.jobs.selectExpr("file_path", "ingestion_id", *JOB_ORDER))
-        records = materialize(dataset.parse(files.selectExpr("ingestion_id", *JOB_ORDER, "content")))
-        contenders = records.where("list_position IS NOT NULL").selectExpr(*table.schema.names, *RECORD_ORDER)
+        files = lake.store.fetch(claim.jobs.select("file_path", "ingestion_id", *JOB_ORDER))
+        records = materialize(dataset.parse(files.select("ingestion_id", *JOB_ORDER, "content")))
+        contenders = records.where("list_position IS NOT NULL").select(*table.schema.names, *RECORD_ORDER)
         winners = last_per_key(contenders, table.key, RECORD_ORDER)
         if replace:
             table.replace(winners)
         elif claim.size:
             table.upsert(winners)
-        verdicts = records.where("coalesce(list_position, 0) = 0").drop(*dataset.schema.names, *RECORD_ORDER)
+        verdicts = records.where("list_position IS NULL OR list_position = 0").drop(*dataset.schema.names, *RECORD_ORDER)
         if "absent_columns" in verdicts.columns:
             _warn_of_absent_columns(verdicts)
         return lake.ledger.settle(claim, lambda jobs: _with_verdicts(jobs, verdicts))
@@ -63,7 +61,7 @@ def rebuild_silver(lake: Lake, dataset: Dataset = EVENTS) -> DataFrame:
 
     The table then holds only this dataset's rows, even if another dataset had written to it too.
     """
-    lake.ledger.reset(lambda jobs: dataset.jobs(jobs, LANDED), [SILVER])
+    lake.ledger.reset(lambda jobs: dataset.jobs(jobs).where(LANDED), [SILVER])
     return run_silver(lake, dataset, replace=True)
 
 
@@ -73,19 +71,20 @@ def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
     The endpoint may be given in any case.
     """
     endpoint = endpoint.lower()
-    jobs = of_endpoint(lake.ledger.read(), endpoint, WAITS_FOR_SILVER)
-    pages = parse_page_ids(lake.store.fetch(jobs.selectExpr("file_path", "ingestion_id")), endpoint).selectExpr(
+    jobs = of_endpoint(lake.ledger.read(), endpoint).where(WAITS_FOR_SILVER)
+    good_ids = F.when(F.isnull("reason"), F.col("ids"))
+    pages = parse_page_ids(lake.store.fetch(jobs.select("file_path", "ingestion_id")), endpoint).select(
         "ingestion_id",
         "reason",
-        "IF(reason IS NULL, size(ids), NULL) AS row_count",
-        "IF(reason IS NULL, bigint(size(array_distinct(ids))), NULL) AS distinct_events",
+        F.array_size(good_ids).alias("row_count"),
+        F.array_size(F.array_distinct(good_ids)).cast("long").alias("distinct_events"),
     )
-    verdicts = materialize(_with_verdicts(jobs.selectExpr("ingestion_id", "batch_id"), pages))
-    refused = verdicts.where("reason IS NOT NULL").selectExpr("ingestion_id", "problem")
+    verdicts = materialize(_with_verdicts(jobs.select("ingestion_id", "batch_id"), pages))
+    refused = verdicts.where("reason IS NOT NULL").select("ingestion_id", "problem")
 
     def fail_refused(ledger: DataFrame) -> DataFrame:
         doomed = ledger.where(WAITS_FOR_SILVER).join(refused, "ingestion_id")
-        return move(move(doomed, SILVER, "start", at=instant(lake.clock())), SILVER, "fail", message="problem")
+        return move(move(doomed, SILVER, START, at=F.lit(lake.clock())), SILVER, FAIL, message=F.col("problem"))
 
     lake.ledger.update(fail_refused)
     return verdicts.selectExpr(
@@ -99,19 +98,22 @@ def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
     )
 
 
+def refusal_message(reason: Column | str) -> Column:
+    """A reason in words, or null if there is none."""
+    return F.when(F.isnotnull(reason), F.concat_ws(": ", reason, mapped(reason, REFUSALS)))
+
+
 def _with_verdicts(jobs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Jobs with their file's verdict and its `problem` in words. A job without a verdict had no file."""
-    judged = derive(
-        jobs.join(verdicts, "ingestion_id", "left"),
-        reason="IF(reason IS NULL AND row_count IS NULL, 'missing_object', reason)",
-        row_count="bigint(row_count)",
+    reason = F.when(F.isnull("row_count"), F.coalesce("reason", F.lit("missing_object")))
+    return jobs.join(verdicts, "ingestion_id", "left").withColumns(
+        {"reason": reason, "row_count": F.col("row_count").cast("long"), "problem": refusal_message(reason)}
     )
-    return judged.selectExpr("*", f"{REFUSAL_MESSAGE} AS problem")
 
 
 def _warn_of_absent_columns(verdicts: DataFrame) -> None:
     # At most one row per column of the table is collected.
-    absent = summarize(verdicts.selectExpr("explode(absent_columns) AS name"), ["name"], files="count(1)").collect()
+    absent = verdicts.select(F.explode("absent_columns").alias("name")).groupBy("name").count().collect()
     if absent:
-        counts = ", ".join(f"{row.name} ({row.files})" for row in sorted(absent))
+        counts = ", ".join(f"{name} ({files})" for name, files in sorted(absent))
         log.warning("columns left null because files lack them, with the number of files: %s", counts)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.functions.naming import folder_name
-from quaybook.functions.sql_text import quoted
-from quaybook.operators.columns import derive, summarize
+from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import absent_from, completed_from, first_per_key, has_key, key_violations, last_per_key
 from quaybook.operators.loads import (
     APPEND,
@@ -61,39 +60,23 @@ def write(
     if not set(target.key) <= set(columns) <= set(target.schema.names):
         raise ValueError(f"the written columns must include the key {target.key} and exist in the target")
 
-    rows = staged.selectExpr(*map(quoted, dict.fromkeys([*columns, *order])))
+    rows = select_named(staged, [*columns, *order])
     if target.key and order:
-        lake.report("rows_without_key", staged.where(f"NOT ({has_key(target.key)})"))
+        lake.report("rows_without_key", staged.where(~has_key(target.key)))
         pick = first_per_key if mode == APPEND else last_per_key
         rows = pick(rows.where(has_key(target.key)), target.key, order)
     elif target.key and (violation := key_violations(rows, target.key).first()):
         raise KeyViolation(f"null or repeated key in the rows for {target.path}: {violation.asDict()}")
-    store(target, rows.drop(*set(order) - set(columns)), mode)
-
-
-def store(target: Table, rows: DataFrame, mode: str) -> None:
-    """Apply a write mode to rows that are known to hold each key once, in all or some of the target's columns."""
-    omitted = [column for column in target.schema if column.name not in rows.columns]
-    padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in omitted})
-    if mode == REPLACE:
-        target.replace(padded)
-    elif not target.key:
-        target.append(padded)
-    elif mode == APPEND or set(rows.columns) == set(target.key):
-        target.append(lambda current: absent_from(current, padded, target.key))
-    elif omitted:
-        target.upsert(lambda current: completed_from(current, rows, target.key))
-    else:
-        target.upsert(rows)
+    _store(target, select_named(rows, columns), mode)
 
 
 def upsert_loads(lake: Lake, target: Table, loads: DataFrame, staged: DataFrame) -> None:
     """Apply the queue's upserts to one table in order. A load that would break the key is refused and reported."""
     (key,) = target.key
     with scratch_scope(lake.spark):
-        accepted = _accept(lake, check_loads(loads, staged, key).where(f"write_mode = '{UPSERT}'"))
-        rows = rows_of(accepted.selectExpr(*LOAD_ORDER), staged).selectExpr(*target.schema.names, *LOAD_ORDER)
-        store(target, last_per_key(rows, target.key, LOAD_ORDER), UPSERT)
+        accepted = _accept(lake, check_loads(loads, staged, key).where(F.col("write_mode") == UPSERT))
+        rows = select_named(rows_of(accepted.select(*LOAD_ORDER), staged), [*target.schema.names, *LOAD_ORDER])
+        target.upsert(last_per_key(rows, target.key, LOAD_ORDER))
 
 
 def apply_queue(
@@ -102,35 +85,53 @@ def apply_queue(
     """Apply every load to its own target by its own mode, creating the targets if absent. Gives them by name.
 
     The result is that of running the loads one by one, but the queue's net effect is computed in one pass
-    and each target is written once per kind of effect. Refused loads change nothing and are reported.
+    and each target is written once. Refused loads change nothing and are reported.
     """
     with scratch_scope(lake.spark):
         accepted = _accept(lake, check_loads(loads, staged, key).where("verdict <> 'unknown_load'"))
         surviving = materialize(surviving_loads(accepted))
-        net = derive(net_rows(rows_of(surviving, staged), schema.names, key), folder=folder_name("target_table"))
+        net = net_rows(rows_of(surviving, staged), schema.names, key).withColumn("folder", folder_name("target_table"))
         net = save(net, partition_by=["folder"]).rows
 
         def apply_to(plan: Row) -> Table:
             target = lake.table(plan.target_table, schema, [key])
             rows = net.where(F.col("folder") == plan.folder)
-            if REPLACE in plan.modes:
-                store(target, rows, REPLACE)
+            if plan.replaced:
+                target.replace(rows)
             else:
-                for mode in plan.modes:
-                    store(target, rows.where("overwrites" if mode == UPSERT else "NOT overwrites"), mode)
+                appended, overwriting = rows.where("NOT overwrites"), rows.where("overwrites")
+                target.upsert(lambda current: absent_from(current, appended, [key]).unionByName(overwriting))
             return target
 
-        # One row per target table, with at most three modes.
+        # One row per target table is collected.
         modes = loads.select("target_table").unionByName(surviving, allowMissingColumns=True)
-        plans = summarize(modes, ["target_table"], modes="collect_set(write_mode)")
-        plans = derive(plans, folder=folder_name("target_table")).collect()
+        plans = modes.groupBy("target_table").agg(
+            folder_name("target_table").alias("folder"), F.bool_or(F.col("write_mode") == REPLACE).alias("replaced")
+        )
         with ThreadPoolExecutor(TARGETS_AT_ONCE) as pool:
-            started = {plan.target_table: pool.submit(inheritable_thread_target(lake.spark)(apply_to), plan) for plan in plans}
+            in_thread = inheritable_thread_target(lake.spark)
+            started = {plan.target_table: pool.submit(in_thread(apply_to), plan) for plan in plans.collect()}
             return {name: future.result() for name, future in started.items()}
 
 
+def _store(target: Table, rows: DataFrame, mode: str) -> None:
+    """Apply a write mode to rows that are known to hold each key once, in all or some of the target's columns."""
+    omitted = [column for column in target.schema if column.name not in rows.columns]
+    padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in omitted})
+    if mode == REPLACE:
+        target.replace(padded)
+    elif not target.key:
+        target.append(padded)
+    elif mode == APPEND or set(rows.columns) == set(target.key):
+        target.append(lambda current: absent_from(current, padded, target.key))
+    elif omitted:
+        target.upsert(lambda current: completed_from(current, rows, target.key))
+    else:
+        target.upsert(rows)
+
+
 def _accept(lake: Lake, checks: DataFrame) -> DataFrame:
     """Report the refused loads with their verdicts, and give the others."""
     checks = materialize(checks)
     lake.report("refused_loads", checks.where("verdict <> 'ok'"))
-    return checks.where("verdict = 'ok'").selectExpr(*STAGE_LOAD.names)
+    return checks.where("verdict = 'ok'").select(*STAGE_LOAD.names)

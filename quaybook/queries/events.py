@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaybook.operators.jobs import LANDED, of_endpoint
 from quaybook.operators.stored import stored_events
@@ -15,7 +16,7 @@ from quaybook.sources.tables import read_table, read_tables
 def flatten_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the silver transform: every event of every landed page as a typed row, with nothing merged."""
     jobs, objects = read_tables(spark, data_dir, "job_ledger", "raw_objects")
-    return stored_events(of_endpoint(jobs, "events", LANDED), objects, "ingestion_id")
+    return stored_events(of_endpoint(jobs, "events").where(LANDED), objects, "ingestion_id")
 
 
 def flatten_loaded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,11 @@ def event_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_pages.links(read_table(spark, data_dir, "event_pages"))
 
 
+def event_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's latest dates, unnested into typed snake-case columns, with both of its time zones."""
+    return loaded_pages.schedules(read_table(spark, data_dir, "event_pages"))
+
+
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the dates and times that the lenient cast turns into null without a word."""
     return loaded_pages.cast_losses(*read_tables(spark, data_dir, "event_pages", "feeds"))
@@ -90,6 +96,6 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def profile(table: str, row_id: str | None) -> DataFrame:
         figures = silver.column_profile(read_table(spark, data_dir, table), EVENT_COLUMNS, row_id)
-        return figures.selectExpr(f"'{table}' AS table_name", "*")
+        return figures.select(F.lit(table).alias("table_name"), "*")
 
     return profile("silver_events", None).union(profile("staged_events", "row_id"))

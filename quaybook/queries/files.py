@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quaybook.functions.naming import content_hash
+from quaybook.functions.naming import byte_count, content_hash
 from quaybook.functions.times import utc_day
+from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, WORK_ITEM, of_endpoint
 from quaybook.plans import housekeeping
 from quaybook.plans.lake import Lake
 from quaybook.reports import store
@@ -19,29 +21,39 @@ from quaybook.storage.scratch import materialize
 
 def _files_ending(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
     objects = read_table(spark, data_dir, "raw_objects")
-    return objects.where(f"endswith(file_path, '.{extension}')").selectExpr("file_path", "content")
+    return objects.where(F.col("file_path").endswith(f".{extension}")).select("file_path", "content")
+
+
+def _readable(lake: Lake, parsed: DataFrame) -> DataFrame:
+    """The rows of the files that could be parsed. The others are reported."""
+    parsed = materialize(parsed)
+    lake.report("unreadable_files", parsed.where("reason IS NOT NULL").select("file_path"))
+    return parsed.where("reason IS NULL").drop("reason")
+
+
+def waiting_silver_files(spark: SparkSession, data_dir: str, endpoint: str = "events") -> DataFrame:
+    """The work items that wait for an endpoint's silver stage, each with its bytes as read back from the store."""
+    lake = Lake.working_copy(spark, data_dir, "job_ledger", "raw_objects")
+    waiting = of_endpoint(lake.ledger.read(), endpoint.lower()).where(WAITS_FOR_SILVER).select(*WORK_ITEM)
+    return lake.store.fetch(waiting).select(*WORK_ITEM, "content_type", "content")
 
 
 def load_files_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file with the parser for its type, and give the outcome and the file's shape."""
     jobs, objects = read_tables(spark, data_dir, "job_ledger", "raw_objects")
-    return file_shapes(jobs.where("bronze_status = 'completed'"), objects)
+    return file_shapes(jobs.where(LANDED), objects)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every stored CSV file, as text under the file's own header. Unreadable files are reported."""
     parsed = parse_csv(_files_ending(spark, data_dir, "csv"))
-    unreadable = parsed.where("reason IS NOT NULL").select("file_path")
-    Lake.working_copy(spark, data_dir).report("unreadable_csv_files", unreadable)
-    return cells(parsed)
+    return cells(_readable(Lake.working_copy(spark, data_dir), parsed))
 
 
 def load_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all stored Parquet files in one table, whatever their schemas. Unreadable files are reported."""
-    parsed = materialize(parse_parquet(_files_ending(spark, data_dir, "parquet"), PARQUET_EXPORT))
-    unreadable = parsed.where("reason IS NOT NULL").select("file_path")
-    Lake.working_copy(spark, data_dir).report("unreadable_parquet_files", unreadable)
-    return parsed.where("reason IS NULL").drop("reason")
+    parsed = parse_parquet(_files_ending(spark, data_dir, "parquet"), PARQUET_EXPORT)
+    return _readable(Lake.working_copy(spark, data_dir), parsed)
 
 
 def snake_case_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +79,15 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into one bronze table, and give each file's size and hash as read back from it."""
     lake = Lake.working_copy(spark, data_dir)
-    return housekeeping.pack_raw_files(lake, *read_tables(spark, data_dir, "job_ledger", "raw_objects")).selectExpr(
+    return housekeeping.pack_raw_files(lake, *read_tables(spark, data_dir, "job_ledger", "raw_objects")).select(
         "ingestion_id",
         "source_system",
         "endpoint",
         "file_path",
         "content_type",
-        f"{utc_day('stored_at')} AS stored_day",
-        "bigint(length(content)) AS size_bytes",
-        f"{content_hash('content')} AS stored_hash",
+        utc_day("stored_at").alias("stored_day"),
+        byte_count("content").alias("size_bytes"),
+        content_hash("content").alias("stored_hash"),
     )
 
 

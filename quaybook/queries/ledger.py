@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaybook.operators import jobs
 from quaybook.operators.replay import trace_calls
+from quaybook.operators.transitions import COMPLETE, FAIL, RESET, START
 from quaybook.plans import recovery
 from quaybook.plans.lake import Lake
 from quaybook.schemas import JOB_STATE
 from quaybook.sources.tables import read_table, read_tables
 
 
-def _states(lake: Lake, changed: DataFrame | None = None, **defaults: str) -> DataFrame:
+def _states(lake: Lake, changed: DataFrame | None = None, **defaults: bool | int) -> DataFrame:
     """Every stored job's state, with further columns from the changed jobs, or their defaults for the others."""
     ledger = lake.ledger.read()
     if changed is not None:
-        ledger = ledger.join(changed.selectExpr("ingestion_id", *defaults), "ingestion_id", "left")
-    further = (f"coalesce({name}, {default}) AS {name}" for name, default in defaults.items())
-    return ledger.selectExpr("ingestion_id", *JOB_STATE.names, *further)
+        ledger = ledger.join(changed.select("ingestion_id", *defaults), "ingestion_id", "left")
+    further = (F.coalesce(name, F.lit(default)).alias(name) for name, default in defaults.items())
+    return ledger.select("ingestion_id", *JOB_STATE.names, *further)
 
 
 def _apply_calls(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
     lake = Lake.working_copy(spark, data_dir, "job_ledger")
-    return _states(lake, lake.ledger.apply(read_table(spark, data_dir, "job_calls"), verb).rows, applied="0")
+    return _states(lake, lake.ledger.apply(read_table(spark, data_dir, "job_calls"), verb).rows, applied=0)
 
 
 def pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,31 +50,31 @@ def retry_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the start calls, which claim pending stages and stamp their start, and give every job's state."""
-    return _apply_calls(spark, data_dir, "start")
+    return _apply_calls(spark, data_dir, START)
 
 
 def complete_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the complete calls, which end processing stages with a finish and a duration, and give every job's state."""
-    return _apply_calls(spark, data_dir, "complete")
+    """Apply the complete calls, which give processing stages a finish and a duration, and list every job's state."""
+    return _apply_calls(spark, data_dir, COMPLETE)
 
 
 def fail_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fail calls, which end processing stages with a message, and give every job's state."""
-    return _apply_calls(spark, data_dir, "fail")
+    return _apply_calls(spark, data_dir, FAIL)
 
 
 def requeue_failed_jobs(spark: SparkSession, data_dir: str, endpoint: str = "events") -> DataFrame:
     """Put an endpoint's failed stages back to pending without a trace of the attempt, and give every job's state."""
     lake = Lake.working_copy(spark, data_dir, "job_ledger")
     requeued = lake.ledger.requeue(lambda ledger: jobs.of_endpoint(ledger, endpoint))
-    return _states(lake, requeued.rows, bronze_requeued="false", silver_requeued="false")
+    return _states(lake, requeued.rows, bronze_requeued=False, silver_requeued=False)
 
 
 def reset_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the reset calls, after which both stages run again, and give every job's state."""
     lake = Lake.working_copy(spark, data_dir, "job_ledger")
-    reset = recovery.reset_jobs(lake, read_table(spark, data_dir, "job_calls").where("verb = 'reset'"))
-    return _states(lake, reset.selectExpr("ingestion_id", "true AS was_reset"), was_reset="false")
+    reset = recovery.reset_jobs(lake, read_table(spark, data_dir, "job_calls").where(F.col("verb") == RESET))
+    return _states(lake, reset.withColumn("was_reset", F.lit(True)), was_reset=False)
 
 
 def ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +86,6 @@ def ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the call log: whether each call got through, and the statuses before and after it."""
-    return trace_calls(*read_tables(spark, data_dir, "job_ledger", "job_calls")).selectExpr(
+    return trace_calls(*read_tables(spark, data_dir, "job_ledger", "job_calls")).select(
         "call_id", "ingestion_id", "outcome", "bronze_before", "silver_before", "bronze_after", "silver_after"
     )

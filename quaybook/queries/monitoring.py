@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quaybook.functions.times import instant, to_micros
 from quaybook.operators.hash_filter import build_filter, probe_filter
 from quaybook.operators.payloads import deliveries, receipts
 from quaybook.plans.lake import Lake
@@ -108,6 +108,6 @@ def silver_failure_model(
 ) -> DataFrame:
     """Learn from the jobs before the cutoff which files fail silver, store the model, and score the later jobs."""
     jobs = read_table(spark, data_dir, "job_ledger")
-    earlier = f"created_at < {instant(to_micros(cutoff))}"
+    earlier = F.col("created_at") < F.lit(cutoff)
     model = Lake.working_copy(spark, data_dir).publish("failure_model", forecasts.failure_weights(jobs.where(earlier)))
-    return forecasts.failure_risks(jobs.where(f"NOT {earlier}"), model)
+    return forecasts.failure_risks(jobs.where(~earlier), model)

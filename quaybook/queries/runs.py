@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quaybook.functions.naming import content_hash, content_type
+from quaybook.functions.naming import byte_count, content_hash, content_type
 from quaybook.operators import payloads
-from quaybook.operators.columns import summarize
 from quaybook.plans import recovery
+from quaybook.plans.backfill import backfill
 from quaybook.plans.bronze import run_bronze
 from quaybook.plans.datasets import ATTRACTIONS, CSV_EXPORTS, DATASETS, EVENTS, VENUES
-from quaybook.plans.ingest import backfill, ingest, run_together
+from quaybook.plans.ingest import ingest, run_together
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
 from quaybook.sources.tables import read_table
@@ -36,13 +37,13 @@ def register_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     received = materialize(payloads.receipts(read_table(spark, data_dir, "api_responses")).distinct())
     decided = payloads.named(payloads.decisions(received, ledger.read()))
     ledger.register(payloads.first_receipts(received))
-    return decided.selectExpr(
+    return decided.select(
         "fetch_id",
         "content_hash",
         "bytes_size",
         "batch_id",
         "file_path",
-        f"{content_type('file_type')} AS content_type",
+        content_type("file_type").alias("content_type"),
         "decision",
         "known_ingestion_id",
     )
@@ -77,8 +78,8 @@ def bronze_retry_run(spark: SparkSession, data_dir: str, endpoint: str = "events
     """Land an endpoint's failed bronze jobs again, and give each with the bytes that the store now has for it."""
     lake = _installation(spark, data_dir)
     retried = recovery.retry_bronze(lake, endpoint, read_table(spark, data_dir, "api_responses"))
-    landed = lake.store.fetch(retried.selectExpr("file_path", "ingestion_id")).selectExpr(
-        "ingestion_id", "bigint(length(content)) AS landed_bytes", f"{content_hash('content')} AS landed_hash"
+    landed = lake.store.fetch(retried.select("file_path", "ingestion_id")).select(
+        "ingestion_id", byte_count("content").alias("landed_bytes"), content_hash("content").alias("landed_hash")
     )
     return retried.join(landed, "ingestion_id", "left").selectExpr(
         "ingestion_id",
@@ -123,7 +124,7 @@ def other_endpoints_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = []
     for dataset in (ATTRACTIONS, VENUES):
         run_silver(lake, dataset)
-        tables.append(dataset.table(lake).read().selectExpr(f"'{dataset.endpoint}' AS endpoint", "*"))
+        tables.append(dataset.table(lake).read().select(F.lit(dataset.endpoint).alias("endpoint"), "*"))
     return reduce(DataFrame.union, tables)
 
 
@@ -134,8 +135,8 @@ def retry_batches_run(spark: SparkSession, data_dir: str) -> DataFrame:
     settled = retry.silver.get(EVENTS.endpoint, retry.requeued.selectExpr("ingestion_id", "bigint(NULL) AS row_count"))
     return (
         lake.ledger.read()
-        .join(retry.requeued.selectExpr("ingestion_id", "silver_requeued"), "ingestion_id", "left")
-        .join(settled.selectExpr("ingestion_id", "row_count"), "ingestion_id", "left")
+        .join(retry.requeued.select("ingestion_id", "silver_requeued"), "ingestion_id", "left")
+        .join(settled.select("ingestion_id", "row_count"), "ingestion_id", "left")
         .selectExpr(
             "ingestion_id",
             "batch_id",
@@ -197,11 +198,7 @@ def concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             jobs.where("problem IS NULL") for run in (*ingests, retry) for jobs in run.silver.values()
         ],
     }
-    done = reduce(
-        DataFrame.union, (jobs.selectExpr("ingestion_id", f"'{deed}' AS deed") for deed in deeds for jobs in deeds[deed])
-    )
-    audit = summarize(done, ["ingestion_id"], **{deed: f"count_if(deed = '{deed}')" for deed in deeds})
+    done = (jobs.select("ingestion_id", F.lit(deed).alias("deed")) for deed in deeds for jobs in deeds[deed])
+    audit = reduce(DataFrame.union, done).groupBy("ingestion_id").pivot("deed", list(deeds)).count()
     ledger = lake.ledger.read().join(audit, "ingestion_id", "left")
-    return ledger.selectExpr(
-        "content_hash", "batch_id", "bronze_status", "silver_status", *(f"coalesce({deed}, 0) AS {deed}" for deed in deeds)
-    )
+    return ledger.select("content_hash", "batch_id", "bronze_status", "silver_status", *deeds).fillna(0)

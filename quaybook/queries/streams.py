@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaybook.plans.lake import Lake
 from quaybook.schemas import EVENT_COLUMNS
 from quaybook.sources.tables import stream_table, table_path
-from quaybook.streaming import ingest, monitors
+from quaybook.streaming import calls, fetches, ingest
 
 
 def stream_bronze_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.working_copy(spark, data_dir, "job_ledger")
     lake = replace(lake, seeds={**lake.seeds, "live_events": table_path(data_dir, "silver_events")})
     ingest.start_event_merge(lake, stream_table(spark, data_dir, "api_responses")).awaitTermination()
-    return ingest.live_events(lake).read().selectExpr(*EVENT_COLUMNS)
+    return ingest.live_events(lake).read().select(*EVENT_COLUMNS)
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +38,19 @@ def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the workers' calls, however late or often they come, and give each called job's statuses."""
     lake = Lake.working_copy(spark, data_dir, "job_ledger")
-    monitors.start_status_monitor(lake, stream_table(spark, data_dir, "job_calls")).awaitTermination()
-    return monitors.job_statuses(lake).read()
+    calls.start_status_monitor(lake, stream_table(spark, data_dir, "job_calls")).awaitTermination()
+    return calls.job_statuses(lake).read()
 
 
 def stream_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the responses, and give their volume, failures, retries and lateness per source and hour."""
     lake = Lake.working_copy(spark, data_dir)
-    monitors.start_fetch_monitor(lake, stream_table(spark, data_dir, "api_responses")).awaitTermination()
-    return monitors.fetch_hours(lake).read()
+    fetches.start_fetch_monitor(lake, stream_table(spark, data_dir, "api_responses")).awaitTermination()
+    return fetches.fetch_hours(lake).read()
 
 
 def stream_stage_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the workers' calls, and give for each start whether its stage completed, failed or timed out."""
     lake = Lake.working_copy(spark, data_dir)
-    monitors.start_timeout_monitor(lake, stream_table(spark, data_dir, "job_calls")).awaitTermination()
-    return monitors.stage_outcomes(lake).read()
+    calls.start_timeout_monitor(lake, stream_table(spark, data_dir, "job_calls")).awaitTermination()
+    return calls.stage_outcomes(lake).read()

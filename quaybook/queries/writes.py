@@ -13,6 +13,7 @@ from quaybook.plans.lake import Lake
 from quaybook.plans.writer import LOADED_EVENT, apply_queue, upsert_loads, write
 from quaybook.schemas import EVENT, STAGING_ORDER, STRING, record
 from quaybook.sources.tables import read_table, read_tables
+from quaybook.storage.scratch import no_rows
 
 SCHEDULE_COLUMNS = ("event_id", "local_date", "local_time", "event_datetime", "status_code")
 
@@ -60,15 +61,14 @@ def write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the queue of loads, each to its own table by its own mode, and give all those tables' rows."""
     lake = Lake.working_copy(spark, data_dir)
     targets = apply_queue(lake, *read_tables(spark, data_dir, "stage_loads", "staged_events"))
-    labelled = [table.read().select(F.lit(name).alias("target_table"), "*") for name, table in targets.items()]
-    if not labelled:
-        return spark.createDataFrame([], record(record(target_table=STRING), LOADED_EVENT))
-    return reduce(DataFrame.unionByName, labelled)
+    labelled = (table.read().select(F.lit(name).alias("target_table"), "*") for name, table in targets.items())
+    return reduce(DataFrame.union, labelled, no_rows(spark, record(record(target_table=STRING), LOADED_EVENT)))
 
 
 def staging_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load's key counts, and whether its write mode and the primary key would let it through."""
-    return check_loads(*read_tables(spark, data_dir, "stage_loads", "staged_events")).drop("target_table", "submitted_at")
+    checks = check_loads(*read_tables(spark, data_dir, "stage_loads", "staged_events"))
+    return checks.drop("target_table", "submitted_at")
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

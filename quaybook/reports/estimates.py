@@ -4,83 +4,84 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quaybook.functions.times import MICROS_PER_SECOND, micros_between, utc_day
-from quaybook.operators.columns import summarize
+from quaybook.schemas import COMPLETED
 
 # 2^14 registers: about 8 kB per day, and a standard error of 0.8 per cent.
 HLL_PRECISION = 14
-# A rank error of about 0.07 per cent.
-KLL_SIZE = 4000
+# A quantile's rank is off by at most 1 / this of the values.
+QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A count is off by less than 3.5 / this of all rows.
 TRACKED_VALUES = 4096
 HOT_SHARE = 0.0075
-
 # Tasks' sketches are merged in this many groups first, so that no one task has to merge them all.
-_MERGE_GROUP = "pmod(spark_partition_id(), 256) AS merge_group"
+MERGE_GROUPS = 256
 
 
 def daily_event_sketches(staged: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the staged event ids per day."""
     # The sketch would skip an empty string, but not its hash.
-    ids = staged.where("event_id IS NOT NULL").selectExpr(
-        f"{utc_day('staged_at')} AS staged_day", _MERGE_GROUP, "xxhash64(event_id) AS id"
+    ids = staged.where("event_id IS NOT NULL").select(
+        utc_day("staged_at").alias("staged_day"), _merge_group(), F.xxhash64("event_id").alias("id")
     )
-    parts = summarize(ids, ["staged_day", "merge_group"], sketch=f"hll_sketch_agg(id, {HLL_PRECISION})")
-    return summarize(parts, ["staged_day"], sketch="hll_union_agg(sketch)")
+    parts = ids.groupBy("staged_day", "merge_group").agg(F.hll_sketch_agg("id", HLL_PRECISION).alias("sketch"))
+    return parts.groupBy("staged_day").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_events(sketches: DataFrame) -> DataFrame:
     """Distinct events on each day, in the seven days up to it, and so far. The windows see one sketch per day."""
 
-    def since(first_day: str) -> str:
-        span = f"ORDER BY unix_date(staged_day) RANGE BETWEEN {first_day} PRECEDING AND CURRENT ROW"
-        return f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({span}))"
+    def since(first_day: int) -> Column:
+        span = Window.orderBy(F.unix_date("staged_day")).rangeBetween(first_day, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
 
-    return sketches.selectExpr(
+    return sketches.select(
         "staged_day",
-        "hll_sketch_estimate(sketch) AS day_events",
-        f"{since('6')} AS week_events",
-        f"{since('UNBOUNDED')} AS total_events",
+        F.hll_sketch_estimate("sketch").alias("day_events"),
+        since(-6).alias("week_events"),
+        since(Window.unboundedPreceding).alias("total_events"),
     )
 
 
 def ledger_quantiles(jobs: DataFrame) -> DataFrame:
     """Per source, the median, 90th and 99th percentile of file size and of the delay from registration to silver."""
-    delay = f"{micros_between('created_at', 'silver_finished_at')} / {MICROS_PER_SECOND}"
-    measures = f"'bytes_size', double(bytes_size), 'latency_seconds', IF(silver_status = 'completed', {delay}, NULL)"
-    values = jobs.selectExpr("source_system", f"stack(2, {measures}) AS (measure_name, value)")
-    group = ["source_system", "measure_name"]
-    parts = summarize(
-        values.where("value IS NOT NULL").selectExpr("*", _MERGE_GROUP),
-        [*group, "merge_group"],
-        sketch=f"kll_sketch_agg_double(value, {KLL_SIZE})",
-    )
-    return summarize(parts, group, sketch=f"kll_merge_agg_double(sketch, {KLL_SIZE})").selectExpr(
-        *group,
-        "kll_sketch_get_n_double(sketch) AS value_count",
-        *(f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}" for percent in (50, 90, 99)),
+    delay = micros_between("created_at", "silver_finished_at") / MICROS_PER_SECOND
+    measures = [
+        F.col("bytes_size").cast("double").alias("bytes_size"),
+        F.when(F.col("silver_status") == COMPLETED, delay).alias("latency_seconds"),
+    ]
+    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        jobs.unpivot("source_system", measures, "measure_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("source_system", "measure_name")
+        .agg(F.count("*").alias("value_count"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of text columns that hold about one per cent of the rows or more, in one pass and without shuffling rows."""
-    parts = summarize(
-        rows.selectExpr(*columns, _MERGE_GROUP),
-        ["merge_group"],
-        total_rows="count(1)",
-        **{name: f"approx_top_k_accumulate({name}, {TRACKED_VALUES})" for name in columns},
-    )
-    # No more than this many values, and null, can each hold the share.
-    most = int(1 / HOT_SHARE) * 2
-    merged = summarize(
-        parts,
-        [],
-        total_rows="sum(total_rows)",
-        **{name: f"approx_top_k_combine({name}, {TRACKED_VALUES})" for name in columns},
+    """The values of text columns that hold about one per cent of the rows or more. Only sketches are shuffled."""
+
+    def each_column(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, F.col(name), F.lit(size)).alias(name) for name in columns]
+
+    # No more than half this many values can each hold the share.
+    most = 2 * int(1 / HOT_SHARE)
+    return (
+        rows.select(*columns, _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("total_rows"), *each_column("approx_top_k_accumulate", TRACKED_VALUES))
+        .agg(F.sum("total_rows").alias("total_rows"), *each_column("approx_top_k_combine", TRACKED_VALUES))
+        .select("total_rows", *each_column("approx_top_k_estimate", most))
+        .unpivot("total_rows", list(columns), "column_name", "top")
+        .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= HOT_SHARE * F.col("total_rows")))
     )
-    tops = ", ".join(f"'{name}', approx_top_k_estimate({name}, {most})" for name in columns)
-    listed = merged.selectExpr("total_rows", f"stack({len(columns)}, {tops}) AS (column_name, top)")
-    estimates = listed.selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
-    return estimates.where(f"key_value IS NOT NULL AND estimated_rows >= {HOT_SHARE} * total_rows")
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("merge_group")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from quaybook.functions.naming import content_hash
-from quaybook.functions.sql_text import struct_of
-from quaybook.operators.columns import derive, summarize
-from quaybook.operators.ordered import scan
+from quaybook.operators.joins import join_lookup
+from quaybook.operators.ordered import Timelines
 from quaybook.operators.payloads import receipts
-from quaybook.operators.skew import join_lookup
 from quaybook.schemas import FETCH_ORDER
 from quaybook.sources.json_text import canonical_digests
 from quaybook.storage.scratch import materialize
@@ -18,25 +17,28 @@ from quaybook.storage.scratch import materialize
 def duplicate_shares(responses: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per source and endpoint: how many responses were new, known to the ledger or repeats, and the bytes saved."""
     feed = ["source_system", "endpoint"]
-    fetches = receipts(responses).drop("file_type", "source_url").distinct()
     # From here on a content has one row per source and endpoint, however often it was fetched.
-    contents = summarize(
-        fetches, ["content_hash", "bytes_size", *feed], fetches="count(1)", earliest=f"min({struct_of(FETCH_ORDER)})"
+    contents = (
+        receipts(responses)
+        .drop("file_type", "source_url")
+        .distinct()
+        .groupBy("content_hash", "bytes_size", *feed)
+        .agg(F.count("*").alias("fetches"), F.min(F.struct(*FETCH_ORDER)).alias("earliest"))
+        .join(jobs.select("content_hash", F.lit(True).alias("found")), "content_hash", "left")
     )
-    classed = derive(
-        contents.join(jobs.selectExpr("content_hash", "true AS found"), "content_hash", "left"),
-        known="IF(found, fetches, 0)",
-        new="IF(found IS NULL AND earliest = min(earliest) OVER (PARTITION BY content_hash), 1, 0)",
-    )
-    return summarize(
-        classed,
-        feed,
-        responses="sum(fetches)",
-        new_files="sum(new)",
-        known_files="sum(known)",
-        repeat_files="sum(fetches - known - new)",
-        saved_bytes="sum((fetches - new) * bytes_size)",
-        duplicate_share="sum(fetches - new) / sum(fetches)",
+    came_first = F.col("earliest") == F.min("earliest").over(Window.partitionBy("content_hash"))
+    fetches, new, known = F.col("fetches"), F.col("new"), F.nvl2("found", "fetches", F.lit(0))
+    return (
+        contents.withColumn("new", (F.isnull("found") & came_first).cast("int"))
+        .groupBy(*feed)
+        .agg(
+            F.sum(fetches).alias("responses"),
+            F.sum(new).alias("new_files"),
+            F.sum(known).alias("known_files"),
+            F.sum(fetches - known - new).alias("repeat_files"),
+            F.sum((fetches - new) * F.col("bytes_size")).alias("saved_bytes"),
+            (F.sum(fetches - new) / F.sum(fetches)).alias("duplicate_share"),
+        )
     )
 
 
@@ -44,59 +46,56 @@ def canonical_hashes(responses: DataFrame) -> DataFrame:
     """Each JSON response's hash and size in normal form, and the earliest response with the same one."""
     bodies = responses.where("file_type = 'json' AND body IS NOT NULL").selectExpr(*FETCH_ORDER, "body AS content")
     digests = materialize(canonical_digests(bodies).distinct())
-    firsts = summarize(digests, ["canonical_hash"], first_fetch_id=f"min_by(fetch_id, {struct_of(FETCH_ORDER)})")
-    return join_lookup(digests, firsts, ["canonical_hash"], "left", spread_by=["fetch_id"]).selectExpr(
+    firsts = digests.groupBy("canonical_hash").agg(F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"))
+    return join_lookup(digests, firsts, ["canonical_hash"], "left", salt_by=["fetch_id"]).select(
         "fetch_id", "canonical_hash", "canonical_size", "first_fetch_id"
     )
 
 
 def freshness(feeds: DataFrame, responses: DataFrame) -> DataFrame:
     """For every feed: when it was last fetched, last answered and last gave other bytes than the time before."""
-    fetches = responses.where("feed_id IS NOT NULL").selectExpr(
-        "feed_id", *FETCH_ORDER, f"{content_hash('body')} AS content_hash"
-    )
-    history = scan(
-        fetches.distinct(),
-        ["feed_id"],
-        FETCH_ORDER,
-        totals={"successes": "int(content_hash IS NOT NULL)"},
-        previous={"previous_hash": "content_hash"},
+    fetches = responses.where("feed_id IS NOT NULL").select("feed_id", *FETCH_ORDER, content_hash("body").alias("hash"))
+    succeeded = F.isnotnull("hash")
+    changed = succeeded & ~F.equal_null("hash", "previous_hash")
+    history = (
+        Timelines.of(fetches.distinct(), ["feed_id"], FETCH_ORDER)
+        .with_total("successes", succeeded.cast("int"))
+        .with_previous("previous_hash", F.col("hash"))
     )
-    changed = "content_hash IS NOT NULL AND NOT content_hash <=> previous_hash"
-    counts = {
-        "fetches": "count(1)",
-        "changes": f"count_if({changed})",
-        "unchanged_fetches": f"max(successes) - max(successes) FILTER (WHERE {changed})",
-    }
-    times = {
-        "last_fetched_at": "max(fetched_at)",
-        "last_success_at": "max(fetched_at) FILTER (WHERE content_hash IS NOT NULL)",
-        "last_change_at": f"max(fetched_at) FILTER (WHERE {changed})",
-    }
-    return feeds.join(summarize(history, ["feed_id"], **counts, **times), "feed_id", "left").selectExpr(
-        "feed_id", "source_system", "endpoint", "city", *(f"coalesce({name}, 0) AS {name}" for name in counts), *times
+    figures = history.rows.groupBy("feed_id").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(changed).alias("changes"),
+        (F.max("successes") - F.max(F.when(changed, F.col("successes")))).alias("unchanged_fetches"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(succeeded, F.col("fetched_at"))).alias("last_success_at"),
+        F.max(F.when(changed, F.col("fetched_at"))).alias("last_change_at"),
     )
+    described = feeds.select("feed_id", "source_system", "endpoint", "city").join(figures, "feed_id", "left")
+    return described.fillna(0, ["fetches", "changes", "unchanged_fetches"])
 
 
 def outages(responses: DataFrame) -> DataFrame:
     """Each unbroken run of a source's failed fetches, with the time of the success that ended it."""
     fetches = responses.selectExpr("source_system", *FETCH_ORDER, "feed_id", "attempts", "body IS NULL AS failed")
-    history = scan(
-        fetches.distinct(),
-        ["source_system"],
-        FETCH_ORDER,
-        totals={"successes": "int(NOT failed)"},
-        previous={"follows_failure": "failed"},
+    failed, fetched_at = F.col("failed"), F.col("fetched_at")
+    success = (~failed).cast("int")
+    history = (
+        Timelines.of(fetches.distinct(), ["source_system"], FETCH_ORDER)
+        .with_total("successes", success)
+        .with_previous("follows_failure", failed)
     )
     # An outage's failures and the success that ends it all have the same number of successes before them.
-    return summarize(
-        history.where("failed OR follows_failure"),
-        ["source_system", "successes - int(NOT failed) AS outage"],
-        first_fetch_id=f"min_by(fetch_id, {struct_of(FETCH_ORDER)})",
-        started_at="min(fetched_at)",
-        last_failed_at="max(IF(failed, fetched_at, NULL))",
-        recovered_at="max(IF(failed, NULL, fetched_at))",
-        failed_fetches="count_if(failed)",
-        attempts_spent="sum(IF(failed, attempts, 0))",
-        feeds_hit="count(DISTINCT IF(failed, feed_id, NULL))",
-    ).drop("outage")
+    return (
+        history.rows.where("failed OR follows_failure")
+        .groupBy("source_system", (F.col("successes") - success).alias("outage"))
+        .agg(
+            F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"),
+            F.min(fetched_at).alias("started_at"),
+            F.max(F.when(failed, fetched_at)).alias("last_failed_at"),
+            F.max(F.when(~failed, fetched_at)).alias("recovered_at"),
+            F.count_if(failed).alias("failed_fetches"),
+            F.sum(F.when(failed, F.col("attempts"))).alias("attempts_spent"),
+            F.count_distinct(F.when(failed, F.col("feed_id"))).alias("feeds_hit"),
+        )
+        .drop("outage")
+    )

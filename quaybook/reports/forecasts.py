@@ -2,41 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from quaybook.functions.times import SECONDS_PER_HOUR, period_number
-from quaybook.operators.columns import derive, summarize
-from quaybook.operators.jobs import WAITS_FOR_SILVER
-from quaybook.operators.skew import join_lookup
-
-# What is known of a file when it is registered, each as a category.
-RISK_FEATURES = {
-    "source": "source_system",
-    "kind": "concat(endpoint, '/', file_type)",
-    "size_class": "string(length(bin(bytes_size)))",
-    "hour": f"string(pmod({period_number('created_at', SECONDS_PER_HOUR)}, 24))",
-}
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaybook.functions.times import period_number
+from quaybook.operators.jobs import FAILED_SILVER, WAITS_FOR_SILVER
+from quaybook.operators.joins import join_lookup
+
+DECIDED = "silver_status IN ('completed', 'failed')"
 # A category's failure rate is pulled towards the overall one as if by this many more jobs.
 SMOOTHING_JOBS = 10
 
 
 def duration_lines(jobs: DataFrame) -> DataFrame:
     """Per source, the least-squares line from file size to silver run time. It is flat if all sizes are equal."""
-    seconds = "silver_run_duration_seconds"
-    one_size = "min(bytes_size) = max(bytes_size)"
-    return summarize(
-        jobs.where(f"silver_status = 'completed' AND {seconds} >= 0"),
-        ["source_system"],
-        training_jobs="count(1)",
-        intercept=f"IF({one_size}, avg({seconds}), regr_intercept({seconds}, bytes_size))",
-        slope=f"IF({one_size}, 0D, regr_slope({seconds}, bytes_size))",
+    seconds, size = "silver_run_duration_seconds", "bytes_size"
+    one_size = F.min(size) == F.max(size)
+    return (
+        jobs.where("silver_status = 'completed' AND silver_run_duration_seconds >= 0")
+        .groupBy("source_system")
+        .agg(
+            F.count("*").alias("training_jobs"),
+            F.when(one_size, F.avg(seconds)).otherwise(F.regr_intercept(seconds, size)).alias("intercept"),
+            F.when(one_size, 0.0).otherwise(F.regr_slope(seconds, size)).alias("slope"),
+        )
     )
 
 
 def predicted_durations(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """The expected silver run time of each waiting job, null where its source has no line."""
-    waiting = jobs.where(WAITS_FOR_SILVER).selectExpr("ingestion_id", "source_system", "bytes_size")
-    return join_lookup(waiting, lines, ["source_system"], "left", spread_by=["ingestion_id"]).selectExpr(
+    waiting = jobs.where(WAITS_FOR_SILVER).select("ingestion_id", "source_system", "bytes_size")
+    return join_lookup(waiting, lines, ["source_system"], "left", salt_by=["ingestion_id"]).selectExpr(
         "ingestion_id",
         "source_system",
         "coalesce(training_jobs, 0) AS training_jobs",
@@ -52,30 +50,45 @@ def failure_weights(jobs: DataFrame) -> DataFrame:
     The weight of the feature `prior` is the log odds of failing, and every other is what its category adds
     to them. They come from whole counts, so training gives the same model on any cluster.
     """
-    features = {"prior": "''", **RISK_FEATURES}
-    pairs = ", ".join(f"'{name}', {value}" for name, value in features.items())
-    observed = jobs.where("silver_status IN ('completed', 'failed')").selectExpr(
-        "silver_status", f"stack({len(features)}, {pairs}) AS (feature, category)"
+    features = [category.alias(name) for name, category in _risk_features().items()]
+    counts = (
+        jobs.where(DECIDED)
+        .unpivot("silver_status", features, "feature", "category")
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("jobs"), F.count_if(F.expr(FAILED_SILVER)).alias("failed"))
     )
-    counts = summarize(observed, ["feature", "category"], jobs="count(1)", failed="count_if(silver_status = 'failed')")
-    overall = "(sum(failed) OVER (PARTITION BY feature) + 1) / (sum(jobs) OVER (PARTITION BY feature) + 2)"
-    rates = derive(derive(counts, overall=overall), rate=f"(failed + {SMOOTHING_JOBS} * overall) / (jobs + {SMOOTHING_JOBS})")
-    prior, own = "ln(overall / (1 - overall))", "ln(rate / (1 - rate))"
-    return rates.selectExpr("feature", "category", f"IF(feature = 'prior', {prior}, {own} - {prior}) AS weight")
+    categories = Window.partitionBy("feature")
+    overall = (F.sum("failed").over(categories) + 1) / (F.sum("jobs").over(categories) + 2)
+    own = (F.col("failed") + SMOOTHING_JOBS * overall) / (F.col("jobs") + SMOOTHING_JOBS)
+    weight = F.when(F.col("feature") == "prior", _log_odds(overall)).otherwise(_log_odds(own) - _log_odds(overall))
+    return counts.select("feature", "category", weight.alias("weight"))
 
 
 def failure_risks(jobs: DataFrame, weights: DataFrame) -> DataFrame:
     """Each job's probability of failing silver, beside what became of it. Unseen categories weigh nothing."""
-    features = {"prior": "''", **RISK_FEATURES}
-    scored = jobs.selectExpr(
-        "ingestion_id", "silver_status", *(f"{value} AS {name}" for name, value in features.items())
-    )
+    features = _risk_features()
+    scored = jobs.withColumns(features).select("ingestion_id", "silver_status", *features)
     for name in features:
-        lookup = weights.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"weight AS {name}_weight")
-        scored = join_lookup(scored, lookup, [name], "left", spread_by=["ingestion_id"])
-    log_odds = " + ".join(f"coalesce({name}_weight, 0)" for name in features)
-    return scored.selectExpr(
+        lookup = weights.where(F.col("feature") == name).drop("feature").toDF(name, f"{name}_weight")
+        scored = join_lookup(scored, lookup, [name], "left", salt_by=["ingestion_id"])
+    log_odds = sum(F.zeroifnull(f"{name}_weight") for name in features)
+    return scored.select(
         "ingestion_id",
-        "CASE silver_status WHEN 'failed' THEN true WHEN 'completed' THEN false END AS did_fail",
-        f"1 / (1 + exp(-({log_odds}))) AS failure_risk",
+        F.when(F.expr(DECIDED), F.expr(FAILED_SILVER)).alias("did_fail"),
+        (1 / (1 + F.exp(-log_odds))).alias("failure_risk"),
     )
+
+
+def _risk_features() -> dict[str, Column]:
+    """What is known of a file when it is registered, each as a category. All files share that of `prior`."""
+    return {
+        "prior": F.lit(""),
+        "source": F.col("source_system"),
+        "kind": F.concat_ws("/", "endpoint", "file_type"),
+        "size_class": F.length(F.bin("bytes_size")).cast("string"),
+        "hour": F.pmod(period_number("created_at", timedelta(hours=1)), 24).cast("string"),
+    }
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.ln(rate / (1 - rate))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaybook.functions.times import MICROS_PER_SECOND, instant, micros_between, rounded_seconds, to_micros, utc_day
-from quaybook.operators.columns import derive, summarize
+from quaybook.functions.times import micros_between, rounded_seconds, utc_day, whole_seconds
 from quaybook.operators.jobs import FAILED_ANYWHERE, IN_PROGRESS, LANDED, PROCESSED, by_stage
-from quaybook.operators.ordered import scan
-from quaybook.schemas import STAGES, STATUSES
+from quaybook.operators.ordered import Timelines
+from quaybook.schemas import BRONZE, COMPLETED, FAILED, PENDING, SILVER, STAGES, STATUSES
 
 # A maximal run of ASCII letters and digits that holds a digit: a count, a hash, part of an id.
 _VARIABLE_WORD = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
@@ -19,23 +18,19 @@ _VARIABLE_WORD = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
 def status_summary(jobs: DataFrame) -> DataFrame:
     """Jobs, bytes and status counts per source and endpoint, per source, and in all."""
-    counts = {
-        "jobs": "count(1)",
-        "total_bytes": "sum(bytes_size)",
-        **{f"{stage}_{status}": f"count_if({stage}_status = '{status}')" for stage in STAGES for status in STATUSES},
-    }
+    counts = {"jobs": F.count("*"), "total_bytes": F.sum("bytes_size")}
+    for stage in STAGES:
+        counts |= {f"{stage}_{status}": F.count_if(F.col(f"{stage}_status") == status) for status in STATUSES}
+    finest = jobs.groupBy("source_system", "endpoint").agg(
+        F.count_if(F.expr(PROCESSED)).alias("done"), *(count.alias(name) for name, count in counts.items())
+    )
     # Subtotals are rolled up from the finest groups, so that only those are tripled rather than every job.
-    finest = summarize(jobs, ["source_system", "endpoint"], **counts, done=f"count_if({PROCESSED})")
     levels = finest.rollup("source_system", "endpoint").agg(
-        F.grouping_id().alias("level"), *(F.expr(f"sum({name}) AS {name}") for name in [*counts, "done"])
-    )
-    return levels.selectExpr(
-        "CASE level WHEN 0 THEN 'endpoint' WHEN 1 THEN 'source' ELSE 'all' END AS grain",
-        "coalesce(source_system, '*') AS source_system",
-        "coalesce(endpoint, '*') AS endpoint",
-        *counts,
-        "done / jobs AS done_share",
+        F.when(F.grouping_id() == 0, "endpoint").when(F.grouping_id() == 1, "source").otherwise("all").alias("grain"),
+        (F.sum("done") / F.sum("jobs")).alias("done_share"),
+        *(F.sum(name).alias(name) for name in counts),
     )
+    return levels.select("grain", "source_system", "endpoint", *counts, "done_share").fillna("*")
 
 
 def stage_durations(jobs: DataFrame) -> DataFrame:
@@ -44,65 +39,75 @@ def stage_durations(jobs: DataFrame) -> DataFrame:
     The percentiles are exact. They come from a histogram, which has one row per whole number of seconds.
     """
     group = ["stage", "source_system", "month_start"]
-    runs = by_stage(jobs).where("status = 'completed' AND finished_at IS NOT NULL AND seconds >= 0")
-    runs = derive(runs, month_start=f"trunc({utc_day('finished_at')}, 'month')")
-    histogram = derive(
-        summarize(runs, [*group, "seconds"], runs="count(1)", bytes="sum(bytes_size)"),
-        up_to=f"sum(runs) OVER (PARTITION BY {', '.join(group)} ORDER BY seconds)",
-        in_all=f"sum(runs) OVER (PARTITION BY {', '.join(group)})",
+    seconds, in_group = F.col("run_duration_seconds"), Window.partitionBy(*group)
+    histogram = (
+        by_stage(jobs)
+        .where("status = 'completed' AND finished_at IS NOT NULL AND run_duration_seconds >= 0")
+        .withColumn("month_start", F.trunc(utc_day("finished_at"), "month"))
+        .groupBy(*group, seconds)
+        .agg(F.count("*").alias("runs"), F.sum("bytes_size").alias("bytes"))
+        .withColumns({"up_to": F.sum("runs").over(in_group.orderBy(seconds)), "in_all": F.sum("runs").over(in_group)})
     )
-    return summarize(
-        histogram,
-        group,
-        jobs="sum(runs)",
-        total_seconds="sum(runs * seconds)",
-        max_seconds="max(seconds)",
-        p50_seconds="min(seconds) FILTER (WHERE up_to * 100 >= in_all * 50)",
-        p95_seconds="min(seconds) FILTER (WHERE up_to * 100 >= in_all * 95)",
-        bytes_per_second="try_divide(sum(bytes), sum(runs * seconds))",
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("in_all") * percent, seconds))
+
+    total_seconds = F.sum(F.col("runs") * seconds)
+    return histogram.groupBy(*group).agg(
+        F.sum("runs").alias("jobs"),
+        total_seconds.alias("total_seconds"),
+        F.max(seconds).alias("max_seconds"),
+        percentile(50).alias("p50_seconds"),
+        percentile(95).alias("p95_seconds"),
+        F.try_divide(F.sum("bytes"), total_seconds).alias("bytes_per_second"),
     )
 
 
 def stuck_stages(jobs: DataFrame, objects: DataFrame, as_of: datetime, patience: timedelta) -> DataFrame:
     """Stages that have been processing for longer than `patience`, or since nobody knows when."""
-    overdue = f"started_at IS NULL OR started_at < {instant(to_micros(as_of - patience))}"
-    stuck = by_stage(jobs.where(IN_PROGRESS)).where(f"status = 'processing' AND ({overdue})")
-    return stuck.join(objects.selectExpr("file_path", "true AS found"), "file_path", "left").selectExpr(
+    overdue = F.isnull("started_at") | (F.col("started_at") < F.lit(as_of - patience))
+    stuck = by_stage(jobs.where(IN_PROGRESS)).where("status = 'processing'").where(overdue)
+    return stuck.join(objects.select("file_path", F.lit(True).alias("found")), "file_path", "left").select(
         "ingestion_id",
         "stage",
         "batch_id",
         "endpoint",
         "started_at",
-        f"{micros_between('started_at', instant(to_micros(as_of)))} DIV {MICROS_PER_SECOND} AS stuck_seconds",
-        "found IS NOT NULL AS object_stored",
+        whole_seconds(micros_between("started_at", F.lit(as_of))).alias("stuck_seconds"),
+        F.isnotnull("found").alias("object_stored"),
     )
 
 
 def backlog_by_day(jobs: DataFrame) -> DataFrame:
     """Per endpoint and day, quiet days included: the landed jobs that entered, left and still wait for silver."""
-    left_at = "IF(silver_status = 'completed', greatest(silver_finished_at, bronze_finished_at), NULL)"
-    moves = jobs.where(f"{LANDED} AND bronze_finished_at IS NOT NULL").selectExpr(
-        "endpoint", "bytes_size", f"stack(2, 1, bronze_finished_at, -1, {left_at}) AS (change, moved_at)"
-    )
-    active_days = summarize(
-        moves.where("moved_at IS NOT NULL"),
-        ["endpoint", f"{utc_day('moved_at')} AS day"],
-        entered="count_if(change > 0)",
-        cleared="count_if(change < 0)",
-        bytes="sum(change * bytes_size)",
+    left_at = F.when(F.col("silver_status") == COMPLETED, F.greatest("silver_finished_at", "bronze_finished_at"))
+    day, change = F.col("day"), F.col("change")
+    active_days = (
+        jobs.where(LANDED)
+        .where("bronze_finished_at IS NOT NULL")
+        .withColumn("left_at", left_at)
+        .selectExpr("endpoint", "bytes_size", "stack(2, 1, bronze_finished_at, -1, left_at) AS (change, moved_at)")
+        .where("moved_at IS NOT NULL")
+        .groupBy("endpoint", F.unix_date(utc_day("moved_at")).alias("day"))
+        .agg(
+            F.count_if(change > 0).alias("entered"),
+            F.count_if(change < 0).alias("cleared"),
+            F.sum(change * F.col("bytes_size")).alias("bytes"),
+        )
     )
     # This window sees one row per calendar day.
-    so_far = "OVER (PARTITION BY endpoint ORDER BY day)"
-    levels = derive(
-        active_days,
-        backlog_jobs=f"sum(entered - cleared) {so_far}",
-        backlog_bytes=f"sum(bytes) {so_far}",
-        holds_until=f"coalesce(date_sub(lead(day) {so_far}, 1), day)",
+    so_far = Window.partitionBy("endpoint").orderBy(day)
+    levels = active_days.withColumns(
+        {
+            "backlog_jobs": F.sum(F.col("entered") - F.col("cleared")).over(so_far),
+            "backlog_bytes": F.sum("bytes").over(so_far),
+            "holds_until": F.coalesce(F.lead(day).over(so_far) - 1, day),
+        }
     )
-    return derive(levels, backlog_day="explode(sequence(unix_date(day), unix_date(holds_until)))").selectExpr(
+    return levels.withColumn("each_day", F.explode(F.sequence(day, "holds_until"))).select(
         "endpoint",
-        "date_from_unix_date(backlog_day) AS backlog_day",
-        *(f"IF(backlog_day = unix_date(day), {name}, 0) AS {name}" for name in ("entered", "cleared")),
+        F.date_from_unix_date("each_day").alias("backlog_day"),
+        *(F.when(F.col("each_day") == day, F.col(name)).otherwise(0).alias(name) for name in ("entered", "cleared")),
         "backlog_jobs",
         "backlog_bytes",
     )
@@ -110,50 +115,61 @@ def backlog_by_day(jobs: DataFrame) -> DataFrame:
 
 def peak_parallelism(jobs: DataFrame) -> DataFrame:
     """Per stage and day, the most completed runs that were active at once when one of that day's runs began."""
-    runs = by_stage(jobs).where("status = 'completed' AND started_at < finished_at")
-    edges = runs.selectExpr("stage", "stack(2, started_at, 1, finished_at, -1) AS (moment, change)")
-    moments = summarize(edges, ["stage", "moment"], change="sum(change)", starts="count_if(change > 0)")
-    levels = scan(moments, ["stage"], ["moment"], totals={"active": "change"}).where("starts > 0")
-    return summarize(
-        levels,
-        ["stage", f"{utc_day('moment')} AS run_day"],
-        runs="sum(starts)",
-        peak_jobs="max(active)",
-        peak_at="min_by(moment, struct(-active, moment))",
+    moments = (
+        by_stage(jobs)
+        .where("status = 'completed' AND started_at < finished_at")
+        .selectExpr("stage", "stack(2, started_at, 1, finished_at, -1) AS (moment, change)")
+        .groupBy("stage", "moment")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    )
+    levels = Timelines.of(moments, ["stage"], ["moment"]).with_total("active", F.col("change")).rows
+    return (
+        levels.where("starts > 0")
+        .groupBy("stage", utc_day("moment").alias("run_day"))
+        .agg(
+            F.sum("starts").alias("runs"),
+            F.max("active").alias("peak_jobs"),
+            F.min_by("moment", F.struct(-F.col("active"), "moment")).alias("peak_at"),
+        )
     )
 
 
 def error_kinds(jobs: DataFrame) -> DataFrame:
     """Failed jobs grouped by the first line of their message, with its numbers and ids masked."""
-    masked = rf"regexp_replace(substring_index(coalesce(error_msg, ''), '\n', 1), r'{_VARIABLE_WORD}', '#')"
-    return summarize(
-        jobs.where(FAILED_ANYWHERE),
-        [
-            "IF(bronze_status = 'failed', 'bronze', 'silver') AS stage",
-            f"trim(regexp_replace({masked}, ' +', ' ')) AS error_pattern",
-        ],
-        jobs="count(1)",
-        sources="count(DISTINCT source_system)",
-        first_created_at="min(created_at)",
-        last_created_at="max(created_at)",
-        example_batch_id="min(batch_id)",
+    first_line = F.substring_index(F.coalesce("error_msg", F.lit("")), "\n", 1)
+    pattern = F.trim(F.regexp_replace(F.regexp_replace(first_line, _VARIABLE_WORD, "#"), " +", " "))
+    stage = F.when(F.col("bronze_status") == FAILED, BRONZE).otherwise(SILVER)
+    return (
+        jobs.where(FAILED_ANYWHERE)
+        .groupBy(stage.alias("stage"), pattern.alias("error_pattern"))
+        .agg(
+            F.count("*").alias("jobs"),
+            F.count_distinct("source_system").alias("sources"),
+            F.min("created_at").alias("first_created_at"),
+            F.max("created_at").alias("last_created_at"),
+            F.min("batch_id").alias("example_batch_id"),
+        )
     )
 
 
 def broken_rules(jobs: DataFrame) -> DataFrame:
     """One row per job, stage and rule of the state machines that the job's values contradict."""
+    failed = F.expr(FAILED_ANYWHERE)
     rules = {
-        ("job", "silver_before_bronze"): f"silver_status <> 'pending' AND NOT {LANDED}",
-        ("job", "no_message"): f"{FAILED_ANYWHERE} AND error_msg IS NULL",
-        ("job", "stale_message"): f"NOT {FAILED_ANYWHERE} AND error_msg IS NOT NULL",
+        ("job", "silver_before_bronze"): (F.col("silver_status") != PENDING) & ~F.expr(LANDED),
+        ("job", "no_message"): failed & F.isnull("error_msg"),
+        ("job", "stale_message"): ~failed & F.isnotnull("error_msg"),
     }
     for stage in STAGES:
-        status, started, finished = f"{stage}_status", f"{stage}_started_at", f"{stage}_finished_at"
+        status, started, finished = (F.col(f"{stage}_{name}") for name in ("status", "started_at", "finished_at"))
         elapsed = rounded_seconds(started, finished)
-        rules[stage, "no_start"] = f"{status} <> 'pending' AND {started} IS NULL"
-        rules[stage, "no_finish"] = f"{status} = 'completed' AND {finished} IS NULL"
-        rules[stage, "ends_before_start"] = f"{finished} < {started}"
-        rules[stage, "wrong_duration"] = f"{elapsed} IS NOT NULL AND NOT {elapsed} <=> {stage}_run_duration_seconds"
-    checks = ", ".join(f"'{stage}', '{name}', {condition}" for (stage, name), condition in rules.items())
-    judged = jobs.selectExpr("ingestion_id", f"stack({len(rules)}, {checks}) AS (stage, rule_name, broken)")
-    return judged.where("broken").drop("broken")
+        rules[stage, "no_start"] = (status != PENDING) & started.isNull()
+        rules[stage, "no_finish"] = (status == COMPLETED) & finished.isNull()
+        rules[stage, "ends_before_start"] = finished < started
+        rules[stage, "wrong_duration"] = elapsed.isNotNull() & ~F.equal_null(elapsed, f"{stage}_run_duration_seconds")
+    findings = F.array(*(F.when(broken, F.lit(list(rule))) for rule, broken in rules.items()))
+    return (
+        jobs.select("ingestion_id", F.explode(findings).alias("rule"))
+        .where("rule IS NOT NULL")
+        .selectExpr("ingestion_id", "rule[0] AS stage", "rule[1] AS rule_name")
+    )

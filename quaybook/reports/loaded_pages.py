@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.functions.casts import parse_text
-from quaybook.operators.columns import derive, summarize
+from quaybook.operators.columns import cast_leniently, snake_case_columns, unnest
 from quaybook.operators.events import EVENT_FIELDS, TEMPORAL_TYPES, flatten_events, list_items
+from quaybook.operators.joins import join_lookup
 from quaybook.operators.keyed import last_per_key
-from quaybook.operators.skew import join_lookup
 
 # The structures that the transform reads, with their places in an event.
 REQUIRED_STRUCTURES = {
@@ -20,61 +21,89 @@ REQUIRED_STRUCTURES = {
     "status": "dates.status",
 }
 
-_ITEMS = "payload._embedded.events AS items"
+_EVENTS = "payload._embedded.events"
+_OCCURRENCE_ORDER = ("fetched_at", "page_id", "list_position")
 
 
 def flat_events(pages: DataFrame) -> DataFrame:
     """One typed row per page and list element, null elements included."""
-    return flatten_events(list_items(pages.selectExpr("page_id", _ITEMS).dropDuplicates(["page_id"])))
+    return flatten_events(list_items(_with_items(pages, "page_id").dropDuplicates(["page_id"])))
 
 
 def links(pages: DataFrame) -> DataFrame:
     """All venues and attractions of each event's latest occurrence, in their listed order."""
-    order = ["fetched_at", "page_id", "list_position"]
-    occurrences = list_items(pages.selectExpr("page_id", "fetched_at", _ITEMS)).selectExpr(
-        "item.id AS event_id", *order, "item._embedded.venues.id AS venues", "item._embedded.attractions.id AS acts"
+    latest = _latest_occurrences(pages, "item._embedded.venues.id AS venue", "item._embedded.attractions.id AS attraction")
+    return (
+        latest.unpivot(["event_id", "page_id"], ["venue", "attraction"], "link_type", "ids")
+        .select("event_id", "link_type", F.posexplode("ids").alias("link_position", "linked_id"), "page_id")
+        .where("linked_id IS NOT NULL")
     )
-    lists = last_per_key(occurrences.where("event_id IS NOT NULL"), ["event_id"], order).selectExpr(
-        "event_id", "page_id", "stack(2, 'venue', venues, 'attraction', acts) AS (link_type, ids)"
-    )
-    linked = lists.selectExpr("event_id", "link_type", "posexplode(ids) AS (link_position, linked_id)", "page_id")
-    return linked.where("linked_id IS NOT NULL")
+
+
+def schedules(pages: DataFrame) -> DataFrame:
+    """Every field below `dates` in each event's latest occurrence, as a typed column of its own.
+
+    Unlike the silver table, this keeps both time zones, so that one can see where they disagree.
+    """
+    dates = unnest(_latest_occurrences(pages, "item.dates").select("event_id", "page_id", "dates"), "dates")
+    flat = unnest(dates.withColumnRenamed("timezone", "listing_timezone"), "start", "status")
+    return cast_leniently(snake_case_columns(flat), TEMPORAL_TYPES).withColumnRenamed("code", "status_code")
 
 
 def cast_losses(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per source and date or time column: the values that are absent, parse, or are lost to the lenient cast."""
-    elements = list_items(pages.selectExpr("page_id", "feed_id", _ITEMS)).where("item IS NOT NULL")
-    texts = elements.selectExpr(
-        "page_id", "list_position", "feed_id", *(f"{EVENT_FIELDS[name]} AS {name}" for name in TEMPORAL_TYPES)
-    ).distinct()
-    sourced = join_lookup(texts, feeds.select("feed_id", "source_system"), ["feed_id"], "left", spread_by=["page_id"])
-    columns = ", ".join(f"'{name}', {name}, {parse_text(name, kind)} IS NULL" for name, kind in TEMPORAL_TYPES.items())
-    values = sourced.selectExpr(
-        "coalesce(source_system, 'unknown') AS source_system",
-        f"stack({len(TEMPORAL_TYPES)}, {columns}) AS (column_name, text, nulled)",
+    elements = list_items(_with_items(pages, "page_id", "feed_id")).where("item IS NOT NULL")
+    texts = elements.select(
+        "page_id", "list_position", "feed_id", *(F.expr(EVENT_FIELDS[name]).alias(name) for name in TEMPORAL_TYPES)
     )
-    group = ["source_system", "column_name"]
-    tallies = summarize(values, [*group, "nulled", "IF(nulled, text, NULL) AS lost"], uses="count(1)")
-    return summarize(
-        tallies,
-        group,
-        absent_values="sum(IF(nulled AND lost IS NULL, uses, 0))",
-        parsed_values="sum(IF(nulled, 0, uses))",
-        lost_values="sum(IF(lost IS NULL, 0, uses))",
-        top_lost_value="min_by(lost, struct(-uses, lost)) FILTER (WHERE lost IS NOT NULL)",
+    sources = feeds.select("feed_id", "source_system")
+
+    def reading(name: str) -> Column:
+        parses = parse_text(F.col(name), TEMPORAL_TYPES[name]).isNotNull()
+        lost = F.when(~parses, F.col(name))
+        return F.struct(F.lit(name).alias("column_name"), parses.alias("parses"), lost.alias("lost"))
+
+    def values(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
+    is_lost = F.isnotnull("lost")
+    return (
+        join_lookup(texts.distinct(), sources, ["feed_id"], "left", salt_by=["page_id"])
+        .fillna("unknown", "source_system")
+        .select("source_system", F.inline(F.array(*map(reading, TEMPORAL_TYPES))))
+        .groupBy("source_system", "column_name", "parses", "lost")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("source_system", "column_name")
+        .agg(
+            values(~F.col("parses") & ~is_lost).alias("absent_values"),
+            values(F.col("parses")).alias("parsed_values"),
+            values(is_lost).alias("lost_values"),
+            F.min_by("lost", F.when(is_lost, F.struct(-F.col("uses"), "lost"))).alias("top_lost_value"),
+        )
     )
 
 
 def strict_verdicts(pages: DataFrame) -> DataFrame:
     """Whether each page has every required structure in at least one event, and an id in all of them."""
-    missing = ", ".join(
-        f"IF(exists(items, item -> item.{place} IS NOT NULL), NULL, '{name}')"
+    missing = (
+        F.when(F.exists(f"{_EVENTS}.{place}", F.isnotnull), None).otherwise(name)
         for name, place in REQUIRED_STRUCTURES.items()
     )
-    checked = pages.selectExpr("page_id", _ITEMS).selectExpr(
+    checked = pages.select(
         "page_id",
-        "coalesce(array_size(items), 0) AS event_count",
-        f"concat_ws(',', {missing}) AS missing_structures",
-        "coalesce(array_size(filter(items, item -> item.id IS NULL)), 0) AS null_ids",
+        F.zeroifnull(F.array_size(f"{_EVENTS}.id")).alias("event_count"),
+        F.concat_ws(",", *missing).alias("missing_structures"),
+        F.zeroifnull(F.array_size(F.filter(f"{_EVENTS}.id", F.isnull))).alias("null_ids"),
     )
-    return derive(checked.distinct(), accepted="missing_structures = '' AND null_ids = 0")
+    return checked.distinct().withColumn("accepted", F.expr("missing_structures = '' AND null_ids = 0"))
+
+
+def _with_items(pages: DataFrame, *columns: str) -> DataFrame:
+    return pages.select(*columns, F.col(_EVENTS).alias("items"))
+
+
+def _latest_occurrences(pages: DataFrame, *fields: str) -> DataFrame:
+    """Each `event_id` with the `page_id` and some fields of the `item` where it occurs last."""
+    elements = list_items(_with_items(pages, "page_id", "fetched_at"))
+    occurrences = elements.selectExpr("item.id AS event_id", *_OCCURRENCE_ORDER, *fields)
+    return last_per_key(occurrences.where("event_id IS NOT NULL"), ["event_id"], _OCCURRENCE_ORDER)

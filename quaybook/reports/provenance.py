@@ -2,146 +2,163 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quaybook.functions.sql_text import differing_fields, struct_of
-from quaybook.operators.columns import derive, summarize
+from quaybook.functions.values import differing_fields
 from quaybook.operators.graphs import reached_later
 from quaybook.operators.jobs import FAILED_SILVER, LANDED, PROCESSED, of_endpoint
+from quaybook.operators.joins import join_lookup
 from quaybook.operators.keyed import last_per_key
-from quaybook.operators.ordered import scan
-from quaybook.operators.skew import join_lookup
+from quaybook.operators.ordered import Timelines
 from quaybook.operators.stored import stored_events, stored_files, stored_ids
-from quaybook.schemas import EVENT_COLUMNS, JOB_ORDER, RECORD_ORDER
+from quaybook.schemas import COMPLETED, EVENT_COLUMNS, FAILED, JOB_ORDER, PENDING, RECORD_ORDER
 from quaybook.sources.json_pages import parse_page_ids
 from quaybook.storage.scratch import materialize
 
-_VALUE_COLUMNS = EVENT_COLUMNS[1:]
-_VALUES = struct_of(_VALUE_COLUMNS)
+VALUE_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "event_id")
 
 
 def lineage(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """For each event on a processed page: how often, by how many files and sources, and first and last by which."""
     job = ["source_system", "batch_id", "file_path", *JOB_ORDER]
-    pages = stored_ids(of_endpoint(jobs, "events", PROCESSED), objects, "events", *job)
+    pages = stored_ids(of_endpoint(jobs, "events").where(PROCESSED), objects, "events", *job)
     # In a page's sorted elements, an id's last occurrence is the one that another id follows.
-    ranked = derive(pages, ids="sort_array(transform(ids, (id, position) -> struct(id, position)))")
-    elements = ranked.selectExpr("*", "posexplode(ids) AS (place, element)")
-    per_source = summarize(
-        elements,
-        ["element.id AS event_id", "source_system"],
-        occurrences="count(1)",
-        files="count_if(NOT element.id <=> get(ids, place + 1).id)",
-        first=f"min({struct_of([*JOB_ORDER, 'batch_id'])})",
-        last=f"max(struct({', '.join(JOB_ORDER)}, element.position, batch_id, file_path))",
+    numbered = F.transform("ids", lambda event_id, place: F.struct(event_id.alias("id"), place.alias("position")))
+    elements = (
+        pages.select(*job, F.sort_array(numbered).alias("ranked"))
+        .select("*", F.posexplode("ranked").alias("rank", "element"))
+        .selectExpr(*job, "element.*", "NOT element.id <=> get(ranked, rank + 1).id AS last_on_page")
     )
-    return summarize(
-        per_source,
-        ["event_id"],
-        occurrences="sum(occurrences)",
-        files="sum(files)",
-        sources="count(1)",
-        first_batch_id="min(first).batch_id",
-        last_batch_id="max(last).batch_id",
-        last_file_path="max(last).file_path",
-        last_position="max(last).position",
+    per_source = elements.groupBy("id", "source_system").agg(
+        F.count("*").alias("occurrences"),
+        F.count_if("last_on_page").alias("files"),
+        F.min(F.struct(*JOB_ORDER, "batch_id")).alias("first"),
+        F.max(F.struct(*JOB_ORDER, "position", "batch_id", "file_path")).alias("last"),
+    )
+    return per_source.groupBy(F.col("id").alias("event_id")).agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("files").alias("files"),
+        F.count("*").alias("sources"),
+        F.min("first")["batch_id"].alias("first_batch_id"),
+        *(F.max("last")[name].alias(f"last_{name}") for name in ("batch_id", "file_path", "position")),
     )
 
 
 def history(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Every version of every event on a landed page. A version lasts until a page shows other values."""
-    events = stored_events(of_endpoint(jobs, "events", LANDED), objects, *JOB_ORDER)
-    packed = events.selectExpr("event_id", *RECORD_ORDER, f"{_VALUES} AS seen")
+    events = stored_events(_landed_pages(jobs), objects, *JOB_ORDER)
+    packed = events.select("event_id", *RECORD_ORDER, _values().alias("seen"))
     sightings = last_per_key(packed, ["event_id", *JOB_ORDER], ["list_position"]).drop("list_position")
-    compared = scan(sightings, ["event_id"], JOB_ORDER, previous={"seen_before": "seen"})
-    flagged = derive(compared, opens="NOT seen <=> seen_before").drop("seen_before")
-    numbered = scan(flagged, ["event_id"], JOB_ORDER, totals={"version_no": "int(opens)"})
+    opens, closes = F.col("opens"), F.col("closes")
+    differs = ~F.equal_null("seen", "seen_before")
+    numbered = (
+        Timelines.of(sightings, ["event_id"], JOB_ORDER)
+        .with_previous("seen_before", F.col("seen"))
+        .with_total("number", differs.cast("int"))
+        .rows.withColumn("opens", differs)
+    )
     # A sighting that opens a version also closes the one before, so it is sent to both.
-    roles = derive(numbered, closes="explode(IF(opens AND version_no > 1, array(false, true), array(false)))")
-    versions = summarize(
-        roles,
-        ["event_id", "int(version_no - int(closes)) AS version_no"],
-        seen="any_value(seen) FILTER (WHERE NOT closes)",
-        valid_from="max(created_at) FILTER (WHERE opens AND NOT closes)",
-        valid_to="max(created_at) FILTER (WHERE closes)",
-        is_current="NOT bool_or(closes)",
-        sightings="count_if(NOT closes)",
+    roles = F.when(opens & (F.col("number") > 1), F.lit([False, True])).otherwise(F.lit([False]))
+    versions = (
+        numbered.withColumn("closes", F.explode(roles))
+        .groupBy("event_id", (F.col("number") - closes.cast("int")).cast("int").alias("version_no"))
+        .agg(
+            F.first(F.when(opens & ~closes, F.col("seen")), ignorenulls=True).alias("seen"),
+            F.max(F.when(opens & ~closes, F.col("created_at"))).alias("valid_from"),
+            F.max(F.when(closes, F.col("created_at"))).alias("valid_to"),
+            (~F.bool_or(closes)).alias("is_current"),
+            F.count_if(~closes).alias("sightings"),
+        )
     )
-    return versions.selectExpr("event_id", "seen.*", "* EXCEPT (event_id, seen)")
+    return versions.select("event_id", "seen.*", "version_no", "valid_from", "valid_to", "is_current", "sightings")
 
 
 def reconcile_silver(jobs: DataFrame, objects: DataFrame, silver: DataFrame) -> DataFrame:
     """Compare the silver table with the last version of each event on the pages marked as processed."""
-    events = stored_events(of_endpoint(jobs, "events", PROCESSED), objects, "ingestion_id", *JOB_ORDER)
-    expected = last_per_key(events, ["event_id"], RECORD_ORDER)
-    compared = expected.selectExpr("event_id", "ingestion_id", f"{_VALUES} AS expected").join(
-        silver.selectExpr("event_id", f"{_VALUES} AS held"), "event_id", "full"
+    events = stored_events(of_endpoint(jobs, "events").where(PROCESSED), objects, "ingestion_id", *JOB_ORDER)
+    finding = (
+        F.when(F.isnull("held"), "missing")
+        .when(F.isnull("expected"), "unexplained")
+        .when(F.equal_null("expected", "held"), "equal")
+        .otherwise("different")
     )
-    return derive(compared, differing=differing_fields("expected", "held", _VALUE_COLUMNS)).selectExpr(
-        "event_id",
-        """CASE WHEN held IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexplained'
-                WHEN differing <> '' THEN 'different' ELSE 'equal' END AS finding""",
-        "IF(held IS NULL OR expected IS NULL, NULL, nullif(differing, '')) AS differing_columns",
-        "ingestion_id",
+    differing = F.when(F.col("finding") == "different", differing_fields("expected", "held", VALUE_COLUMNS))
+    return (
+        last_per_key(events, ["event_id"], RECORD_ORDER)
+        .select("event_id", "ingestion_id", _values().alias("expected"))
+        .join(silver.select("event_id", _values().alias("held")), "event_id", "full")
+        .withColumn("finding", finding)
+        .select("event_id", "finding", differing.alias("differing_columns"), "ingestion_id")
     )
 
 
 def stale_overwrites(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """The events that waiting or failed files would set back, because a newer file has been applied already."""
-    candidates = of_endpoint(jobs, "events", f"{LANDED} AND silver_status IN ('pending', 'failed', 'completed')")
-    events = stored_events(candidates, objects, "ingestion_id", "silver_status", *JOB_ORDER)
-    row = f"struct({struct_of(JOB_ORDER)} AS job, list_position, ingestion_id, {_VALUES} AS event)"
-    rivals = summarize(
-        events,
-        ["event_id"],
-        waiting=f"max({row}) FILTER (WHERE silver_status <> 'completed')",
-        applied=f"max({row}) FILTER (WHERE silver_status = 'completed')",
-    )
-    return rivals.where("waiting.job < applied.job AND NOT waiting.event <=> applied.event").selectExpr(
-        "event_id",
-        "waiting.ingestion_id AS waiting_ingestion_id",
-        "applied.ingestion_id AS applied_ingestion_id",
-        "waiting.event.status_code AS waiting_status_code",
-        "applied.event.status_code AS applied_status_code",
-        f"size(split({differing_fields('waiting.event', 'applied.event', _VALUE_COLUMNS)}, ',')) AS differing_columns",
+    candidates = _landed_pages(jobs).where(F.col("silver_status").isin(PENDING, FAILED, COMPLETED))
+    row = F.struct(F.struct(*JOB_ORDER).alias("job"), "list_position", "ingestion_id", _values().alias("event"))
+    applied = F.col("silver_status") == COMPLETED
+    differing = F.split(differing_fields("waiting.event", "applied.event", VALUE_COLUMNS), ",")
+    return (
+        stored_events(candidates, objects, "ingestion_id", "silver_status", *JOB_ORDER)
+        .groupBy("event_id")
+        .agg(F.max(F.when(~applied, row)).alias("waiting"), F.max(F.when(applied, row)).alias("applied"))
+        .where("waiting.job < applied.job AND NOT waiting.event <=> applied.event")
+        .select(
+            "event_id",
+            F.col("waiting.ingestion_id").alias("waiting_ingestion_id"),
+            F.col("applied.ingestion_id").alias("applied_ingestion_id"),
+            F.col("waiting.event.status_code").alias("waiting_status_code"),
+            F.col("applied.event.status_code").alias("applied_status_code"),
+            F.size(differing).alias("differing_columns"),
+        )
     )
 
 
 def reprocessing_closure(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """The failed files that would pass, at depth 0, and every completed file that must be applied again after them."""
-    decided = of_endpoint(jobs, "events", f"{LANDED} AND silver_status IN ('failed', 'completed')")
-    pages = stored_ids(decided, objects, "events", "ingestion_id", "batch_id", "silver_status", *JOB_ORDER)
-    nodes = pages.selectExpr(
-        "ingestion_id AS node",
+    decided = _landed_pages(jobs).where(F.col("silver_status").isin(FAILED, COMPLETED))
+    nodes = stored_ids(decided, objects, "events", "ingestion_id", "batch_id", "silver_status", *JOB_ORDER).select(
+        F.col("ingestion_id").alias("node"),
         "batch_id",
-        f"{struct_of(JOB_ORDER)} AS position",
-        "array_distinct(ids) AS keys",
-        f"{FAILED_SILVER} AS is_seed",
+        F.struct(*JOB_ORDER).alias("position"),
+        F.array_distinct("ids").alias("keys"),
+        F.expr(FAILED_SILVER).alias("is_seed"),
     )
     return reached_later(nodes).selectExpr("node AS ingestion_id", "batch_id", "depth")
 
 
 def repair_ranking(jobs: DataFrame, objects: DataFrame, silver: DataFrame) -> DataFrame:
     """Failed event files, ranked by how many of the events that they list the silver table lacks."""
-    failed = of_endpoint(jobs, "events", FAILED_SILVER)
-    pages = parse_page_ids(stored_files(failed, objects, "ingestion_id"), "events")
-    pages = materialize(derive(pages, ids="array_distinct(array_compact(ids))", is_good="reason IS NULL"))
-    listed = pages.selectExpr("ingestion_id", "explode(ids) AS event_id")
-    absent = join_lookup(listed, silver.select("event_id"), ["event_id"], "left_anti", spread_by=["ingestion_id"])
+    failed = of_endpoint(jobs, "events").where(FAILED_SILVER)
+    pages = materialize(
+        parse_page_ids(stored_files(failed, objects, "ingestion_id"), "events").select(
+            "ingestion_id", F.array_distinct(F.array_compact("ids")).alias("ids"), F.isnull("reason").alias("is_good")
+        )
+    )
+    listed = pages.select("ingestion_id", F.explode("ids").alias("event_id"))
+    absent = join_lookup(listed, silver.select("event_id"), ["event_id"], "left_anti", salt_by=["ingestion_id"])
     impact = materialize(
         failed.join(pages, "ingestion_id", "left")
-        .join(summarize(absent, ["ingestion_id"], absent="count(1)"), "ingestion_id", "left")
-        .selectExpr(
+        .join(absent.groupBy("ingestion_id").count(), "ingestion_id", "left")
+        .select(
             "ingestion_id",
             "batch_id",
-            f"{LANDED} AND is_good <=> true AS retry_would_pass",
-            "coalesce(array_size(ids), 0L) AS listed_events",
-            "coalesce(absent, 0) AS absent_events",
+            (F.expr(LANDED) & F.coalesce("is_good", F.lit(False))).alias("retry_would_pass"),
+            F.zeroifnull(F.array_size("ids")).cast("long").alias("listed_events"),
+            F.zeroifnull("count").alias("absent_events"),
         )
     )
     # Ranks come from a histogram, which has no more rows than the longest page has events.
-    ranks = summarize(impact, ["absent_events"], tied="count(1)").selectExpr(
-        "absent_events", "sum(tied) OVER (ORDER BY absent_events DESC) - tied + 1 AS repair_rank"
-    )
-    ranked = join_lookup(impact, ranks, ["absent_events"], "inner", spread_by=["ingestion_id"])
-    return ranked.selectExpr(*impact.columns, "repair_rank")
+    ahead = F.sum("count").over(Window.orderBy(F.desc("absent_events"))) - F.col("count")
+    ranks = impact.groupBy("absent_events").count().select("absent_events", (ahead + 1).alias("repair_rank"))
+    ranked = join_lookup(impact, ranks, ["absent_events"], "inner", salt_by=["ingestion_id"])
+    return ranked.select(*impact.columns, "repair_rank")
+
+
+def _landed_pages(jobs: DataFrame) -> DataFrame:
+    return of_endpoint(jobs, "events").where(LANDED)
+
+
+def _values() -> Column:
+    return F.struct(*VALUE_COLUMNS)

@@ -5,67 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.naming import LAYERS, content_hash
-from quaybook.operators.columns import summarize
+from quaybook.functions.naming import LAYERS, byte_count, content_hash
 from quaybook.operators.jobs import LANDED
 from quaybook.operators.stored import stored_files
 from quaybook.sources.json_text import json_paths
 
+PATH_PIECES = ("source_system", "endpoint", "layer", "file_name")
+
 
 def listing(objects: DataFrame, folder: str | None = None) -> DataFrame:
     """The files that lie directly in a raw or clean folder: in all of them, or in `{source}/{endpoint}/{layer}`."""
     if folder is not None:
         objects = objects.where(F.col("file_path").startswith(f"{folder}/"))
-    pieces = ("source_system", "endpoint", "layer", "file_name")
-    return objects.where(rf"file_path RLIKE r'\A[^/]+/[^/]+/(?:{'|'.join(LAYERS)})/[^/]+\z'").selectExpr(
+    pieces = F.split("file_path", "/")
+    in_layout = (F.size(pieces) == len(PATH_PIECES)) & ~F.array_contains(pieces, "")
+    files = objects.where(in_layout).select(
         "file_path",
-        *(f"split_part(file_path, '/', {place}) AS {name}" for place, name in enumerate(pieces, start=1)),
-        "bigint(length(content)) AS size_bytes",
+        *(F.get(pieces, place).alias(name) for place, name in enumerate(PATH_PIECES)),
+        byte_count("content").alias("size_bytes"),
         "content_type",
         "stored_at",
     )
+    return files.where(F.col("layer").isin(*LAYERS))
 
 
 def reconcile(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """A finding for every job and for every object without one. Content is hashed where it is read, not shuffled."""
-    measured = objects.selectExpr(
-        "file_path", "bigint(length(content)) AS stored_size", f"{content_hash('content')} AS stored_hash"
+    measured = objects.select(
+        "file_path", byte_count("content").alias("stored_size"), content_hash("content").alias("stored_hash")
     )
-    return jobs.join(measured, "file_path", "full").selectExpr(
-        "file_path",
-        "coalesce(ingestion_id, '') AS ingestion_id",
-        "bronze_status",
-        f"""CASE WHEN bronze_status IS NULL THEN 'orphan'
-                 WHEN stored_size IS NULL THEN IF({LANDED}, 'missing', 'not_landed')
-                 WHEN stored_size <> bytes_size THEN 'size_mismatch'
-                 WHEN stored_hash <> content_hash THEN 'hash_mismatch'
-                 ELSE IF({LANDED}, 'ok', 'unconfirmed') END AS finding""",
-        "stored_size",
-        "stored_hash",
+    landed = F.expr(LANDED)
+    finding = (
+        F.when(F.isnull("bronze_status"), "orphan")
+        .when(F.isnull("stored_size") & landed, "missing")
+        .when(F.isnull("stored_size"), "not_landed")
+        .when(F.col("stored_size") != F.col("bytes_size"), "size_mismatch")
+        .when(F.col("stored_hash") != F.col("content_hash"), "hash_mismatch")
+        .when(~landed, "unconfirmed")
+        .otherwise("ok")
+    )
+    return (
+        jobs.join(measured, "file_path", "full")
+        .select("file_path", "ingestion_id", "bronze_status", finding.alias("finding"), "stored_size", "stored_hash")
+        .fillna("", "ingestion_id")
     )
 
 
 def schema_drift(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Per endpoint, every path and type in the landed JSON files, with how often and between which times it occurs."""
-    files = stored_files(jobs.where(f"{LANDED} AND file_type = 'json'"), objects, "endpoint", "created_at")
-    return summarize(
-        json_paths(files),
-        ["endpoint", "json_path", "json_type"],
-        occurrences="sum(occurrences)",
-        files="count(1)",
-        first_seen="min(created_at)",
-        last_seen="max(created_at)",
+    files = stored_files(jobs.where(LANDED).where("file_type = 'json'"), objects, "endpoint", "created_at")
+    return (
+        json_paths(files)
+        .groupBy("endpoint", "json_path", "json_type")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("files"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+        )
     )
 
 
 def clean_folders(published: DataFrame) -> DataFrame:
     """What each clean folder holds, from the rows of an export."""
-    return summarize(
-        published,
-        ["folder"],
-        source_files="count(DISTINCT ingestion_id)",
-        event_rows="count(1)",
-        distinct_events="count(DISTINCT event_id)",
-        first_date="min(local_date)",
-        last_date="max(local_date)",
+    return published.groupBy("folder").agg(
+        F.count_distinct("ingestion_id").alias("source_files"),
+        F.count("*").alias("event_rows"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        F.min("local_date").alias("first_date"),
+        F.max("local_date").alias("last_date"),
     )

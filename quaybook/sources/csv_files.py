@@ -9,56 +9,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.functions.naming import snake_case
-from quaybook.operators.columns import derive_once
+from quaybook.operators.columns import with_column_once
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on files of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++)++'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def parse_csv(files: DataFrame) -> DataFrame:
     """Replace `content` with the file's `header` and `records`, or with the `reason` `unreadable`."""
-    text = r"regexp_replace(try_validate_utf8(CAST(content AS STRING)), r'\A\x{FEFF}', '')"
-    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted_fields = f"transform(regexp_extract_all(concat(line, ','), r'({_FIELD}),', 1), field -> {unquoted})"
-    fields = f"""IF(contains(line, '"'), {quoted_fields}, split(line, ',', -1))"""
-    lines = f"IF(_text RLIKE r'{_FILE}', transform(regexp_extract_all(_text, r'{_LINE}', 0), line -> {fields}), NULL)"
-    readable = "size(_lines) > 0 AND forall(_lines, line -> size(line) <= size(get(_lines, 0)))"
-    split = derive_once(derive_once(files, "_text", text), "_lines", lines)
-    return derive_once(split, "reason", f"IF({readable}, NULL, 'unreadable')").selectExpr(
-        "* EXCEPT (content, _text, _lines)",
-        "IF(reason IS NULL, get(_lines, 0), NULL) AS header",
-        "IF(reason IS NULL, slice(_lines, 2, size(_lines)), NULL) AS records",
-    )
+    text, lines = F.col("_text"), F.col("_lines")
+    decoded = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "")
+    split = F.when(text.rlike(_FILE), F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _fields))
+    header = F.get(lines, 0)
+    unreadable = header.isNull() | F.exists(lines, lambda line: F.size(line) > F.size(header))
+    for name, value in {"_text": decoded, "_lines": split, "reason": F.when(unreadable, "unreadable")}.items():
+        files = with_column_once(files, name, value)
+    readable = F.isnull("reason")
+    parts = {"header": F.when(readable, header), "records": F.when(readable, F.slice(lines, 2, F.size(lines)))}
+    return files.withColumns(parts).drop("content", "_text", "_lines")
 
 
 def cells(parsed: DataFrame) -> DataFrame:
     """One row per record and header field of parsed files. Empty and missing fields are null cells."""
-    records = parsed.selectExpr("* EXCEPT (records, reason)", "posexplode(records) AS (_record, _fields)")
-    return records.selectExpr("* EXCEPT (header)", "posexplode(header) AS (_column, _name)").selectExpr(
-        "* EXCEPT (_record, _fields, _column, _name)",
-        "_record + 1L AS record_no",
-        "_column + 1 AS column_no",
-        "_name AS column_name",
-        "nullif(get(_fields, _column), '') AS cell",
+    carried = _carried(parsed)
+    return (
+        parsed.select(*carried, "header", F.posexplode("records").alias("_record", "_fields"))
+        .select("*", F.posexplode("header").alias("_column", "column_name"))
+        .select(
+            *carried,
+            (F.col("_record").cast("long") + 1).alias("record_no"),
+            (F.col("_column") + 1).alias("column_no"),
+            "column_name",
+            _cell(F.col("_fields"), F.col("_column")).alias("cell"),
+        )
     )
 
 
 def header_names(parsed: DataFrame) -> DataFrame:
     """One row per header field of parsed files, with its snake-case name and whether another field shares that."""
-    fields = _with_snake_names(parsed).selectExpr(
-        "* EXCEPT (header, records, reason)", "posexplode(header) AS (_column, _name)"
-    )
-    return fields.selectExpr(
-        "* EXCEPT (_names, _column, _name)",
-        "_column + 1 AS column_no",
-        "_name AS column_name",
-        "_names[_column] AS snake_name",
-        "size(_names) - size(array_remove(_names, _names[_column])) > 1 AS collides",
+    snake_name = F.get("_names", "_column")
+    return (
+        _with_snake_names(parsed)
+        .select("*", F.posexplode("header").alias("_column", "column_name"))
+        .select(
+            *_carried(parsed),
+            (F.col("_column") + 1).alias("column_no"),
+            "column_name",
+            snake_name.alias("snake_name"),
+            (F.size("_names") - F.size(F.array_remove("_names", snake_name)) > 1).alias("collides"),
+        )
     )
 
 
@@ -69,30 +75,50 @@ def keyed_records(parsed: DataFrame, columns: Sequence[str], key: str) -> DataFr
     whole. Like a file without records, it keeps one row with a null position. `absent_columns` lists the
     columns that a readable file has no header for.
     """
-    wanted = f"array({', '.join(map(repr, columns))})"
-    placed = derive_once(
-        _with_snake_names(parsed), "_places", f"transform({wanted}, name -> int(array_position(_names, name)) - 1)"
-    )
+    wanted = F.lit(list(columns))
+    places = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
 
-    def value(fields: str, name: str) -> str:
-        return f"nullif(get({fields}, _places[{columns.index(name)}]), '')"
-
-    refusal = f"""CASE WHEN reason IS NOT NULL THEN reason
-                       WHEN size(array_distinct(_names)) < size(_names) THEN 'header_clash'
-                       WHEN exists(records, fields -> {value("fields", key)} IS NULL) THEN 'null_key' END"""
-    judged = derive_once(placed, "_refusal", refusal).selectExpr(
-        "* EXCEPT (header, reason, _names, _refusal)",
-        "_refusal AS reason",
-        f"array_except({wanted}, _names) AS absent_columns",
-        "IF(_refusal IS NULL, size(records), NULL) AS row_count",
-    )
-    records = judged.selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(IF(reason IS NULL, records, NULL)) AS (list_position, _fields)"
-    )
-    return records.selectExpr(
-        "* EXCEPT (_places, _fields)", *(f"{value('_fields', name)} AS {name}" for name in columns)
+    def value(fields: Column, name: str) -> Column:
+        return _cell(fields, F.get("_places", columns.index(name)))
+
+    refusal = (
+        F.when(F.isnotnull("reason"), F.col("reason"))
+        .when(F.size(F.array_distinct("_names")) < F.size("_names"), "header_clash")
+        .when(F.exists("records", lambda fields: value(fields, key).isNull()), "null_key")
     )
+    judged = with_column_once(with_column_once(_with_snake_names(parsed), "_places", places), "reason", refusal)
+    accepted = F.when(F.isnull("reason"), F.col("records"))
+    records = judged.select(
+        *_carried(parsed),
+        "reason",
+        F.array_except(wanted, "_names").alias("absent_columns"),
+        F.array_size(accepted).alias("row_count"),
+        "_places",
+        accepted.alias("_records"),
+    ).select("*", F.posexplode_outer("_records").alias("list_position", "_fields"))
+    fields = F.col("_fields")
+    return records.withColumns({name: value(fields, name) for name in columns}).drop("_places", "_records", "_fields")
+
+
+def _fields(line: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _cell(fields: Column, place: Column) -> Column:
+    field = F.get(fields, place)
+    return F.when(field != "", field)
 
 
 def _with_snake_names(parsed: DataFrame) -> DataFrame:
-    return derive_once(parsed, "_names", f"transform(header, name -> {snake_case('name')})")
+    return with_column_once(parsed, "_names", F.transform("header", snake_case))
+
+
+def _carried(parsed: DataFrame) -> list[str]:
+    """The columns that the files had before they were parsed."""
+    return [name for name in parsed.columns if name not in ("header", "records", "reason")]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType, VariantType
 
 from quaybook.operators.stored import stored_files
+from quaybook.schemas import STRING
 from quaybook.sources.csv_files import parse_csv
-from quaybook.sources.json_pages import parse_members
+from quaybook.sources.json_pages import parse_json
 from quaybook.sources.parquet_files import describe_parquet
 
 # A JSON file is one document. A CSV file has a header, RFC 4180 quoting and only text.
@@ -28,41 +28,43 @@ def load_files(spark: SparkSession, path: str, file_type: str, schema: StructTyp
 
 
 def file_shapes(jobs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Load each job's object with the parser for its `file_type`, and give the `outcome` and the file's shape.
-
-    Each parser is handed only the files of its type, so Python sees nothing but the Parquet ones.
-    """
-    shapes = [
-        measure(stored_files(jobs.where(f"file_type = '{file_type}'"), objects, "ingestion_id"))
-        for file_type, measure in _SHAPE_READERS.items()
-    ]
-    found = reduce(DataFrame.unionByName, shapes).selectExpr("*", "true AS found")
-    return jobs.join(found, "ingestion_id", "left").selectExpr(
-        "ingestion_id",
-        "file_type",
-        f"""CASE WHEN file_type NOT IN {tuple(_SHAPE_READERS)} THEN 'unsupported'
-                 WHEN found IS NULL THEN 'missing'
-                 WHEN row_count IS NULL THEN 'unreadable'
-                 ELSE 'loaded' END AS outcome""",
-        "row_count",
-        "IF(row_count IS NULL, NULL, column_count) AS column_count",
+    """Load each job's object with the parser for its `file_type`, and give the `outcome` and the file's shape."""
+    # Parquet comes last, so that no other file's content is left when the rows pass through Python.
+    measures = {"json": _with_json_shape, "csv": _with_csv_shape, "parquet": _with_parquet_shape}
+    supported = F.col("file_type").isin(*measures)
+
+    # The store is read once. Each type has a column, in which its files' content gives way to their shape.
+    files = stored_files(jobs.where(supported), objects, "ingestion_id", "file_type").select(
+        "ingestion_id", *(F.when(F.col("file_type") == name, F.col("content")).alias(name) for name in measures)
+    )
+    for name, measure in measures.items():
+        files = measure(files.withColumnRenamed(name, "content")).withColumnRenamed("shape", name).select(files.columns)
+    found = files.select("ingestion_id", F.lit(True).alias("found"), F.coalesce(*measures).alias("shape"))
+
+    outcome = (
+        F.when(~supported, "unsupported")
+        .when(F.isnull("found"), "missing")
+        .when(F.isnull("shape"), "unreadable")
+        .otherwise("loaded")
     )
+    loaded = jobs.join(found, "ingestion_id", "left")
+    return loaded.select("ingestion_id", "file_type", outcome.alias("outcome"), "shape.*")
 
 
-def _json_shapes(files: DataFrame) -> DataFrame:
-    return parse_members(files).selectExpr(
-        "ingestion_id", "IF(members IS NULL, NULL, 1L) AS row_count", "size(members) AS column_count"
-    )
+def _with_json_shape(files: DataFrame) -> DataFrame:
+    documents = parse_json(files, MapType(STRING, VariantType()))
+    return documents.withColumn("shape", _shape(F.lit(1), "document"))
 
 
-def _csv_shapes(files: DataFrame) -> DataFrame:
-    return parse_csv(files).selectExpr(
-        "ingestion_id", "IF(reason IS NULL, bigint(size(records)), NULL) AS row_count", "size(header) AS column_count"
-    )
+def _with_csv_shape(files: DataFrame) -> DataFrame:
+    return parse_csv(files).withColumn("shape", _shape(F.size("records"), "header"))
 
 
-def _parquet_shapes(files: DataFrame) -> DataFrame:
-    return describe_parquet(files).selectExpr("ingestion_id", "row_count", "size(columns) AS column_count")
+def _with_parquet_shape(files: DataFrame) -> DataFrame:
+    return describe_parquet(files).withColumn("shape", _shape(F.col("row_count"), "columns"))
 
 
-_SHAPE_READERS = {"json": _json_shapes, "csv": _csv_shapes, "parquet": _parquet_shapes}
+def _shape(row_count: Column, columns: str) -> Column:
+    """The numbers of rows and columns, or null for a file whose columns could not be read."""
+    counts = F.struct(row_count.cast("long").alias("row_count"), F.size(columns).alias("column_count"))
+    return F.when(F.isnotnull(columns), counts)

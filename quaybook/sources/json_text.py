@@ -11,8 +11,10 @@ from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quaybook.operators.columns import unnest
 from quaybook.operators.in_tasks import map_content, ship_with_tasks
 from quaybook.schemas import LONG, STRING, record
 
@@ -40,13 +42,13 @@ def canonical_json(content: bytes) -> bytes | None:
 def canonical_digests(files: DataFrame) -> DataFrame:
     """Replace `content` with the `canonical_hash` and `canonical_size` of its normal form, null if it is no JSON."""
     digests = map_content(files, "_digest", record(canonical_hash=STRING, canonical_size=LONG), _digest)
-    return digests.selectExpr("* EXCEPT (_digest)", "_digest.*")
+    return unnest(digests, "_digest")
 
 
 def json_paths(files: DataFrame) -> DataFrame:
     """One row per file, `json_path` and `json_type` below its root object, with the number of `occurrences`."""
     tally = ArrayType(record(json_path=STRING, json_type=STRING, occurrences=LONG))
-    return map_content(files, "_paths", tally, _count_paths).selectExpr("* EXCEPT (_paths)", "inline(_paths)")
+    return map_content(files, "_paths", tally, _count_paths).select("*", F.inline("_paths")).drop("_paths")
 
 
 def _load(content: bytes) -> Any:

@@ -30,6 +30,7 @@ FILES_PER_BATCH = 256
 
 _ENTRY = "path string, is_folder boolean, modified_micros bigint"
 _STAMPED_NAME = r"/(-?\d{1,18})_(-?\d{1,19})\.[^./]*\z"
+_EXTENSION = r"\.([^./]*)\z"
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -44,20 +45,18 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered files as responses. They are packed into scratch, so each is opened only once."""
     fs, root = open_folder(spark, folder)
     listed, file_count = _list_files(spark, fs, root)
-    delivered = listed.where(f"size(split(substr(path, {len(root) + 2}), '/')) >= 3")
+    pieces = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
     tasks = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
-    files = delivered.repartition(tasks, "path").mapInArrow(partial(_read_files, fs), f"{_ENTRY}, body binary")
-    pieces = f"split(substr(path, {len(root) + 2}), '/')"
-    stamp, number = (f"try_cast(regexp_extract(path, r'{_STAMPED_NAME}', {group}) AS BIGINT)" for group in (1, 2))
-    extension = r"regexp_extract(path, r'\.([^./]*)\z', 1)"
+    delivered = listed.where(F.size(pieces) >= 3).repartition(tasks, "path")
+    stamp, number = (F.regexp_extract("path", _STAMPED_NAME, group).try_cast("long") for group in (1, 2))
     return materialize(
-        files.selectExpr(
-            f"coalesce({number}, xxhash64(path)) AS fetch_id",
-            f"{folder_text(f'{pieces}[0]')} AS source_system",
-            f"{folder_text(f'{pieces}[1]')} AS endpoint",
-            f"{folder_text(extension)} AS file_type",
-            "path AS source_url",
-            f"timestamp_micros(coalesce({stamp}, modified_micros)) AS fetched_at",
+        delivered.mapInArrow(partial(_read_files, fs), f"{_ENTRY}, body binary").select(
+            F.coalesce(number, F.xxhash64("path")).alias("fetch_id"),
+            folder_text(pieces[0]).alias("source_system"),
+            folder_text(pieces[1]).alias("endpoint"),
+            folder_text(F.regexp_extract("path", _EXTENSION, 1)).alias("file_type"),
+            F.col("path").alias("source_url"),
+            F.timestamp_micros(F.coalesce(stamp, "modified_micros")).alias("fetched_at"),
             "body",
         )
     )
@@ -69,7 +68,7 @@ def _list_files(spark: SparkSession, fs: arrow_fs.FileSystem, root: str) -> tupl
     levels, file_count = [], 0
     while folder_count:
         spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism), "path")
-        entries = save(spread.mapInArrow(partial(_list_folders, fs), _ENTRY), folders="count_if(is_folder)")
+        entries = save(spread.mapInArrow(partial(_list_folders, fs), _ENTRY), folders=F.count_if("is_folder"))
         folders, folder_count = entries.rows.where("is_folder").select("path"), entries.metrics["folders"]
         levels.append(entries.rows.where("NOT is_folder"))
         file_count += entries.count - folder_count

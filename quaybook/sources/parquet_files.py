@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from quaybook.operators.columns import unnest
 from quaybook.operators.in_tasks import Batches, map_content, ship_with_tasks
 from quaybook.schemas import LONG, STRING, record
 
@@ -19,7 +20,7 @@ _LAYOUT = record(row_count=LONG, columns=ArrayType(record(column_name=STRING, sq
 
 def describe_parquet(files: DataFrame) -> DataFrame:
     """Replace `content` with the `row_count` and top-level `columns`, both null unless the file is whole and valid."""
-    return map_content(files, "_layout", _LAYOUT, _layout).selectExpr("* EXCEPT (_layout)", "_layout.*")
+    return unnest(map_content(files, "_layout", _LAYOUT, _layout), "_layout")
 
 
 def parse_parquet(files: DataFrame, schema: StructType) -> DataFrame:

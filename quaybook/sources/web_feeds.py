@@ -13,10 +13,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quaybook.functions.times import now_micros
-from quaybook.operators.columns import derive
+from quaybook.functions.times import utc_now
 from quaybook.operators.in_tasks import Batches, ship_with_tasks
 from quaybook.schemas import RESPONSE, STRING, record
 from quaybook.sources.json_text import canonical_json
@@ -63,11 +63,13 @@ def fetch_feeds(
     `connections` bounds the requests in flight. The responses are written to scratch, so that using them
     twice does not fetch twice.
     """
-    query = ", ".join(f"'{name}=' || url_encode(string({column}))" for name, column in PARAMETERS.items())
-    requests = derive(
-        feeds,
-        fetch_id=f"xxhash64(feed_id, {now_micros()}L)",
-        request_url=f"concat(source_url, IF(contains(source_url, '?'), '&', '?'), concat_ws('&', {query}))",
+    query = (F.concat(F.lit(f"{name}="), F.url_encode(column)) for name, column in PARAMETERS.items())
+    joint = F.when(F.col("source_url").contains("?"), "&").otherwise("?")
+    requests = feeds.withColumns(
+        {
+            "fetch_id": F.xxhash64("feed_id", F.lit(utc_now())),
+            "request_url": F.concat("source_url", joint, F.concat_ws("&", *query)),
+        }
     )
     fetch, arrow_schema = partial(_fetch, transport, sleep), to_arrow_schema(FETCHED)
 

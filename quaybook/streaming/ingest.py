@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.naming import content_hash
-from quaybook.functions.sql_text import struct_of
-from quaybook.operators.columns import derive, summarize
+from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import last_per_key, newer_than
 from quaybook.operators.payloads import first_receipts, receipts
 from quaybook.plans.bronze import Delivery, land_again, land_new
 from quaybook.plans.datasets import EVENTS
 from quaybook.plans.lake import Lake
-from quaybook.plans.silver import REFUSAL_MESSAGE
+from quaybook.plans.silver import refusal_message
 from quaybook.schemas import EVENT, FETCH_ORDER, INT, LONG, STAGING_ORDER, STRING, TIMESTAMP, record
 from quaybook.storage.scratch import materialize
 from quaybook.storage.table import Table
@@ -58,7 +58,7 @@ def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) ->
     """Register and land each distinct content once. The ledger is the memory, so it never forgets one."""
 
     def step(lake: Lake, batch: DataFrame, batch_number: int) -> None:
-        logged = receipt_log(lake).append(derive(receipts(batch), batch_number=f"{batch_number}L"))
+        logged = receipt_log(lake).append(receipts(batch).withColumn("batch_number", F.lit(batch_number).cast("long")))
         delivery = Delivery(batch, materialize(first_receipts(logged.rows)))
         # A repeated batch finds its files registered by the attempt that stopped.
         land_again(lake, lambda jobs: jobs.join(delivery.firsts, "content_hash", "left_semi"), delivery)
@@ -69,15 +69,17 @@ def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) ->
 
 def landed_contents(lake: Lake) -> DataFrame:
     """Each content that the landing stream has seen, with its deliveries, its job's status and its first arrival."""
-    seen = summarize(
-        receipt_log(lake).read(),
-        ["content_hash", "bytes_size"],
-        deliveries="count(DISTINCT fetch_id)",
-        first_fetched_at="min(fetched_at)",
-        registered_fetch_id=f"min_by(fetch_id, {struct_of(['batch_number', *FETCH_ORDER])})",
-    )
-    return seen.join(lake.ledger.read().selectExpr("content_hash", "bronze_status"), "content_hash").selectExpr(
-        "content_hash", "bytes_size", "deliveries", "first_fetched_at", "bronze_status", "registered_fetch_id"
+    return (
+        receipt_log(lake)
+        .read()
+        .groupBy("content_hash", "bytes_size")
+        .agg(
+            F.count_distinct("fetch_id").alias("deliveries"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.min_by("fetch_id", F.struct("batch_number", *FETCH_ORDER)).alias("registered_fetch_id"),
+        )
+        .join(lake.ledger.read().select("content_hash", "bronze_status"), "content_hash")
+        .select("content_hash", "bytes_size", "deliveries", "first_fetched_at", "bronze_status", "registered_fetch_id")
     )
 
 
@@ -88,13 +90,14 @@ def start_event_merge(lake: Lake, responses: DataFrame, every: str | None = None
     """
 
     def step(lake: Lake, batch: DataFrame, _: int) -> None:
-        pages = batch.where(f"endpoint = '{EVENTS.endpoint}' AND body IS NOT NULL").selectExpr(
-            f"{content_hash('body')} AS content_hash", *FETCH_ORDER, "body AS content"
+        pages = batch.where((F.col("endpoint") == EVENTS.endpoint) & F.isnotnull("body")).select(
+            content_hash("body").alias("content_hash"), *FETCH_ORDER, F.col("body").alias("content")
         )
         # Only a body's latest fetch can win, so each distinct body is parsed once.
         latest = last_per_key(pages, ["content_hash"], FETCH_ORDER)
         records = materialize(EVENTS.parse(latest.join(lake.ledger.read(), "content_hash", "left_anti")))
-        refused_pages(lake).upsert(derive(records.where("reason IS NOT NULL"), error_msg=REFUSAL_MESSAGE))
+        refused = records.where("reason IS NOT NULL")
+        refused_pages(lake).upsert(refused.withColumn("error_msg", refusal_message("reason")))
         merge_newer(live_events(lake), records.where("list_position IS NOT NULL"), [*FETCH_ORDER, "list_position"])
 
     return start_stream(lake, "event_merge", responses, step, every)
@@ -111,5 +114,5 @@ def start_staging_merge(lake: Lake, staged: DataFrame, every: str | None = None)
 
 def merge_newer(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """Upsert each key's last row, unless the table holds one that is as late by the `order` columns."""
-    latest = materialize(last_per_key(rows.selectExpr(*table.schema.names), table.key, order))
+    latest = materialize(last_per_key(select_named(rows, table.schema.names), table.key, order))
     table.upsert(lambda current: newer_than(current, latest, table.key, order))
