@@ -12,9 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from quaybook.schemas import BOOLEAN, LONG, STRING, record
+from quaybook.schemas import BOOLEAN, STRING, record
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # The variant types that a field accepts. Integers beyond 64 bits show as decimals of 19 digits or more.
@@ -29,23 +29,30 @@ def parse_document(content: Column, schema: DataType) -> Column:
     A value of another type than its field is null, and takes nothing beside it along. Only an integer in
     a string field is converted: it gives its digits.
     """
-    # Inside an envelope, trailing text is a syntax error. The seal shows that the file did not close the
-    # envelope by itself.
-    seal = F.crc32(content)
+    # Inside an envelope, trailing text is a syntax error. The seal after it shows that the file did not close
+    # the envelope by itself.
+    seal = F.crc32(content).cast("string")
     text = F.try_validate_utf8(content.cast("string"))
-    envelope = F.concat(F.lit('{"held":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    sealed = F.concat(F.lit('{"envelope":{"file":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
 
     def opened(parsed: Column) -> Column:
-        return F.when((parsed["seal"] == seal) & (F.size(parsed["held"]) == 1), F.get(parsed["held"], 0))
+        envelope, documents = parsed["envelope"], parsed["envelope"]["file"]
+        intact = (F.size(envelope) == 2) & envelope[seal].isNotNull() & (F.size(documents) == 1)
+        return F.when(intact, F.get(documents, 0))
 
-    variants = F.try_parse_json(envelope).try_cast(record(held=ArrayType(_with_variant_leaves(schema)), seal=LONG))
-    read_again = _let(_let(variants, opened), lambda document: _typed(document, schema))
+    with_variants = _let(F.try_parse_json(sealed).try_cast(_envelope(_with_variant_leaves(schema))), opened)
+    read_again = _let(with_variants, lambda document: _typed(document, schema))
 
     def checked(parsed: Column) -> Column:
-        strings = F.concat_ws("\n", F.lit(""), *_strings_in(F.get(parsed["held"], 0), schema))
-        return F.when(parsed["error"].isNotNull() | strings.rlike(DOUBTFUL_LINE), read_again).otherwise(opened(parsed))
+        document = opened(parsed)
+        strings = F.concat_ws("\n", F.lit(""), *_strings_in(document, schema))
+        return F.when(parsed["error"].isNotNull() | strings.rlike(DOUBTFUL_LINE), read_again).otherwise(document)
 
-    return _let(F.from_json(envelope, record(held=ArrayType(schema), seal=LONG, error=STRING), STRICT_SYNTAX), checked)
+    return _let(F.from_json(sealed, _envelope(schema), STRICT_SYNTAX), checked)
+
+
+def _envelope(schema: DataType) -> StructType:
+    return record(envelope=MapType(STRING, ArrayType(schema)), error=STRING)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

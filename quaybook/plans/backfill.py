@@ -31,6 +31,7 @@ def backfill(lake: Lake, responses: DataFrame) -> DataFrame:
     """Ingest responses into a new lake in one run per week of `fetched_at`, oldest first, and report each run.
 
     A week counts as finished once its report is stored, and a backfill that is started again skips those.
+    A bad page that the history repeats is judged only once.
     """
     reports = lake.table("backfill_weeks", WEEKLY_RUN, ["week_start"])
     # Both collected lists have one row per calendar week.
@@ -38,7 +39,7 @@ def backfill(lake: Lake, responses: DataFrame) -> DataFrame:
     rows_before = 0
     for week in sorted(_weeks(responses).collect()):
         if week.week_start not in table_sizes:
-            ingest(lake, responses.where(_in_week("fetched_at", week.week_start)))
+            ingest(lake, responses.where(_in_week("fetched_at", week.week_start)), requeue=False)
             report = reports.append(_report(lake, week, rows_before), table_rows=F.max("table_rows"))
             table_sizes[week.week_start] = report.metrics["table_rows"]
         rows_before = table_sizes[week.week_start]

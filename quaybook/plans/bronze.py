@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.naming import content_type
+from quaybook.functions.naming import content_hash, content_type
 from quaybook.operators.jobs import NOT_LANDED
 from quaybook.operators.joins import narrowed_to
+from quaybook.operators.keyed import last_per_key
 from quaybook.operators.payloads import first_receipts, new_jobs, receipts, with_bodies
 from quaybook.operators.transitions import RETRY, move
 from quaybook.plans.lake import Lake
@@ -39,20 +40,23 @@ class Delivery:
 
 @dataclass(frozen=True)
 class BronzeRun:
-    """The ledger rows that a bronze run landed again, sent back to silver, and added."""
+    """The jobs that a bronze run landed again, and those that it added."""
 
     retried: DataFrame
-    requeued: DataFrame
     added: DataFrame
 
 
-def run_bronze(lake: Lake, responses: DataFrame) -> BronzeRun:
-    """Retry unfinished landings, give refetched files another chance at silver, then land the new files."""
+def run_bronze(lake: Lake, responses: DataFrame, *, requeue: bool = True) -> BronzeRun:
+    """Retry unfinished landings, then land the new files.
+
+    With `requeue`, known files that were fetched again get another chance at a silver stage that failed.
+    """
     with scratch_scope(lake.spark):
         delivery = Delivery.of(responses)
         retried = land_again(lake, lambda jobs: jobs, delivery)
-        requeued = requeue_refetched(lake, delivery.firsts)
-        return BronzeRun(retried, requeued.rows, land_new(lake, delivery))
+        if requeue:
+            requeue_refetched(lake, delivery.firsts)
+        return BronzeRun(retried, land_new(lake, delivery))
 
 
 def land_new(lake: Lake, delivery: Delivery) -> DataFrame:
@@ -75,11 +79,14 @@ def land_again(lake: Lake, select: Selection, delivery: Delivery | None = None)
         return requeued.join(delivery.firsts.select("content_hash", "fetch_id"), "content_hash", "left")
 
     def files(wanted: DataFrame) -> DataFrame:
-        # Bytes that are in place need writing again only if their content type is wrong.
-        stored = lake.store.fetch(wanted.where("fetch_id IS NULL"))
-        mislabelled = stored.where(~F.equal_null("content_type", content_type("file_type")))
-        rewritten = mislabelled.select(*wanted.columns, "content")
-        return rewritten.unionByName(with_bodies(wanted, delivery.responses)) if delivery else rewritten
+        copies = lake.store.fetch(wanted)
+        if delivery is not None:
+            # An intact copy beats a damaged one, and of two intact ones the stored one stays.
+            rivals = copies.unionByName(with_bodies(wanted, delivery.responses), allowMissingColumns=True)
+            checked = rivals.withColumn("intact", content_hash("content") == F.col("content_hash"))
+            copies = last_per_key(checked, ["file_path"], ["intact", "stored_at"])
+        in_place = F.isnotnull("stored_at") & F.equal_null("content_type", content_type("file_type"))
+        return copies.where(~in_place)
 
     return _land(lake, lake.ledger.claim(BRONZE, unfinished), files)
 
@@ -93,7 +100,7 @@ def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) ->
     """Store what `files` finds for the claimed jobs, and settle each job by whether the store then has its path."""
     try:
         if claim.size:
-            lake.store.put(files(claim.jobs.select("fetch_id", "file_path", "file_type")), lake.clock())
+            lake.store.put(files(claim.jobs.select("fetch_id", "file_path", "file_type", "content_hash")), lake.clock())
     except Exception as error:
         message = f"the raw store could not be written: {error}".splitlines()[0]
         lake.ledger.settle(claim, lambda jobs: jobs.withColumn("problem", F.lit(message)))

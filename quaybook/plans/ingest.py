@@ -28,16 +28,24 @@ class IngestRun:
     silver: Mapping[str, DataFrame]
 
 
-def ingest(lake: Lake, responses: DataFrame, datasets: Sequence[Dataset] = (EVENTS,)) -> IngestRun:
-    """Land the responses, then process everything that waits for silver, whether or not anything was new."""
-    bronze = run_bronze(lake, responses)
+def ingest(
+    lake: Lake, responses: DataFrame, datasets: Sequence[Dataset] = (EVENTS,), *, requeue: bool = True
+) -> IngestRun:
+    """Land the responses, then process everything that waits for silver, whether or not anything was new.
+
+    With `requeue`, that includes the files that failed silver before and are now fetched again.
+    """
+    bronze = run_bronze(lake, responses, requeue=requeue)
     return IngestRun(bronze, {dataset.endpoint: run_silver(lake, dataset) for dataset in datasets})
 
 
 def ingest_folder(lake: Lake, landing_folder: str, datasets: Sequence[Dataset] = (EVENTS,)) -> IngestRun:
-    """Ingest the files delivered to a landing folder. They stay there; a later run knows them by content."""
+    """Ingest the files delivered to a landing folder.
+
+    They stay there, and a later run knows them by content. Seeing a failed one again is thus no reason to retry it.
+    """
     with scratch_scope(lake.spark):
-        return ingest(lake, read_landing(lake.spark, landing_folder), datasets)
+        return ingest(lake, read_landing(lake.spark, landing_folder), datasets, requeue=False)
 
 
 def run_together(lake: Lake, runs: Mapping[str, Callable[[Lake], Result]]) -> dict[str, Result]:

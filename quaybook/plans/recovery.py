@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.jobs import IN_PROGRESS, WORK_ITEM, named_batches, of_endpoint
+from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, WORK_ITEM, named_batches, of_endpoint
 from quaybook.operators.payloads import deliveries, receipts
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
 from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
@@ -19,6 +19,10 @@ from quaybook.schemas import PENDING, SILVER, STAGES
 from quaybook.storage.scratch import materialize, scratch_scope
 
 
+class RetryRefused(ValueError):
+    """A retry request names nothing, or a batch without a failed silver job."""
+
+
 @dataclass(frozen=True)
 class Retry:
     """The jobs that were requeued, and those that silver then settled, by endpoint; none if none was requeued."""
@@ -27,6 +31,18 @@ class Retry:
     silver: Mapping[str, DataFrame]
 
 
+def retry_silver(lake: Lake, batch_id: str | None = None, endpoint: str | None = None) -> Retry:
+    """Serve one operator's request to retry a batch or, if it names none, a whole endpoint."""
+    if batch_id:
+        job = lake.ledger.read().where(FAILED_SILVER).where(F.col("batch_id") == batch_id).first()
+        if job is None:
+            raise RetryRefused(f"the batch {batch_id} has no failed silver job")
+        return retry_batches(lake, [batch_id], _datasets_of(job.endpoint))
+    if endpoint:
+        return retry_endpoint(lake, endpoint)
+    raise RetryRefused("a retry needs a batch id or an endpoint")
+
+
 def retry_batches(lake: Lake, batches: DataFrame | Sequence[str], datasets: Sequence[Dataset] = (EVENTS,)) -> Retry:
     """Requeue the failed silver jobs with these values of `batch_id`, and run silver for the datasets.
 
@@ -42,8 +58,7 @@ def retry_batches(lake: Lake, batches: DataFrame | Sequence[str], datasets: Sequ
 
 def retry_endpoint(lake: Lake, endpoint: str) -> Retry:
     """Requeue and report all failed silver jobs of an endpoint, and run that endpoint's silver stage."""
-    datasets = [DATASETS[endpoint]] if endpoint in DATASETS else []
-    retry = _retry(lake, lambda jobs: of_endpoint(jobs, endpoint), datasets)
+    retry = _retry(lake, lambda jobs: of_endpoint(jobs, endpoint), _datasets_of(endpoint))
     lake.report("requeued_jobs", retry.requeued.select(*WORK_ITEM))
     return retry
 
@@ -103,3 +118,7 @@ def _retry(lake: Lake, select: Selection, datasets: Sequence[Dataset]) -> Retry:
     requeued = lake.ledger.requeue(select, [SILVER])
     to_run = datasets if requeued.count else []
     return Retry(requeued.rows, {dataset.endpoint: run_silver(lake, dataset) for dataset in to_run})
+
+
+def _datasets_of(endpoint: str) -> list[Dataset]:
+    return [DATASETS[endpoint]] if endpoint in DATASETS else []

@@ -39,11 +39,23 @@ SELECT page_id, list_position, e.id AS event_id, e.name AS event_name, e.type AS
        e.dates.spanMultipleDays AS span_multiple_days
 FROM loaded_events"""
 
-LATEST_LINKS = f"""
-WITH {_LOADED},
+_LATEST = f"""{_LOADED},
 latest AS (
     SELECT * FROM loaded_events WHERE e.id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY fetched_at DESC, page_id DESC, list_position DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY fetched_at DESC, page_id DESC, list_position DESC) = 1)"""
+
+LATEST_SCHEDULES = f"""
+WITH {_LATEST}
+SELECT e.id AS event_id, page_id, {as_date("e.dates.start.localDate")} AS local_date,
+       {as_time("e.dates.start.localTime")} AS local_time, {as_timestamp("e.dates.start.dateTime")} AS date_time,
+       e.dates.start.timezone AS timezone, e.dates.start.dateTBD AS date_tbd, e.dates.start.dateTBA AS date_tba,
+       e.dates.start.timeTBA AS time_tba, e.dates.start.noSpecificTime AS no_specific_time,
+       e.dates.status.code AS status_code, e.dates.timezone AS listing_timezone,
+       e.dates.spanMultipleDays AS span_multiple_days
+FROM latest"""
+
+LATEST_LINKS = f"""
+WITH {_LATEST},
 lists AS (
     SELECT e.id AS event_id, page_id, 'venue' AS link_type, e._embedded.venues AS links FROM latest
     UNION ALL SELECT e.id, page_id, 'attraction', e._embedded.attractions FROM latest)

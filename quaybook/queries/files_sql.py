@@ -4,6 +4,11 @@ from quaybook.queries.shared_sql import FILES, csv_files, day, landed_events, pa
 
 _STORED_CSV = csv_files("raw_objects WHERE ends_with(file_path, '.csv')")
 
+WAITING_EVENT_FILES = """
+SELECT ingestion_id, batch_id, file_path, endpoint, content_type, content
+FROM job_ledger JOIN raw_objects USING (file_path)
+WHERE endpoint = 'events' AND bronze_status = 'completed' AND silver_status = 'pending'"""
+
 CSV_CELLS = f"""
 WITH {_STORED_CSV}
 SELECT file_path, record_no, CAST(column_no AS INTEGER) AS column_no, column_name, cell FROM cells"""

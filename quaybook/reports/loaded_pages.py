@@ -47,7 +47,8 @@ def schedules(pages: DataFrame) -> DataFrame:
     """
     dates = unnest(_latest_occurrences(pages, "item.dates").select("event_id", "page_id", "dates"), "dates")
     flat = unnest(dates.withColumnRenamed("timezone", "listing_timezone"), "start", "status")
-    return cast_leniently(snake_case_columns(flat), TEMPORAL_TYPES).withColumnRenamed("code", "status_code")
+    types = {"local_date": "date", "local_time": "time", "date_time": "timestamp"}
+    return cast_leniently(snake_case_columns(flat), types).withColumnRenamed("code", "status_code")
 
 
 def cast_losses(pages: DataFrame, feeds: DataFrame) -> DataFrame:

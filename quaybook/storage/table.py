@@ -102,7 +102,11 @@ class Table:
         """The rows of a version, by default the current one. Later commits do not change the returned DataFrame."""
         snapshot = snapshot or self.snapshot()
         rows = self._scan(snapshot.parts, self.schema)
-        return overlay(rows, self._patched_rows(snapshot), self.key) if snapshot.patches else rows
+        if not snapshot.patches:
+            return rows
+        versions = self._patch_versions(snapshot)
+        unpatched = rows.join(versions, self.key, "left_anti")
+        return select_named(unpatched.unionByName(self._newest(versions, snapshot)), self.schema.names)
 
     def append(self, change: Change, **metrics: Column) -> Saved:
         """Add rows. In a keyed table, their keys must be new."""
@@ -182,7 +186,7 @@ class Table:
         if sum(old.patches.values()) >= MAX_PATCH_SHARE * sum(old.parts.values()):
             self.compact()
         else:
-            _, merged = self._write(self._as_patch(self._patched_rows(old), old))
+            _, merged = self._write(self._as_patch(self._newest(self._patch_versions(old), old), old))
             self._commit(replace(old, patches=merged))
 
     def _write(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> tuple[Saved, Folders]:
@@ -213,11 +217,12 @@ class Table:
     def _evened(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by)
 
-    def _patched_rows(self, snapshot: Snapshot) -> DataFrame:
-        if len(snapshot.patches) == 1:
-            return self._scan(snapshot.patches, self.schema)
-        versions = self._scan(snapshot.patches, record(self.schema, _version=LONG))
-        return last_per_key(versions, self.key, ["_version"]).drop("_version")
+    def _patch_versions(self, snapshot: Snapshot) -> DataFrame:
+        return self._scan(snapshot.patches, record(self.schema, _version=LONG))
+
+    def _newest(self, versions: DataFrame, snapshot: Snapshot) -> DataFrame:
+        newest = versions if len(snapshot.patches) == 1 else last_per_key(versions, self.key, ["_version"])
+        return newest.drop("_version")
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self._locate(name) for name in folders]
