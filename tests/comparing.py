@@ -1,11 +1,14 @@
-"""Comparing Spark results with DuckDB's, and finding the test tables."""
+"""Finding the test tables, looking at Spark's results and plans, and comparing results with DuckDB's."""
 
 from __future__ import annotations
 
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,24 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def dicts(rows: DataFrame) -> list[dict[str, Any]]:
+    """The rows as Python values. Unlike `collect`, this keeps the time zone of timestamps."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as sorted tuples of some or all columns, or as plain values if there is one column."""
+    found = [tuple(row.values()) for row in dicts(rows.select(*columns) if columns else rows)]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] if len(row) == 1 else row for row in found]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
