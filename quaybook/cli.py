@@ -68,7 +68,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
     origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
-    ingesting.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], help="endpoints to process")
+    ingesting.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], help="what to process")
 
     command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
     following = command("follow", _follow)

@@ -42,9 +42,9 @@ def named(received: DataFrame) -> DataFrame:
     return received.withColumns({"batch_id": batch_id, "file_path": file_path})
 
 
-def new_jobs(firsts: DataFrame, jobs: DataFrame) -> DataFrame:
-    """A pending job for each first receipt whose content the ledger lacks, with the `fetch_id` behind it."""
-    unknown = named(absent_from(jobs, firsts, ["content_hash"])).withColumnRenamed("fetched_at", "created_at")
+def new_jobs(firsts: DataFrame, known: DataFrame) -> DataFrame:
+    """A pending job for each first receipt whose `content_hash` is not known, with the `fetch_id` behind it."""
+    unknown = named(absent_from(known, firsts, ["content_hash"])).withColumnRenamed("fetched_at", "created_at")
     return rewind(unknown.withColumn("ingestion_id", naming.job_id("content_hash")), *STAGES)
 
 

@@ -61,7 +61,7 @@ def run_bronze(lake: Lake, responses: DataFrame, *, requeue: bool = True) -> Bro
 
 def land_new(lake: Lake, delivery: Delivery) -> DataFrame:
     """Register and land the delivered files that the ledger does not know. Gives their jobs."""
-    claim = lake.ledger.claim(BRONZE, lambda jobs: new_jobs(delivery.firsts, jobs))
+    claim = lake.ledger.claim(BRONZE, lambda _: new_jobs(delivery.firsts, lake.ledger.known_hashes()))
     return _land(lake, claim, lambda wanted: with_bodies(wanted, delivery.responses))
 
 
@@ -107,8 +107,7 @@ def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) ->
         raise
 
     def verify(jobs: DataFrame) -> DataFrame:
-        stored = narrowed_to(jobs, lake.store.paths(), ["file_path"]).distinct().withColumn("found", F.lit(True))
-        checked = jobs.join(stored, "file_path", "left")
-        return checked.withColumn("problem", F.when(F.isnull("found"), NO_BYTES)).drop("found")
+        stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(), ["file_path"]))
+        return jobs.withColumn("problem", F.when(stored, None).otherwise(NO_BYTES))
 
     return lake.ledger.settle(claim, verify)

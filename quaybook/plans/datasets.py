@@ -52,7 +52,7 @@ class Dataset:
 
 
 def page_parser(endpoint: str, item_schema: StructType, flatten: Transform) -> Transform:
-    """The `parse` of a dataset whose files are JSON pages. `flatten` turns the column `item` into the table's columns."""
+    """The `parse` of a dataset of JSON pages. `flatten` turns the column `item` into the table's columns."""
 
     def parse(files: DataFrame) -> DataFrame:
         pages = parse_pages(files, endpoint, item_schema).withColumn("row_count", F.array_size("items"))

@@ -54,13 +54,17 @@ class Ledger:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def known_hashes(self) -> DataFrame:
+        """Every job's `content_hash`, some more than once."""
+        return self.table.read_unmerged().select("content_hash")
+
     def update(self, change: Selection) -> Saved:
         """Store the rows that `change` makes from the current ones."""
         return self.table.patch(change)
 
     def register(self, firsts: DataFrame) -> Saved:
         """Add a pending job for each first receipt whose content is not known yet."""
-        return self.update(lambda jobs: new_jobs(firsts, jobs))
+        return self.update(lambda _: new_jobs(firsts, self.known_hashes()))
 
     def apply(self, calls: DataFrame, verb: str) -> Saved:
         """Apply the calls with one verb. The changed jobs come back with the number of calls `applied`."""

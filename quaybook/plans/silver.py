@@ -50,7 +50,8 @@ def run_silver(lake: Lake, dataset: Dataset = EVENTS, *, replace: bool = False)
             table.replace(winners)
         elif claim.size:
             table.upsert(winners)
-        verdicts = records.where("list_position IS NULL OR list_position = 0").drop(*dataset.schema.names, *RECORD_ORDER)
+        one_per_file = records.where("list_position IS NULL OR list_position = 0")
+        verdicts = one_per_file.drop(*dataset.schema.names, *RECORD_ORDER)
         if "absent_columns" in verdicts.columns:
             _warn_of_absent_columns(verdicts)
         return lake.ledger.settle(claim, lambda jobs: _with_verdicts(jobs, verdicts))

@@ -9,7 +9,9 @@ _STATE = ", ".join(JOB_STATE.names)
 def _changed(cases: dict[str, str]) -> str:
     """The state columns, each under its `WHEN ... THEN ...` cases, which `{stage}` turns into one per stage."""
     cases = {name.format(stage=stage): case.format(stage=stage) for name, case in cases.items() for stage in STAGES}
-    return ", ".join(f"CASE {cases[name]} ELSE {name} END AS {name}" if name in cases else name for name in JOB_STATE.names)
+    return ", ".join(
+        f"CASE {cases[name]} ELSE {name} END AS {name}" if name in cases else name for name in JOB_STATE.names
+    )
 
 
 def _after_first_calls(verb: str, status: str, cases: dict[str, str]) -> str:
@@ -56,7 +58,9 @@ FROM answers"""
 _CALLED = "WHEN {stage}.job IS NOT NULL THEN"
 
 STATES_AFTER_STARTS = _after_first_calls(
-    "start", "pending", {"{stage}_status": f"{_CALLED} 'processing'", "{stage}_started_at": _CALLED + " {stage}.called_at"}
+    "start",
+    "pending",
+    {"{stage}_status": f"{_CALLED} 'processing'", "{stage}_started_at": _CALLED + " {stage}.called_at"},
 )
 
 STATES_AFTER_COMPLETIONS = _after_first_calls(
@@ -77,7 +81,8 @@ STATES_AFTER_FAILURES = _after_first_calls(
         "error_msg": """WHEN bronze.called_at > silver.called_at
                              OR (bronze.called_at = silver.called_at AND bronze.call_id > silver.call_id)
                             THEN bronze.message
-                        WHEN silver.job IS NOT NULL THEN silver.message WHEN bronze.job IS NOT NULL THEN bronze.message""",
+                        WHEN silver.job IS NOT NULL THEN silver.message
+                        WHEN bronze.job IS NOT NULL THEN bronze.message""",
     },
 )
 
@@ -94,7 +99,8 @@ def _cleared(stage_condition: str, message_condition: str) -> str:
 
 
 STATES_AFTER_REQUEUE = f"""
-SELECT ingestion_id, {_cleared("{stage}_requeued", "bronze_requeued OR silver_requeued")}, bronze_requeued, silver_requeued
+SELECT ingestion_id, {_cleared("{stage}_requeued", "bronze_requeued OR silver_requeued")},
+       bronze_requeued, silver_requeued
 FROM (SELECT *, endpoint = 'events' AND bronze_status = 'failed' AS bronze_requeued,
              endpoint = 'events' AND silver_status = 'failed' AS silver_requeued
       FROM job_ledger)"""
@@ -127,7 +133,8 @@ steps AS (
     UNION ALL
     SELECT ingestion_id, step, verb = 'reset' OR done IS NOT NULL, {_changed(_ONE_CALL)}
     FROM (SELECT c.*, {_STATE},
-                 CASE WHEN verb || ' ' || CASE stage WHEN 'bronze' THEN bronze_status WHEN 'silver' THEN silver_status END
+                 CASE WHEN verb || ' '
+                           || CASE stage WHEN 'bronze' THEN bronze_status WHEN 'silver' THEN silver_status END
                            IN ('start pending', 'complete processing', 'fail processing', 'retry failed')
                       THEN stage || ' ' || verb END AS done
           FROM steps s JOIN calls c ON c.ingestion_id = s.ingestion_id AND c.step = s.step + 1))"""

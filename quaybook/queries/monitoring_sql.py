@@ -8,7 +8,8 @@ stages AS (
     SELECT *, 'bronze' AS stage, bronze_status AS status, bronze_started_at AS started_at,
            bronze_finished_at AS finished_at, bronze_run_duration_seconds AS duration FROM job_ledger
     UNION ALL
-    SELECT *, 'silver', silver_status, silver_started_at, silver_finished_at, silver_run_duration_seconds FROM job_ledger)"""
+    SELECT *, 'silver', silver_status, silver_started_at, silver_finished_at, silver_run_duration_seconds
+    FROM job_ledger)"""
 
 _STATUS_COUNTS = ", ".join(
     f"count(*) FILTER ({stage}_status = '{status}') AS {stage}_{status}" for stage in STAGES for status in STATUSES
@@ -52,9 +53,11 @@ WITH stays AS (
     FROM job_ledger WHERE bronze_status = 'completed' AND bronze_finished_at IS NOT NULL),
 spans AS (SELECT endpoint, min(came) AS first_day, greatest(max(came), max(went)) AS last_day FROM stays GROUP BY 1),
 days AS (
-    SELECT endpoint, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS backlog_day FROM spans),
+    SELECT endpoint, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS backlog_day
+    FROM spans),
 paired AS (
-    SELECT *, came <= backlog_day AND (went IS NULL OR went > backlog_day) AS waits FROM days JOIN stays USING (endpoint))
+    SELECT *, came <= backlog_day AND (went IS NULL OR went > backlog_day) AS waits
+    FROM days JOIN stays USING (endpoint))
 SELECT endpoint, backlog_day, count(*) FILTER (came = backlog_day) AS entered,
        count(*) FILTER (went = backlog_day) AS cleared, count(*) FILTER (waits) AS backlog_jobs,
        CAST(coalesce(sum(bytes_size) FILTER (waits), 0) AS BIGINT) AS backlog_bytes
@@ -73,7 +76,8 @@ FROM starts GROUP BY ALL"""
 ERROR_KINDS = """
 SELECT CASE WHEN bronze_status = 'failed' THEN 'bronze' ELSE 'silver' END AS stage,
        trim(regexp_replace(regexp_replace(split_part(coalesce(error_msg, ''), chr(10), 1),
-                                          '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'), ' +', ' ', 'g'), ' ') AS error_pattern,
+                                          '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'), ' +', ' ', 'g'), ' ')
+                                          AS error_pattern,
        count(*) AS jobs, count(DISTINCT source_system) AS sources, min(created_at) AS first_created_at,
        max(created_at) AS last_created_at, min(batch_id) AS example_batch_id
 FROM job_ledger WHERE bronze_status = 'failed' OR silver_status = 'failed' GROUP BY ALL"""

@@ -169,7 +169,8 @@ resumed AS (
 
 REBUILT_SILVER = f"""
 WITH {landed_events()}
-SELECT {COLUMNS} FROM listed_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {LAST_RECORD_FIRST}) = 1"""
+SELECT {COLUMNS} FROM listed_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {LAST_RECORD_FIRST}) = 1"""
 
 _WEEK = f"CAST(date_trunc('week', {day('fetched_at')}) AS DATE)"
 
@@ -177,7 +178,8 @@ WEEKLY_RUNS = f"""
 WITH {FIRST_RESPONSES},
 {events("(SELECT *, body AS content FROM first_responses WHERE endpoint = 'events')")},
 written AS (
-    SELECT DISTINCT {_WEEK} AS week, event_id, min({_WEEK}) OVER (PARTITION BY event_id) AS first_week FROM listed_events),
+    SELECT DISTINCT {_WEEK} AS week, event_id, min({_WEEK}) OVER (PARTITION BY event_id) AS first_week
+    FROM listed_events),
 weeks AS (
     SELECT {_WEEK} AS week_start, count(*) AS responses, count(*) - count(body) AS failed_fetches,
            count(*) FILTER (fetch_id IN (SELECT fetch_id FROM first_responses)) AS new_files

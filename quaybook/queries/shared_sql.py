@@ -73,7 +73,7 @@ def _flag_at(path: str) -> str:
 
 
 def pages(files: str, list_name: str = "'events'") -> str:
-    """The tables `pages`, the files with their `items` and `reason`, and `elements`, one row per item of a good page."""
+    """The tables `pages`, the files with their `items` and `reason`, and `elements`, the items of the good ones."""
     messages = " ".join(f"WHEN '{reason}' THEN '{reason}: {words}'" for reason, words in REFUSALS.items())
     return f"""
 documents AS MATERIALIZED (
@@ -118,7 +118,8 @@ listed_events AS MATERIALIZED (
 
 def landed_events(condition: str = "true") -> str:
     """The tables of `events` for the landed jobs of the events endpoint that meet a condition."""
-    return f"""{FILES}, {events(f"files WHERE endpoint = 'events' AND bronze_status = 'completed' AND ({condition})")}"""
+    landed = f"files WHERE endpoint = 'events' AND bronze_status = 'completed' AND ({condition})"
+    return f"{FILES}, {events(landed)}"
 
 
 def upserted(rows: str, last_first: str) -> str:

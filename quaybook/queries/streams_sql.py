@@ -29,7 +29,8 @@ FROM steps JOIN calls USING (ingestion_id, step) GROUP BY ingestion_id"""
 HOURLY_FETCHES = f"""
 WITH {RESPONSES}
 SELECT source_system, timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS window_start,
-       count(*) AS responses, count(*) - count(body) AS failed_fetches, count(*) FILTER (attempts > 1) AS retried_fetches,
+       count(*) AS responses, count(*) - count(body) AS failed_fetches,
+       count(*) FILTER (attempts > 1) AS retried_fetches,
        count(*) FILTER (received_at > fetched_at + INTERVAL 10 MINUTE) AS late_responses,
        CAST(coalesce(sum(bytes_size), 0) AS BIGINT) AS body_bytes
 FROM responses GROUP BY ALL"""

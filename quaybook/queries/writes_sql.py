@@ -7,7 +7,8 @@ _LAST_FIRST = "staged_at DESC, row_id DESC"
 _LATEST = f"latest AS (FROM {_KEYED} QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_LAST_FIRST}) = 1)"
 
 _CHECKS = """
-staged AS (SELECT *, count(*) OVER (PARTITION BY load_id, event_id) AS uses FROM (SELECT DISTINCT * FROM staged_events)),
+staged AS (SELECT *, count(*) OVER (PARTITION BY load_id, event_id) AS uses
+           FROM (SELECT DISTINCT * FROM staged_events)),
 checks AS (
     SELECT load_id, write_mode, target_table, submitted_at, count(row_id) AS staged_rows,
            count(row_id) - count(event_id) AS null_keys, count(DISTINCT event_id) AS distinct_keys,
@@ -15,9 +16,11 @@ checks AS (
            CASE WHEN target_table IS NULL THEN 'unknown_load'
                 WHEN coalesce(write_mode, '') NOT IN ('append', 'upsert', 'replace') THEN 'bad_mode'
                 WHEN null_keys > 0 THEN 'null_key'
-                WHEN repeated_keys > 0 AND write_mode IN ('upsert', 'replace') THEN 'repeated_key' ELSE 'ok' END AS verdict
+                WHEN repeated_keys > 0 AND write_mode IN ('upsert', 'replace') THEN 'repeated_key'
+                ELSE 'ok' END AS verdict
     FROM stage_loads FULL JOIN staged USING (load_id) GROUP BY load_id, write_mode, target_table, submitted_at),
-accepted AS (SELECT *, row_number() OVER (ORDER BY submitted_at, load_id) AS load_no FROM checks WHERE verdict = 'ok')"""
+accepted AS (SELECT *, row_number() OVER (ORDER BY submitted_at, load_id) AS load_no
+             FROM checks WHERE verdict = 'ok')"""
 
 SILVER_AFTER_APPEND = f"""
 SELECT {COLUMNS} FROM silver_events

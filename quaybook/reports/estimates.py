@@ -65,20 +65,19 @@ def ledger_quantiles(jobs: DataFrame) -> DataFrame:
 
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of text columns that hold about one per cent of the rows or more. Only sketches are shuffled."""
-
-    def each_column(function: str, size: int) -> list[Column]:
-        return [F.call_function(function, F.col(name), F.lit(size)).alias(name) for name in columns]
-
+    size = F.lit(TRACKED_VALUES)
+    sketches = (F.call_function("approx_top_k_accumulate", F.col(name), size).alias(name) for name in columns)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     # No more than half this many values can each hold the share.
-    most = 2 * int(1 / HOT_SHARE)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * int(1 / HOT_SHARE)))
     return (
         rows.select(*columns, _merge_group())
         .groupBy("merge_group")
-        .agg(F.count("*").alias("total_rows"), *each_column("approx_top_k_accumulate", TRACKED_VALUES))
-        .agg(F.sum("total_rows").alias("total_rows"), *each_column("approx_top_k_combine", TRACKED_VALUES))
-        .select("total_rows", *each_column("approx_top_k_estimate", most))
-        .unpivot("total_rows", list(columns), "column_name", "top")
-        .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .unpivot("total_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("total_rows").alias("total_rows"), merged.alias("sketch"))
+        .select("column_name", F.inline(top).alias("key_value", "estimated_rows"), "total_rows")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= HOT_SHARE * F.col("total_rows")))
     )
 

@@ -24,12 +24,12 @@ def duplicate_shares(responses: DataFrame, jobs: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("content_hash", "bytes_size", *feed)
         .agg(F.count("*").alias("fetches"), F.min(F.struct(*FETCH_ORDER)).alias("earliest"))
-        .join(jobs.select("content_hash", F.lit(True).alias("found")), "content_hash", "left")
+        .withColumn("known", F.col("content_hash").isin(jobs.select("content_hash")))
     )
     came_first = F.col("earliest") == F.min("earliest").over(Window.partitionBy("content_hash"))
-    fetches, new, known = F.col("fetches"), F.col("new"), F.nvl2("found", "fetches", F.lit(0))
+    fetches, new, known = F.col("fetches"), F.col("new"), F.expr("IF(known, fetches, 0)")
     return (
-        contents.withColumn("new", (F.isnull("found") & came_first).cast("int"))
+        contents.withColumn("new", (~F.col("known") & came_first).cast("int"))
         .groupBy(*feed)
         .agg(
             F.sum(fetches).alias("responses"),

@@ -67,14 +67,14 @@ def stuck_stages(jobs: DataFrame, objects: DataFrame, as_of: datetime, patience:
     """Stages that have been processing for longer than `patience`, or since nobody knows when."""
     overdue = F.isnull("started_at") | (F.col("started_at") < F.lit(as_of - patience))
     stuck = by_stage(jobs.where(IN_PROGRESS)).where("status = 'processing'").where(overdue)
-    return stuck.join(objects.select("file_path", F.lit(True).alias("found")), "file_path", "left").select(
+    return stuck.select(
         "ingestion_id",
         "stage",
         "batch_id",
         "endpoint",
         "started_at",
         whole_seconds(micros_between("started_at", F.lit(as_of))).alias("stuck_seconds"),
-        F.isnotnull("found").alias("object_stored"),
+        F.col("file_path").isin(objects.select("file_path")).alias("object_stored"),
     )
 
 

@@ -32,9 +32,10 @@ def flat_events(pages: DataFrame) -> DataFrame:
 
 def links(pages: DataFrame) -> DataFrame:
     """All venues and attractions of each event's latest occurrence, in their listed order."""
-    latest = _latest_occurrences(pages, "item._embedded.venues.id AS venue", "item._embedded.attractions.id AS attraction")
+    lists = ("item._embedded.venues.id AS venue", "item._embedded.attractions.id AS attraction")
     return (
-        latest.unpivot(["event_id", "page_id"], ["venue", "attraction"], "link_type", "ids")
+        _latest_occurrences(pages, *lists)
+        .unpivot(["event_id", "page_id"], ["venue", "attraction"], "link_type", "ids")
         .select("event_id", "link_type", F.posexplode("ids").alias("link_position", "linked_id"), "page_id")
         .where("linked_id IS NOT NULL")
     )

@@ -48,13 +48,13 @@ class RawStore:
         return _current(self.table.read())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows of `wanted`, which names each `file_path` once, with their objects. Unstored paths are left out."""
+        """The distinct rows of `wanted`, each with the object at its `file_path`. Unstored paths are left out."""
         snapshot = self.table.snapshot()
         stored = self.table.read(snapshot)
         if snapshot.size > SCAN_WHOLE_BYTES:
             stored = _packs_holding(stored, wanted)
         # The join leaves the rows partitioned by path, so choosing a generation moves no content again.
-        return _current(attach_objects(wanted, stored))
+        return _current(attach_objects(wanted, stored), *wanted.columns)
 
     def get(self, file_path: str) -> bytes:
         """One file's bytes, for a look at it."""
@@ -64,8 +64,9 @@ class RawStore:
         return bytes(found.content)
 
 
-def _current(generations: DataFrame) -> DataFrame:
-    return last_per_key(generations, ["file_path"], ["generation"]).drop("generation")
+def _current(generations: DataFrame, *kept: str) -> DataFrame:
+    key = list(dict.fromkeys(["file_path", *kept]))
+    return last_per_key(generations, key, ["generation"]).drop("generation")
 
 
 def _packs_holding(stored: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaybook.functions.values import quoted
 from quaybook.operators.columns import select_named
-from quaybook.operators.keyed import last_per_key, overlay
+from quaybook.operators.keyed import overlay
 from quaybook.schemas import LONG, record
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.filesystem import FileSystem
@@ -101,12 +102,19 @@ class Table:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later commits do not change the returned DataFrame."""
         snapshot = snapshot or self.snapshot()
-        rows = self._scan(snapshot.parts, self.schema)
-        if not snapshot.patches:
-            return rows
-        versions = self._patch_versions(snapshot)
-        unpatched = rows.join(versions, self.key, "left_anti")
-        return select_named(unpatched.unionByName(self._newest(versions, snapshot)), self.schema.names)
+        folders = [*snapshot.parts, *snapshot.patches]
+        if not snapshot.patches or len(folders) == 1:
+            return self._scan(folders, self.schema)
+        # Filters pass through an anti-join to the scan, and only keys and versions are read for its other side.
+        rows, newer = (self._scan(names, record(self.schema, _version=LONG)) for names in (folders, snapshot.patches))
+        same_key = [rows[quoted(name)] == newer[quoted(name)] for name in self.key]
+        overridden = [*same_key, F.zeroifnull(rows["_version"]) < newer["_version"]]
+        return rows.join(newer, overridden, "left_anti").drop("_version")
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows, and some that they override. Cheaper than `read` for columns that never change."""
+        snapshot = self.snapshot()
+        return self._scan([*snapshot.parts, *snapshot.patches], self.schema)
 
     def append(self, change: Change, **metrics: Column) -> Saved:
         """Add rows. In a keyed table, their keys must be new."""
@@ -186,7 +194,7 @@ class Table:
         if sum(old.patches.values()) >= MAX_PATCH_SHARE * sum(old.parts.values()):
             self.compact()
         else:
-            _, merged = self._write(self._as_patch(self._newest(self._patch_versions(old), old), old))
+            _, merged = self._write(self._as_patch(self.read(replace(old, parts={})), old))
             self._commit(replace(old, patches=merged))
 
     def _write(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> tuple[Saved, Folders]:
@@ -217,13 +225,6 @@ class Table:
     def _evened(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by)
 
-    def _patch_versions(self, snapshot: Snapshot) -> DataFrame:
-        return self._scan(snapshot.patches, record(self.schema, _version=LONG))
-
-    def _newest(self, versions: DataFrame, snapshot: Snapshot) -> DataFrame:
-        newest = versions if len(snapshot.patches) == 1 else last_per_key(versions, self.key, ["_version"])
-        return newest.drop("_version")
-
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self._locate(name) for name in folders]
         if not paths:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.naming import content_hash
 from quaybook.operators.columns import select_named
-from quaybook.operators.keyed import last_per_key, newer_than
+from quaybook.operators.keyed import absent_from, last_per_key, newer_than
 from quaybook.operators.payloads import first_receipts, receipts
 from quaybook.plans.bronze import Delivery, land_again, land_new
 from quaybook.plans.datasets import EVENTS
@@ -95,7 +95,7 @@ def start_event_merge(lake: Lake, responses: DataFrame, every: str | None = None
         )
         # Only a body's latest fetch can win, so each distinct body is parsed once.
         latest = last_per_key(pages, ["content_hash"], FETCH_ORDER)
-        records = materialize(EVENTS.parse(latest.join(lake.ledger.read(), "content_hash", "left_anti")))
+        records = materialize(EVENTS.parse(absent_from(lake.ledger.known_hashes(), latest, ["content_hash"])))
         refused = records.where("reason IS NOT NULL")
         refused_pages(lake).upsert(refused.withColumn("error_msg", refusal_message("reason")))
         merge_newer(live_events(lake), records.where("list_position IS NOT NULL"), [*FETCH_ORDER, "list_position"])

@@ -78,7 +78,9 @@ def parquet_bytes(table: pa.Table, **options: Any) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def job(name: str, bronze: str = "completed", silver: str = "pending", content: bytes | None = None, **fields) -> Fields:
+def job(
+    name: str, bronze: str = "completed", silver: str = "pending", content: bytes | None = None, **fields: Any
+) -> Fields:
     content = name.encode() if content is None else content
     return dict.fromkeys(LEDGER.names) | {
         "ingestion_id": name,
@@ -119,7 +121,8 @@ def response(fetch_id: int, body: bytes | None, **fields: Any) -> Fields:
 
 def call(call_id: int, name: str | None, stage: str | None, verb: str, seconds: float, **fields: Any) -> Fields:
     times = {"called_at": at(seconds), "received_at": at(seconds)}
-    return {"call_id": call_id, "ingestion_id": name, "stage": stage, "verb": verb, "error_msg": None, **times, **fields}
+    request = {"ingestion_id": name, "stage": stage, "verb": verb, "error_msg": None}
+    return {"call_id": call_id, **request, **times, **fields}
 
 
 def staged(row_id: int, event_id: str | None, load_id: int = 1, **fields: Any) -> Fields:

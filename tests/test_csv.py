@@ -19,9 +19,13 @@ def test_what_a_csv_writer_wrote_comes_back_exactly(spark):
     tables, contents = [], []
     for _ in range(300):
         width = chance.randint(2, 4)
-        tables.append([["".join(chance.choices(pieces, k=3)) for _ in range(width)] for _ in range(chance.randint(1, 5))])
+        length = chance.randint(1, 5)
+        tables.append([["".join(chance.choices(pieces, k=3)) for _ in range(width)] for _ in range(length)])
         text = StringIO(newline="")
-        style = {"lineterminator": chance.choice(["\n", "\r\n"]), "quoting": chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
+        style = {
+            "lineterminator": chance.choice(["\n", "\r\n"]),
+            "quoting": chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        }
         csv.writer(text, **style).writerows(tables[-1])
         contents.append(text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig"])))
     parsed = values(parse_csv(files_of(spark, contents)), "file", "header", "records")

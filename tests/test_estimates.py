@@ -40,7 +40,8 @@ def test_distinct_events_are_estimated_within_five_per_cent(spark, tmp_path):
 def test_quantiles_are_within_half_a_per_cent_of_their_rank(spark, tmp_path):
     chance, jobs, exact = random.Random(9), [], defaultdict(list)
     for number in range(20_000):
-        source, size, delay = "hall" if number else "tiny", int(chance.paretovariate(1) * 100), chance.randint(-9, 999) / 4
+        source = "hall" if number else "tiny"
+        size, delay = int(chance.paretovariate(1) * 100), chance.randint(-9, 999) / 4
         status, created_at = chance.choice(["completed", "failed"]), chance.choice([at(0), at(0), None])
         times = {"created_at": created_at, "silver_finished_at": at(delay)}
         jobs.append(job(str(number), silver=status, source_system=source, bytes_size=size, **times))
@@ -59,7 +60,7 @@ def test_quantiles_are_within_half_a_per_cent_of_their_rank(spark, tmp_path):
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_every_hot_key_is_found_and_no_cold_one(spark, tmp_path):
+def test_every_hot_key_is_found_and_no_cold_one(spark, tmp_path, as_if_large):
     ids = ["hot"] * 20_000 + [""] * 600 + ["cool"] * 290 + [None] * 5000 + [f"e{n}" for n in range(34_110)]
     random.Random(10).shuffle(ids)
     for part in range(3):
@@ -72,6 +73,11 @@ def test_every_hot_key_is_found_and_no_cold_one(spark, tmp_path):
         assert estimate == pytest.approx(exact[value], abs=0.002 * total)
 
 
+def test_an_empty_table_has_no_hot_keys(spark, tmp_path):
+    add_rows(tmp_path, "staged_events", [])
+    assert values(monitoring.approx_hot_keys(spark, str(tmp_path))) == []
+
+
 @pytest.mark.parametrize("known", [0, 1, 300, 50_000])
 def test_the_filter_is_small_and_never_calls_a_known_hash_new(spark, lake, known):
     hashes = spark.range(known + 20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("content_hash"))
@@ -84,16 +90,18 @@ def test_the_filter_is_small_and_never_calls_a_known_hash_new(spark, lake, known
 
 def test_the_prefilter_counts_each_fetch_once(spark, tmp_path):
     add_rows(tmp_path, "job_ledger", [job("a", content=b"known")])
-    add_rows(tmp_path, "api_responses", [response(1, b"known"), response(2, b"known"), response(3, b""), response(4, None)] * 2)
+    responses = [response(number, body) for number, body in enumerate([b"known", b"known", b"", None])]
+    add_rows(tmp_path, "api_responses", responses * 2)
     expected = sorted([(digest(b"known"), 2, True), (digest(b""), 1, False)])
     assert values(monitoring.known_hash_prefilter(spark, str(tmp_path))) == expected
 
 
 def test_duration_lines_are_exact_flat_or_absent(spark):
     def done(source, size, seconds):
-        return job("done", silver="completed", source_system=source, bytes_size=size, silver_run_duration_seconds=seconds)
+        measured = {"bytes_size": size, "silver_run_duration_seconds": seconds}
+        return job("done", silver="completed", source_system=source, **measured)
 
-    trained = [done("a", 10, 7), done("a", 30, 17), done("b", 5, 1), done("b", 5, 4), done("c", 9, -1), done("c", 9, None)]
+    trained = list(map(done, "aabbcc", [10, 30, 5, 5, 9, 9], [7, 17, 1, 4, -1, None]))
     jobs = frame(spark, LEDGER, trained + [job(name, source_system=name, bytes_size=100) for name in "abc"])
     assert values(forecasts.predicted_durations(jobs, forecasts.duration_lines(jobs))) == [
         ("a", "a", 2, 2.0, 0.5, 52.0),

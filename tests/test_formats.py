@@ -108,7 +108,10 @@ def shape_by_hand(file_type, content):
 def test_landed_files_have_the_shapes_that_python_finds(spark):
     folder = data_dir("sf0.1")
     jobs = run_sql("FROM job_ledger LEFT JOIN raw_objects USING (file_path) WHERE bronze_status = 'completed'", folder)
-    expected = [(j["ingestion_id"], j["file_type"], *shape_by_hand(j["file_type"], j["content"])) for j in jobs.to_pylist()]
+    expected = [
+        (row["ingestion_id"], row["file_type"], *shape_by_hand(row["file_type"], row["content"]))
+        for row in jobs.to_pylist()
+    ]
     assert values(files.load_files_by_format(spark, folder)) == sorted(expected)
 
 

@@ -64,7 +64,8 @@ TEXTS = ["plain", "", " padded ", "two\nlines", "true", "19.30", "[live]", '{"a"
 
 
 def test_a_page_is_good_only_as_a_whole(spark):
-    assert values(parse_page_ids(files_of(spark, REASONS), "events"), "file", "reason") == [*enumerate(REASONS.values())]
+    verdicts = parse_page_ids(files_of(spark, REASONS), "events")
+    assert values(verdicts, "file", "reason") == list(enumerate(REASONS.values()))
 
 
 def test_a_full_event_gives_every_column(spark):

@@ -44,7 +44,8 @@ def apply_by_hand(row, made):
             row[started] = now
         elif verb == "complete":
             row[finished] = now
-            row[duration] = row[started] and int(Decimal((now - row[started]).total_seconds()).quantize(1, ROUND_HALF_UP))
+            seconds = row[started] and Decimal((now - row[started]).total_seconds())
+            row[duration] = row[started] and int(seconds.quantize(1, ROUND_HALF_UP))
         elif verb == "fail":
             row["error_msg"] = made["error_msg"]
         else:
@@ -54,7 +55,7 @@ def apply_by_hand(row, made):
 
 def replay_by_hand(jobs, calls):
     jobs, trail = by_id(jobs), []
-    for made in sorted({made["call_id"]: made for made in calls}.values(), key=lambda c: (c["called_at"], c["call_id"])):
+    for _, made in sorted({(made["called_at"], made["call_id"]): made for made in calls}.items()):
         row = jobs.get(made["ingestion_id"], {})
         before = row.get("bronze_status"), row.get("silver_status")
         outcome = apply_by_hand(row, made)

@@ -96,7 +96,12 @@ def test_an_ingest_can_be_stopped_before_any_commit(spark, lake):
 
 
 def test_a_restart_can_itself_be_stopped_before_any_commit(lake):
-    jobs = [job("a", silver="processing"), job("b", "processing", "failed"), job("c", "pending", "failed"), job("d", "pending")]
+    jobs = [
+        job("a", "completed", "processing"),
+        job("b", "processing", "failed"),
+        job("c", "pending", "failed"),
+        job("d", "pending", "pending"),
+    ]
     lake = seeded(lake, job_ledger=jobs, raw_objects=[stored(name, page(name)) for name in "abc"])
     for finished in stopped_everywhere(lake, restart):
         assert events_in(finished) == [("a", None), ("b", None)]
@@ -177,7 +182,8 @@ def test_the_old_table_stays_until_a_rebuild_is_complete(lake, stop_after):
 
 def test_a_stopped_backfill_goes_on_with_the_unfinished_week(spark, lake, monkeypatch):
     first = [response(1, page("a", "b")), response(2, None), response(2, None)]
-    second = [response(3 + n, body, fetched_at=at(WEEK)) for n, body in enumerate([page("a", "b"), page("b", "c"), b"{"])]
+    bodies = [page("a", "b"), page("b", "c"), b"{"]
+    second = [response(number, body, fetched_at=at(WEEK)) for number, body in enumerate(bodies, start=3)]
     responses, ingested = frame(spark, RESPONSE, first + second), []
 
     def ingest_then_stop_once(lake, week, **options):

@@ -28,7 +28,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, monkeypatc
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
     rows = skewed.replace("warm", None)
     lookup = frame(spark, "key string, label int", [("hot", 1), ("key7", 2), ("unused", 3), (None, 4)])
-    assert values(joins.join_lookup(rows, lookup, ["key"], how, salt_by=["number"])) == values(rows.join(lookup, "key", how))
+    salted = joins.join_lookup(rows, lookup, ["key"], how, salt_by=["number"])
+    assert values(salted) == values(rows.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_joined_in_many_tasks(skewed, as_if_large):
@@ -37,7 +38,8 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed, as_if_large):
 
 
 def test_a_lookup_of_a_small_known_size_is_broadcast(spark, skewed):
-    plan = plan_of(joins.join_lookup(skewed, frame(spark, "key string", [("hot",)]), ["key"], "left", salt_by=["number"]))
+    lookup = frame(spark, "key string", [("hot",)])
+    plan = plan_of(joins.join_lookup(skewed, lookup, ["key"], "left", salt_by=["number"]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 

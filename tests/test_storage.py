@@ -139,13 +139,20 @@ def test_the_store_gives_back_the_bytes_stored_last(spark, lake, as_if_large):
     put(("s/e/raw/a_1", "json", b"old"), ("s/e/raw/b_2", "csv", b""), ("s/x/raw/c", "xml", b"\xff\x00"))
     put(("s/e/raw/a_1", "json", b"new"))
     wanted = frame(spark, "file_path string", [("s/e/raw/a_1",), ("s/x/raw/c",), ("nowhere",)])
-    assert values(lake.store.fetch(wanted), "content", "content_type") == [(b"new", "application/json"), (b"\xff\x00", None)]
+    fetched = values(lake.store.fetch(wanted), "content", "content_type")
+    assert fetched == [(b"new", "application/json"), (b"\xff\x00", None)]
     assert values(listing(lake.store.objects(), "s/e/raw"), "file_name", "size_bytes") == [("a_1", 3), ("b_2", 0)]
     assert lake.store.get("s/e/raw/b_2") == b""
     with pytest.raises(FileNotFoundError):
         lake.store.get("nowhere")
 
 
+def test_jobs_that_share_a_path_each_get_its_object(spark, lake):
+    lake.store.put(frame(spark, "file_path string, file_type string, content binary", [("p", "csv", b"a")]), NOON)
+    wanted = frame(spark, "job int, file_path string", [(1, "p"), (2, "p")])
+    assert values(lake.store.fetch(wanted), "job", "content") == [(1, b"a"), (2, b"a")]
+
+
 @pytest.fixture
 def processed(spark):
     jobs = [job(f"j{n}", silver="completed", source_system=source) for n, source in enumerate(ODD_SOURCES)]

@@ -46,7 +46,8 @@ def made_up_responses():
     for number in range(120):
         seconds = chance.randrange(12) * 900
         times = {"fetched_at": at(seconds), "received_at": at(seconds + chance.choice([1, 600, 601, 10**6]))}
-        origin = {"source_system": chance.choice(["hall", "pier"]), "endpoint": chance.choice(["events"] * 4 + ["Events"])}
+        endpoint = chance.choice(["events"] * 4 + ["Events"])
+        origin = {"source_system": chance.choice(["hall", "pier"]), "endpoint": endpoint}
         responses.append(response(number, chance.choice(bodies), attempts=chance.randint(1, 3), **times, **origin))
     return responses + responses[:40]
 
@@ -56,7 +57,8 @@ def test_each_content_is_landed_once(lake, feed, tmp_path):
     known = lake.ledger.read()
     feed(ingest.start_landing, lake, "api_responses", made_up_responses())
     landed = ingest.landed_contents(lake).join(known, "content_hash", "left_anti").drop("registered_fetch_id")
-    assert_matches_sql(landed, f"SELECT * EXCLUDE (registered_fetch_id) FROM ({streams_sql.NEW_CONTENTS})", str(tmp_path))
+    expected = f"SELECT * EXCLUDE (registered_fetch_id) FROM ({streams_sql.NEW_CONTENTS})"
+    assert_matches_sql(landed, expected, str(tmp_path))
     findings = values(reconcile(lake.ledger.read(), lake.store.table.read()), "finding")
     assert findings == ["missing"] + ["ok"] * landed.count()
 

@@ -15,7 +15,8 @@ from tests.comparing import values
 
 
 def feed(feed_id, **fields):
-    origin = {"source_system": "hall", "endpoint": "events", "file_type": "json", "source_url": "https://hall.example/e"}
+    url = "https://hall.example/e"
+    origin = {"source_system": "hall", "endpoint": "events", "file_type": "json", "source_url": url}
     return {"feed_id": feed_id, "page_size": 10, **origin, **fields}
 
 

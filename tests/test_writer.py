@@ -80,7 +80,8 @@ def test_queues_give_what_their_loads_give_one_by_one(spark, lake):
             mode, submitted_at = chance.choice(modes[name]), at(chance.randrange(9))
             loads.append({"load_id": load_id, "target_table": name, "write_mode": mode, "submitted_at": submitted_at})
             for row_id in range(4 * load_id, 4 * load_id + chance.randrange(4)):
-                rows.append(staged(row_id, chance.choice([None, *"abcdefghijklmnopqrst"]), load_id, event_name=str(row_id)))
+                key = chance.choice([None, *"abcdefghijklmnopqrst"])
+                rows.append(staged(row_id, key, load_id, event_name=str(row_id)))
         tables = apply_queue(lake, frame(spark, STAGE_LOAD, loads), frame(spark, STAGED_EVENT, rows * 2))
         for load in sorted(loads, key=lambda load: (load["submitted_at"], load["load_id"])):
             own = [row for row in rows if row["load_id"] == load["load_id"]]
