@@ -15,7 +15,7 @@ from quaybook.operators import jobs
 from quaybook.operators.loads import WRITE_MODES
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
-from quaybook.plans.datasets import DATASETS, EVENTS
+from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
 from quaybook.plans.ingest import ingest, ingest_folder
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
@@ -68,15 +68,16 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
     origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
-    ingesting.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], help="what to process")
 
     command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
     following = command("follow", _follow)
     following.add_argument("responses", help="a folder into which Parquet files of responses arrive")
     following.add_argument("--every", help="such as '1 minute'; without it, stop on catching up")
+    for landing in (ingesting, following):
+        landing.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], dest="endpoints")
 
-    command("silver", _silver).add_argument("endpoint", choices=DATASETS)
-    command("rebuild", _rebuild).add_argument("endpoint", choices=DATASETS)
+    command("silver", _silver).add_argument("endpoints", nargs="+", choices=DATASETS)
+    command("rebuild", _rebuild).add_argument("endpoints", nargs="+", choices=DATASETS)
     command("validate", _validate).add_argument("endpoint")
 
     retrying = command("retry", _retry)
@@ -86,7 +87,7 @@ def _parser() -> ArgumentParser:
     relanding.add_argument("endpoint")
     relanding.add_argument("--responses", help="a Parquet table of fresh responses to take bytes from")
     command("reset", _reset).add_argument("ingestion_ids", nargs="+")
-    command("restart", _restart).add_argument("endpoint", choices=DATASETS)
+    command("restart", _restart).add_argument("endpoints", nargs="+", choices=DATASETS)
 
     command("status", _status)
     command("pending", _pending)
@@ -109,7 +110,7 @@ def _parser() -> ArgumentParser:
 
 def _ingest(lake: Lake, options: Namespace) -> DataFrame:
     """Register and land new files, then process what waits for silver."""
-    datasets = [DATASETS[endpoint] for endpoint in options.silver]
+    datasets = _datasets(options)
     if options.landing:
         ingest_folder(lake, options.landing, datasets)
     elif options.feeds:
@@ -128,20 +129,20 @@ def _backfill(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _follow(lake: Lake, options: Namespace) -> DataFrame:
-    """Register and land responses as they arrive."""
+    """Ingest responses as they arrive."""
     arriving = lake.spark.readStream.schema(RESPONSE).parquet(options.responses)
-    start_landing(lake, arriving, options.every).awaitTermination()
+    start_landing(lake, arriving, options.every, _datasets(options)).awaitTermination()
     return _status(lake, options)
 
 
 def _silver(lake: Lake, options: Namespace) -> DataFrame:
-    """Process an endpoint's waiting files."""
-    return _outcomes(run_silver(lake, DATASETS[options.endpoint]))
+    """Process these endpoints' waiting files."""
+    return _outcomes(run_silver(lake, _datasets(options)))
 
 
 def _rebuild(lake: Lake, options: Namespace) -> DataFrame:
-    """Build an endpoint's silver table anew from all its landed files."""
-    return _outcomes(rebuild_silver(lake, DATASETS[options.endpoint]))
+    """Build these endpoints' silver tables anew from all their landed files."""
+    return _outcomes(rebuild_silver(lake, _datasets(options)))
 
 
 def _validate(lake: Lake, options: Namespace) -> DataFrame:
@@ -166,8 +167,8 @@ def _reset(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _restart(lake: Lake, options: Namespace) -> DataFrame:
-    """Free an endpoint's jobs that a stopped run left processing, and finish them."""
-    return _outcomes(recovery.restart(lake, DATASETS[options.endpoint]))
+    """Free these endpoints' jobs that a stopped run left processing, and finish them."""
+    return _outcomes(recovery.restart(lake, _datasets(options)))
 
 
 def _status(lake: Lake, _: Namespace) -> DataFrame:
@@ -216,6 +217,10 @@ def _write(lake: Lake, options: Namespace) -> DataFrame:
     return target.read()
 
 
+def _datasets(options: Namespace) -> list[Dataset]:
+    return [DATASETS[endpoint] for endpoint in dict.fromkeys(options.endpoints)]
+
+
 def _responses(lake: Lake, options: Namespace) -> DataFrame:
     return load_files(lake.spark, options.responses, "parquet", RESPONSE)
 

@@ -23,13 +23,15 @@ def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows if names == rows.columns else rows.selectExpr(*map(quoted, names))
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, one after the other, so that each is computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down, which would parse a
     file several times over. It never does so with a generator's output.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def unnest(rows: DataFrame, *names: str) -> DataFrame:

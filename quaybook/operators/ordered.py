@@ -7,9 +7,8 @@ a key accumulated in earlier segments is carried over through a table with at mo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,39 +33,41 @@ class Timelines:
     rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    # The last key of each segment: only these can go on in the next. None if there is just one segment.
-    border_keys: DataFrame | None
+    # The rows of each segment's last key: only these can go on in the next. None if there is just one segment.
+    crossing: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
         saved = save(into_segments(rows, [*key, *order]), last_segment=F.max(SEGMENT))
         if not saved.metrics["last_segment"]:
             return cls(saved.rows, key, order, None)
-        borders = saved.rows.groupBy(SEGMENT).agg(F.max(F.struct(*key)).alias("last")).select("last.*")
-        return cls(saved.rows, key, order, borders)
+        last_keys = saved.rows.groupBy(SEGMENT).agg(F.max(F.struct(*key)).alias("last")).select("last.*")
+        return cls(saved.rows, key, order, saved.rows.join(F.broadcast(last_keys), list(key), "left_semi"))
 
     def with_total(self, name: str, value: Column) -> Timelines:
         """Add the sum of `value` over the key's rows up to and including each row."""
-        rows = self._with_carry(F.sum(value), F.sum)
         within = F.sum(value).over(self._in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return replace(self, rows=rows.withColumn(name, within + F.zeroifnull("_carry")).drop("_carry"))
+        return self._with_column(name, within + F.zeroifnull("_carry"), F.sum(value), F.sum("_carry"))
 
     def with_previous(self, name: str, value: Column) -> Timelines:
         """Add the last non-null `value` among the key's earlier rows."""
-        last_filled = partial(F.last, ignorenulls=True)
-        rows = self._with_carry(F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))), last_filled)
-        within = last_filled(value).over(self._in_segment().rowsBetween(Window.unboundedPreceding, -1))
-        return replace(self, rows=rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry"))
+        within = F.last(value, ignorenulls=True).over(self._in_segment().rowsBetween(Window.unboundedPreceding, -1))
+        last_filled = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return self._with_column(name, F.coalesce(within, "_carry"), last_filled, F.last("_carry", ignorenulls=True))
 
     def _in_segment(self) -> WindowSpec:
         return Window.partitionBy(*self.key, SEGMENT).orderBy(*self.order)
 
-    def _with_carry(self, of_segment: Column, combine: Callable[[str], Column]) -> DataFrame:
-        """The rows with `_carry`: an aggregate of each of their key's earlier segments, combined."""
-        if self.border_keys is None:
-            return self.rows.withColumn("_carry", F.lit(None))
-        bordering = self.rows.join(F.broadcast(self.border_keys), list(self.key), "left_semi")
-        segments = bordering.groupBy(*self.key, SEGMENT).agg(of_segment.alias("_carry"))
+    def _with_column(self, name: str, value: Column, of_segment: Column, of_earlier: Column) -> Timelines:
+        """Add a `value` that uses `_carry`: the aggregate `of_earlier` over the key's aggregates `of_segment`."""
+        if self.crossing is None:
+            uncarried = self.rows.withColumn("_carry", F.lit(None))
+            return replace(self, rows=uncarried.withColumn(name, value).drop("_carry"))
         earlier = Window.partitionBy(*self.key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        carries = segments.withColumn("_carry", combine("_carry").over(earlier))
-        return self.rows.join(F.broadcast(carries), [*self.key, SEGMENT], "left")
+        segments = self.crossing.groupBy(*self.key, SEGMENT).agg(of_segment.alias("_carry"))
+        carries = F.broadcast(segments.withColumn("_carry", of_earlier.over(earlier)))
+
+        def extended(rows: DataFrame) -> DataFrame:
+            return rows.join(carries, [*self.key, SEGMENT], "left").withColumn(name, value).drop("_carry")
+
+        return replace(self, rows=extended(self.rows), crossing=extended(self.crossing))

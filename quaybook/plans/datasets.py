@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.operators.columns import cast_leniently
 from quaybook.operators.events import NON_TEXT_TYPES, flatten_entities, flatten_events, list_items
-from quaybook.operators.jobs import of_endpoint
 from quaybook.plans.lake import Lake
 from quaybook.schemas import ENTITY, EVENT, EVENT_COLUMNS, LISTED_ENTITY, LISTED_EVENT, STRING, record
 from quaybook.sources.csv_files import keyed_records, parse_csv
@@ -37,10 +38,10 @@ class Dataset:
     parse: Transform
     file_type: str | None = None
 
-    def jobs(self, ledger: DataFrame) -> DataFrame:
-        """The jobs whose files belong to this dataset."""
-        jobs = of_endpoint(ledger, self.endpoint)
-        return jobs.where(F.col("file_type") == self.file_type) if self.file_type else jobs
+    def owns_job(self) -> Column:
+        """Whether a job's file belongs to this dataset."""
+        at_endpoint = F.col("endpoint") == self.endpoint
+        return at_endpoint & (F.col("file_type") == self.file_type) if self.file_type else at_endpoint
 
     def table(self, lake: Lake) -> Table:
         """The silver table, created if absent. Each row also names the job that wrote it."""
@@ -51,6 +52,11 @@ class Dataset:
         return self.table(lake).read().drop("ingestion_id")
 
 
+def jobs_of(datasets: Sequence[Dataset], jobs: DataFrame) -> DataFrame:
+    """The jobs whose files belong to one of the datasets."""
+    return jobs.where(reduce(or_, (dataset.owns_job() for dataset in datasets), F.lit(False)))
+
+
 def page_parser(endpoint: str, item_schema: StructType, flatten: Transform) -> Transform:
     """The `parse` of a dataset of JSON pages. `flatten` turns the column `item` into the table's columns."""
 

@@ -22,10 +22,10 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What bronze did, and the jobs that silver settled, by endpoint."""
+    """What bronze did, and the jobs that silver settled."""
 
     bronze: BronzeRun
-    silver: Mapping[str, DataFrame]
+    silver: DataFrame
 
 
 def ingest(
@@ -36,7 +36,7 @@ def ingest(
     With `requeue`, that includes the files that failed silver before and are now fetched again.
     """
     bronze = run_bronze(lake, responses, requeue=requeue)
-    return IngestRun(bronze, {dataset.endpoint: run_silver(lake, dataset) for dataset in datasets})
+    return IngestRun(bronze, run_silver(lake, datasets))
 
 
 def ingest_folder(lake: Lake, landing_folder: str, datasets: Sequence[Dataset] = (EVENTS,)) -> IngestRun:

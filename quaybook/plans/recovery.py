@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, WORK_ITEM, named_batches, of_endpoint
 from quaybook.operators.payloads import deliveries, receipts
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
-from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
+from quaybook.plans.datasets import DATASETS, EVENTS, Dataset, jobs_of
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Selection
 from quaybook.plans.silver import run_silver
@@ -25,10 +25,10 @@ class RetryRefused(ValueError):
 
 @dataclass(frozen=True)
 class Retry:
-    """The jobs that were requeued, and those that silver then settled, by endpoint; none if none was requeued."""
+    """The jobs that were requeued, and those that silver then settled. It does not run if none was requeued."""
 
     requeued: DataFrame
-    silver: Mapping[str, DataFrame]
+    silver: DataFrame
 
 
 def retry_silver(lake: Lake, batch_id: str | None = None, endpoint: str | None = None) -> Retry:
@@ -78,7 +78,7 @@ def reset_jobs(lake: Lake, named: DataFrame) -> DataFrame:
     return reset
 
 
-def recover_duplicates(lake: Lake, responses: DataFrame, dataset: Dataset = EVENTS) -> DataFrame:
+def recover_duplicates(lake: Lake, responses: DataFrame, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
     """Treat content that is fetched again as a request to finish it, without registering or storing anything.
 
     Gives one row per refetched job, with its silver status before and after.
@@ -96,28 +96,27 @@ def recover_duplicates(lake: Lake, responses: DataFrame, dataset: Dataset = EVEN
         )
     )
     requeue_refetched(lake, refetched)
-    settled = run_silver(lake, dataset).select("ingestion_id", "silver_status")
+    settled = run_silver(lake, datasets).select("ingestion_id", "silver_status")
     after = F.coalesce("silver_status", F.when(F.col("requeued"), PENDING), "silver_before")
     return refetched.join(settled, "ingestion_id", "left").select(*refetched.columns, after.alias("silver_after"))
 
 
-def restart(lake: Lake, dataset: Dataset = EVENTS) -> DataFrame:
-    """Reset all of the dataset's jobs that are processing, whoever claimed them, and finish bronze and silver.
+def restart(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
+    """Reset all of the datasets' jobs that are processing, whoever claimed them, and finish bronze and silver.
 
     For use when no other run is alive. Gives the jobs that silver settled.
     """
     # A restart that was itself stopped hands its claims back first. A reset would rewind their other stage too.
     for stage in STAGES:
         lake.ledger.release(stage)
-    lake.ledger.reset(lambda jobs: dataset.jobs(jobs).where(IN_PROGRESS))
-    land_again(lake, lambda jobs: dataset.jobs(jobs).where("bronze_status = 'pending'"))
-    return run_silver(lake, dataset)
+    lake.ledger.reset(lambda jobs: jobs_of(datasets, jobs).where(IN_PROGRESS))
+    land_again(lake, lambda jobs: jobs_of(datasets, jobs).where("bronze_status = 'pending'"))
+    return run_silver(lake, datasets)
 
 
 def _retry(lake: Lake, select: Selection, datasets: Sequence[Dataset]) -> Retry:
     requeued = lake.ledger.requeue(select, [SILVER])
-    to_run = datasets if requeued.count else []
-    return Retry(requeued.rows, {dataset.endpoint: run_silver(lake, dataset) for dataset in to_run})
+    return Retry(requeued.rows, run_silver(lake, datasets if requeued.count else []))
 
 
 def _datasets_of(endpoint: str) -> list[Dataset]:

@@ -7,6 +7,8 @@ run writes again, so nothing is lost or doubled.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,17 @@ from quaybook.functions.values import mapped
 from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, of_endpoint
 from quaybook.operators.keyed import last_per_key
 from quaybook.operators.transitions import FAIL, START, move
-from quaybook.plans.datasets import EVENTS, Dataset
+from quaybook.plans.datasets import EVENTS, Dataset, jobs_of
 from quaybook.plans.lake import Lake
-from quaybook.schemas import JOB_ORDER, RECORD_ORDER, SILVER
+from quaybook.schemas import JOB_ORDER, LEDGER, LONG, RECORD_ORDER, SILVER, STRING, record
 from quaybook.sources.json_pages import parse_page_ids
-from quaybook.storage.scratch import materialize, scratch_scope
+from quaybook.storage.scratch import materialize, no_rows, scratch_scope
 
 log = logging.getLogger(__name__)
 
+SETTLED_JOB = record(LEDGER, reason=STRING, row_count=LONG)
+_ONE_PER_FILE = "list_position IS NULL OR list_position = 0"
+
 # Why a file can be refused, with the words that the ledger keeps for it.
 REFUSALS = {
     "missing_object": "the raw store has no object at this path",
@@ -33,37 +38,37 @@ REFUSALS = {
 }
 
 
-def run_silver(lake: Lake, dataset: Dataset = EVENTS, *, replace: bool = False) -> DataFrame:
-    """Process the dataset's waiting jobs, and give them back as settled, with `reason` and `row_count`.
+def run_silver(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,), *, replace: bool = False) -> DataFrame:
+    """Process the datasets' waiting jobs, and give them back as settled, with `reason` and `row_count`.
 
     A file gives all of its rows or none. Of several rows with one key, the last by job order and list
-    position wins whole. With `replace`, the rows become the table's whole content.
+    position wins whole. With `replace`, the rows become their table's whole content.
     """
-    table = dataset.table(lake)
-    claim = lake.ledger.claim(SILVER, lambda jobs: dataset.jobs(jobs).where(WAITS_FOR_SILVER))
+    tables = {dataset.table_name: dataset.table(lake) for dataset in datasets}
+    claim = lake.ledger.claim(SILVER, lambda jobs: jobs_of(datasets, jobs).where(WAITS_FOR_SILVER))
+    if not (claim.size or replace):
+        return no_rows(lake.spark, SETTLED_JOB)
+
     with scratch_scope(lake.spark):
-        files = lake.store.fetch(claim.jobs.select("file_path", "ingestion_id", *JOB_ORDER))
-        records = materialize(dataset.parse(files.select("ingestion_id", *JOB_ORDER, "content")))
-        contenders = records.where("list_position IS NOT NULL").select(*table.schema.names, *RECORD_ORDER)
-        winners = last_per_key(contenders, table.key, RECORD_ORDER)
-        if replace:
-            table.replace(winners)
-        elif claim.size:
-            table.upsert(winners)
-        one_per_file = records.where("list_position IS NULL OR list_position = 0")
-        verdicts = one_per_file.drop(*dataset.schema.names, *RECORD_ORDER)
-        if "absent_columns" in verdicts.columns:
-            _warn_of_absent_columns(verdicts)
-        return lake.ledger.settle(claim, lambda jobs: _with_verdicts(jobs, verdicts))
-
-
-def rebuild_silver(lake: Lake, dataset: Dataset = EVENTS) -> DataFrame:
-    """Process all of the dataset's landed files anew. Readers see the old table until the new one is whole.
-
-    The table then holds only this dataset's rows, even if another dataset had written to it too.
+        verdicts = []
+        for name, table in tables.items():
+            parsed = (_records(lake, dataset, claim.jobs) for dataset in datasets if dataset.table_name == name)
+            records = reduce(DataFrame.union, parsed)
+            contenders = records.where("list_position IS NOT NULL").drop("reason", "row_count")
+            write = table.replace if replace else table.upsert
+            write(last_per_key(contenders, table.key, RECORD_ORDER))
+            verdicts.append(records.where(_ONE_PER_FILE).select("ingestion_id", "reason", "row_count"))
+        settled = lake.ledger.settle(claim, lambda jobs: _with_verdicts(jobs, reduce(DataFrame.union, verdicts)))
+    return settled.select(*SETTLED_JOB.names)
+
+
+def rebuild_silver(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
+    """Process all of the datasets' landed files anew. Readers see an old table until the new one is whole.
+
+    A table then holds only these datasets' rows, so name all those that fill it.
     """
-    lake.ledger.reset(lambda jobs: dataset.jobs(jobs).where(LANDED), [SILVER])
-    return run_silver(lake, dataset, replace=True)
+    lake.ledger.reset(lambda jobs: jobs_of(datasets, jobs).where(LANDED), [SILVER])
+    return run_silver(lake, datasets, replace=True)
 
 
 def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
@@ -104,6 +109,15 @@ def refusal_message(reason: Column | str) -> Column:
     return F.when(F.isnotnull(reason), F.concat_ws(": ", reason, mapped(reason, REFUSALS)))
 
 
+def _records(lake: Lake, dataset: Dataset, claimed: DataFrame) -> DataFrame:
+    """The records of the dataset's claimed files, parsed once for both the table and the ledger."""
+    files = lake.store.fetch(jobs_of([dataset], claimed).select("file_path", "ingestion_id", *JOB_ORDER))
+    records = materialize(dataset.parse(files.select("ingestion_id", *JOB_ORDER, "content")))
+    if "absent_columns" in records.columns:
+        _warn_of_absent_columns(records.where(_ONE_PER_FILE))
+    return records.select("ingestion_id", *RECORD_ORDER, "reason", "row_count", *dataset.schema.names)
+
+
 def _with_verdicts(jobs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Jobs with their file's verdict and its `problem` in words. A job without a verdict had no file."""
     reason = F.when(F.isnull("row_count"), F.coalesce("reason", F.lit("missing_object")))
@@ -112,9 +126,9 @@ def _with_verdicts(jobs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _warn_of_absent_columns(verdicts: DataFrame) -> None:
+def _warn_of_absent_columns(files: DataFrame) -> None:
     # At most one row per column of the table is collected.
-    absent = verdicts.select(F.explode("absent_columns").alias("name")).groupBy("name").count().collect()
+    absent = files.select(F.explode("absent_columns").alias("name")).groupBy("name").count().collect()
     if absent:
-        counts = ", ".join(f"{name} ({files})" for name, files in sorted(absent))
+        counts = ", ".join(f"{name} ({count})" for name, count in sorted(absent))
         log.warning("columns left null because files lack them, with the number of files: %s", counts)

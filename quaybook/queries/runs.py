@@ -102,7 +102,7 @@ def duplicate_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every waiting event page into the silver table, and give the table."""
     lake = _installation(spark, data_dir)
-    run_silver(lake, EVENTS)
+    run_silver(lake, [EVENTS])
     return EVENTS.rows(lake)
 
 
@@ -114,17 +114,16 @@ def silver_file_verdicts(spark: SparkSession, data_dir: str, endpoint: str = "EV
 def csv_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every waiting CSV export into the silver table, and give the table."""
     lake = _installation(spark, data_dir)
-    run_silver(lake, CSV_EXPORTS)
+    run_silver(lake, [CSV_EXPORTS])
     return CSV_EXPORTS.rows(lake)
 
 
 def other_endpoints_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the waiting attraction and venue pages into a table each, and give both tables' rows."""
     lake = _installation(spark, data_dir)
-    tables = []
-    for dataset in (ATTRACTIONS, VENUES):
-        run_silver(lake, dataset)
-        tables.append(dataset.table(lake).read().select(F.lit(dataset.endpoint).alias("endpoint"), "*"))
+    datasets = [ATTRACTIONS, VENUES]
+    run_silver(lake, datasets)
+    tables = (dataset.table(lake).read().select(F.lit(dataset.endpoint).alias("endpoint"), "*") for dataset in datasets)
     return reduce(DataFrame.union, tables)
 
 
@@ -132,11 +131,10 @@ def retry_batches_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry all batches that operators asked for, and give every job with what became of it."""
     lake = _installation(spark, data_dir)
     retry = recovery.retry_batches(lake, read_table(spark, data_dir, "retry_requests"))
-    settled = retry.silver.get(EVENTS.endpoint, retry.requeued.selectExpr("ingestion_id", "bigint(NULL) AS row_count"))
     return (
         lake.ledger.read()
         .join(retry.requeued.select("ingestion_id", "silver_requeued"), "ingestion_id", "left")
-        .join(settled.select("ingestion_id", "row_count"), "ingestion_id", "left")
+        .join(retry.silver.select("ingestion_id", "row_count"), "ingestion_id", "left")
         .selectExpr(
             "ingestion_id",
             "batch_id",
@@ -158,14 +156,14 @@ def retry_endpoint_run(spark: SparkSession, data_dir: str, endpoint: str = "even
 def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free the event jobs that a stopped run left processing, finish both stages, and give the silver table."""
     lake = _installation(spark, data_dir)
-    recovery.restart(lake, EVENTS)
+    recovery.restart(lake, [EVENTS])
     return EVENTS.rows(lake)
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table anew from all landed event pages, as after a change to the transform."""
     lake = _installation(spark, data_dir)
-    rebuild_silver(lake, EVENTS)
+    rebuild_silver(lake, [EVENTS])
     return EVENTS.rows(lake)
 
 
@@ -194,9 +192,7 @@ def concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "bronze_completions": [
             jobs.where("problem IS NULL") for run in ingests for jobs in (run.bronze.added, run.bronze.retried)
         ],
-        "silver_completions": [
-            jobs.where("problem IS NULL") for run in (*ingests, retry) for jobs in run.silver.values()
-        ],
+        "silver_completions": [run.silver.where("reason IS NULL") for run in (*ingests, retry)],
     }
     done = (jobs.select("ingestion_id", F.lit(deed).alias("deed")) for deed in deeds for jobs in deeds[deed])
     audit = reduce(DataFrame.union, done).groupBy("ingestion_id").pivot("deed", list(deeds)).count()

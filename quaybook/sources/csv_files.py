@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.naming import snake_case
-from quaybook.operators.columns import with_column_once
+from quaybook.operators.columns import with_columns_once
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on files of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -29,8 +29,7 @@ def parse_csv(files: DataFrame) -> DataFrame:
     split = F.when(text.rlike(_FILE), F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _fields))
     header = F.get(lines, 0)
     unreadable = header.isNull() | F.exists(lines, lambda line: F.size(line) > F.size(header))
-    for name, value in {"_text": decoded, "_lines": split, "reason": F.when(unreadable, "unreadable")}.items():
-        files = with_column_once(files, name, value)
+    files = with_columns_once(files, _text=decoded, _lines=split, reason=F.when(unreadable, "unreadable"))
     readable = F.isnull("reason")
     parts = {"header": F.when(readable, header), "records": F.when(readable, F.slice(lines, 2, F.size(lines)))}
     return files.withColumns(parts).drop("content", "_text", "_lines")
@@ -77,27 +76,24 @@ def keyed_records(parsed: DataFrame, columns: Sequence[str], key: str) -> DataFr
     """
     wanted = F.lit(list(columns))
     places = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
-
-    def value(fields: Column, name: str) -> Column:
-        return _cell(fields, F.get("_places", columns.index(name)))
-
+    arranged = F.transform("records", lambda fields: F.transform("_places", lambda place: _cell(fields, place)))
     refusal = (
         F.when(F.isnotnull("reason"), F.col("reason"))
         .when(F.size(F.array_distinct("_names")) < F.size("_names"), "header_clash")
-        .when(F.exists("records", lambda fields: value(fields, key).isNull()), "null_key")
+        .when(F.exists("records", lambda values: values[columns.index(key)].isNull()), "null_key")
     )
-    judged = with_column_once(with_column_once(_with_snake_names(parsed), "_places", places), "reason", refusal)
+    judged = with_columns_once(_with_snake_names(parsed), _places=places, records=arranged, reason=refusal)
     accepted = F.when(F.isnull("reason"), F.col("records"))
-    records = judged.select(
+    files = judged.select(
         *_carried(parsed),
         "reason",
         F.array_except(wanted, "_names").alias("absent_columns"),
         F.array_size(accepted).alias("row_count"),
-        "_places",
         accepted.alias("_records"),
-    ).select("*", F.posexplode_outer("_records").alias("list_position", "_fields"))
-    fields = F.col("_fields")
-    return records.withColumns({name: value(fields, name) for name in columns}).drop("_places", "_records", "_fields")
+    )
+    records = files.select("*", F.posexplode_outer("_records").alias("list_position", "_values"))
+    named = {name: F.get("_values", place) for place, name in enumerate(columns)}
+    return records.withColumns(named).drop("_records", "_values")
 
 
 def _fields(line: Column) -> Column:
@@ -116,7 +112,7 @@ def _cell(fields: Column, place: Column) -> Column:
 
 
 def _with_snake_names(parsed: DataFrame) -> DataFrame:
-    return with_column_once(parsed, "_names", F.transform("header", snake_case))
+    return with_columns_once(parsed, _names=F.transform("header", snake_case))
 
 
 def _carried(parsed: DataFrame) -> list[str]:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from quaybook.functions.json_values import parse_document
-from quaybook.operators.columns import with_column_once
+from quaybook.operators.columns import with_columns_once
 from quaybook.schemas import LISTED_ID, record
 
 
 def parse_json(files: DataFrame, schema: DataType) -> DataFrame:
     """Replace `content` with `document`: the file read by the schema, or null if it holds no such value."""
-    return with_column_once(files, "document", _document(schema)).drop("content")
+    return with_columns_once(files, document=_document(schema)).drop("content")
 
 
 def parse_pages(files: DataFrame, endpoint: str, item_schema: StructType) -> DataFrame:
@@ -40,7 +40,7 @@ def _parse_lists(files: DataFrame, endpoint: str, item_schema: StructType) -> Da
         .when(items.isNull(), "no_events")
         .when(F.exists(items, lambda item: item["id"].isNull()), "null_key")
     )
-    return with_column_once(documents, "reason", reason).withColumn("items", items).drop("document")
+    return with_columns_once(documents, reason=reason).withColumn("items", items).drop("document")
 
 
 @cache

@@ -25,8 +25,9 @@ from quaybook.storage.scratch import Saved, no_rows, save
 
 # Up to this size an upsert rewrites the table. Beyond it, only the changed rows are written.
 REWRITE_BYTES = 64 * 2**20
-# Small folders are merged when a table has this many parts, or this many patches.
-MAX_PARTS = 32
+# Folders are merged when a table has this many parts below this size, or this many patches.
+MAX_SMALL_PARTS = 32
+SMALL_PART_BYTES = 8 * 2**30
 MAX_PATCHES = 16
 # Patches that have grown to this share of the parts are merged into them rather than with each other.
 MAX_PATCH_SHARE = 0.25
@@ -181,8 +182,8 @@ class Table:
     def _merge_small_parts(self) -> None:
         """Keep frequent appends from piling up folders. If this commit loses a race, the next append merges."""
         old = self.snapshot()
-        if len(old.parts) >= MAX_PARTS:
-            smallest = sorted(old.parts, key=old.parts.get)[: MAX_PARTS // 2]
+        if sum(size < SMALL_PART_BYTES for size in old.parts.values()) >= MAX_SMALL_PARTS:
+            smallest = sorted(old.parts, key=old.parts.get)[: MAX_SMALL_PARTS // 2]
             _, merged = self._write(self._evened(self._scan(smallest, self.schema)))
             others = {name: size for name, size in old.parts.items() if name not in smallest}
             self._commit(replace(old, parts={**others, **merged}))

@@ -13,9 +13,9 @@ from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import absent_from, last_per_key, newer_than
 from quaybook.operators.payloads import first_receipts, receipts
 from quaybook.plans.bronze import Delivery, land_again, land_new
-from quaybook.plans.datasets import EVENTS
+from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
-from quaybook.plans.silver import refusal_message
+from quaybook.plans.silver import refusal_message, run_silver
 from quaybook.schemas import EVENT, FETCH_ORDER, INT, LONG, STAGING_ORDER, STRING, TIMESTAMP, record
 from quaybook.storage.scratch import materialize
 from quaybook.storage.table import Table
@@ -54,8 +54,13 @@ def latest_staged_events(lake: Lake) -> Table:
     return lake.table("latest_staged_events", LATEST_STAGED_EVENT, ["event_id"])
 
 
-def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Register and land each distinct content once. The ledger is the memory, so it never forgets one."""
+def start_landing(
+    lake: Lake, responses: DataFrame, every: str | None = None, datasets: Sequence[Dataset] = ()
+) -> StreamingQuery:
+    """Register and land each distinct content once. The ledger is the memory, so it never forgets one.
+
+    After each batch, the tracked silver stage runs for the `datasets`.
+    """
 
     def step(lake: Lake, batch: DataFrame, batch_number: int) -> None:
         logged = receipt_log(lake).append(receipts(batch).withColumn("batch_number", F.lit(batch_number).cast("long")))
@@ -63,6 +68,8 @@ def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) ->
         # A repeated batch finds its files registered by the attempt that stopped.
         land_again(lake, lambda jobs: jobs.join(delivery.firsts, "content_hash", "left_semi"), delivery)
         land_new(lake, delivery)
+        if datasets:
+            run_silver(lake, datasets)
 
     return start_stream(lake, "landing", responses, step, every)
 

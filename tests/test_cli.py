@@ -39,6 +39,13 @@ def test_an_operator_can_ingest_inspect_retry_and_reset(run, tmp_path):
     assert values(run("pending"), "ingestion_id", "stage") == [(ingestion_id, "bronze")]
 
 
+def test_following_responses_lands_and_processes_them(run, tmp_path):
+    responses = add_rows(tmp_path, "api_responses", [response(1, page("v", endpoint="venues"), endpoint="venues")])
+    run("follow", responses, "--silver", "venues")
+    assert values(run("table", "silver_venues"), "entity_id") == ["v"]
+    assert run("silver", "events", "venues").isEmpty()
+
+
 def test_files_can_be_written_to_a_new_keyed_table(run, tmp_path):
     (tmp_path / "first.csv").write_text("id,name,seats\n1,a,10\n2,b,20\n")
     (tmp_path / "second.csv").write_text("id,name\n2,c\n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quaybook.queries import (
@@ -21,7 +23,9 @@ from quaybook.queries import (
     writes_sql,
 )
 from tests.comparing import assert_matches_sql, data_dir, plan_of
+from tests.odd_tables import write_odd_tables
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 EXPECTED = {
     runs.ingest_end_to_end: runs_sql.SILVER_AFTER_INGEST,
     runs.register_payloads: runs_sql.REGISTRATION_DECISIONS,
@@ -101,13 +105,23 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(folder, seed=2)
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    folder = data_dir("sf0.01")
-    result = query(spark, folder)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert_matches_sql(result, EXPECTED[query], folder)
+def test_query_matches_its_sql(spark, odd_tables, query):
+    def check(folder):
+        result = query(spark, folder)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, EXPECTED[query], folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [data_dir("sf0.01"), odd_tables]))
 
 
 def test_ledger_filters_reach_the_scan(spark):

@@ -147,7 +147,7 @@ def test_a_retry_takes_the_batch_before_the_endpoint(lake):
     assert values(retry_silver(lake, "batch_v", "events").requeued, "ingestion_id") == ["v"]
     assert values(lake.ledger.read(), "ingestion_id", "silver_status") == [("a", "failed"), ("v", "completed")]
     assert values(DATASETS["venues"].rows(lake), "entity_id") == ["v"]
-    assert retry_silver(lake, endpoint="venues").silver == {}
+    assert retry_silver(lake, endpoint="venues").silver.isEmpty()
     for request in ({"batch_id": "batch_v"}, {"batch_id": "", "endpoint": ""}):
         with pytest.raises(RetryRefused):
             retry_silver(lake, **request)
@@ -180,6 +180,21 @@ def test_the_old_table_stays_until_a_rebuild_is_complete(lake, stop_after):
     assert events_in(lake) == [("a", "rebuilt")]
 
 
+def test_datasets_that_share_a_table_are_merged_in_job_order(lake):
+    export = job("export", silver="failed", endpoint="exports", file_type="csv", created_at=at(1))
+    lake = seeded(
+        lake,
+        job_ledger=[job("before", created_at=None), export, job("after", created_at=at(2))],
+        raw_objects=[
+            stored("before", page("a:before", "b:before")),
+            stored("export", b"event_id,event_name\nb,export\nc,export\n"),
+            stored("after", page("c:after")),
+        ],
+    )
+    rebuild_silver(lake, [EVENTS, CSV_EXPORTS])
+    assert events_in(lake) == [("a", "before"), ("b", "export"), ("c", "after")]
+
+
 def test_a_stopped_backfill_goes_on_with_the_unfinished_week(spark, lake, monkeypatch):
     first = [response(1, page("a", "b")), response(2, None), response(2, None)]
     bodies = [page("a", "b"), page("b", "c"), b"{"]

@@ -82,7 +82,7 @@ def test_of_many_writers_of_one_version_only_one_wins(spark, tmp_path):
 
 @pytest.mark.parametrize("patch_share", [0, 1000])
 def test_many_small_writes_are_merged_without_changing_rows(spark, table, monkeypatch, patch_share):
-    for name, limit in {"MAX_PARTS": 4, "MAX_PATCHES": 2, "MAX_PATCH_SHARE": patch_share}.items():
+    for name, limit in {"MAX_SMALL_PARTS": 4, "MAX_PATCHES": 2, "MAX_PATCH_SHARE": patch_share}.items():
         monkeypatch.setattr(tables, name, limit)
     expected = {1: "a", 2: "b"}
     for key in range(3, 8):
