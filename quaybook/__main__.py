@@ -1,3 +1,6 @@
+"""See `quaybook.cli`."""
+
 from quaybook.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -16,12 +17,14 @@ from quaybook.operators.loads import WRITE_MODES
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
 from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
+from quaybook.plans.housekeeping import export_clean_events
 from quaybook.plans.ingest import ingest, ingest_folder
+from quaybook.plans.inspection import REPORTS
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
 from quaybook.plans.writer import KeyViolation, write
 from quaybook.reports.ledger import status_summary
-from quaybook.reports.store import listing
+from quaybook.reports.store import clean_folders, listing
 from quaybook.schemas import FEED, RESPONSE
 from quaybook.session import build_session
 from quaybook.sources.formats import READER_OPTIONS, load_files
@@ -36,12 +39,23 @@ Command = Callable[[Lake, Namespace], DataFrame]
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it as Parquet."""
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("quaybook").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     lake = Lake(build_session(options.master), options.lake, worker=options.worker)
     try:
-        result = options.command(lake, options)
+        with scratch_scope(lake.spark):
+            deliver(options.command(lake, options), options)
     except (recovery.RetryRefused, KeyViolation) as refusal:
         raise SystemExit(str(refusal)) from None
+
+
+def add_common_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show when there is no --output")
+
+
+def deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -50,10 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quaybook", description="Tracked ingestion of fetched files on Spark.")
-    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    add_common_options(parser)
     parser.add_argument("--worker", default="main", help="a name of its own for each run that may overlap with others")
-    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows to show when there is no --output")
     parser.add_argument("lake", help="the folder that holds the ledger, the raw store and the tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -67,6 +79,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--responses", help="a Parquet table of fetched responses")
     origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
     origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
+    ingesting.add_argument("--since", type=datetime.fromisoformat, help="skip landing files modified before this time")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
 
     command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
@@ -90,10 +103,12 @@ def _parser() -> ArgumentParser:
     command("restart", _restart).add_argument("endpoints", nargs="+", choices=DATASETS)
 
     command("status", _status)
+    command("report", _report).add_argument("name", choices=REPORTS)
     command("pending", _pending)
     command("failed", _failed).add_argument("endpoint")
     command("job", _job).add_argument("batch_ids", nargs="+")
     command("files", _files).add_argument("folder", nargs="?", help="such as SOURCE/ENDPOINT/raw")
+    command("export", _export)
     command("table", _table).add_argument("table")
     command("compact", _compact).add_argument("table")
 
@@ -112,12 +127,11 @@ def _ingest(lake: Lake, options: Namespace) -> DataFrame:
     """Register and land new files, then process what waits for silver."""
     datasets = _datasets(options)
     if options.landing:
-        ingest_folder(lake, options.landing, datasets)
+        ingest_folder(lake, options.landing, datasets, options.since)
     elif options.feeds:
         api_keys = json.loads(options.api_keys.read_text()) if options.api_keys else {}
         feeds = load_files(lake.spark, options.feeds, "parquet", FEED)
-        with scratch_scope(lake.spark):
-            ingest(lake, fetch_feeds(feeds, partial(http_get, api_keys=api_keys)), datasets)
+        ingest(lake, fetch_feeds(feeds, partial(http_get, api_keys=api_keys)), datasets)
     else:
         ingest(lake, _responses(lake, options), datasets)
     return _status(lake, options)
@@ -176,6 +190,11 @@ def _status(lake: Lake, _: Namespace) -> DataFrame:
     return status_summary(lake.ledger.read()).orderBy("source_system", "endpoint")
 
 
+def _report(lake: Lake, options: Namespace) -> DataFrame:
+    """Analyse or check the ledger, the raw store or the silver table."""
+    return REPORTS[options.name](lake)
+
+
 def _pending(lake: Lake, _: Namespace) -> DataFrame:
     """List the jobs that wait for a stage."""
     return jobs.waiting(lake.ledger.read())
@@ -196,6 +215,11 @@ def _files(lake: Lake, options: Namespace) -> DataFrame:
     return listing(lake.store.objects(), options.folder)
 
 
+def _export(lake: Lake, _: Namespace) -> DataFrame:
+    """Publish the rows of processed event pages to each source's clean folder."""
+    return clean_folders(export_clean_events(lake, lake.ledger.read(), lake.store.objects()).read())
+
+
 def _table(lake: Lake, options: Namespace) -> DataFrame:
     """Give a table's rows."""
     return _existing(lake, options.table).read()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,13 +127,17 @@ def _with_statuses(steps: DataFrame) -> DataFrame:
 def _compose_segment(batches: Batches) -> Batches:
     """Give each row the composition of its segment's steps before it, and up to and including it."""
     then = cache(_then)
-    prefixes = dict.fromkeys(STAGES, (_NO_CHANGE,))
+    so_far = dict.fromkeys(STAGES, _NO_CHANGE)
     for batch in filter(len, batches):
-        for stage, earlier in prefixes.items():
-            prefixes[stage] = tuple(accumulate(batch[f"{stage}_step"].to_pylist(), then, initial=earlier[-1]))
-        for name, stage in TRACED_STATUSES.items():
-            batch = batch.append_column(name, prefixes[stage][:-1] if name.endswith("before") else prefixes[stage][1:])
-        yield batch.append_column("ends_batch", pa.array([False] * (len(batch) - 1) + [True]))
+        added = {"ends_batch": pa.array(np.arange(len(batch)) == len(batch) - 1)}
+        for stage in STAGES:
+            steps = batch[f"{stage}_step"].to_numpy(zero_copy_only=False)
+            prefixes = pa.array(list(accumulate(steps, then, initial=so_far[stage])), pa.string())
+            added |= {f"{stage}_before": prefixes[:-1], f"{stage}_after": prefixes[1:]}
+            so_far[stage] = prefixes[-1].as_py()
+        for name in (*TRACED_STATUSES, "ends_batch"):
+            batch = batch.append_column(name, added[name])
+        yield batch
 
 
 def _segment_starts(composed: Saved) -> dict[str, str]:

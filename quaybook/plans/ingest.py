@@ -39,13 +39,15 @@ def ingest(
     return IngestRun(bronze, run_silver(lake, datasets))
 
 
-def ingest_folder(lake: Lake, landing_folder: str, datasets: Sequence[Dataset] = (EVENTS,)) -> IngestRun:
-    """Ingest the files delivered to a landing folder.
+def ingest_folder(
+    lake: Lake, landing_folder: str, datasets: Sequence[Dataset] = (EVENTS,), since: datetime | None = None
+) -> IngestRun:
+    """Ingest the files delivered to a landing folder, or only those modified `since` a time.
 
     They stay there, and a later run knows them by content. Seeing a failed one again is thus no reason to retry it.
     """
     with scratch_scope(lake.spark):
-        return ingest(lake, read_landing(lake.spark, landing_folder), datasets, requeue=False)
+        return ingest(lake, read_landing(lake.spark, landing_folder, since), datasets, requeue=False)
 
 
 def run_together(lake: Lake, runs: Mapping[str, Callable[[Lake], Result]]) -> dict[str, Result]:

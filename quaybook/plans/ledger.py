@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,6 +19,8 @@ from quaybook.schemas import PENDING, PROCESSING, STAGES
 from quaybook.storage.scratch import Saved
 from quaybook.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 # Picks jobs from the ledger's current rows. It is called again if another run commits in the meantime.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -98,6 +101,7 @@ class Ledger:
             lambda jobs: move(select(jobs).where(guard(stage, START)), stage, START, at=F.lit(now)),
             notes={self._note(stage): now.isoformat()},
         )
+        log.info("%s claimed %d jobs for %s", self._worker, started.count, stage)
         return Claim(stage, now, started)
 
     def settle(self, claim: Claim, judge: Selection) -> DataFrame:

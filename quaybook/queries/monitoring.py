@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaybook.operators.hash_filter import build_filter, probe_filter
 from quaybook.operators.payloads import deliveries, receipts
+from quaybook.plans.inspection import PATIENCE
 from quaybook.plans.lake import Lake
 from quaybook.reports import estimates, fetches, forecasts, ledger
 from quaybook.sources.tables import read_table, read_tables
@@ -28,7 +29,7 @@ def stuck_jobs(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = datetime(2026, 6, 1, tzinfo=UTC),
-    patience: timedelta = timedelta(hours=1),
+    patience: timedelta = PATIENCE,
 ) -> DataFrame:
     """The stages that had been processing for too long when the ledger was taken, and need a reset."""
     return ledger.stuck_stages(*read_tables(spark, data_dir, "job_ledger", "raw_objects"), as_of, patience)

@@ -11,6 +11,7 @@ the listing too, folder by folder, through Arrow's file systems (local, HDFS, S3
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -41,10 +42,15 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem,
     return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered files as responses. They are packed into scratch, so each is opened only once."""
+def read_landing(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """The delivered files as responses. They are packed into scratch, so each is opened only once.
+
+    With `since`, files that were last modified before that time are not opened at all.
+    """
     fs, root = open_folder(spark, folder)
     listed, file_count = _list_files(spark, fs, root)
+    if since is not None:
+        listed = listed.where(F.timestamp_micros("modified_micros") >= F.lit(since))
     pieces = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
     tasks = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
     delivered = listed.where(F.size(pieces) >= 3).repartition(tasks, "path")

@@ -15,7 +15,7 @@ from quaybook.functions.naming import content_type
 from quaybook.operators.keyed import last_per_key
 from quaybook.operators.stored import attach_objects
 from quaybook.schemas import LONG, RAW_OBJECT, record
-from quaybook.storage.scratch import Saved
+from quaybook.storage.scratch import Saved, materialize
 from quaybook.storage.table import Table
 
 STORED_OBJECT = record(RAW_OBJECT, generation=LONG)
@@ -44,8 +44,15 @@ class RawStore:
         return self.table.read().select("file_path")
 
     def objects(self) -> DataFrame:
-        """Every stored path with its current object."""
-        return _current(self.table.read())
+        """Every stored path with its current object.
+
+        Few paths were stored more than once. They are found first, so that no content is shuffled to choose.
+        """
+        stored = self.table.read()
+        generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max("generation").alias("latest"))
+        rewritten = materialize(generations.where("copies > 1"))
+        current = stored.join(rewritten, "file_path", "left").where("latest IS NULL OR generation = latest")
+        return current.select(*RAW_OBJECT.names)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The distinct rows of `wanted`, each with the object at its `file_path`. Unstored paths are left out."""

@@ -107,10 +107,11 @@ class Table:
         if not snapshot.patches or len(folders) == 1:
             return self._scan(folders, self.schema)
         # Filters pass through an anti-join to the scan, and only keys and versions are read for its other side.
-        rows, newer = (self._scan(names, record(self.schema, _version=LONG)) for names in (folders, snapshot.patches))
-        same_key = [rows[quoted(name)] == newer[quoted(name)] for name in self.key]
-        overridden = [*same_key, F.zeroifnull(rows["_version"]) < newer["_version"]]
-        return rows.join(newer, overridden, "left_anti").drop("_version")
+        versioned = record(self.schema, _version=LONG)
+        older, newer = self._scan(folders[:-1], versioned), self._scan(snapshot.patches, versioned)
+        same_key = [older[quoted(name)] == newer[quoted(name)] for name in self.key]
+        overridden = [*same_key, F.zeroifnull(older["_version"]) < newer["_version"]]
+        return older.join(newer, overridden, "left_anti").drop("_version").union(self._scan(folders[-1:], self.schema))
 
     def read_unmerged(self) -> DataFrame:
         """The current rows, and some that they override. Cheaper than `read` for columns that never change."""

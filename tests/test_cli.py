@@ -1,22 +1,25 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
 
 from quaybook import cli
+from quaybook.plans.inspection import REPORTS
+from quaybook.queries import __main__ as ready_made
 from tests.building import add_rows, page, response
-from tests.comparing import values
+from tests.comparing import data_dir, values
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command on the test's lake and session, and give its whole result."""
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    outputs = (str(tmp_path / f"output-{number}") for number in count())
+    numbers = count()
 
     def command(*arguments):
-        output = next(outputs)
+        output = str(tmp_path / f"output-{next(numbers)}")
         cli.main(["--output", output, str(tmp_path / "lake"), *arguments])
         return spark.read.parquet(output)
 
@@ -46,6 +49,23 @@ def test_following_responses_lands_and_processes_them(run, tmp_path):
     assert run("silver", "events", "venues").isEmpty()
 
 
+def test_every_report_runs_on_a_lake(run, tmp_path):
+    responses = add_rows(tmp_path, "api_responses", [response(1, page("a")), response(2, page("a:x"))])
+    run("ingest", "--responses", responses)
+    with ThreadPoolExecutor() as pool:
+        reports = dict(zip(REPORTS, pool.map(lambda name: run("report", name), REPORTS), strict=True))
+    assert values(reports["store-check"], "finding") == ["ok", "ok"]
+    assert values(reports["silver-check"], "finding") == ["equal"]
+    assert values(reports["history"], "version_no", "event_name") == [(1, None), (2, "x")]
+    assert values(run("export"), "folder", "event_rows") == [("hall/events/clean", 2)]
+
+
+def test_a_ready_made_job_runs_by_its_name(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ready_made, "build_session", lambda master: spark)
+    ready_made.main(["--rows", "1", "pending_work", data_dir("sf0.001")])
+    assert "ingestion_id" in capsys.readouterr().out
+
+
 def test_files_can_be_written_to_a_new_keyed_table(run, tmp_path):
     (tmp_path / "first.csv").write_text("id,name,seats\n1,a,10\n2,b,20\n")
     (tmp_path / "second.csv").write_text("id,name\n2,c\n")

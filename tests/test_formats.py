@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from datetime import date, time
 from io import BytesIO, StringIO
 
@@ -15,8 +16,9 @@ from quaybook.plans.housekeeping import create_export_tables
 from quaybook.queries import files
 from quaybook.schemas import LEDGER, PARQUET_EXPORT, RAW_OBJECT
 from quaybook.sources.formats import file_shapes, load_files
+from quaybook.sources.landing import read_landing
 from quaybook.sources.parquet_files import parse_parquet
-from tests.building import NOON, files_of, frame, job, parquet_bytes, stored
+from tests.building import NOON, at, files_of, frame, job, parquet_bytes, stored
 from tests.comparing import data_dir, dicts, run_sql, values
 
 SEATS = parquet_bytes(pa.table({"seats": [3, None], "event_id": ["a", "a"], "further": [1.5, 2.5]}))
@@ -127,6 +129,15 @@ def test_files_at_a_path_are_read_by_their_type(spark, tmp_path):
         load_files(spark, str(tmp_path), "xml")
 
 
+def test_landing_files_from_before_a_time_are_skipped(spark, tmp_path):
+    (tmp_path / "hall/events").mkdir(parents=True)
+    for name, modified_at in {"old.json": at(-1), "new.csv": at(0)}.items():
+        (tmp_path / "hall/events" / name).write_bytes(b"")
+        os.utime(tmp_path / "hall/events" / name, (modified_at.timestamp(),) * 2)
+    delivered = read_landing(spark, str(tmp_path), since=at(0))
+    assert values(delivered, "source_system", "file_type", "fetched_at", "body") == [("hall", "csv", at(0), b"")]
+
+
 def test_tables_are_derived_from_parquet_schemas_and_created_if_absent(spark, lake):
     typed = pa.table({"event_id": ["a"], "day": [date(2026, 1, 1)], "doors": [time(19)], "at": [NOON], "open": [True]})
     contents = {

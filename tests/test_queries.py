@@ -108,7 +108,7 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_tables")
-    write_odd_tables(folder, seed=2)
+    write_odd_tables(folder, seed=4)
     return str(folder)
 
 
