@@ -25,11 +25,11 @@ from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
 from quaybook.plans.writer import KeyViolation, write
 from quaybook.reports.ledger import status_summary
 from quaybook.reports.store import clean_folders, listing
+from quaybook.runtime.scratch import scratch_scope
 from quaybook.schemas import FEED, RESPONSE
 from quaybook.session import build_session
 from quaybook.sources.formats import READER_OPTIONS, load_files
 from quaybook.sources.web_feeds import fetch_feeds, http_get
-from quaybook.storage.scratch import scratch_scope
 from quaybook.storage.table import Table
 from quaybook.streaming.ingest import start_landing
 

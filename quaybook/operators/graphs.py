@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.in_tasks import Batches, ship_with_tasks
 from quaybook.operators.joins import join_lookup
-from quaybook.storage.scratch import materialize, save
+from quaybook.runtime.in_tasks import Batches, ship_with_tasks
+from quaybook.runtime.scratch import materialize, save
 
 ship_with_tasks(__name__)
 

@@ -13,6 +13,8 @@ ROWS_PER_SLICE = 250_000
 # Only this many keys are salted, which bounds the broadcast. Any other key holds under 1/10,000 of the
 # rows, and is joined in the ordinary way.
 MAX_SALTED_KEYS = 10_000
+# A sieve has at most this many 64-bit words, so it can always be broadcast.
+SIEVE_WORDS = 2**19
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,6 +35,19 @@ def narrowed_to(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataF
     return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
 
 
+def sieved_by(batch: DataFrame, table: DataFrame, value: Column) -> DataFrame:
+    """The table without most rows whose `value` the batch lacks, so that a join that follows moves fewer.
+
+    The batch's values set bits in a Bloom filter of fixed size. Beyond some millions of values it lets
+    ever more rows through, but it never holds back a match.
+    """
+    word = F.pmod(F.xxhash64(value), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), 64))
+    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, *, salt_by: Sequence[str]
 ) -> DataFrame:

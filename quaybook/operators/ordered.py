@@ -13,9 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaybook.storage.scratch import save
+from quaybook.operators.joins import fits_broadcast
+from quaybook.runtime.scratch import save
 
 SEGMENT = "_segment"
+# With no more rows than this in all, no key is too large for one task.
+MAX_ROWS_UNCUT = 100_000
 
 
 def into_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -38,9 +41,11 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
-        saved = save(into_segments(rows, [*key, *order]), last_segment=F.max(SEGMENT))
-        if not saved.metrics["last_segment"]:
-            return cls(saved.rows, key, order, None)
+        if fits_broadcast(rows):
+            return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
+        saved = save(into_segments(rows, [*key, *order]))
+        if saved.count <= MAX_ROWS_UNCUT:
+            return cls(saved.rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
         last_keys = saved.rows.groupBy(SEGMENT).agg(F.max(F.struct(*key)).alias("last")).select("last.*")
         return cls(saved.rows, key, order, saved.rows.join(F.broadcast(last_keys), list(key), "left_semi"))
 

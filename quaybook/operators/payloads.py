@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions import naming
 from quaybook.functions.times import utc_day
-from quaybook.operators.joins import fits_broadcast, join_lookup, narrowed_to
+from quaybook.operators.joins import fits_broadcast, join_lookup, narrowed_to, sieved_by
 from quaybook.operators.keyed import absent_from, first_per_key
 from quaybook.operators.transitions import rewind
 from quaybook.schemas import FETCH_ORDER, STAGES
@@ -76,4 +76,6 @@ def with_bodies(wanted: DataFrame, responses: DataFrame) -> DataFrame:
     wanted_ids = wanted.select("fetch_id")
     if fits_broadcast(wanted_ids):
         bodies = bodies.join(F.broadcast(wanted_ids), "fetch_id", "left_semi")
+    else:
+        bodies = sieved_by(wanted_ids, bodies, F.col("fetch_id"))
     return bodies.dropDuplicates(["fetch_id"]).join(wanted, "fetch_id")

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.times import rounded_seconds
 from quaybook.functions.values import mapped
-from quaybook.operators.in_tasks import Batches, ship_with_tasks
 from quaybook.operators.joins import narrowed_to
 from quaybook.operators.keyed import last_per_key
 from quaybook.operators.ordered import SEGMENT, into_segments
 from quaybook.operators.transitions import COMPLETE, FAIL, RESET, RETRY, START, TRANSITIONS
+from quaybook.runtime.in_tasks import Batches, ship_with_tasks
+from quaybook.runtime.scratch import Saved, save
 from quaybook.schemas import BOOLEAN, CALL_ORDER, PENDING, STAGES, STATUSES, STRING, record
-from quaybook.storage.scratch import Saved, save
 
 ship_with_tasks(__name__)
 

@@ -20,8 +20,8 @@ from quaybook.operators.payloads import first_receipts, new_jobs, receipts, with
 from quaybook.operators.transitions import RETRY, move
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Claim, Selection
+from quaybook.runtime.scratch import Saved, materialize, scratch_scope
 from quaybook.schemas import BRONZE, SILVER
-from quaybook.storage.scratch import Saved, materialize, scratch_scope
 
 NO_BYTES = "neither a response nor the store has the bytes of this file"
 

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from quaybook.functions.naming import folder_name, folder_text
 from quaybook.operators.jobs import LANDED, PROCESSED, of_endpoint
 from quaybook.operators.keyed import absent_from
-from quaybook.operators.stored import attach_objects, stored_events, stored_files
 from quaybook.plans.lake import Lake
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import BOOLEAN, DATE, RAW_OBJECT, STRING, TIMESTAMP, record
 from quaybook.sources.parquet_files import describe_parquet
+from quaybook.sources.stored import attach_objects, stored_events, stored_files
 from quaybook.storage.clean_zone import CleanZone
-from quaybook.storage.scratch import materialize
 
 BRONZE_FILE = record(record(ingestion_id=STRING), RAW_OBJECT, source_system=STRING, endpoint=STRING)
 BRONZE_FOLDERS = ("source_system", "endpoint")

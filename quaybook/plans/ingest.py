@@ -14,8 +14,8 @@ from quaybook.plans.bronze import BronzeRun, run_bronze
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import run_silver
+from quaybook.runtime.scratch import scratch_scope
 from quaybook.sources.landing import read_landing
-from quaybook.storage.scratch import scratch_scope
 
 Result = TypeVar("Result")
 

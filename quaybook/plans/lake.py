@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from quaybook.functions.times import utc_now
 from quaybook.plans.ledger import Ledger
+from quaybook.runtime.scratch import Saved, new_folder, save
 from quaybook.schemas import LEDGER
 from quaybook.sources.tables import table_path
 from quaybook.storage.raw_store import STORED_OBJECT, RawStore
-from quaybook.storage.scratch import Saved, new_folder, save
 from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)

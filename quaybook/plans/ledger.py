@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quaybook.operators.payloads import new_jobs
 from quaybook.operators.replay import replayed_jobs
 from quaybook.operators.transitions import COMPLETE, FAIL, RETRY, START, apply_first_calls, guard, move, rewind
+from quaybook.runtime.scratch import Saved
 from quaybook.schemas import PENDING, PROCESSING, STAGES
-from quaybook.storage.scratch import Saved
 from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)

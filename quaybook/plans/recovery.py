@@ -15,8 +15,8 @@ from quaybook.plans.datasets import DATASETS, EVENTS, Dataset, jobs_of
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Selection
 from quaybook.plans.silver import run_silver
+from quaybook.runtime.scratch import materialize, scratch_scope
 from quaybook.schemas import PENDING, SILVER, STAGES
-from quaybook.storage.scratch import materialize, scratch_scope
 
 
 class RetryRefused(ValueError):

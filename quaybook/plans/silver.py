@@ -19,9 +19,9 @@ from quaybook.operators.keyed import last_per_key
 from quaybook.operators.transitions import FAIL, START, move
 from quaybook.plans.datasets import EVENTS, Dataset, jobs_of
 from quaybook.plans.lake import Lake
+from quaybook.runtime.scratch import materialize, no_rows, scratch_scope
 from quaybook.schemas import JOB_ORDER, LEDGER, LONG, RECORD_ORDER, SILVER, STRING, record
 from quaybook.sources.json_pages import parse_page_ids
-from quaybook.storage.scratch import materialize, no_rows, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -24,8 +24,8 @@ from quaybook.operators.loads import (
     surviving_loads,
 )
 from quaybook.plans.lake import Lake
+from quaybook.runtime.scratch import materialize, save, scratch_scope
 from quaybook.schemas import EVENT, LOAD_ORDER, LONG, STAGE_LOAD, record
-from quaybook.storage.scratch import materialize, save, scratch_scope
 from quaybook.storage.table import Table
 
 LOADED_EVENT = record(record(load_id=LONG), EVENT)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.operators.jobs import LANDED, of_endpoint
-from quaybook.operators.stored import stored_events
 from quaybook.plans.lake import Lake
 from quaybook.reports import loaded_pages, provenance, silver
 from quaybook.schemas import EVENT_COLUMNS
+from quaybook.sources.stored import stored_events
 from quaybook.sources.tables import read_table, read_tables
 
 

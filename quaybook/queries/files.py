@@ -11,12 +11,12 @@ from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, WORK_ITEM, of_endp
 from quaybook.plans import housekeeping
 from quaybook.plans.lake import Lake
 from quaybook.reports import store
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import PARQUET_EXPORT
 from quaybook.sources.csv_files import cells, header_names, parse_csv
 from quaybook.sources.formats import file_shapes
 from quaybook.sources.parquet_files import parse_parquet
 from quaybook.sources.tables import read_table, read_tables
-from quaybook.storage.scratch import materialize
 
 
 def _files_ending(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:

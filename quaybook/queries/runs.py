@@ -16,8 +16,8 @@ from quaybook.plans.datasets import ATTRACTIONS, CSV_EXPORTS, DATASETS, EVENTS,
 from quaybook.plans.ingest import ingest, run_together
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
+from quaybook.runtime.scratch import materialize
 from quaybook.sources.tables import read_table
-from quaybook.storage.scratch import materialize
 
 
 def _installation(spark: SparkSession, data_dir: str) -> Lake:

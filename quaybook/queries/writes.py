@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from quaybook.operators.loads import APPEND, REPLACE, UPSERT, check_loads, upsert_changes
 from quaybook.plans.lake import Lake
 from quaybook.plans.writer import LOADED_EVENT, apply_queue, upsert_loads, write
+from quaybook.runtime.scratch import no_rows
 from quaybook.schemas import EVENT, STAGING_ORDER, STRING, record
 from quaybook.sources.tables import read_table, read_tables
-from quaybook.storage.scratch import no_rows
 
 SCHEDULE_COLUMNS = ("event_id", "local_date", "local_time", "event_datetime", "status_code")
 

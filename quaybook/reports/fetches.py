@@ -9,9 +9,9 @@ from quaybook.functions.naming import content_hash
 from quaybook.operators.joins import join_lookup
 from quaybook.operators.ordered import Timelines
 from quaybook.operators.payloads import receipts
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import FETCH_ORDER
 from quaybook.sources.json_text import canonical_digests
-from quaybook.storage.scratch import materialize
 
 
 def duplicate_shares(responses: DataFrame, jobs: DataFrame) -> DataFrame:

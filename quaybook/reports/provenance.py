@@ -11,10 +11,10 @@ from quaybook.operators.jobs import FAILED_SILVER, LANDED, PROCESSED, of_endpoin
 from quaybook.operators.joins import join_lookup
 from quaybook.operators.keyed import last_per_key
 from quaybook.operators.ordered import Timelines
-from quaybook.operators.stored import stored_events, stored_files, stored_ids
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import COMPLETED, EVENT_COLUMNS, FAILED, JOB_ORDER, PENDING, RECORD_ORDER
 from quaybook.sources.json_pages import parse_page_ids
-from quaybook.storage.scratch import materialize
+from quaybook.sources.stored import stored_events, stored_files, stored_ids
 
 VALUE_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "event_id")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.naming import LAYERS, byte_count, content_hash
 from quaybook.operators.jobs import LANDED
-from quaybook.operators.stored import stored_files
 from quaybook.sources.json_text import json_paths
+from quaybook.sources.stored import stored_files
 
 PATH_PIECES = ("source_system", "endpoint", "layer", "file_name")
 

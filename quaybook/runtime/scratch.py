@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaybook.storage.filesystem import FileSystem
+from quaybook.runtime.filesystem import FileSystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
-from quaybook.operators.stored import stored_files
 from quaybook.schemas import STRING
 from quaybook.sources.csv_files import parse_csv
 from quaybook.sources.json_pages import parse_json
 from quaybook.sources.parquet_files import describe_parquet
+from quaybook.sources.stored import stored_files
 
 # A JSON file is one document. A CSV file has a header, RFC 4180 quoting and only text.
 READER_OPTIONS = {

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quaybook.operators.columns import unnest
-from quaybook.operators.in_tasks import map_content, ship_with_tasks
+from quaybook.runtime.in_tasks import map_content, ship_with_tasks
 from quaybook.schemas import LONG, STRING, record
 
 ship_with_tasks(__name__)

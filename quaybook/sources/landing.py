@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.naming import folder_text
-from quaybook.operators.in_tasks import Batches, ship_with_tasks
-from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import materialize, save
+from quaybook.runtime.filesystem import FileSystem
+from quaybook.runtime.in_tasks import Batches, ship_with_tasks
+from quaybook.runtime.scratch import materialize, save
 
 ship_with_tasks(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from quaybook.operators.columns import unnest
-from quaybook.operators.in_tasks import Batches, map_content, ship_with_tasks
+from quaybook.runtime.in_tasks import Batches, map_content, ship_with_tasks
 from quaybook.schemas import LONG, STRING, record
 
 ship_with_tasks(__name__)

@@ -7,31 +7,30 @@ from pyspark.sql import functions as F
 
 from quaybook.operators.columns import select_named
 from quaybook.operators.events import flatten_entities, flatten_events, list_items
-from quaybook.operators.joins import fits_broadcast
+from quaybook.operators.joins import fits_broadcast, sieved_by
 from quaybook.schemas import LISTED_ENTITY, LISTED_EVENT
 from quaybook.sources.json_pages import parse_page_ids, parse_pages
 
-# Any set of shelves is at most this many integers, so it can always be broadcast.
-SHELVES = 2**20
-
 
 def attach_objects(wanted: DataFrame, objects: DataFrame) -> DataFrame:
     """The inner join on `file_path`, partitioned by it, moving as little content as it can.
 
     While `wanted` fits a broadcast, only its own files move, to be parsed on all cores rather than the few
-    that read them. Beyond that, the objects on the shelves of wanted paths are shuffled.
+    that read them. Beyond that, the objects are sieved before they are shuffled: by their paths, and by their
+    shelves, which stay few when the paths run into billions.
     """
     if fits_broadcast(wanted):
         cores = objects.sparkSession.sparkContext.defaultParallelism
         return objects.join(F.broadcast(wanted), "file_path").repartition(cores, "file_path")
-    shelves = wanted.select(_shelf().alias("shelf")).distinct()
-    return objects.join(F.broadcast(shelves), _shelf() == F.col("shelf"), "left_semi").join(wanted, "file_path")
+    for value in (_shelf(), F.col("file_path")):
+        objects = sieved_by(wanted, objects, value)
+    return objects.join(wanted, "file_path")
 
 
 def _shelf() -> Column:
-    """A number for a path's source, endpoint and day, which is all that stands before its last underscore."""
+    """A path's source, endpoint and day, which is all that stands before its last underscore."""
     name_length = F.length(F.substring_index("file_path", "_", -1))
-    return F.pmod(F.hash(F.left("file_path", F.length("file_path") - name_length)), SHELVES)
+    return F.left("file_path", F.length("file_path") - name_length)
 
 
 def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:

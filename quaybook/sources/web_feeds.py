@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quaybook.functions.times import utc_now
-from quaybook.operators.in_tasks import Batches, ship_with_tasks
+from quaybook.runtime.in_tasks import Batches, ship_with_tasks
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import RESPONSE, STRING, record
 from quaybook.sources.json_text import canonical_json
-from quaybook.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.functions.naming import CLEAN, folder_name, folder_text, layer_folder
+from quaybook.runtime.filesystem import FileSystem
+from quaybook.runtime.scratch import no_rows, save
 from quaybook.schemas import STRING, record
 from quaybook.storage.commits import CommitLog
-from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import no_rows, save
 
 
 class CleanZone:

@@ -6,7 +6,7 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from quaybook.storage.filesystem import FileSystem
+from quaybook.runtime.filesystem import FileSystem
 
 Manifest = dict[str, Any]
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.naming import content_type
 from quaybook.operators.keyed import last_per_key
-from quaybook.operators.stored import attach_objects
+from quaybook.runtime.scratch import Saved, materialize
 from quaybook.schemas import LONG, RAW_OBJECT, record
-from quaybook.storage.scratch import Saved, materialize
+from quaybook.sources.stored import attach_objects
 from quaybook.storage.table import Table
 
 STORED_OBJECT = record(RAW_OBJECT, generation=LONG)

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 from quaybook.functions.values import quoted
 from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import overlay
+from quaybook.runtime.filesystem import FileSystem
+from quaybook.runtime.scratch import Saved, no_rows, save
 from quaybook.schemas import LONG, record
 from quaybook.storage.commits import CommitLog
-from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import Saved, no_rows, save
 
 # Up to this size an upsert rewrites the table. Beyond it, only the changed rows are written.
 REWRITE_BYTES = 64 * 2**20

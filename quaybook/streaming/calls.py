@@ -19,8 +19,8 @@ from quaybook.operators.ordered import Timelines
 from quaybook.operators.replay import TRACED_STATUSES, trace_calls
 from quaybook.operators.transitions import COMPLETE, FAIL, START
 from quaybook.plans.lake import Lake
+from quaybook.runtime.scratch import materialize, save
 from quaybook.schemas import CALL_ORDER, COMPLETED, FAILED, LONG, STAGES, STRING, TIMESTAMP, record
-from quaybook.storage.scratch import materialize, save
 from quaybook.storage.table import Table
 from quaybook.streaming.runner import start_stream
 

@@ -16,8 +16,8 @@ from quaybook.plans.bronze import Delivery, land_again, land_new
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import refusal_message, run_silver
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import EVENT, FETCH_ORDER, INT, LONG, STAGING_ORDER, STRING, TIMESTAMP, record
-from quaybook.storage.scratch import materialize
 from quaybook.storage.table import Table
 from quaybook.streaming.runner import start_stream
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.plans.lake import Lake
-from quaybook.storage.scratch import scratch_scope
+from quaybook.runtime.scratch import scratch_scope
 
 
 def start_stream(

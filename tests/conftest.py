@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from quaybook.operators import joins
+from quaybook.operators import joins, ordered
 from quaybook.plans.lake import Lake
 from quaybook.session import build_session
 from quaybook.storage import raw_store, table
@@ -38,6 +38,7 @@ def lake(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths meant for large data: shuffled and salted joins, segments, patches, packs."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(ordered, "MAX_ROWS_UNCUT", 0)
     monkeypatch.setattr(table, "REWRITE_BYTES", 0)
     monkeypatch.setattr(raw_store, "SCAN_WHOLE_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

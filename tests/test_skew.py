@@ -44,6 +44,14 @@ def test_a_lookup_of_a_small_known_size_is_broadcast(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(2**19, 1010), (2, 100_000)])
+def test_a_sieve_never_holds_back_a_match(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    passed = values(joins.sieved_by(spark.range(1000), spark.range(100_000), F.col("id")))
+    assert passed[:1000] == list(range(1000))
+    assert len(passed) <= most_passing
+
+
 def test_segmented_timelines_equal_plain_windows(skewed, as_if_large):
     # A long stretch without values makes the previous one come from several segments back.
     rows = skewed.withColumn("value", F.when(~F.col("number").between(20, 200), F.col("value")))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from quaybook.plans.housekeeping import export_clean_events, pack_raw_files
 from quaybook.reports.store import listing
+from quaybook.runtime.filesystem import FileSystem
+from quaybook.runtime.scratch import save, scratch_scope, shared_folder
 from quaybook.schemas import INT, LEDGER, RAW_OBJECT, STRING, record
 from quaybook.storage import table as tables
 from quaybook.storage.commits import CommitLog
-from quaybook.storage.filesystem import FileSystem
-from quaybook.storage.scratch import save, scratch_scope, shared_folder
 from tests.building import NOON, frame, job, page, stored
 from tests.comparing import values
 
