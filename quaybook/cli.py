@@ -29,6 +29,7 @@ from quaybook.runtime.scratch import scratch_scope
 from quaybook.schemas import FEED, RESPONSE
 from quaybook.session import build_session
 from quaybook.sources.formats import READER_OPTIONS, load_files
+from quaybook.sources.landing import stream_landing
 from quaybook.sources.web_feeds import fetch_feeds, http_get
 from quaybook.storage.table import Table
 from quaybook.streaming.ingest import start_landing
@@ -74,20 +75,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    ingesting = command("ingest", _ingest)
-    origin = ingesting.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--responses", help="a Parquet table of fetched responses")
-    origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
-    origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
+    ingesting, following = command("ingest", _ingest), command("follow", _follow)
+    for landing in (ingesting, following):
+        origin = landing.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--responses", help="a Parquet table of fetched responses")
+        origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
+        if landing is ingesting:
+            origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
+        landing.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], dest="endpoints")
     ingesting.add_argument("--since", type=datetime.fromisoformat, help="skip landing files modified before this time")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
-
-    command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
-    following = command("follow", _follow)
-    following.add_argument("responses", help="a folder into which Parquet files of responses arrive")
     following.add_argument("--every", help="such as '1 minute'; without it, stop on catching up")
-    for landing in (ingesting, following):
-        landing.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], dest="endpoints")
+    command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
 
     command("silver", _silver).add_argument("endpoints", nargs="+", choices=DATASETS)
     command("rebuild", _rebuild).add_argument("endpoints", nargs="+", choices=DATASETS)
@@ -143,8 +142,11 @@ def _backfill(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _follow(lake: Lake, options: Namespace) -> DataFrame:
-    """Ingest responses as they arrive."""
-    arriving = lake.spark.readStream.schema(RESPONSE).parquet(options.responses)
+    """Ingest responses or files as they arrive."""
+    if options.landing:
+        arriving = stream_landing(lake.spark, options.landing)
+    else:
+        arriving = lake.spark.readStream.schema(RESPONSE).parquet(options.responses)
     start_landing(lake, arriving, options.every, _datasets(options)).awaitTermination()
     return _status(lake, options)
 

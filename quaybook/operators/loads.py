@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.values import differing_fields
-from quaybook.operators.joins import join_lookup
+from quaybook.operators.joins import join_lookup, narrowed_to
 from quaybook.operators.keyed import last_per_key
 from quaybook.schemas import EVENT_COLUMNS, LOAD_ORDER, STAGING_ORDER
 
@@ -21,22 +21,29 @@ def check_loads(loads: DataFrame, staged: DataFrame, key: str = "event_id") -> D
     The verdict is the first that applies of `unknown_load`, `bad_mode`, `null_key`, `repeated_key` (which
     an append tolerates) and `ok`. A row that was staged twice counts once.
     """
-    per_key = staged.groupBy("load_id", key).agg(F.count_distinct("row_id").alias("key_rows"))
-    counts = per_key.groupBy("load_id").agg(
-        F.sum("key_rows").alias("staged_rows"),
-        F.sum(F.when(F.isnull(key), F.col("key_rows"))).alias("null_keys"),
-        F.count(key).alias("distinct_keys"),
-        F.count_if(F.isnotnull(key) & (F.col("key_rows") > 1)).alias("repeated_keys"),
+    # The verdict does not rest on the distinct count, so callers that select only the verdict are spared its shuffle.
+    per_key = staged.groupBy("load_id", key).agg(
+        F.count_distinct("row_id").alias("key_rows"), (F.min("row_id") < F.max("row_id")).alias("repeats")
+    )
+    counts = {
+        "staged_rows": F.sum("key_rows"),
+        "null_keys": F.sum(F.when(F.isnull(key), F.col("key_rows"))),
+        "distinct_keys": F.count(key),
+        "repeated_keys": F.count_if(F.isnotnull(key) & F.col("repeats")),
+    }
+    per_load = per_key.groupBy("load_id").agg(
+        F.bool_or(F.isnull(key)).alias("has_null_key"), *(count.alias(name) for name, count in counts.items())
     )
     mode = F.col("write_mode")
     verdict = (
         F.when(F.isnull("submitted_at"), "unknown_load")
         .when(mode.isNull() | ~mode.isin(*WRITE_MODES), "bad_mode")
-        .when(F.col("null_keys") > 0, "null_key")
+        .when(F.col("has_null_key"), "null_key")
         .when((F.col("repeated_keys") > 0) & (mode != APPEND), "repeated_key")
         .otherwise("ok")
     )
-    return loads.join(counts, "load_id", "full").fillna(0, counts.columns[1:]).withColumn("verdict", verdict)
+    checked = loads.join(per_load, "load_id", "full").fillna(0, list(counts))
+    return checked.withColumn("verdict", verdict).drop("has_null_key")
 
 
 def rows_of(loads: DataFrame, staged: DataFrame) -> DataFrame:
@@ -58,17 +65,19 @@ def net_rows(load_rows: DataFrame, columns: Sequence[str], key: str = "event_id"
     That is the row of the last load that `overwrites`, an upsert or a replace, and if there is none, the
     first row that was appended. So a queue of any length takes one aggregation.
     """
-    row = F.struct(*(name for name in columns if name != key))
-    order = F.struct(*LOAD_ORDER, *STAGING_ORDER)
-    appends = F.col("write_mode") == APPEND
-    return (
-        load_rows.groupBy("target_table", key)
-        .agg(
-            F.bool_or(~appends).alias("overwrites"),
-            F.coalesce(F.max_by(row, F.when(~appends, order)), F.min_by(row, order)).alias("winner"),
-        )
-        .select("target_table", "overwrites", key, "winner.*")
-    )
+    overwrites = F.col("write_mode") != APPEND
+    places = (F.unix_micros("submitted_at"), F.col("load_id"), F.unix_micros("staged_at"), F.col("row_id"))
+    # Inverting the bits reverses the order, so that among appended rows the first one ranks highest.
+    rank = F.struct(overwrites, *(F.when(overwrites, place).otherwise(F.bitwise_not(place)) for place in places))
+    row = F.struct(overwrites.alias("overwrites"), *(name for name in columns if name != key))
+    winners = load_rows.groupBy("target_table", key).agg(F.max_by(row, rank).alias("winner"))
+    return winners.select("target_table", key, "winner.*")
+
+
+def effective_rows(target: DataFrame, net: DataFrame, key: str = "event_id") -> DataFrame:
+    """The net rows that change a target: all but those appended to a key that it holds already."""
+    held = narrowed_to(net, target.select(key), [key]).toDF("held_key")
+    return net.join(held, (F.col(key) == F.col("held_key")) & ~F.col("overwrites"), "left_anti")
 
 
 def upsert_changes(target: DataFrame, staged: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The bronze stage: register each distinct file once, and store its bytes unchanged.
 
 The order is always claim, store, settle. A job therefore exists before its bytes do, and is completed
-only once the store shows them.
+only once they are stored.
 """
 
 from __future__ import annotations
@@ -98,15 +98,17 @@ def requeue_refetched(lake: Lake, fetched: DataFrame) -> Saved:
 
 def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Store what `files` finds for the claimed jobs, and settle each job by whether the store then has its path."""
+    wanted = claim.jobs.select("fetch_id", "file_path", "file_type", "content_hash")
     try:
-        if claim.size:
-            lake.store.put(files(claim.jobs.select("fetch_id", "file_path", "file_type", "content_hash")), lake.clock())
+        written = lake.store.put(files(wanted), lake.clock()).count if claim.size else 0
     except Exception as error:
         message = f"the raw store could not be written: {error}".splitlines()[0]
         lake.ledger.settle(claim, lambda jobs: jobs.withColumn("problem", F.lit(message)))
         raise
 
     def verify(jobs: DataFrame) -> DataFrame:
+        if written == claim.size:
+            return jobs.withColumn("problem", F.lit(None).cast("string"))
         stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(), ["file_path"]))
         return jobs.withColumn("problem", F.when(stored, None).otherwise(NO_BYTES))
 

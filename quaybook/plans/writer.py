@@ -19,6 +19,7 @@ from quaybook.operators.loads import (
     UPSERT,
     WRITE_MODES,
     check_loads,
+    effective_rows,
     net_rows,
     rows_of,
     surviving_loads,
@@ -99,8 +100,7 @@ def apply_queue(
             if plan.replaced:
                 target.replace(rows)
             else:
-                appended, overwriting = rows.where("NOT overwrites"), rows.where("overwrites")
-                target.upsert(lambda current: absent_from(current, appended, [key]).unionByName(overwriting))
+                target.upsert(lambda current: effective_rows(current, rows, key))
             return target
 
         # One row per target table is collected.
@@ -132,6 +132,6 @@ def _store(target: Table, rows: DataFrame, mode: str) -> None:
 
 def _accept(lake: Lake, checks: DataFrame) -> DataFrame:
     """Report the refused loads with their verdicts, and give the others."""
-    checks = materialize(checks)
+    checks = materialize(checks.select(*STAGE_LOAD.names, "verdict"))
     lake.report("refused_loads", checks.where("verdict <> 'ok'"))
-    return checks.where("verdict = 'ok'").select(*STAGE_LOAD.names)
+    return checks.where("verdict = 'ok'").drop("verdict")

@@ -6,11 +6,11 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from quaybook.functions.json_values import parse_document
 from quaybook.operators.columns import with_columns_once
-from quaybook.schemas import LISTED_ID, record
+from quaybook.schemas import LISTED_ID, STRING, record
 
 
 def parse_json(files: DataFrame, schema: DataType) -> DataFrame:
@@ -27,13 +27,18 @@ def parse_pages(files: DataFrame, endpoint: str, item_schema: StructType) -> Dat
     return _parse_lists(files, endpoint, item_schema).withColumn("items", F.when(F.isnull("reason"), F.col("items")))
 
 
-def parse_page_ids(files: DataFrame, endpoint: str) -> DataFrame:
-    """Like `parse_pages`, but with only the elements' `ids`, also those that a bad page does list."""
+def parse_page_ids(files: DataFrame, endpoint: str | Column) -> DataFrame:
+    """Like `parse_pages`, but with only the elements' `ids`, also those that a bad page does list.
+
+    For pages of several endpoints, `endpoint` is the column that names each file's own.
+    """
     return _parse_lists(files, endpoint, LISTED_ID).withColumn("ids", F.col("items.id")).drop("items")
 
 
-def _parse_lists(files: DataFrame, endpoint: str, item_schema: StructType) -> DataFrame:
-    documents = parse_json(files, record(_embedded=record(**{endpoint: ArrayType(item_schema)})))
+def _parse_lists(files: DataFrame, endpoint: str | Column, item_schema: StructType) -> DataFrame:
+    listed = ArrayType(item_schema)
+    embedded = record(**{endpoint: listed}) if isinstance(endpoint, str) else MapType(STRING, listed)
+    documents = parse_json(files, record(_embedded=embedded))
     items = F.col("document._embedded")[endpoint]
     reason = (
         F.when(F.isnull("document"), "unreadable")

@@ -4,8 +4,8 @@ The layout is `{source_system}/{endpoint}/[any subfolders/]{name}.{file_type}`.
 `{microseconds}_{number}` gives the file's `fetched_at` and `fetch_id`; for other names they are the
 modification time and a hash of the path. Names with a leading dot or underscore are unfinished uploads.
 
-Spark's `binaryFile` source skips empty files and holds the whole listing in one process. Here tasks do
-the listing too, folder by folder, through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+Spark's `binaryFile` source skips empty files and holds the whole listing in one process. So for a
+batch run, tasks do the listing too, folder by folder, through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from quaybook.functions.naming import folder_text
 from quaybook.runtime.filesystem import FileSystem
 from quaybook.runtime.in_tasks import Batches, ship_with_tasks
 from quaybook.runtime.scratch import materialize, save
+from quaybook.sources.tables import MICRO_BATCH_BYTES
 
 ship_with_tasks(__name__)
 
@@ -30,6 +31,7 @@ FILES_PER_TASK = 10_000
 FILES_PER_BATCH = 256
 
 _ENTRY = "path string, is_folder boolean, modified_micros bigint"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMPED_NAME = r"/(-?\d{1,18})_(-?\d{1,19})\.[^./]*\z"
 _EXTENSION = r"\.([^./]*)\z"
 
@@ -51,20 +53,30 @@ def read_landing(spark: SparkSession, folder: str, since: datetime | None = None
     listed, file_count = _list_files(spark, fs, root)
     if since is not None:
         listed = listed.where(F.timestamp_micros("modified_micros") >= F.lit(since))
-    pieces = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
     tasks = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
-    delivered = listed.where(F.size(pieces) >= 3).repartition(tasks, "path")
+    files = listed.repartition(tasks, "path").mapInArrow(partial(_read_files, fs), f"{_ENTRY}, content binary")
+    return materialize(_as_responses(files, root))
+
+
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files as a stream of responses, each once as it appears. Spark leaves out the empty ones."""
+    root = FileSystem(spark, folder).absolute(folder)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options)
+    return _as_responses(files.withColumn("modified_micros", F.unix_micros("modificationTime")), root)
+
+
+def _as_responses(files: DataFrame, root: str) -> DataFrame:
+    pieces = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
     stamp, number = (F.regexp_extract("path", _STAMPED_NAME, group).try_cast("long") for group in (1, 2))
-    return materialize(
-        delivered.mapInArrow(partial(_read_files, fs), f"{_ENTRY}, body binary").select(
-            F.coalesce(number, F.xxhash64("path")).alias("fetch_id"),
-            folder_text(pieces[0]).alias("source_system"),
-            folder_text(pieces[1]).alias("endpoint"),
-            folder_text(F.regexp_extract("path", _EXTENSION, 1)).alias("file_type"),
-            F.col("path").alias("source_url"),
-            F.timestamp_micros(F.coalesce(stamp, "modified_micros")).alias("fetched_at"),
-            "body",
-        )
+    return files.where(F.size(pieces) >= 3).select(
+        F.coalesce(number, F.xxhash64("path")).alias("fetch_id"),
+        folder_text(pieces[0]).alias("source_system"),
+        folder_text(pieces[1]).alias("endpoint"),
+        folder_text(F.regexp_extract("path", _EXTENSION, 1)).alias("file_type"),
+        F.col("path").alias("source_url"),
+        F.timestamp_micros(F.coalesce(stamp, "modified_micros")).alias("fetched_at"),
+        F.col("content").alias("body"),
     )
 
 
@@ -103,4 +115,4 @@ def _read_files(fs: arrow_fs.FileSystem, batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), FILES_PER_BATCH):
             files = batch.slice(start, FILES_PER_BATCH)
-            yield files.append_column("body", pa.array(map(read, files["path"].to_pylist()), pa.binary()))
+            yield files.append_column("content", pa.array(map(read, files["path"].to_pylist()), pa.binary()))

@@ -51,6 +51,6 @@ def stored_entities(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns
     return flatten_entities(list_items(pages.drop("reason")))
 
 
-def stored_ids(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns: str) -> DataFrame:
+def stored_ids(jobs: DataFrame, objects: DataFrame, endpoint: str | Column, *columns: str) -> DataFrame:
     """One row per job with a good page: the named job columns and the `ids` on the page, in list order."""
     return parse_page_ids(stored_files(jobs, objects, *columns), endpoint).where("reason IS NULL").drop("reason")

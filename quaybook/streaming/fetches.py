@@ -75,4 +75,4 @@ def _count_hours(lake: Lake, fetches: DataFrame, _: int) -> None:
             F.sum("body_bytes").alias("body_bytes"),
         )
     )
-    fetch_hours(lake).upsert(hours)
+    fetch_hours(lake).patch(hours)

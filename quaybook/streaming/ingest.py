@@ -103,8 +103,8 @@ def start_event_merge(lake: Lake, responses: DataFrame, every: str | None = None
         # Only a body's latest fetch can win, so each distinct body is parsed once.
         latest = last_per_key(pages, ["content_hash"], FETCH_ORDER)
         records = materialize(EVENTS.parse(absent_from(lake.ledger.known_hashes(), latest, ["content_hash"])))
-        refused = records.where("reason IS NOT NULL")
-        refused_pages(lake).upsert(refused.withColumn("error_msg", refusal_message("reason")))
+        refused = records.where("reason IS NOT NULL").withColumn("error_msg", refusal_message("reason"))
+        refused_pages(lake).patch(refused.select(*REFUSED_PAGE.names))
         merge_newer(live_events(lake), records.where("list_position IS NOT NULL"), [*FETCH_ORDER, "list_position"])
 
     return start_stream(lake, "event_merge", responses, step, every)
@@ -121,5 +121,5 @@ def start_staging_merge(lake: Lake, staged: DataFrame, every: str | None = None)
 
 def merge_newer(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """Upsert each key's last row, unless the table holds one that is as late by the `order` columns."""
-    latest = materialize(last_per_key(select_named(rows, table.schema.names), table.key, order))
-    table.upsert(lambda current: newer_than(current, latest, table.key, order))
+    latest = last_per_key(select_named(rows, table.schema.names), table.key, order)
+    table.patch(lambda current: newer_than(current, latest, table.key, order))

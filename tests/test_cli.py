@@ -44,11 +44,20 @@ def test_an_operator_can_ingest_inspect_retry_and_reset(run, tmp_path):
 
 def test_following_responses_lands_and_processes_them(run, tmp_path):
     responses = add_rows(tmp_path, "api_responses", [response(1, page("v", endpoint="venues"), endpoint="venues")])
-    run("follow", responses, "--silver", "venues")
+    run("follow", "--responses", responses, "--silver", "venues")
     assert values(run("table", "silver_venues"), "entity_id") == ["v"]
     assert run("silver", "events", "venues").isEmpty()
 
 
+def test_following_a_folder_takes_each_new_file(run, tmp_path):
+    folder = tmp_path / "in box" / "the hall" / "events"
+    folder.mkdir(parents=True)
+    for name in "ab":
+        (folder / f"{name}.json").write_bytes(page(name))
+        status = run("follow", "--landing", str(tmp_path / "in box"))
+    assert values(status.where("grain = 'source'"), "source_system", "silver_completed") == [("the hall", 2)]
+
+
 def test_every_report_runs_on_a_lake(run, tmp_path):
     responses = add_rows(tmp_path, "api_responses", [response(1, page("a")), response(2, page("a:x"))])
     run("ingest", "--responses", responses)

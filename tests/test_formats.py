@@ -14,21 +14,24 @@ import pytest
 
 from quaybook.plans.housekeeping import create_export_tables
 from quaybook.queries import files
-from quaybook.schemas import LEDGER, PARQUET_EXPORT, RAW_OBJECT
+from quaybook.schemas import PARQUET_EXPORT
 from quaybook.sources.formats import file_shapes, load_files
 from quaybook.sources.landing import read_landing
 from quaybook.sources.parquet_files import parse_parquet
-from tests.building import NOON, at, files_of, frame, job, parquet_bytes, stored
+from quaybook.sources.tables import read_tables
+from tests.building import NOON, add_rows, at, files_of, frame, job, parquet_bytes, stored
 from tests.comparing import data_dir, dicts, run_sql, values
 
 SEATS = parquet_bytes(pa.table({"seats": [3, None], "event_id": ["a", "a"], "further": [1.5, 2.5]}))
 
 
-def landed(spark, contents):
-    """Jobs and objects for contents that are given by `source/name.type`."""
+def landed(spark, folder, contents):
+    """Write and read the tables of jobs and objects for contents that are given by `source/name.type`."""
     jobs = [job(name, source_system=name.split("/")[0], file_type=name.split(".")[1]) for name in contents]
     objects = [stored(name, content) for name, content in contents.items() if content is not None]
-    return frame(spark, LEDGER, jobs), frame(spark, RAW_OBJECT, objects)
+    add_rows(folder, "job_ledger", jobs)
+    add_rows(folder, "raw_objects", objects)
+    return read_tables(spark, str(folder), "job_ledger", "raw_objects")
 
 
 def test_parquet_columns_are_found_by_exact_name_and_type(spark):
@@ -62,7 +65,7 @@ def test_stored_parquet_files_give_what_reading_them_one_by_one_gives(spark):
     assert values(files.load_parquet_files(spark, folder)) == [(*key, *expected[key]) for key in sorted(expected)]
 
 
-def test_each_file_gets_its_own_outcome(spark):
+def test_each_file_gets_its_own_outcome(spark, tmp_path):
     contents = {
         "s/a.json": b'{"x": [1, 2], "y": null}',
         "s/b.json": b"{}",
@@ -75,7 +78,7 @@ def test_each_file_gets_its_own_outcome(spark):
         "s/i.xml": None,
         "s/j.JSON": b"{}",
     }
-    assert [row[2:] for row in values(file_shapes(*landed(spark, contents)))] == [
+    assert [row[2:] for row in values(file_shapes(*landed(spark, tmp_path, contents)))] == [
         ("loaded", 1, 2),
         ("loaded", 1, 0),
         ("unreadable", None, None),
@@ -138,7 +141,7 @@ def test_landing_files_from_before_a_time_are_skipped(spark, tmp_path):
     assert values(delivered, "source_system", "file_type", "fetched_at", "body") == [("hall", "csv", at(0), b"")]
 
 
-def test_tables_are_derived_from_parquet_schemas_and_created_if_absent(spark, lake):
+def test_tables_are_derived_from_parquet_schemas_and_created_if_absent(spark, lake, tmp_path):
     typed = pa.table({"event_id": ["a"], "day": [date(2026, 1, 1)], "doors": [time(19)], "at": [NOON], "open": [True]})
     contents = {
         "new/1.parquet": parquet_bytes(typed.slice(0, 0)),
@@ -147,7 +150,9 @@ def test_tables_are_derived_from_parquet_schemas_and_created_if_absent(spark, la
         "old/1.parquet": parquet_bytes(pa.table({"seats": [1], "open": [False]})),
     }
     lake.publish("exports_old", frame(spark, "kept int", [(1,)]))
-    assert values(create_export_tables(lake, *landed(spark, contents))) == [
+    columns = values(create_export_tables(lake, *landed(spark, tmp_path, contents)))
+    assert values(files.create_table_columns(spark, str(tmp_path))) == columns
+    assert columns == [
         ("new", "at", "TIMESTAMPTZ", False, 1),
         ("new", "day", "DATE", False, 2),
         ("new", "doors", "TIME", False, 1),

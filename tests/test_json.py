@@ -9,11 +9,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql.types import ArrayType, StructType
 
 from quaybook.plans.datasets import EVENTS
-from quaybook.reports.fetches import canonical_hashes
-from quaybook.schemas import BOOLEAN, LISTED_EVENT, RESPONSE, record
+from quaybook.queries.monitoring import canonical_payload_hash
+from quaybook.schemas import BOOLEAN, LISTED_EVENT, record
 from quaybook.sources.json_pages import parse_json, parse_page_ids
 from quaybook.sources.json_text import json_paths
-from tests.building import at, digest, files_of, frame, page, response
+from tests.building import add_rows, at, digest, files_of, page, response
 from tests.comparing import dicts, values
 
 GOOD = page("a")
@@ -59,6 +59,7 @@ REASONS = {
     page({"id": {"id": "a"}}): "null_key",
     page({"ID": "a"}): "null_key",
 }
+EVENT_LIST = record(events=ArrayType(LISTED_EVENT))
 ANY_VALUES = [None, True, False, 0, -12, 10**25, 1.0, 2.5, 1e300, [], [1], [{"id": "x"}], {}, {"id": "y"}, "", "true"]
 TEXTS = ["plain", "", " padded ", "two\nlines", "true", "19.30", "[live]", '{"a":1}', "é😀", '"quoted"']
 
@@ -113,16 +114,44 @@ def read_by_hand(value, schema):
     return str(value) if type(value) in (str, int) else None
 
 
-def test_a_mistyped_value_is_null_and_spares_all_others(spark):
-    schema, chance = record(events=ArrayType(LISTED_EVENT)), random.Random(1)
-    documents = [made_up(schema, chance, mistakes) for mistakes in (0, 0.005, 0.02, 0.2) for _ in range(400)]
-    parsed = dicts(parse_json(files_of(spark, [json.dumps(document).encode() for document in documents]), schema))
-    assert len(parsed) == len(documents)
+def loaded_by_hand(content):
+    def refuse(word):
+        raise ValueError(word)
+
+    try:
+        return json.loads(content.decode(), parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def damaged(content, chance):
+    """The content with a stretch of it, perhaps empty or up to the end, replaced by a few other bytes."""
+    start = chance.randrange(len(content) + 1)
+    end = start + chance.choice([0, 1, 2, chance.randrange(40), len(content)])
+    return content[:start] + bytes(chance.choices(b'{}[]",:\\ 019.e-tn\n\xff', k=chance.randrange(3))) + content[end:]
+
+
+def assert_read_as_by_hand(spark, contents):
+    parsed = dicts(parse_json(files_of(spark, contents), EVENT_LIST))
+    assert len(parsed) == len(contents)
     for row in parsed:
-        assert row["document"] == read_by_hand(documents[row["file"]], schema), documents[row["file"]]
+        content = contents[row["file"]]
+        assert row["document"] == read_by_hand(loaded_by_hand(content), EVENT_LIST), content
+
+
+def test_a_mistyped_value_is_null_and_spares_all_others(spark):
+    chance = random.Random(1)
+    documents = [made_up(EVENT_LIST, chance, mistakes) for mistakes in (0, 0.005, 0.02, 0.2) for _ in range(400)]
+    assert_read_as_by_hand(spark, [json.dumps(document).encode() for document in documents])
+
+
+def test_damaged_files_are_read_only_if_they_are_still_json(spark):
+    chance = random.Random(14)
+    documents = [json.dumps(made_up(EVENT_LIST, chance, 0.01)).encode() for _ in range(200)]
+    assert_read_as_by_hand(spark, [damaged(document, chance) for document in documents * 20])
 
 
-def test_the_normal_form_ignores_spacing_and_escapes_but_not_key_order(spark):
+def test_the_normal_form_ignores_spacing_and_escapes_but_not_key_order(spark, tmp_path):
     normal = rb'{"b": "\u00e9/\n\u007f\ud83d\ude00", "a": [25.0, 7, null]}'
     reordered = b'{"a": 1, "b": 2}'
     responses = [
@@ -134,7 +163,8 @@ def test_the_normal_form_ignores_spacing_and_escapes_but_not_key_order(spark):
         response(10, None),
         response(11, reordered, file_type="csv"),
     ]
-    assert values(canonical_hashes(frame(spark, RESPONSE, responses))) == [
+    add_rows(tmp_path, "api_responses", responses)
+    assert values(canonical_payload_hash(spark, str(tmp_path))) == [
         (1, digest(normal), len(normal), 2),
         (2, digest(normal), len(normal), 2),
         (3, digest(b'{"b": 2, "a": 1}'), 16, 3),
