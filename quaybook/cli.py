@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -16,11 +16,12 @@ from quaybook.operators import jobs
 from quaybook.operators.loads import WRITE_MODES
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
-from quaybook.plans.datasets import DATASETS, EVENTS, Dataset
+from quaybook.plans.datasets import ENDPOINTS, EVENTS, STRICT_EVENTS, Dataset, datasets_of
 from quaybook.plans.housekeeping import export_clean_events
 from quaybook.plans.ingest import ingest, ingest_folder
 from quaybook.plans.inspection import REPORTS
 from quaybook.plans.lake import Lake
+from quaybook.plans.ledger import PATIENCE
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
 from quaybook.plans.writer import KeyViolation, write
 from quaybook.reports.ledger import status_summary
@@ -82,24 +83,32 @@ def _parser() -> ArgumentParser:
         origin.add_argument("--landing", help="a folder of files, as SOURCE/ENDPOINT/NAME.TYPE")
         if landing is ingesting:
             origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
-        landing.add_argument("--silver", nargs="*", choices=DATASETS, default=[EVENTS.endpoint], dest="endpoints")
+        landing.add_argument("--silver", nargs="*", choices=ENDPOINTS, default=[EVENTS.endpoint], dest="endpoints")
     ingesting.add_argument("--since", type=datetime.fromisoformat, help="skip landing files modified before this time")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
+    ingesting.add_argument("--canonical", action="store_true", help="hash and store JSON with uniform spacing")
     following.add_argument("--every", help="such as '1 minute'; without it, stop on catching up")
     command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
 
-    command("silver", _silver).add_argument("endpoints", nargs="+", choices=DATASETS)
-    command("rebuild", _rebuild).add_argument("endpoints", nargs="+", choices=DATASETS)
+    processing = [command("silver", _silver), command("rebuild", _rebuild), command("restart", _restart)]
+    for run in processing:
+        run.add_argument("endpoints", nargs="+", choices=ENDPOINTS)
+    for run in (ingesting, following, *processing):
+        run.add_argument("--strict", action="store_true", help="fail pages that lack a structure in all their events")
     command("validate", _validate).add_argument("endpoint")
 
     retrying = command("retry", _retry)
     retrying.add_argument("--batch-id")
     retrying.add_argument("--endpoint")
+    command("retry-in-order", _retry_in_order)
     relanding = command("retry-bronze", _retry_bronze)
     relanding.add_argument("endpoint")
     relanding.add_argument("--responses", help="a Parquet table of fresh responses to take bytes from")
     command("reset", _reset).add_argument("ingestion_ids", nargs="+")
-    command("restart", _restart).add_argument("endpoints", nargs="+", choices=DATASETS)
+    command("release", _release).add_argument(
+        "--minutes", type=float, default=PATIENCE / timedelta(minutes=1), help="how long a stage may take"
+    )
+    command("repair", _repair).add_argument("responses", help="a Parquet table of responses to take bytes from")
 
     command("status", _status)
     command("report", _report).add_argument("name", choices=REPORTS)
@@ -126,13 +135,13 @@ def _ingest(lake: Lake, options: Namespace) -> DataFrame:
     """Register and land new files, then process what waits for silver."""
     datasets = _datasets(options)
     if options.landing:
-        ingest_folder(lake, options.landing, datasets, options.since)
+        ingest_folder(lake, options.landing, datasets, options.since, canonical=options.canonical)
     elif options.feeds:
         api_keys = json.loads(options.api_keys.read_text()) if options.api_keys else {}
         feeds = load_files(lake.spark, options.feeds, "parquet", FEED)
         ingest(lake, fetch_feeds(feeds, partial(http_get, api_keys=api_keys)), datasets)
     else:
-        ingest(lake, _responses(lake, options), datasets)
+        ingest(lake, _responses(lake, options), datasets, canonical=options.canonical)
     return _status(lake, options)
 
 
@@ -171,6 +180,11 @@ def _retry(lake: Lake, options: Namespace) -> DataFrame:
     return recovery.retry_silver(lake, options.batch_id, options.endpoint).requeued.select(*jobs.WORK_ITEM)
 
 
+def _retry_in_order(lake: Lake, _: Namespace) -> DataFrame:
+    """Retry all failed event pages, along with the newer pages that they would undo."""
+    return _outcomes(recovery.retry_in_order(lake).silver)
+
+
 def _retry_bronze(lake: Lake, options: Namespace) -> DataFrame:
     """Land an endpoint's failed bronze jobs again."""
     responses = _responses(lake, options) if options.responses else None
@@ -182,6 +196,16 @@ def _reset(lake: Lake, options: Namespace) -> DataFrame:
     return _outcomes(recovery.reset_jobs(lake, _listed(lake, "ingestion_id", options.ingestion_ids)))
 
 
+def _release(lake: Lake, options: Namespace) -> DataFrame:
+    """Put the stages that have been processing for too long back to pending."""
+    return _outcomes(lake.ledger.release_stuck(timedelta(minutes=options.minutes)).rows)
+
+
+def _repair(lake: Lake, options: Namespace) -> DataFrame:
+    """Restore lost and damaged raw files from responses with the same hash."""
+    return recovery.repair_store(lake, _responses(lake, options))
+
+
 def _restart(lake: Lake, options: Namespace) -> DataFrame:
     """Free these endpoints' jobs that a stopped run left processing, and finish them."""
     return _outcomes(recovery.restart(lake, _datasets(options)))
@@ -244,7 +268,8 @@ def _write(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _datasets(options: Namespace) -> list[Dataset]:
-    return [DATASETS[endpoint] for endpoint in dict.fromkeys(options.endpoints)]
+    events = STRICT_EVENTS if options.strict else EVENTS
+    return [events if dataset is EVENTS else dataset for dataset in datasets_of(*options.endpoints)]
 
 
 def _responses(lake: Lake, options: Namespace) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.columns import cast_leniently
+from quaybook.operators.columns import cast_leniently, with_columns_once
 from quaybook.schemas import BOOLEAN, EVENT
 
 # Where each event column is found in a listed event, called `item`.
@@ -45,6 +45,16 @@ ENTITY_FIELDS = {
     "locale": "item.locale",
 }
 
+# The structures that the transform reads, with their places in an event.
+REQUIRED_STRUCTURES = {
+    "venues": "_embedded.venues",
+    "attractions": "_embedded.attractions",
+    "promoter": "promoter",
+    "classifications": "classifications",
+    "start": "dates.start",
+    "status": "dates.status",
+}
+
 # The event columns that a page holds as text, and those that a CSV file does, with their types.
 TEMPORAL_TYPES = {"local_date": "date", "local_time": "time", "event_datetime": "timestamp"}
 NON_TEXT_TYPES = TEMPORAL_TYPES | {column.name: "boolean" for column in EVENT if column.dataType == BOOLEAN}
@@ -59,6 +69,22 @@ def list_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return pages.select("*", explode("items").alias("list_position", "item")).drop("items")
 
 
+def missing_structures(events: str) -> Column:
+    """The required structures that no event in this list column has, joined by commas."""
+    missing = (
+        F.when(F.exists(f"{events}.{place}", F.isnotnull), None).otherwise(name)
+        for name, place in REQUIRED_STRUCTURES.items()
+    )
+    return F.concat_ws(",", *missing)
+
+
+def refuse_incomplete(pages: DataFrame) -> DataFrame:
+    """Turn the good pages whose `items` all lack a required structure into bad ones, with that `reason`."""
+    incomplete = F.when(missing_structures("items") != "", "missing_structure")
+    judged = with_columns_once(pages, reason=F.coalesce("reason", incomplete))
+    return judged.withColumn("items", F.when(F.isnull("reason"), F.col("items")))
+
+
 def flatten_events(listed: DataFrame) -> DataFrame:
     """Replace `item` with the typed event columns. Whatever is absent or malformed becomes null."""
     return cast_leniently(_flatten(listed, EVENT_FIELDS), TEMPORAL_TYPES)

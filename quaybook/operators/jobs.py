@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import join_lookup, narrowed_to
-from quaybook.schemas import BRONZE, SILVER, STAGES
+from quaybook.schemas import BRONZE, PROCESSING, SILVER, STAGES
 
 WORK_ITEM = ("ingestion_id", "batch_id", "file_path", "endpoint")
 
@@ -27,6 +28,12 @@ def of_endpoint(jobs: DataFrame, endpoint: str) -> DataFrame:
     return jobs.where(F.col("endpoint") == endpoint)
 
 
+def overdue(stage: str, started_before: datetime) -> Column:
+    """Whether a job's stage has been processing since before this time, or since nobody knows when."""
+    started_at = F.col(f"{stage}_started_at")
+    return (F.col(f"{stage}_status") == PROCESSING) & (started_at.isNull() | (started_at < F.lit(started_before)))
+
+
 def waiting(jobs: DataFrame) -> DataFrame:
     """The work items of both stages, each with the `stage` that it waits for."""
     stage = F.when(F.expr(LANDED), SILVER).otherwise(BRONZE)

@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def move(
     """
     accepted = guard(stage, verb) if when is None else when & guard(stage, verb)
     values = {f"{stage}_status": F.lit(TRANSITIONS[verb][1]), **_traces(stage, verb, at, message)}
-    return jobs.withColumns({name: F.when(accepted, value).otherwise(F.col(name)) for name, value in values.items()})
+    return _set_where(jobs, accepted, values)
 
 
 def rewind(jobs: DataFrame, *stages: str) -> DataFrame:
@@ -53,6 +55,11 @@ def rewind(jobs: DataFrame, *stages: str) -> DataFrame:
     return jobs.withColumns({name: value for stage in stages for name, value in _untouched(stage).items()})
 
 
+def hand_back(jobs: DataFrame, stage: str, when: Column) -> DataFrame:
+    """Undo the start of a stage for the jobs that meet `when`. The other stage and the message stay."""
+    return _set_where(jobs, when, {f"{stage}_status": F.lit(PENDING), f"{stage}_started_at": None})
+
+
 def apply_first_calls(jobs: DataFrame, calls: DataFrame, verb: str) -> DataFrame:
     """Apply each job's and stage's earliest call with this verb; the guard would refuse any later one.
 
@@ -79,6 +86,10 @@ def apply_first_calls(jobs: DataFrame, calls: DataFrame, verb: str) -> DataFrame
     return called.drop(*accepted)
 
 
+def _set_where(jobs: DataFrame, condition: Column, values: Mapping[str, Column | None]) -> DataFrame:
+    return jobs.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
+
+
 def _traces(stage: str, verb: str, at: Column | None, message: Column | None) -> dict[str, Column | None]:
     """What an accepted verb writes to the ledger beside the status."""
     if verb == RETRY:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaybook.operators.columns import cast_leniently
-from quaybook.operators.events import NON_TEXT_TYPES, flatten_entities, flatten_events, list_items
+from quaybook.operators.events import NON_TEXT_TYPES, flatten_entities, flatten_events, list_items, refuse_incomplete
 from quaybook.plans.lake import Lake
 from quaybook.schemas import ENTITY, EVENT, EVENT_COLUMNS, LISTED_ENTITY, LISTED_EVENT, STRING, record
 from quaybook.sources.csv_files import keyed_records, parse_csv
 from quaybook.sources.json_pages import parse_pages
+from quaybook.sources.parquet_files import keyed_parquet_records
 from quaybook.storage.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -57,12 +58,22 @@ def jobs_of(datasets: Sequence[Dataset], jobs: DataFrame) -> DataFrame:
     return jobs.where(reduce(or_, (dataset.owns_job() for dataset in datasets), F.lit(False)))
 
 
-def page_parser(endpoint: str, item_schema: StructType, flatten: Transform) -> Transform:
-    """The `parse` of a dataset of JSON pages. `flatten` turns the column `item` into the table's columns."""
+def datasets_of(*endpoints: str) -> list[Dataset]:
+    """The built-in datasets of these endpoints: one for each, or one per file type where those differ."""
+    return [dataset for dataset in DATASETS if dataset.endpoint in endpoints]
+
+
+def page_parser(endpoint: str, item_schema: StructType, flatten: Transform, *checks: Transform) -> Transform:
+    """The `parse` of a dataset of JSON pages. `flatten` turns the column `item` into the table's columns.
+
+    Each of the `checks` may refuse further pages, by giving them a `reason` in place of their `items`.
+    """
 
     def parse(files: DataFrame) -> DataFrame:
-        pages = parse_pages(files, endpoint, item_schema).withColumn("row_count", F.array_size("items"))
-        return flatten(list_items(pages, keep_empty=True))
+        pages = parse_pages(files, endpoint, item_schema)
+        for check in checks:
+            pages = check(pages)
+        return flatten(list_items(pages.withColumn("row_count", F.array_size("items")), keep_empty=True))
 
     return parse
 
@@ -78,7 +89,14 @@ def _entities(endpoint: str) -> Dataset:
 
 EVENTS = Dataset("events", "silver_events", EVENT, "event_id", page_parser("events", LISTED_EVENT, flatten_events))
 CSV_EXPORTS = Dataset("exports", "silver_events", EVENT, "event_id", _parse_csv_events, file_type="csv")
+PARQUET_EXPORTS = replace(
+    CSV_EXPORTS, parse=partial(keyed_parquet_records, schema=EVENT, key="event_id"), file_type="parquet"
+)
 ATTRACTIONS = _entities("attractions")
 VENUES = _entities("venues")
 
-DATASETS = {dataset.endpoint: dataset for dataset in (EVENTS, CSV_EXPORTS, ATTRACTIONS, VENUES)}
+DATASETS = (EVENTS, CSV_EXPORTS, PARQUET_EXPORTS, ATTRACTIONS, VENUES)
+ENDPOINTS = tuple(dict.fromkeys(dataset.endpoint for dataset in DATASETS))
+
+# In place of EVENTS: when a source stops sending, say, promoters, its pages fail instead of nulling that column.
+STRICT_EVENTS = replace(EVENTS, parse=page_parser("events", LISTED_EVENT, flatten_events, refuse_incomplete))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,8 @@ from quaybook.plans.bronze import BronzeRun, run_bronze
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import run_silver
-from quaybook.runtime.scratch import scratch_scope
+from quaybook.runtime.scratch import materialize, scratch_scope
+from quaybook.sources.json_text import with_canonical_bodies
 from quaybook.sources.landing import read_landing
 
 Result = TypeVar("Result")
@@ -29,25 +31,40 @@ class IngestRun:
 
 
 def ingest(
-    lake: Lake, responses: DataFrame, datasets: Sequence[Dataset] = (EVENTS,), *, requeue: bool = True
+    lake: Lake,
+    responses: DataFrame,
+    datasets: Sequence[Dataset] = (EVENTS,),
+    *,
+    requeue: bool = True,
+    canonical: bool = False,
 ) -> IngestRun:
     """Land the responses, then process everything that waits for silver, whether or not anything was new.
 
-    With `requeue`, that includes the files that failed silver before and are now fetched again.
+    With `requeue`, that includes the files that failed silver before and are now fetched again. With
+    `canonical`, JSON is hashed and stored in normal form, so that spacing and escapes make no new file.
+    A lake should be fed always with that or always without.
     """
-    bronze = run_bronze(lake, responses, requeue=requeue)
+    with scratch_scope(lake.spark):
+        delivered = materialize(with_canonical_bodies(responses)) if canonical else responses
+        bronze = run_bronze(lake, delivered, requeue=requeue)
     return IngestRun(bronze, run_silver(lake, datasets))
 
 
 def ingest_folder(
-    lake: Lake, landing_folder: str, datasets: Sequence[Dataset] = (EVENTS,), since: datetime | None = None
+    lake: Lake,
+    landing_folder: str,
+    datasets: Sequence[Dataset] = (EVENTS,),
+    since: datetime | None = None,
+    *,
+    canonical: bool = False,
 ) -> IngestRun:
     """Ingest the files delivered to a landing folder, or only those modified `since` a time.
 
     They stay there, and a later run knows them by content. Seeing a failed one again is thus no reason to retry it.
     """
     with scratch_scope(lake.spark):
-        return ingest(lake, read_landing(lake.spark, landing_folder, since), datasets, requeue=False)
+        delivered = read_landing(lake.spark, landing_folder, since)
+        return ingest(lake, delivered, datasets, requeue=False, canonical=canonical)
 
 
 def run_together(lake: Lake, runs: Mapping[str, Callable[[Lake], Result]]) -> dict[str, Result]:

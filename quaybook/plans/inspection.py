@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from quaybook.plans.datasets import EVENTS
 from quaybook.plans.lake import Lake
+from quaybook.plans.ledger import PATIENCE
 from quaybook.reports import estimates, ledger, provenance, silver, store
 
-# A stage that has been processing for longer than this counts as stuck.
-PATIENCE = timedelta(hours=1)
-
 
 def _jobs(lake: Lake) -> DataFrame:
     return lake.ledger.read()

@@ -5,22 +5,36 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.operators.jobs import overdue
 from quaybook.operators.payloads import new_jobs
 from quaybook.operators.replay import replayed_jobs
-from quaybook.operators.transitions import COMPLETE, FAIL, RETRY, START, apply_first_calls, guard, move, rewind
+from quaybook.operators.transitions import (
+    COMPLETE,
+    FAIL,
+    RETRY,
+    START,
+    apply_first_calls,
+    guard,
+    hand_back,
+    move,
+    rewind,
+)
 from quaybook.runtime.scratch import Saved
 from quaybook.schemas import PENDING, PROCESSING, STAGES
 from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# A stage that has been processing for longer than this counts as stuck.
+PATIENCE = timedelta(hours=1)
+
 # Picks jobs from the ledger's current rows. It is called again if another run commits in the meantime.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -112,7 +126,7 @@ class Ledger:
         stage, problem = claim.stage, F.col("problem")
 
         def change(jobs: DataFrame) -> DataFrame:
-            held = claim.jobs if self.table.ends_with(claim.saved) else _held(jobs, stage, claim.started_at)
+            held = claim.jobs if self.table.ends_with(claim.saved) else jobs.where(_held(stage, claim.started_at))
             completed = move(judge(held), stage, COMPLETE, when=problem.isNull(), at=F.lit(self._clock()))
             return move(completed, stage, FAIL, message=problem)
 
@@ -125,13 +139,28 @@ class Ledger:
         note = self._note(stage)
         claimed_at = self.table.snapshot().notes.get(note)
         if claimed_at is not None:
-            started_at = datetime.fromisoformat(claimed_at)
-            unclaimed = {f"{stage}_status": F.lit(PENDING), f"{stage}_started_at": F.lit(None).cast("timestamp")}
-            self.table.patch(lambda jobs: _held(jobs, stage, started_at).withColumns(unclaimed), notes={note: None})
+            held = _held(stage, datetime.fromisoformat(claimed_at))
+            self.table.patch(lambda jobs: hand_back(jobs.where(held), stage, held), notes={note: None})
+
+    def release_stuck(self, patience: timedelta = PATIENCE) -> Saved:
+        """Hand back the stages that have been processing for longer than this, whoever claimed them.
+
+        `{stage}_released` tells which they were. Younger claims stay, so other runs may go on meanwhile.
+        """
+        cutoff = self._clock() - patience
+        stuck = {f"{stage}_released": overdue(stage, cutoff) for stage in STAGES}
+
+        def change(jobs: DataFrame) -> DataFrame:
+            jobs = jobs.where(reduce(or_, stuck.values())).withColumns(stuck)
+            for stage in STAGES:
+                jobs = hand_back(jobs, stage, F.col(f"{stage}_released"))
+            return jobs
+
+        return self.update(change)
 
     def _note(self, stage: str) -> str:
         return f"{stage} claim of {self._worker}"
 
 
-def _held(jobs: DataFrame, stage: str, started_at: datetime) -> DataFrame:
-    return jobs.where((F.col(f"{stage}_status") == PROCESSING) & (F.col(f"{stage}_started_at") == F.lit(started_at)))
+def _held(stage: str, started_at: datetime) -> Column:
+    return (F.col(f"{stage}_status") == PROCESSING) & (F.col(f"{stage}_started_at") == F.lit(started_at))

@@ -1,4 +1,4 @@
-"""Getting jobs moving again: retries, resets, duplicate deliveries and restarts."""
+"""Getting jobs moving again: retries, resets, repairs, duplicate deliveries and restarts."""
 
 from __future__ import annotations
 
@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, WORK_ITEM, named_batches, of_endpoint
-from quaybook.operators.payloads import deliveries, receipts
+from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, LANDED, WORK_ITEM, named_batches, of_endpoint
+from quaybook.operators.payloads import deliveries, first_receipts, receipts, with_bodies
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
-from quaybook.plans.datasets import DATASETS, EVENTS, Dataset, jobs_of
+from quaybook.plans.datasets import EVENTS, Dataset, datasets_of, jobs_of
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Selection
 from quaybook.plans.silver import run_silver
+from quaybook.reports.provenance import reprocessing_closure
+from quaybook.reports.store import DAMAGE, reconcile
 from quaybook.runtime.scratch import materialize, scratch_scope
-from quaybook.schemas import PENDING, SILVER, STAGES
+from quaybook.schemas import COMPLETED, FAILED, PENDING, SILVER, STAGES
 
 
 class RetryRefused(ValueError):
@@ -37,7 +39,7 @@ def retry_silver(lake: Lake, batch_id: str | None = None, endpoint: str | None =
         job = lake.ledger.read().where(FAILED_SILVER).where(F.col("batch_id") == batch_id).first()
         if job is None:
             raise RetryRefused(f"the batch {batch_id} has no failed silver job")
-        return retry_batches(lake, [batch_id], _datasets_of(job.endpoint))
+        return retry_batches(lake, [batch_id], datasets_of(job.endpoint))
     if endpoint:
         return retry_endpoint(lake, endpoint)
     raise RetryRefused("a retry needs a batch id or an endpoint")
@@ -58,11 +60,30 @@ def retry_batches(lake: Lake, batches: DataFrame | Sequence[str], datasets: Sequ
 
 def retry_endpoint(lake: Lake, endpoint: str) -> Retry:
     """Requeue and report all failed silver jobs of an endpoint, and run that endpoint's silver stage."""
-    retry = _retry(lake, lambda jobs: of_endpoint(jobs, endpoint), _datasets_of(endpoint))
+    retry = _retry(lake, lambda jobs: of_endpoint(jobs, endpoint), datasets_of(endpoint))
     lake.report("requeued_jobs", retry.requeued.select(*WORK_ITEM))
     return retry
 
 
+def retry_in_order(lake: Lake) -> Retry:
+    """Retry the failed event pages and process the waiting ones, without setting any event back to older values.
+
+    Every processed page that is newer than one of them and shares an event with it runs again too, and so
+    on from there. They are all requeued in one commit, so a run that stops cannot forget the newer ones.
+    """
+    lake.ledger.release(SILVER)
+    with scratch_scope(lake.spark):
+        reached = reprocessing_closure(lake.ledger.read(), lake.store.objects(), [FAILED, PENDING])
+
+        def again(jobs: DataFrame) -> DataFrame:
+            decided = jobs_of([EVENTS], jobs).where(F.col("silver_status").isin(FAILED, COMPLETED))
+            marked = decided.join(reached.select("ingestion_id", "depth"), "ingestion_id", "left")
+            return marked.where(F.expr(FAILED_SILVER) | F.isnotnull("depth"))
+
+        requeued = lake.ledger.reset(again, [SILVER])
+    return Retry(requeued.rows, run_silver(lake, [EVENTS]))
+
+
 def retry_bronze(lake: Lake, endpoint: str, responses: DataFrame | None = None) -> DataFrame:
     """Land an endpoint's failed bronze jobs again, from fresh responses where they have the bytes."""
     with scratch_scope(lake.spark):
@@ -70,6 +91,29 @@ def retry_bronze(lake: Lake, endpoint: str, responses: DataFrame | None = None)
         return land_again(lake, lambda jobs: of_endpoint(jobs, endpoint).where("bronze_status = 'failed'"), delivery)
 
 
+def repair_store(lake: Lake, responses: DataFrame) -> DataFrame:
+    """Store the landed files that are lost or damaged again, from responses with the hash that the ledger has.
+
+    Gives each such file with its `finding`, and whether it was `repaired` and its failed silver stage
+    requeued. Those that no response can replace are reported, so that they can be fetched or restored.
+    """
+    landed = lake.ledger.read().where(LANDED)
+    findings = reconcile(landed, lake.store.objects()).where(F.col("finding").isin(*DAMAGE))
+    fetches = first_receipts(receipts(responses)).select("content_hash", "fetch_id")
+    damaged = materialize(
+        landed.select("ingestion_id", "file_path", "file_type", "content_hash")
+        .join(findings.select("ingestion_id", "finding"), "ingestion_id")
+        .join(fetches, "content_hash", "left")
+        .withColumn("repaired", F.isnotnull("fetch_id"))
+    )
+    # Once the bytes are stored nothing tells that they were damaged, so the requeue has to come first.
+    requeued = requeue_refetched(lake, damaged.where("repaired")).rows.select("ingestion_id", "silver_requeued")
+    lake.store.put(with_bodies(damaged.where("repaired"), responses), lake.clock())
+    lake.report("unrepaired_files", damaged.where("NOT repaired").select("ingestion_id", "file_path", "finding"))
+    outcomes = damaged.join(requeued, "ingestion_id", "left").fillna(False, "silver_requeued")
+    return outcomes.select("ingestion_id", "file_path", "finding", "repaired", "silver_requeued")
+
+
 def reset_jobs(lake: Lake, named: DataFrame) -> DataFrame:
     """Put both stages of the jobs with these values of `ingestion_id` back to pending. Unknown ids are reported."""
     ids = named.select("ingestion_id").distinct()
@@ -117,7 +161,3 @@ def restart(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
 def _retry(lake: Lake, select: Selection, datasets: Sequence[Dataset]) -> Retry:
     requeued = lake.ledger.requeue(select, [SILVER])
     return Retry(requeued.rows, run_silver(lake, datasets if requeued.count else []))
-
-
-def _datasets_of(endpoint: str) -> list[Dataset]:
-    return [DATASETS[endpoint]] if endpoint in DATASETS else []

@@ -31,10 +31,11 @@ _ONE_PER_FILE = "list_position IS NULL OR list_position = 0"
 # Why a file can be refused, with the words that the ledger keeps for it.
 REFUSALS = {
     "missing_object": "the raw store has no object at this path",
-    "unreadable": "the file is not valid UTF-8 in the expected format",
+    "unreadable": "the file is damaged or not in the expected format",
     "no_events": "the page has no list under _embedded",
     "null_key": "a record has no id",
     "header_clash": "two headers name the same column",
+    "missing_structure": "a structure that the transform reads is absent from every event",
 }
 
 

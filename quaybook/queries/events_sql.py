@@ -10,6 +10,7 @@ from quaybook.queries.shared_sql import (
     differing,
     landed_events,
     pages,
+    reached_pages,
     text_at,
 )
 from quaybook.schemas import EVENT_COLUMNS
@@ -124,15 +125,7 @@ SELECT event_id, w.ingestion_id AS waiting_ingestion_id, a.ingestion_id AS appli
 FROM waiting w JOIN applied a USING (event_id) WHERE w.job_no < a.job_no AND len({differing("w", "a")}) > 0"""
 
 FILES_TO_APPLY_AGAIN = f"""
-WITH RECURSIVE {landed_events("silver_status IN ('failed', 'completed')")},
-sightings AS MATERIALIZED (SELECT DISTINCT job_no, event_id FROM listed_events),
-reached(job_no, depth) USING KEY (job_no) AS (
-    SELECT job_no, 0 FROM pages WHERE reason IS NULL AND silver_status = 'failed'
-    UNION ALL
-    SELECT DISTINCT later.job_no, depth + 1
-    FROM reached JOIN sightings earlier USING (job_no)
-         JOIN sightings later ON later.event_id = earlier.event_id AND later.job_no > earlier.job_no
-    WHERE later.job_no NOT IN (SELECT job_no FROM recurring.reached))
+WITH RECURSIVE {reached_pages("'failed'")}
 SELECT ingestion_id, batch_id, depth FROM reached JOIN pages USING (job_no)"""
 
 SILVER_FINDINGS = f"""

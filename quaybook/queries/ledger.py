@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from quaybook.operators.replay import trace_calls
 from quaybook.operators.transitions import COMPLETE, FAIL, RESET, START
 from quaybook.plans import recovery
 from quaybook.plans.lake import Lake
+from quaybook.plans.ledger import PATIENCE
+from quaybook.queries.monitoring import LEDGER_TAKEN_AT
 from quaybook.schemas import JOB_STATE
 from quaybook.sources.tables import read_table, read_tables
 
@@ -77,6 +82,14 @@ def reset_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _states(lake, reset.withColumn("was_reset", F.lit(True)), was_reset=False)
 
 
+def release_stuck_jobs(
+    spark: SparkSession, data_dir: str, as_of: datetime = LEDGER_TAKEN_AT, patience: timedelta = PATIENCE
+) -> DataFrame:
+    """Put just the stages that have been processing for too long back to pending, and give every job's state."""
+    lake = replace(Lake.working_copy(spark, data_dir, "job_ledger"), clock=lambda: as_of)
+    return _states(lake, lake.ledger.release_stuck(patience).rows, bronze_released=False, silver_released=False)
+
+
 def ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the workers' whole call log in order, and give every job's final state."""
     lake = Lake.working_copy(spark, data_dir, "job_ledger")

@@ -110,6 +110,18 @@ SELECT ingestion_id, {_cleared("was_reset", "was_reset")}, was_reset
 FROM (SELECT *, EXISTS (FROM job_calls c WHERE c.ingestion_id = j.ingestion_id AND verb = 'reset') AS was_reset
       FROM job_ledger j)"""
 
+_RELEASES = {
+    "{stage}_status": "WHEN {stage}_released THEN 'pending'",
+    "{stage}_started_at": "WHEN {stage}_released THEN NULL",
+}
+
+STATES_AFTER_RELEASE = f"""
+SELECT ingestion_id, {_changed(_RELEASES)}, bronze_released, silver_released
+FROM (SELECT *, TIMESTAMPTZ '2026-05-31 23:00:00Z' AS cutoff,
+             bronze_status = 'processing' AND coalesce(bronze_started_at < cutoff, true) AS bronze_released,
+             silver_status = 'processing' AND coalesce(silver_started_at < cutoff, true) AS silver_released
+      FROM job_ledger)"""
+
 _CLEARS = "WHEN verb = 'reset' OR done = '{stage} retry' THEN"
 _ONE_CALL = {
     "{stage}_status": _CLEARS

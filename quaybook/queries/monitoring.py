@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from quaybook.operators.hash_filter import build_filter, probe_filter
 from quaybook.operators.payloads import deliveries, receipts
-from quaybook.plans.inspection import PATIENCE
 from quaybook.plans.lake import Lake
+from quaybook.plans.ledger import PATIENCE
 from quaybook.reports import estimates, fetches, forecasts, ledger
 from quaybook.sources.tables import read_table, read_tables
 
+# The moment that the input ledger shows, unless a job is told another.
+LEDGER_TAKEN_AT = datetime(2026, 6, 1, tzinfo=UTC)
+
 
 def ledger_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs and bytes in each status per source and endpoint, with subtotals."""
@@ -26,10 +29,7 @@ def stage_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_jobs(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = datetime(2026, 6, 1, tzinfo=UTC),
-    patience: timedelta = PATIENCE,
+    spark: SparkSession, data_dir: str, as_of: datetime = LEDGER_TAKEN_AT, patience: timedelta = PATIENCE
 ) -> DataFrame:
     """The stages that had been processing for too long when the ledger was taken, and need a reset."""
     return ledger.stuck_stages(*read_tables(spark, data_dir, "job_ledger", "raw_objects"), as_of, patience)

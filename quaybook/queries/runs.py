@@ -12,7 +12,15 @@ from quaybook.operators import payloads
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
 from quaybook.plans.bronze import run_bronze
-from quaybook.plans.datasets import ATTRACTIONS, CSV_EXPORTS, DATASETS, EVENTS, VENUES
+from quaybook.plans.datasets import (
+    ATTRACTIONS,
+    CSV_EXPORTS,
+    EVENTS,
+    PARQUET_EXPORTS,
+    STRICT_EVENTS,
+    VENUES,
+    datasets_of,
+)
 from quaybook.plans.ingest import ingest, run_together
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
@@ -31,6 +39,16 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return EVENTS.rows(lake)
 
 
+def canonical_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all responses into a new lake with their JSON in normal form, and give the ledger.
+
+    Responses that differ only in spacing or escapes then share one job and one stored file.
+    """
+    lake = Lake.working_copy(spark, data_dir)
+    ingest(lake, read_table(spark, data_dir, "api_responses"), canonical=True)
+    return lake.ledger.read().select("content_hash", "bytes_size", "batch_id", "bronze_status", "silver_status")
+
+
 def register_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a pending job for each new content, and give every fetch's hash, names and the ledger's decision."""
     ledger = _installation(spark, data_dir).ledger
@@ -106,6 +124,16 @@ def silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return EVENTS.rows(lake)
 
 
+def strict_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver, but fail the pages in which no event has some structure that it reads, and give the table.
+
+    A source that drops a structure then cannot overwrite the columns that come from it with nulls.
+    """
+    lake = _installation(spark, data_dir)
+    run_silver(lake, [STRICT_EVENTS])
+    return STRICT_EVENTS.rows(lake)
+
+
 def silver_file_verdicts(spark: SparkSession, data_dir: str, endpoint: str = "EVENTS") -> DataFrame:
     """Say of each waiting page whether it passes as a whole and how many rows it gives, and fail the bad ones."""
     return validate_pages(_installation(spark, data_dir), endpoint)
@@ -118,6 +146,13 @@ def csv_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return CSV_EXPORTS.rows(lake)
 
 
+def parquet_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every waiting Parquet export into the silver table, each by its own schema, and give the table."""
+    lake = _installation(spark, data_dir)
+    run_silver(lake, [PARQUET_EXPORTS])
+    return PARQUET_EXPORTS.rows(lake)
+
+
 def other_endpoints_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the waiting attraction and venue pages into a table each, and give both tables' rows."""
     lake = _installation(spark, data_dir)
@@ -150,7 +185,19 @@ def retry_endpoint_run(spark: SparkSession, data_dir: str, endpoint: str = "even
     """Retry all failed silver jobs of an endpoint, and give its repaired table."""
     lake = _installation(spark, data_dir)
     recovery.retry_endpoint(lake, endpoint)
-    return DATASETS[endpoint].rows(lake)
+    return datasets_of(endpoint)[0].rows(lake)
+
+
+def retry_in_order_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the failed event pages along with all newer pages that they would undo, and give the silver table."""
+    lake = _installation(spark, data_dir)
+    recovery.retry_in_order(lake)
+    return EVENTS.rows(lake)
+
+
+def store_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore lost and damaged files from responses with the same hash, and give each with what became of it."""
+    return recovery.repair_store(_installation(spark, data_dir), read_table(spark, data_dir, "api_responses"))
 
 
 def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from quaybook.queries.shared_sql import (
     events,
     landed_events,
     pages,
+    reached_pages,
     text_at,
     upserted,
 )
@@ -97,6 +98,18 @@ FROM pages JOIN refetched USING (content_hash)"""
 SILVER_AFTER_WAITING_PAGES = f"""
 WITH {landed_events("silver_status = 'pending'")}, {upserted("listed_events", LAST_RECORD_FIRST)}"""
 
+SILVER_AFTER_COMPLETE_PAGES = f"""
+WITH {landed_events("silver_status = 'pending'")},
+complete AS (
+    SELECT job_no FROM elements GROUP BY job_no
+    HAVING bool_or(json_type(item, '$._embedded.venues') = 'ARRAY')
+       AND bool_or(json_type(item, '$._embedded.attractions') = 'ARRAY')
+       AND bool_or(json_type(item, '$.promoter') = 'OBJECT')
+       AND bool_or(json_type(item, '$.classifications') = 'ARRAY')
+       AND bool_or(json_type(item, '$.dates.start') = 'OBJECT')
+       AND bool_or(json_type(item, '$.dates.status') = 'OBJECT')),
+{upserted("listed_events SEMI JOIN complete USING (job_no)", LAST_RECORD_FIRST)}"""
+
 PAGE_VERDICTS = f"""
 WITH {landed_events("silver_status = 'pending'")}
 SELECT ingestion_id, batch_id, CASE WHEN reason IS NULL THEN 'passed' ELSE 'failed' END AS verdict, reason,
@@ -159,6 +172,19 @@ WITH failures AS (FROM job_ledger WHERE endpoint = 'events' AND silver_status =
 {landed_events("silver_status IN ('pending', 'failed') AND EXISTS (FROM failures)")},
 {upserted("listed_events", LAST_RECORD_FIRST)}"""
 
+SILVER_AFTER_ORDERED_RETRY = f"""
+WITH RECURSIVE {reached_pages("'failed', 'pending'")},
+{upserted("listed_events SEMI JOIN reached USING (job_no)", LAST_RECORD_FIRST)}"""
+
+STORE_REPAIRS = f"""
+WITH {FILES}
+SELECT ingestion_id, file_path,
+       CASE WHEN content IS NULL THEN 'missing' WHEN octet_length(content) <> bytes_size THEN 'size_mismatch'
+            WHEN sha256(content) <> content_hash THEN 'hash_mismatch' END AS finding,
+       content_hash IN (SELECT sha256(body) FROM api_responses WHERE body IS NOT NULL) AS repaired,
+       silver_status = 'failed' AND EXISTS (FROM api_responses WHERE sha256(body) = content_hash) AS silver_requeued
+FROM files WHERE bronze_status = 'completed' AND finding IS NOT NULL"""
+
 SILVER_AFTER_RESTART = f"""
 WITH {FILES},
 resumed AS (

@@ -122,6 +122,19 @@ def landed_events(condition: str = "true") -> str:
     return f"{FILES}, {events(landed)}"
 
 
+def reached_pages(statuses: str) -> str:
+    """The tables of `events`, and the recursive `reached`: pages in these statuses and the later ones they affect."""
+    return f"""{landed_events(f"silver_status IN ({statuses}, 'completed')")},
+sightings AS MATERIALIZED (SELECT DISTINCT job_no, event_id FROM listed_events),
+reached(job_no, depth) USING KEY (job_no) AS (
+    SELECT job_no, 0 FROM pages WHERE reason IS NULL AND silver_status IN ({statuses})
+    UNION ALL
+    SELECT DISTINCT later.job_no, depth + 1
+    FROM reached JOIN sightings earlier USING (job_no)
+         JOIN sightings later ON later.event_id = earlier.event_id AND later.job_no > earlier.job_no
+    WHERE later.job_no NOT IN (SELECT job_no FROM recurring.reached))"""
+
+
 def upserted(rows: str, last_first: str) -> str:
     """A final table and the select that gives silver_events after an upsert of these rows."""
     return f"""

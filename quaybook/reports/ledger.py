@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.times import micros_between, rounded_seconds, utc_day, whole_seconds
-from quaybook.operators.jobs import FAILED_ANYWHERE, IN_PROGRESS, LANDED, PROCESSED, by_stage
+from quaybook.operators.jobs import FAILED_ANYWHERE, LANDED, PROCESSED, by_stage, overdue
 from quaybook.operators.ordered import Timelines
 from quaybook.schemas import BRONZE, COMPLETED, FAILED, PENDING, SILVER, STAGES, STATUSES
 
@@ -65,8 +65,9 @@ def stage_durations(jobs: DataFrame) -> DataFrame:
 
 def stuck_stages(jobs: DataFrame, objects: DataFrame, as_of: datetime, patience: timedelta) -> DataFrame:
     """Stages that have been processing for longer than `patience`, or since nobody knows when."""
-    overdue = F.isnull("started_at") | (F.col("started_at") < F.lit(as_of - patience))
-    stuck = by_stage(jobs.where(IN_PROGRESS)).where("status = 'processing'").where(overdue)
+    in_bronze, in_silver = (overdue(stage, as_of - patience) for stage in STAGES)
+    own_stage = F.when(F.col("stage") == BRONZE, in_bronze).otherwise(in_silver)
+    stuck = by_stage(jobs.where(in_bronze | in_silver)).where(own_stage)
     return stuck.select(
         "ingestion_id",
         "stage",

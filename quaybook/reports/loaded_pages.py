@@ -7,20 +7,10 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.casts import parse_text
 from quaybook.operators.columns import cast_leniently, snake_case_columns, unnest
-from quaybook.operators.events import EVENT_FIELDS, TEMPORAL_TYPES, flatten_events, list_items
+from quaybook.operators.events import EVENT_FIELDS, TEMPORAL_TYPES, flatten_events, list_items, missing_structures
 from quaybook.operators.joins import join_lookup
 from quaybook.operators.keyed import last_per_key
 
-# The structures that the transform reads, with their places in an event.
-REQUIRED_STRUCTURES = {
-    "venues": "_embedded.venues",
-    "attractions": "_embedded.attractions",
-    "promoter": "promoter",
-    "classifications": "classifications",
-    "start": "dates.start",
-    "status": "dates.status",
-}
-
 _EVENTS = "payload._embedded.events"
 _OCCURRENCE_ORDER = ("fetched_at", "page_id", "list_position")
 
@@ -87,14 +77,10 @@ def cast_losses(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def strict_verdicts(pages: DataFrame) -> DataFrame:
     """Whether each page has every required structure in at least one event, and an id in all of them."""
-    missing = (
-        F.when(F.exists(f"{_EVENTS}.{place}", F.isnotnull), None).otherwise(name)
-        for name, place in REQUIRED_STRUCTURES.items()
-    )
     checked = pages.select(
         "page_id",
         F.zeroifnull(F.array_size(f"{_EVENTS}.id")).alias("event_count"),
-        F.concat_ws(",", *missing).alias("missing_structures"),
+        missing_structures(_EVENTS).alias("missing_structures"),
         F.zeroifnull(F.array_size(F.filter(f"{_EVENTS}.id", F.isnull))).alias("null_ids"),
     )
     return checked.distinct().withColumn("accepted", F.expr("missing_structures = '' AND null_ids = 0"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,15 +117,15 @@ def stale_overwrites(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def reprocessing_closure(jobs: DataFrame, objects: DataFrame) -> DataFrame:
-    """The failed files that would pass, at depth 0, and every completed file that must be applied again after them."""
-    decided = _landed_pages(jobs).where(F.col("silver_status").isin(FAILED, COMPLETED))
+def reprocessing_closure(jobs: DataFrame, objects: DataFrame, unapplied: Sequence[str] = (FAILED,)) -> DataFrame:
+    """The good pages in an `unapplied` silver status, at depth 0, and all completed ones to apply again after them."""
+    decided = _landed_pages(jobs).where(F.col("silver_status").isin(*unapplied, COMPLETED))
     nodes = stored_ids(decided, objects, "events", "ingestion_id", "batch_id", "silver_status", *JOB_ORDER).select(
         F.col("ingestion_id").alias("node"),
         "batch_id",
         F.struct(*JOB_ORDER).alias("position"),
         F.array_distinct("ids").alias("keys"),
-        F.expr(FAILED_SILVER).alias("is_seed"),
+        (F.col("silver_status") != COMPLETED).alias("is_seed"),
     )
     return reached_later(nodes).selectExpr("node AS ingestion_id", "batch_id", "depth")
 

@@ -11,6 +11,8 @@ from quaybook.sources.json_text import json_paths
 from quaybook.sources.stored import stored_files
 
 PATH_PIECES = ("source_system", "endpoint", "layer", "file_name")
+# The findings which say that a file is no longer what was landed.
+DAMAGE = ("missing", "size_mismatch", "hash_mismatch")
 
 
 def listing(objects: DataFrame, folder: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from quaybook.operators.columns import unnest
 from quaybook.runtime.in_tasks import map_content, ship_with_tasks
-from quaybook.schemas import LONG, STRING, record
+from quaybook.schemas import BINARY, LONG, STRING, record
 
 ship_with_tasks(__name__)
 
@@ -39,6 +39,14 @@ def canonical_json(content: bytes) -> bytes | None:
         return None
 
 
+def with_canonical_bodies(responses: DataFrame) -> DataFrame:
+    """Responses with their JSON bodies in normal form. Other file types and broken JSON keep their bytes."""
+    is_json = F.equal_null("file_type", F.lit("json"))
+    files = responses.where(is_json).withColumnRenamed("body", "content")
+    rewritten = map_content(files, "body", BINARY, lambda content: canonical_json(content) or content)
+    return responses.where(~is_json).unionByName(rewritten)
+
+
 def canonical_digests(files: DataFrame) -> DataFrame:
     """Replace `content` with the `canonical_hash` and `canonical_size` of its normal form, null if it is no JSON."""
     digests = map_content(files, "_digest", record(canonical_hash=STRING, canonical_size=LONG), _digest)

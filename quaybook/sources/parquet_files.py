@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,10 +13,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from quaybook.operators.columns import unnest
 from quaybook.runtime.in_tasks import Batches, map_content, ship_with_tasks
-from quaybook.schemas import LONG, STRING, record
+from quaybook.schemas import INT, LONG, STRING, record
 
 ship_with_tasks(__name__)
 
+# Decoded files can be a hundred times their stored size, so a task hands them on once it holds this many records.
+RECORDS_PER_BATCH = 10_000
+
 _LAYOUT = record(row_count=LONG, columns=ArrayType(record(column_name=STRING, sql_type=STRING)))
 
 
@@ -32,20 +37,55 @@ def parse_parquet(files: DataFrame, schema: StructType) -> DataFrame:
     added = record(record(reason=STRING, record_no=LONG), schema)
     arrow_schema, wanted = to_arrow_schema(added), to_arrow_schema(schema)
 
-    def records(content: bytes) -> pa.Table:
-        table = _decode(content)
+    def records(table: pa.Table | None) -> pa.Table:
         if table is None:
             return pa.Table.from_pylist([{"reason": "unreadable"}], arrow_schema)
         numbering = [pa.nulls(len(table), pa.string()), pa.array(np.arange(1, len(table) + 1))]
         return pa.Table.from_arrays(numbering + [_column(table, field) for field in wanted], schema=arrow_schema)
 
+    return _expand(files, added, records)
+
+
+def keyed_parquet_records(files: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """Like `parse_parquet`, but with each record's `list_position` from 0 and its file's `row_count`.
+
+    A file in which a record lacks the key is refused whole, as `null_key`. Like an unreadable file or one
+    without records, it keeps one row with a null position.
+    """
+    added = record(record(reason=STRING, row_count=INT, list_position=INT), schema)
+    arrow_schema, wanted = to_arrow_schema(added), to_arrow_schema(schema)
+
+    def records(table: pa.Table | None) -> pa.Table:
+        if table is None:
+            return pa.Table.from_pylist([{"reason": "unreadable"}], arrow_schema)
+        if _column(table, wanted.field(key)).null_count:
+            return pa.Table.from_pylist([{"reason": "null_key"}], arrow_schema)
+        if not (count := len(table)):
+            return pa.Table.from_pylist([{"row_count": 0}], arrow_schema)
+        numbering = [pa.nulls(count, pa.string()), np.full(count, count, np.int32), np.arange(count, dtype=np.int32)]
+        return pa.Table.from_arrays(numbering + [_column(table, field) for field in wanted], schema=arrow_schema)
+
+    return _expand(files, added, records)
+
+
+def _expand(files: DataFrame, added: StructType, records: Callable[[pa.Table | None], pa.Table]) -> DataFrame:
+    """Replace each file with the rows that `records` makes of its decoded `content`, beside its other columns."""
+
+    def beside(carried: pa.RecordBatch, tables: Mapping[int, pa.Table]) -> list[pa.RecordBatch]:
+        owners = carried.take(np.repeat(list(tables), [len(table) for table in tables.values()]))
+        read = pa.concat_tables(tables.values()).combine_chunks()
+        joined = pa.table(owners.columns + read.columns, owners.column_names + read.column_names)
+        return joined.to_batches(max_chunksize=RECORDS_PER_BATCH)
+
     def read_batches(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            tables = [records(content.as_py()) for content in batch["content"]]
-            owners = np.repeat(np.arange(len(tables)), [len(table) for table in tables])
-            carried, read = batch.drop_columns(["content"]).take(owners), pa.concat_tables(tables).combine_chunks()
-            joined = pa.table(carried.columns + read.columns, carried.column_names + read.column_names)
-            yield from joined.to_batches(max_chunksize=10_000)
+        for batch in batches:
+            carried, tables, held = batch.drop_columns(["content"]), {}, 0
+            for place, content in enumerate(batch["content"]):
+                tables[place] = records(_decode(content.as_py()))
+                held += len(tables[place])
+                if held >= RECORDS_PER_BATCH or place == len(batch) - 1:
+                    yield from beside(carried, tables)
+                    tables, held = {}, 0
 
     return files.mapInArrow(read_batches, record(files.drop("content").schema, added))
 

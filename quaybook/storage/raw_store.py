@@ -44,23 +44,16 @@ class RawStore:
         return self.table.read().select("file_path")
 
     def objects(self) -> DataFrame:
-        """Every stored path with its current object.
-
-        Few paths were stored more than once. They are found first, so that no content is shuffled to choose.
-        """
-        stored = self.table.read()
-        generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max("generation").alias("latest"))
-        rewritten = materialize(generations.where("copies > 1"))
-        current = stored.join(rewritten, "file_path", "left").where("latest IS NULL OR generation = latest")
-        return current.select(*RAW_OBJECT.names)
+        """Every stored path with its current object."""
+        return _without_superseded(self.table.read())
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The distinct rows of `wanted`, each with the object at its `file_path`. Unstored paths are left out."""
+        """Each of the distinct rows `wanted`, with the object at its `file_path`. Unstored paths are left out."""
         snapshot = self.table.snapshot()
         stored = self.table.read(snapshot)
         if snapshot.size > SCAN_WHOLE_BYTES:
-            stored = _packs_holding(stored, wanted)
-        # The join leaves the rows partitioned by path, so choosing a generation moves no content again.
+            return attach_objects(wanted, _without_superseded(_packs_holding(stored, wanted)))
+        # For a small store, sorting the joined content costs less than a further job that looks at the paths.
         return _current(attach_objects(wanted, stored), *wanted.columns)
 
     def get(self, file_path: str) -> bytes:
@@ -76,6 +69,14 @@ def _current(generations: DataFrame, *kept: str) -> DataFrame:
     return last_per_key(generations, key, ["generation"]).drop("generation")
 
 
+def _without_superseded(stored: DataFrame) -> DataFrame:
+    """Few paths were stored more than once. They are found first, so that no content is moved or sorted to choose."""
+    generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max("generation").alias("latest"))
+    rewritten = materialize(generations.where("copies > 1"))
+    current = stored.join(rewritten, "file_path", "left").where("latest IS NULL OR generation = latest")
+    return current.select(*RAW_OBJECT.names)
+
+
 def _packs_holding(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Narrow a scan to the Parquet files that hold a wanted path, found by reading nothing but paths."""
     pack = F.xxhash64("_metadata.file_path")

@@ -17,7 +17,7 @@ from quaybook.queries import files
 from quaybook.schemas import PARQUET_EXPORT
 from quaybook.sources.formats import file_shapes, load_files
 from quaybook.sources.landing import read_landing
-from quaybook.sources.parquet_files import parse_parquet
+from quaybook.sources.parquet_files import RECORDS_PER_BATCH, parse_parquet
 from quaybook.sources.tables import read_tables
 from tests.building import NOON, add_rows, at, files_of, frame, job, parquet_bytes, stored
 from tests.comparing import data_dir, dicts, run_sql, values
@@ -55,6 +55,14 @@ def test_parquet_columns_are_found_by_exact_name_and_type(spark):
     ]
 
 
+def test_records_stay_with_their_file_when_a_batch_is_handed_on_in_pieces(spark):
+    sizes = [3, RECORDS_PER_BATCH + 1, 0, RECORDS_PER_BATCH - 1, 2, 0]
+    contents = [parquet_bytes(pa.table({"seats": pa.repeat(file, size)})) for file, size in enumerate(sizes)]
+    records = parse_parquet(files_of(spark, contents).coalesce(1), PARQUET_EXPORT)
+    expected = [(file, file, size) for file, size in enumerate(sizes) if size]
+    assert values(records.groupBy("file", "seats").count()) == expected
+
+
 def test_stored_parquet_files_give_what_reading_them_one_by_one_gives(spark):
     folder, expected = data_dir("sf0.01"), {}
     for row in run_sql("FROM raw_objects WHERE file_path LIKE '%.parquet'", folder).to_pylist():

@@ -13,7 +13,7 @@ from quaybook.operators.replay import replayed_jobs, trace_calls
 from quaybook.operators.transitions import guard
 from quaybook.plans.recovery import reset_jobs
 from quaybook.schemas import CALL, LEDGER, STAGES
-from tests.building import EVERY_STATE, call, frame, job, made_up_calls, seeded
+from tests.building import EVERY_STATE, at, call, frame, job, made_up_calls, seeded
 from tests.comparing import dicts, values
 
 MOVES = {
@@ -112,6 +112,21 @@ def test_a_stage_is_claimed_by_one_worker_and_settled_only_while_it_is_held(lake
     ]
 
 
+def test_releasing_stuck_stages_spares_a_run_that_is_alive(lake):
+    starts = {"old": at(-3600), "just in time": at(-3599), "undated": None}
+    started = [job(name, silver="processing", silver_started_at=start) for name, start in starts.items()]
+    lake = seeded(lake, job_ledger=[job("new"), *started])
+    claim = lake.ledger.claim("silver", lambda jobs: jobs)
+    assert values(replace(lake, worker="other").ledger.release_stuck().rows, "ingestion_id") == ["old", "undated"]
+    lake.ledger.settle(claim, lambda jobs: jobs.withColumn("problem", F.lit(None).cast("string")))
+    assert values(lake.ledger.read(), "ingestion_id", "bronze_status", "silver_status") == [
+        ("just in time", "completed", "processing"),
+        ("new", "completed", "completed"),
+        ("old", "completed", "pending"),
+        ("undated", "completed", "pending"),
+    ]
+
+
 def test_an_unknown_stage_or_verb_is_an_error():
     for stage, verb in [("gold", "start"), ("silver", "finish")]:
         with pytest.raises(ValueError, match="cannot"):

@@ -42,6 +42,9 @@ EXPECTED = {
     runs.silver_rebuild: runs_sql.REBUILT_SILVER,
     runs.backfill_by_week: runs_sql.WEEKLY_RUNS,
     runs.concurrent_runs: runs_sql.LEDGER_AFTER_OVERLAPPING_RUNS,
+    runs.strict_silver_run: runs_sql.SILVER_AFTER_COMPLETE_PAGES,
+    runs.retry_in_order_run: runs_sql.SILVER_AFTER_ORDERED_RETRY,
+    runs.store_repair_run: runs_sql.STORE_REPAIRS,
     files.waiting_silver_files: files_sql.WAITING_EVENT_FILES,
     files.load_csv_files: files_sql.CSV_CELLS,
     files.snake_case_headers: files_sql.CSV_HEADER_NAMES,
@@ -83,6 +86,7 @@ EXPECTED = {
     ledger.fail_jobs: ledger_sql.STATES_AFTER_FAILURES,
     ledger.requeue_failed_jobs: ledger_sql.STATES_AFTER_REQUEUE,
     ledger.reset_jobs: ledger_sql.STATES_AFTER_RESETS,
+    ledger.release_stuck_jobs: ledger_sql.STATES_AFTER_RELEASE,
     ledger.ledger_replay: ledger_sql.STATES_AFTER_ALL_CALLS,
     ledger.call_outcomes: ledger_sql.CALL_TRAIL,
     monitoring.ledger_status_summary: monitoring_sql.STATUS_COUNTS,

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
+from io import BytesIO
 from shutil import copytree
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from quaybook.plans import backfill as backfills
 from quaybook.plans.bronze import NO_BYTES, run_bronze
-from quaybook.plans.datasets import CSV_EXPORTS, DATASETS, EVENTS, VENUES
+from quaybook.plans.datasets import CSV_EXPORTS, EVENTS, STRICT_EVENTS, VENUES, datasets_of
 from quaybook.plans.ingest import ingest, ingest_folder
-from quaybook.plans.recovery import RetryRefused, restart, retry_bronze, retry_silver
-from quaybook.plans.silver import rebuild_silver, validate_pages
+from quaybook.plans.recovery import RetryRefused, repair_store, restart, retry_bronze, retry_in_order, retry_silver
+from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
+from quaybook.queries import runs
 from quaybook.reports.ledger import broken_rules
 from quaybook.reports.store import reconcile
-from quaybook.schemas import RESPONSE
+from quaybook.schemas import EVENT_COLUMNS, RESPONSE
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.raw_store import RawStore
-from tests.building import Stopped, at, frame, job, page, response, seeded, stored
-from tests.comparing import values
+from tests.building import Stopped, at, digest, frame, job, page, parquet_bytes, response, seeded, stored
+from tests.comparing import data_dir, run_sql, values
 
 STATUSES = ("ingestion_id", "bronze_status", "silver_status")
 WEEK = 7 * 24 * 3600
@@ -146,7 +151,7 @@ def test_a_retry_takes_the_batch_before_the_endpoint(lake):
     )
     assert values(retry_silver(lake, "batch_v", "events").requeued, "ingestion_id") == ["v"]
     assert values(lake.ledger.read(), "ingestion_id", "silver_status") == [("a", "failed"), ("v", "completed")]
-    assert values(DATASETS["venues"].rows(lake), "entity_id") == ["v"]
+    assert values(VENUES.rows(lake), "entity_id") == ["v"]
     assert retry_silver(lake, endpoint="venues").silver.isEmpty()
     for request in ({"batch_id": "batch_v"}, {"batch_id": "", "endpoint": ""}):
         with pytest.raises(RetryRefused):
@@ -215,3 +220,122 @@ def test_a_stopped_backfill_goes_on_with_the_unfinished_week(spark, lake, monkey
         (date(2026, 6, 8), 3, 0, 2, 1, 1, 1, 1, 1, 3),
     ]
     assert ingested == [1, 3, 3]
+
+
+def test_json_in_normal_form_is_one_file_however_it_is_spaced(spark, lake):
+    spaced, reordered = page("é:x"), page({"name": "x", "id": "é"})
+    tight = json.dumps(json.loads(spaced), separators=(",", ":"), ensure_ascii=False).encode()
+    responses = [response(number, body) for number, body in enumerate([tight, spaced + b"\n", reordered, b"", None])]
+    responses += [response(7, b"{ "), response(8, b"[1,2]", file_type="csv")]
+    ingest(lake, frame(spark, RESPONSE, responses * 2), canonical=True)
+    assert values(lake.store.objects(), "content") == sorted([spaced, reordered, b"", b"{ ", b"[1,2]"])
+    assert values(reconcile(lake.ledger.read(), lake.store.objects()), "finding") == ["ok"] * 5
+    assert events_in(lake) == [("é", "x")]
+
+
+def test_an_ingest_in_normal_form_registers_what_python_would(spark):
+    folder, expected = data_dir("sf0.01"), {}
+    for row in run_sql("FROM api_responses WHERE body IS NOT NULL ORDER BY fetched_at, fetch_id", folder).to_pylist():
+        try:
+            body = json.dumps(json.loads(row["body"].decode())).encode() if row["file_type"] == "json" else row["body"]
+        except ValueError:
+            body = row["body"]
+        name = "{source_system}_{endpoint}_{fetched_at:%Y-%m-%d}_{0}.{file_type}".format(digest(body), **row)
+        expected.setdefault(body, (digest(body), len(body), name, "completed"))
+    assert values(runs.canonical_ingest_run(spark, folder).drop("silver_status")) == sorted(expected.values())
+
+
+def test_a_strict_run_needs_each_structure_in_some_event_of_a_page(lake):
+    placed = {"id": "a", "_embedded": {"venues": [], "attractions": []}, "dates": {"start": {}, "status": {}}}
+    contents = {
+        "complete": page(placed, {"id": "b", "promoter": {}, "classifications": []}),
+        "empty": page(),
+        "keyless": page({}),
+        "mistyped": page(placed, {"id": "c", "promoter": "none", "classifications": []}),
+    }
+    lake = seeded(lake, job_ledger=map(job, contents), raw_objects=[stored(*file) for file in contents.items()])
+    assert values(run_silver(lake, [STRICT_EVENTS]), "ingestion_id", "reason", "row_count") == [
+        ("complete", None, 2),
+        ("empty", "missing_structure", None),
+        ("keyless", "null_key", None),
+        ("mistyped", "missing_structure", None),
+    ]
+    assert events_in(lake) == [("a", None), ("b", None)]
+
+
+def test_exports_are_read_by_their_file_type_and_merged_in_job_order(lake):
+    named = parquet_bytes(pa.table({"event_name": ["first", "second", None], "event_id": ["a", "a", "b"]}))
+    contents = {
+        "1.csv": b"event_id,event_name\na,csv\nb,csv\nc,csv\n",
+        "2.parquet": named,
+        "3.parquet": parquet_bytes(pa.table({"event_id": ["c", None]})),
+        "4.parquet": parquet_bytes(pa.table({"event_id": [7]})),
+        "5.parquet": parquet_bytes(pa.table({"seats": pa.array([], pa.int64())})),
+        "6.parquet": named[:-3],
+        "7.xml": b"<events/>",
+    }
+    jobs = [job(name, endpoint="exports", file_type=name[2:], created_at=at(int(name[0]))) for name in contents]
+    lake = seeded(lake, job_ledger=jobs, raw_objects=[stored(*file) for file in contents.items()])
+    assert values(run_silver(lake, datasets_of("exports")), "ingestion_id", "reason", "row_count") == [
+        ("1.csv", None, 3),
+        ("2.parquet", None, 3),
+        ("3.parquet", "null_key", None),
+        ("4.parquet", "null_key", None),
+        ("5.parquet", None, 0),
+        ("6.parquet", "unreadable", None),
+    ]
+    assert events_in(lake) == [("a", "second"), ("b", None), ("c", "csv")]
+
+
+def test_parquet_exports_give_what_upserting_them_one_by_one_gives(spark):
+    folder = data_dir("sf0.1")
+    table = {row["event_id"]: row for row in run_sql("FROM silver_events", folder).to_pylist()}
+    before = dict(table)
+    waiting = """
+        SELECT content FROM job_ledger JOIN raw_objects USING (file_path)
+        WHERE (endpoint, file_type, bronze_status, silver_status) = ('exports', 'parquet', 'completed', 'pending')
+        ORDER BY created_at NULLS FIRST, content_hash"""
+    for content in run_sql(waiting, folder)["content"].to_pylist():
+        try:
+            records = pq.read_table(BytesIO(content)).to_pylist()
+        except (ValueError, OSError):
+            continue
+        if all(fields.get("event_id") is not None for fields in records):
+            table |= {fields["event_id"]: fields for fields in records}
+    assert table != before
+    expected = [tuple(map(table[event_id].get, EVENT_COLUMNS)) for event_id in sorted(table)]
+    assert values(runs.parquet_exports_run(spark, folder)) == expected
+
+
+def test_an_ordered_retry_sets_no_event_back_wherever_it_is_stopped(lake):
+    files = [
+        ("earlier", "completed", page("a:earlier", "z:earlier")),
+        ("failed", "failed", page("a:old", "new:added")),
+        ("later", "completed", page("a:newest", "b:old")),
+        ("latest", "completed", page("b:newest")),
+        ("unrelated", "completed", page("z:on the page")),
+    ]
+    lake = seeded(
+        lake,
+        job_ledger=[job(name, silver=status, created_at=at(place)) for place, (name, status, _) in enumerate(files)],
+        raw_objects=[stored(name, content) for name, _, content in files],
+        silver_events=[{"event_id": event_id, "event_name": "newest"} for event_id in "abz"],
+    )
+    for finished in stopped_everywhere(lake, retry_in_order):
+        assert events_in(finished) == [("a", "newest"), ("b", "newest"), ("new", "added"), ("z", "newest")]
+        assert values(finished.ledger.read(), "silver_status") == ["completed"] * 5
+
+
+def test_a_repair_restores_what_responses_hold_wherever_it_is_stopped(spark, lake):
+    contents = {name: page(name) for name in ("altered", "cut", "gone", "lost", "sound")}
+    lake = seeded(
+        lake,
+        job_ledger=[job(name, silver="failed", content=content) for name, content in contents.items()],
+        raw_objects=[stored("altered", page("ALTERED")), stored("cut", b"{"), stored("sound", page("sound"))],
+    )
+    bodies = [content for name, content in contents.items() if name != "gone"]
+    responses = frame(spark, RESPONSE, [response(number, body) for number, body in enumerate(bodies * 2)])
+    for finished in stopped_everywhere(lake, lambda lake: repair_store(lake, responses)):
+        assert values(finished.store.objects(), "content") == sorted(bodies)
+        assert values(finished.ledger.read().where("silver_status = 'failed'"), "ingestion_id") == ["gone", "sound"]
+    assert values(spark.read.parquet(f"{lake.root}/reports/unrepaired_files"), "ingestion_id") == ["gone"]
