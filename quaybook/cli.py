@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -31,7 +31,7 @@ from quaybook.schemas import FEED, RESPONSE
 from quaybook.session import build_session
 from quaybook.sources.formats import READER_OPTIONS, load_files
 from quaybook.sources.landing import stream_landing
-from quaybook.sources.web_feeds import fetch_feeds, http_get
+from quaybook.sources.web_feeds import CONNECTIONS, fetch_feeds, http_get
 from quaybook.storage.table import Table
 from quaybook.streaming.ingest import start_landing
 
@@ -64,6 +64,16 @@ def deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quaybook", description="Tracked ingestion of fetched files on Spark.")
     add_common_options(parser)
@@ -84,8 +94,9 @@ def _parser() -> ArgumentParser:
         if landing is ingesting:
             origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
         landing.add_argument("--silver", nargs="*", choices=ENDPOINTS, default=[EVENTS.endpoint], dest="endpoints")
-    ingesting.add_argument("--since", type=datetime.fromisoformat, help="skip landing files modified before this time")
+    ingesting.add_argument("--since", type=instant, help="skip landing files modified before this time")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
+    ingesting.add_argument("--connections", type=int, default=CONNECTIONS, help="how many feeds to fetch at once")
     ingesting.add_argument("--canonical", action="store_true", help="hash and store JSON with uniform spacing")
     following.add_argument("--every", help="such as '1 minute'; without it, stop on catching up")
     command("backfill", _backfill).add_argument("responses", help="a Parquet table of fetched responses")
@@ -105,10 +116,9 @@ def _parser() -> ArgumentParser:
     relanding.add_argument("endpoint")
     relanding.add_argument("--responses", help="a Parquet table of fresh responses to take bytes from")
     command("reset", _reset).add_argument("ingestion_ids", nargs="+")
-    command("release", _release).add_argument(
-        "--minutes", type=float, default=PATIENCE / timedelta(minutes=1), help="how long a stage may take"
-    )
+    command("release", _release).add_argument("--patience", type=minutes, default=PATIENCE, metavar="MINUTES")
     command("repair", _repair).add_argument("responses", help="a Parquet table of responses to take bytes from")
+    command("adopt", _adopt)
 
     command("status", _status)
     command("report", _report).add_argument("name", choices=REPORTS)
@@ -139,7 +149,7 @@ def _ingest(lake: Lake, options: Namespace) -> DataFrame:
     elif options.feeds:
         api_keys = json.loads(options.api_keys.read_text()) if options.api_keys else {}
         feeds = load_files(lake.spark, options.feeds, "parquet", FEED)
-        ingest(lake, fetch_feeds(feeds, partial(http_get, api_keys=api_keys)), datasets)
+        ingest(lake, fetch_feeds(feeds, partial(http_get, api_keys=api_keys), options.connections), datasets)
     else:
         ingest(lake, _responses(lake, options), datasets, canonical=options.canonical)
     return _status(lake, options)
@@ -198,7 +208,7 @@ def _reset(lake: Lake, options: Namespace) -> DataFrame:
 
 def _release(lake: Lake, options: Namespace) -> DataFrame:
     """Put the stages that have been processing for too long back to pending."""
-    return _outcomes(lake.ledger.release_stuck(timedelta(minutes=options.minutes)).rows)
+    return _outcomes(lake.ledger.release_stuck(options.patience).rows)
 
 
 def _repair(lake: Lake, options: Namespace) -> DataFrame:
@@ -206,6 +216,11 @@ def _repair(lake: Lake, options: Namespace) -> DataFrame:
     return recovery.repair_store(lake, _responses(lake, options))
 
 
+def _adopt(lake: Lake, _: Namespace) -> DataFrame:
+    """Register the intact raw files that the ledger lacks."""
+    return _outcomes(recovery.adopt_stored_files(lake))
+
+
 def _restart(lake: Lake, options: Namespace) -> DataFrame:
     """Free these endpoints' jobs that a stopped run left processing, and finish them."""
     return _outcomes(recovery.restart(lake, _datasets(options)))

@@ -16,6 +16,8 @@ RAW, CLEAN = LAYERS = ("raw", "clean")
 
 # A name breaks into words at anything but ASCII letters and digits, and at each camel-case hump.
 WORD_BREAK = r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])"
+# How a batch id ends, with its day and its file type as groups.
+BATCH_ID_ENDING = r"_(\d{4}-\d\d-\d\d)_[0-9a-f]{64}\.([^/]*)\z"
 
 
 def snake_case_name(name: str) -> str:

@@ -10,6 +10,7 @@ from quaybook.functions.times import utc_day
 from quaybook.operators.joins import fits_broadcast, join_lookup, narrowed_to, sieved_by
 from quaybook.operators.keyed import absent_from, first_per_key
 from quaybook.operators.transitions import rewind
+from quaybook.runtime.scratch import materialize
 from quaybook.schemas import FETCH_ORDER, STAGES
 
 
@@ -42,6 +43,26 @@ def named(received: DataFrame) -> DataFrame:
     return received.withColumns({"batch_id": batch_id, "file_path": file_path})
 
 
+def stored_receipts(objects: DataFrame) -> DataFrame:
+    """The earliest receipt of each stored content, as far as paths tell. The path stands in for the unknown URL.
+
+    Only objects count whose path is just the one that bronze would give their bytes, which shows them intact.
+    """
+    day, file_type = (F.regexp_extract("file_path", naming.BATCH_ID_ENDING, group) for group in (1, 2))
+    midnight = F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp")
+    as_responses = objects.select(
+        F.when(utc_day("stored_at") == utc_day(midnight), F.col("stored_at")).otherwise(midnight).alias("fetched_at"),
+        F.lit(None).cast("long").alias("fetch_id"),
+        F.get(F.split("file_path", "/"), 0).alias("source_system"),
+        F.get(F.split("file_path", "/"), 1).alias("endpoint"),
+        file_type.alias("file_type"),
+        F.col("file_path").alias("source_url"),
+        F.col("content").alias("body"),
+    )
+    intact = named(materialize(receipts(as_responses))).where("file_path = source_url")
+    return first_per_key(intact, ["content_hash"], ["fetched_at", "file_path"])
+
+
 def new_jobs(firsts: DataFrame, known: DataFrame) -> DataFrame:
     """A pending job for each first receipt whose `content_hash` is not known, with the `fetch_id` behind it."""
     unknown = named(absent_from(known, firsts, ["content_hash"])).withColumnRenamed("fetched_at", "created_at")

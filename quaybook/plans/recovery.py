@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, LANDED, WORK_ITEM, named_batches, of_endpoint
-from quaybook.operators.payloads import deliveries, first_receipts, receipts, with_bodies
+from quaybook.operators.payloads import deliveries, first_receipts, receipts, stored_receipts, with_bodies
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
 from quaybook.plans.datasets import EVENTS, Dataset, datasets_of, jobs_of
 from quaybook.plans.lake import Lake
@@ -114,6 +114,16 @@ def repair_store(lake: Lake, responses: DataFrame) -> DataFrame:
     return outcomes.select("ingestion_id", "file_path", "finding", "repaired", "silver_requeued")
 
 
+def adopt_stored_files(lake: Lake) -> DataFrame:
+    """Give each intact raw file whose content the ledger lacks a job that waits for silver, and give those jobs.
+
+    This rebuilds a ledger that was lost, or brings one up to date that was restored from an older copy.
+    """
+    with scratch_scope(lake.spark):
+        added = lake.ledger.register(stored_receipts(lake.store.objects())).rows
+        return land_again(lake, lambda jobs: jobs.join(added, "ingestion_id", "left_semi"))
+
+
 def reset_jobs(lake: Lake, named: DataFrame) -> DataFrame:
     """Put both stages of the jobs with these values of `ingestion_id` back to pending. Unknown ids are reported."""
     ids = named.select("ingestion_id").distinct()

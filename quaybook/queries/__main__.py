@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from typing import Any
 
-from quaybook.cli import add_common_options, deliver
+from quaybook.cli import add_common_options, deliver, instant, minutes
 from quaybook.queries import events, files, ledger, monitoring, runs, streams, writes
 from quaybook.session import build_session
 
@@ -20,9 +22,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
             if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
                 command = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
                 command.add_argument("data_dir", help="a folder with one NAME.parquet for each input table")
+                for parameter, default in _parameters(job).items():
+                    flag = f"--{parameter.replace('_', '-')}"
+                    command.add_argument(flag, default=default, help="default: %(default)s", **_reading(default))
                 command.set_defaults(job=job)
     options = parser.parse_args(arguments)
-    deliver(options.job(build_session(options.master), options.data_dir), options)
+    chosen = {parameter: getattr(options, parameter) for parameter in _parameters(options.job)}
+    deliver(options.job(build_session(options.master), options.data_dir, **chosen), options)
+
+
+def _parameters(job: Callable) -> dict[str, Any]:
+    """The job's optional parameters, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _reading(default: Any) -> dict[str, Any]:
+    """How to read an option that is of the same kind as this default."""
+    match default:
+        case datetime():
+            return {"type": instant, "metavar": "ISO_TIME"}
+        case timedelta():
+            return {"type": minutes, "metavar": "MINUTES"}
+        case tuple():
+            return {"nargs": "+"}
+    return {}
 
 
 if __name__ == "__main__":

@@ -200,6 +200,14 @@ def store_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.repair_store(_installation(spark, data_dir), read_table(spark, data_dir, "api_responses"))
 
 
+def adopt_orphans_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the intact raw files that the ledger lacks, so that silver takes them too, and give their jobs."""
+    adopted = recovery.adopt_stored_files(_installation(spark, data_dir))
+    return adopted.select(
+        "content_hash", "source_system", "endpoint", "file_path", "created_at", "bronze_status", "silver_status"
+    )
+
+
 def restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free the event jobs that a stopped run left processing, finish both stages, and give the silver table."""
     lake = _installation(spark, data_dir)

@@ -185,6 +185,23 @@ SELECT ingestion_id, file_path,
        silver_status = 'failed' AND EXISTS (FROM api_responses WHERE sha256(body) = content_hash) AS silver_requeued
 FROM files WHERE bronze_status = 'completed' AND finding IS NOT NULL"""
 
+ADOPTED_JOBS = f"""
+WITH placed AS (
+    SELECT *, sha256(content) AS content_hash, split_part(file_path, '/', 1) AS source_system,
+           split_part(file_path, '/', 2) AS endpoint,
+           source_system || '/' || endpoint || '/raw/' || source_system || '_' || endpoint || '_' AS prefix,
+           substr(file_path, length(prefix) + 1, 10) AS day_text
+    FROM raw_objects),
+dated AS (SELECT *, {as_date("day_text")} AS named_day FROM placed)
+SELECT content_hash, source_system, endpoint, file_path,
+       CASE WHEN {day("stored_at")} = named_day THEN stored_at
+            ELSE timezone('UTC', CAST(named_day AS TIMESTAMP)) END AS created_at,
+       'completed' AS bronze_status, 'pending' AS silver_status
+FROM dated ANTI JOIN job_ledger USING (content_hash)
+WHERE named_day IS NOT NULL AND starts_with(file_path, prefix || day_text || '_' || content_hash || '.')
+      AND len(string_split(file_path, '/')) = 4
+QUALIFY row_number() OVER (PARTITION BY content_hash ORDER BY created_at, file_path) = 1"""
+
 SILVER_AFTER_RESTART = f"""
 WITH {FILES},
 resumed AS (

@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 # The seconds to wait before each of the three tries.
 PAUSES = (0, 1, 3)
 TIMEOUT_SECONDS = 30
+CONNECTIONS = 8
 # The query parameters that are sent, with the feed columns that fill them.
 PARAMETERS = {"city": "city", "countryCode": "country_code", "size": "page_size"}
 
@@ -55,7 +56,7 @@ def http_get(request: Mapping[str, Any], api_keys: Mapping[str, str] | None = No
 def fetch_feeds(
     feeds: DataFrame,
     transport: Transport = http_get,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """One response per feed, with a null body where all tries failed. JSON bodies are put into normal form.

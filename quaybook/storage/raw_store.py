@@ -19,6 +19,8 @@ from quaybook.sources.stored import attach_objects
 from quaybook.storage.table import Table
 
 STORED_OBJECT = record(RAW_OBJECT, generation=LONG)
+# Writers that overlap can be given the same generation. Their clocks then decide.
+COPY_ORDER = ("generation", "stored_at")
 
 # Beyond this size it pays to find out which packs hold the wanted paths before reading any content.
 SCAN_WHOLE_BYTES = 2**30
@@ -66,14 +68,15 @@ class RawStore:
 
 def _current(generations: DataFrame, *kept: str) -> DataFrame:
     key = list(dict.fromkeys(["file_path", *kept]))
-    return last_per_key(generations, key, ["generation"]).drop("generation")
+    return last_per_key(generations, key, COPY_ORDER).drop("generation")
 
 
 def _without_superseded(stored: DataFrame) -> DataFrame:
     """Few paths were stored more than once. They are found first, so that no content is moved or sorted to choose."""
-    generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max("generation").alias("latest"))
+    place = F.struct(*COPY_ORDER)
+    generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max(place).alias("latest"))
     rewritten = materialize(generations.where("copies > 1"))
-    current = stored.join(rewritten, "file_path", "left").where("latest IS NULL OR generation = latest")
+    current = stored.join(rewritten, "file_path", "left").where(F.isnull("latest") | (place == F.col("latest")))
     return current.select(*RAW_OBJECT.names)
 
 

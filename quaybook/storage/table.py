@@ -29,6 +29,8 @@ REWRITE_BYTES = 64 * 2**20
 MAX_SMALL_PARTS = 32
 SMALL_PART_BYTES = 8 * 2**30
 MAX_PATCHES = 16
+# Merged parts are written as files of about this size.
+FILE_BYTES = 128 * 2**20
 # Patches that have grown to this share of the parts are merged into them rather than with each other.
 MAX_PATCH_SHARE = 0.25
 MAX_COMMIT_ATTEMPTS = 100
@@ -185,7 +187,9 @@ class Table:
         old = self.snapshot()
         if sum(size < SMALL_PART_BYTES for size in old.parts.values()) >= MAX_SMALL_PARTS:
             smallest = sorted(old.parts, key=old.parts.get)[: MAX_SMALL_PARTS // 2]
-            _, merged = self._write(self._evened(self._scan(smallest, self.schema)))
+            rows, file_count = self._scan(smallest, self.schema), sum(map(old.parts.get, smallest)) // FILE_BYTES + 1
+            # Without a shuffle, rows that came together stay together, and filters on time go on skipping the rest.
+            _, merged = self._write(self._evened(rows) if self.partition_by else rows.coalesce(file_count))
             others = {name: size for name, size in old.parts.items() if name not in smallest}
             self._commit(replace(old, parts={**others, **merged}))
 

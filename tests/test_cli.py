@@ -8,7 +8,7 @@ import pytest
 from quaybook import cli
 from quaybook.plans.inspection import REPORTS
 from quaybook.queries import __main__ as ready_made
-from tests.building import add_rows, page, response
+from tests.building import add_rows, at, job, page, response
 from tests.comparing import data_dir, values
 
 
@@ -75,6 +75,25 @@ def test_a_ready_made_job_runs_by_its_name(spark, monkeypatch, capsys):
     assert "ingestion_id" in capsys.readouterr().out
 
 
+def test_a_ready_made_job_takes_its_parameters_as_options(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ready_made, "build_session", lambda master: spark)
+    started = [job(str(ago), "processing", bronze_started_at=at(-ago)) for ago in (300, 301)]
+    add_rows(tmp_path, "job_ledger", started)
+    add_rows(tmp_path, "raw_objects", [])
+    output = str(tmp_path / "output")
+    ready_made.main(["--output", output, "stuck_jobs", str(tmp_path), "--as-of", "2026-06-01T12:00", "--patience", "5"])
+    assert values(spark.read.parquet(output), "ingestion_id") == ["301"]
+
+
+def test_an_operator_can_ingest_strictly_and_recover(run, tmp_path):
+    responses = add_rows(tmp_path, "api_responses", [response(1, page("a")), response(2, page("a") + b" ")])
+    totals = run("ingest", "--responses", responses, "--canonical", "--strict").where("grain = 'all'")
+    assert values(totals, "jobs", "silver_failed") == [(1, 1)]
+    assert values(run("retry-in-order"), "silver_status") == ["completed"]
+    for needless in (["release", "--patience", "0"], ["repair", responses], ["adopt"]):
+        assert run(*needless).isEmpty()
+
+
 def test_files_can_be_written_to_a_new_keyed_table(run, tmp_path):
     (tmp_path / "first.csv").write_text("id,name,seats\n1,a,10\n2,b,20\n")
     (tmp_path / "second.csv").write_text("id,name\n2,c\n")

@@ -45,6 +45,7 @@ EXPECTED = {
     runs.strict_silver_run: runs_sql.SILVER_AFTER_COMPLETE_PAGES,
     runs.retry_in_order_run: runs_sql.SILVER_AFTER_ORDERED_RETRY,
     runs.store_repair_run: runs_sql.STORE_REPAIRS,
+    runs.adopt_orphans_run: runs_sql.ADOPTED_JOBS,
     files.waiting_silver_files: files_sql.WAITING_EVENT_FILES,
     files.load_csv_files: files_sql.CSV_CELLS,
     files.snake_case_headers: files_sql.CSV_HEADER_NAMES,

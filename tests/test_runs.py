@@ -12,12 +12,21 @@ from shutil import copytree
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from quaybook.plans import backfill as backfills
 from quaybook.plans.bronze import NO_BYTES, run_bronze
 from quaybook.plans.datasets import CSV_EXPORTS, EVENTS, STRICT_EVENTS, VENUES, datasets_of
 from quaybook.plans.ingest import ingest, ingest_folder
-from quaybook.plans.recovery import RetryRefused, repair_store, restart, retry_bronze, retry_in_order, retry_silver
+from quaybook.plans.recovery import (
+    RetryRefused,
+    adopt_stored_files,
+    repair_store,
+    restart,
+    retry_bronze,
+    retry_in_order,
+    retry_silver,
+)
 from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
 from quaybook.queries import runs
 from quaybook.reports.ledger import broken_rules
@@ -26,7 +35,7 @@ from quaybook.schemas import EVENT_COLUMNS, RESPONSE
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.raw_store import RawStore
 from tests.building import Stopped, at, digest, frame, job, page, parquet_bytes, response, seeded, stored
-from tests.comparing import data_dir, run_sql, values
+from tests.comparing import data_dir, dicts, run_sql, values
 
 STATUSES = ("ingestion_id", "bronze_status", "silver_status")
 WEEK = 7 * 24 * 3600
@@ -339,3 +348,34 @@ def test_a_repair_restores_what_responses_hold_wherever_it_is_stopped(spark, lak
         assert values(finished.store.objects(), "content") == sorted(bodies)
         assert values(finished.ledger.read().where("silver_status = 'failed'"), "ingestion_id") == ["gone", "sound"]
     assert values(spark.read.parquet(f"{lake.root}/reports/unrepaired_files"), "ingestion_id") == ["gone"]
+
+
+def test_a_lost_ledger_is_rebuilt_from_the_store(spark, lake, tmp_path):
+    bodies = [page("a:old", "b"), page("a:new"), b""]
+    responses = [response(number, body, source_system="town_hall") for number, body in enumerate(bodies)]
+    responses[0]["fetched_at"] = at(-WEEK)
+    ingest(lake, frame(spark, RESPONSE, responses))
+    objects = dicts(lake.store.objects())
+    misnamed = {**objects[0], "file_path": f"hall/events/raw/hall_events_2026-06-01_{digest(b'other')}.json"}
+    restored = replace(lake, root=str(tmp_path / "restored"))
+    restored = seeded(restored, raw_objects=[*objects, misnamed, stored("stray", page("c"))])
+
+    assert adopt_stored_files(restored).count() == 3
+    run_silver(restored)
+    kept = (*STATUSES, "source_system", "endpoint", "file_type", "bytes_size", "batch_id", "file_path")
+    assert values(restored.ledger.read(), *kept) == values(lake.ledger.read(), *kept)
+    assert events_in(restored) == events_in(lake) == [("a", "new"), ("b", None)]
+    assert adopt_stored_files(restored).isEmpty()
+
+
+def test_an_ingest_survives_tasks_that_die_after_giving_their_rows(spark, lake):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped by the test")
+
+    responses = frame(spark, RESPONSE, [response(number, page(f"{number % 3}:{number % 6}")) for number in range(12)])
+    ingest(lake, responses.coalesce(2).mapInArrow(die_once, RESPONSE))
+    assert events_in(lake) == [("0", "3"), ("1", "4"), ("2", "5")]
+    assert values(lake.ledger.read(), *STATUSES[1:]) == [("completed", "completed")] * 6
+    assert lake.store.paths().count() == 6

@@ -16,7 +16,8 @@ from quaybook.runtime.scratch import save, scratch_scope, shared_folder
 from quaybook.schemas import INT, LEDGER, RAW_OBJECT, STRING, record
 from quaybook.storage import table as tables
 from quaybook.storage.commits import CommitLog
-from tests.building import NOON, frame, job, page, stored
+from quaybook.storage.raw_store import STORED_OBJECT
+from tests.building import NOON, at, frame, job, page, stored
 from tests.comparing import values
 
 PAIR = record(key=INT, value=STRING)
@@ -147,6 +148,16 @@ def test_the_store_gives_back_the_bytes_stored_last(spark, lake, as_if_large):
         lake.store.get("nowhere")
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_of_two_copies_stored_at_once_only_one_counts(spark, lake, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    copies = [("p", None, at(9), b"seeded", None), ("p", None, at(2), b"later", 4), ("p", None, at(1), b"earlier", 4)]
+    lake.store.table.append(frame(spark, STORED_OBJECT, copies))
+    assert values(lake.store.fetch(frame(spark, "file_path string", [("p",)])), "content") == [b"later"]
+    assert values(lake.store.objects(), "content") == [b"later"]
+
+
 def test_jobs_that_share_a_path_each_get_its_object(spark, lake):
     lake.store.put(frame(spark, "file_path string, file_type string, content binary", [("p", "csv", b"a")]), NOON)
     wanted = frame(spark, "job int, file_path string", [(1, "p"), (2, "p")])
