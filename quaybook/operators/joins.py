@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.functions.values import quoted
 from quaybook.operators.columns import select_named
 
 ROWS_PER_SLICE = 250_000
@@ -15,31 +16,41 @@ ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 10_000
 # A sieve has at most this many 64-bit words, so it can always be broadcast.
 SIEVE_WORDS = 2**19
+# Sieving a table for a batch pays if the table has this many times as much in keys.
+SIEVE_RATIO = 4
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's own choice of a join would take the rows to have."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def narrowed_to(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table as far as a left or anti join from the batch needs it.
 
     Such a join cannot broadcast its left side, so it would shuffle a huge table for a small batch. Where
-    the batch's keys fit a broadcast, they filter the table first.
+    the batch's keys fit a broadcast, they filter the table first. Otherwise a far larger table is sieved.
     """
     if fits_broadcast(table):
         return table
     keys = select_named(batch, key)
-    return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), list(key), "left_semi")
+    if estimated_bytes(select_named(table, key)) >= SIEVE_RATIO * estimated_bytes(keys):
+        return sieved_by(keys, table, F.struct(*map(quoted, key)))
+    return table
 
 
 def sieved_by(batch: DataFrame, table: DataFrame, value: Column) -> DataFrame:
     """The table without most rows whose `value` the batch lacks, so that a join that follows moves fewer.
 
     The batch's values set bits in a Bloom filter of fixed size. Beyond some millions of values it lets
-    ever more rows through, but it never holds back a match.
+    ever more rows through, but it never holds back a match. The value must have one type on both sides.
     """
     word = F.pmod(F.xxhash64(value), SIEVE_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), 64))

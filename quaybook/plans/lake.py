@@ -45,15 +45,24 @@ class Lake:
 
     @cached_property
     def ledger(self) -> Ledger:
-        return Ledger(self.table("job_ledger", LEDGER, ["ingestion_id"]), self.worker, self.clock)
+        # Runs look for the few unfinished jobs, so those are kept apart from the finished ones.
+        table = self.table("job_ledger", LEDGER, ["ingestion_id"], cluster_by=["bronze_status", "silver_status"])
+        return Ledger(table, self.worker, self.clock)
 
     @cached_property
     def store(self) -> RawStore:
         return RawStore(self.table("raw_objects", STORED_OBJECT))
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> Table:
         """The named table, created if absent."""
-        return Table(self.spark, self._table_path(name), schema, key, partition_by, self.seeds.get(name))
+        return Table(self.spark, self._table_path(name), schema, key, partition_by, cluster_by, self.seeds.get(name))
 
     def existing_table(self, name: str) -> Table | None:
         """The named table as it was defined, or None."""

@@ -49,6 +49,13 @@ def stream_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.fetch_hours(lake).read()
 
 
+def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the responses, and give for each feed whether it is failing now, and what it last delivered."""
+    lake = Lake.working_copy(spark, data_dir)
+    fetches.start_feed_monitor(lake, stream_table(spark, data_dir, "api_responses")).awaitTermination()
+    return fetches.feed_statuses(lake).read()
+
+
 def stream_stage_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the workers' calls, and give for each start whether its stage completed, failed or timed out."""
     lake = Lake.working_copy(spark, data_dir)

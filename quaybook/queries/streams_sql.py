@@ -44,3 +44,11 @@ FROM calls s LEFT JOIN calls e
      ON e.ingestion_id = s.ingestion_id AND e.stage = s.stage AND e.verb IN ('complete', 'fail')
         AND e.called_at BETWEEN s.called_at AND s.called_at + INTERVAL 15 MINUTE
 WHERE s.verb = 'start' QUALIFY row_number() OVER (PARTITION BY s.call_id ORDER BY e.called_at, e.call_id) = 1"""
+
+LATEST_FEED_ANSWERS = """
+WITH attempts AS (SELECT DISTINCT ON (feed_id) * FROM api_responses ORDER BY fetched_at DESC, fetch_id DESC),
+successes AS (
+    SELECT DISTINCT ON (feed_id) * FROM api_responses WHERE body IS NOT NULL ORDER BY fetched_at DESC, fetch_id DESC)
+SELECT feed_id, a.fetched_at AS last_fetched_at, a.http_status AS last_http_status, a.body IS NULL AS is_failing,
+       s.fetched_at AS last_success_at, sha256(s.body) AS last_content_hash
+FROM attempts a LEFT JOIN successes s USING (feed_id) WHERE feed_id IS NOT NULL"""

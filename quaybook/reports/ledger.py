@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.times import micros_between, rounded_seconds, utc_day, whole_seconds
 from quaybook.operators.jobs import FAILED_ANYWHERE, LANDED, PROCESSED, by_stage, overdue
+from quaybook.operators.joins import narrowed_to
 from quaybook.operators.ordered import Timelines
 from quaybook.schemas import BRONZE, COMPLETED, FAILED, PENDING, SILVER, STAGES, STATUSES
 
@@ -75,7 +76,7 @@ def stuck_stages(jobs: DataFrame, objects: DataFrame, as_of: datetime, patience:
         "endpoint",
         "started_at",
         whole_seconds(micros_between("started_at", F.lit(as_of))).alias("stuck_seconds"),
-        F.col("file_path").isin(objects.select("file_path")).alias("object_stored"),
+        F.col("file_path").isin(narrowed_to(stuck, objects.select("file_path"), ["file_path"])).alias("object_stored"),
     )
 
 

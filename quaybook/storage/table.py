@@ -65,6 +65,8 @@ class Table:
 
     `seed` is existing Parquet data that a new table starts with. It is read in place, never copied or
     changed, and columns that it lacks are null. An existing table with another definition is an error.
+
+    Compaction sorts the rows by the `cluster_by` columns, so that filters on those skip whole files.
     """
 
     def __init__(
@@ -74,6 +76,7 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         seed: str | None = None,
     ) -> None:
         self.spark = spark
@@ -81,13 +84,15 @@ class Table:
         self.schema = schema.toNullable()
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._definition = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        self.cluster_by = list(cluster_by)
+        layout = {"key": self.key, "partition_by": self.partition_by, "cluster_by": self.cluster_by}
+        self._definition = {"schema": self.schema.jsonValue(), **layout}
         self._fs = FileSystem(spark, path)
         self._log = CommitLog(self._fs, f"{path}/_commits")
         if self._log.latest()[1] is None:
             self._commit(Snapshot(parts=_seed_folders(spark, seed) if seed else {}))
         if self._log.latest()[1]["definition"] != self._definition:
-            raise ValueError(f"the table at {path} exists with other columns, key or partitioning")
+            raise ValueError(f"the table at {path} exists with other columns, key or layout")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table | None:
@@ -96,7 +101,7 @@ class Table:
         if manifest is None:
             return None
         stored = manifest["definition"]
-        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["key"], stored["partition_by"])
+        return cls(spark, path, **{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def snapshot(self) -> Snapshot:
         version, manifest = self._log.latest()
@@ -200,7 +205,7 @@ class Table:
         if sum(old.patches.values()) >= MAX_PATCH_SHARE * sum(old.parts.values()):
             self.compact()
         else:
-            _, merged = self._write(self._as_patch(self.read(replace(old, parts={})), old))
+            _, merged = self._write(self._as_patch(self._evened(self.read(replace(old, parts={}))), old))
             self._commit(replace(old, patches=merged))
 
     def _write(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> tuple[Saved, Folders]:
@@ -229,7 +234,11 @@ class Table:
         return rows.withColumn("_version", F.lit(old.version + 1).cast("long"))
 
     def _evened(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.partition_by)
+        if not self.cluster_by:
+            return rows.hint("rebalance", *self.partition_by)
+        # With the key in the order, even a value that nearly all rows share is cut into even ranges.
+        order = [quoted(name) for name in (*self.partition_by, *self.cluster_by, *self.key)]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self._locate(name) for name in folders]

@@ -1,6 +1,6 @@
 """Continuous versions of the runs and monitors, on Structured Streaming.
 
-No row is ever too late here, so there are no watermarks, and a state store would grow for ever. What must
-be remembered is kept in the lake's tables instead. Every step is idempotent, so the batch that Spark
-repeats after a restart changes nothing.
+No row is ever too late here, so there are no watermarks, and Spark's state store holds only what has a bound,
+such as one row per feed. What grows with the stream is remembered in the lake's tables instead. Every step
+is idempotent, so the batch that Spark repeats after a restart changes nothing.
 """

@@ -1,7 +1,7 @@
-"""A stream that keeps hourly figures about fetches current.
+"""Streams that follow the responses: hourly figures per source, and each feed's latest answer.
 
-It appends the arriving responses to a narrow log, and counts anew from that log just the hours that they
-fall in. A late response therefore corrects the past, and a repeated one changes nothing.
+For the figures, arriving responses are appended to a narrow log, from which just their hours are counted
+anew. A late response therefore corrects the past, and a repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaybook.functions.naming import byte_count
+from quaybook.functions.naming import byte_count, content_hash
 from quaybook.functions.times import in_micros, micros_between, period_number
 from quaybook.operators.joins import join_lookup
 from quaybook.plans.lake import Lake
-from quaybook.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, record
+from quaybook.schemas import BOOLEAN, FETCH_ORDER, INT, LONG, STRING, TIMESTAMP, record
 from quaybook.storage.table import Table
 from quaybook.streaming.runner import start_stream
 
@@ -35,6 +35,18 @@ FETCH_HOUR = record(
     late_responses=LONG,
     body_bytes=LONG,
 )
+FEED_STATUS = record(
+    feed_id=LONG,
+    last_fetched_at=TIMESTAMP,
+    last_http_status=INT,
+    is_failing=BOOLEAN,
+    last_success_at=TIMESTAMP,
+    last_content_hash=STRING,
+)
+
+
+def feed_statuses(lake: Lake) -> Table:
+    return lake.table("feed_statuses", FEED_STATUS, ["feed_id"])
 
 
 def fetch_hours(lake: Lake) -> Table:
@@ -55,6 +67,31 @@ def start_fetch_monitor(lake: Lake, responses: DataFrame, every: str | None = No
     return start_stream(lake, "fetch_monitor", described.select(*LOGGED_FETCH.names), _count_hours, every)
 
 
+def start_feed_monitor(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep `feed_statuses` at how each feed's latest fetch went, and at the last content that it gave.
+
+    A late or repeated response cannot lower a maximum, so Spark's state store needs only one row per feed.
+    """
+    fetches = responses.where("feed_id IS NOT NULL").withColumn("content_hash", content_hash("body"))
+    fetch = F.struct(*FETCH_ORDER, "http_status", "content_hash")
+    latest = fetches.groupBy("feed_id").agg(
+        F.max(fetch).alias("attempt"), F.max(F.when(F.isnotnull("content_hash"), fetch)).alias("success")
+    )
+    statuses = latest.select(
+        "feed_id",
+        F.col("attempt.fetched_at").alias("last_fetched_at"),
+        F.col("attempt.http_status").alias("last_http_status"),
+        F.isnull("attempt.content_hash").alias("is_failing"),
+        F.col("success.fetched_at").alias("last_success_at"),
+        F.col("success.content_hash").alias("last_content_hash"),
+    )
+    return start_stream(lake, "feed_monitor", statuses, _store_statuses, every)
+
+
+def _store_statuses(lake: Lake, changed: DataFrame, _: int) -> None:
+    feed_statuses(lake).patch(changed)
+
+
 def _count_hours(lake: Lake, fetches: DataFrame, _: int) -> None:
     log = lake.table("fetch_log", LOGGED_FETCH)
     arrived = log.append(fetches, first=F.min("hour"), last=F.max("hour"))

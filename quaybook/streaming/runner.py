@@ -18,12 +18,13 @@ def start_stream(
     """Call `step(lake, batch, batch_number)` on each micro-batch, as the worker `name`.
 
     The query runs `every` so often, such as "1 minute", or by default until it has caught up. Started again
-    under the same name, it goes on where it stopped.
+    under the same name, it goes on where it stopped. Of an aggregate, a batch holds the rows that changed.
     """
 
     def on_batch(batch: DataFrame, batch_number: int) -> None:
         with scratch_scope(lake.spark):
             step(replace(lake, worker=name), batch, batch_number)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{lake.root}/streams/{name}")
+    checkpoint = f"{lake.root}/streams/{name}"
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -39,6 +39,7 @@ def lake(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths meant for large data: shuffled and salted joins, segments, patches, packs."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(joins, "SIEVE_RATIO", 0)
     monkeypatch.setattr(ordered, "MAX_ROWS_UNCUT", 0)
     monkeypatch.setattr(table, "REWRITE_BYTES", 0)
     monkeypatch.setattr(raw_store, "SCAN_WHOLE_BYTES", 0)

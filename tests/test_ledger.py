@@ -127,6 +127,15 @@ def test_releasing_stuck_stages_spares_a_run_that_is_alive(lake):
     ]
 
 
+def test_compaction_keeps_unfinished_jobs_apart_from_finished_ones(lake, as_if_large):
+    jobs = [job(str(number), silver="completed" if number % 50 else "pending") for number in range(1000)]
+    ledger = seeded(lake, job_ledger=jobs).ledger
+    lake.existing_table("job_ledger").compact()
+    assert by_id(dicts(ledger.read())) == by_id(jobs)
+    assert len(ledger.read().inputFiles()) == 8
+    assert len(set(values(ledger.read().where("silver_status = 'pending'"), "_metadata.file_path"))) == 1
+
+
 def test_an_unknown_stage_or_verb_is_an_error():
     for stage, verb in [("gold", "start"), ("silver", "finish")]:
         with pytest.raises(ValueError, match="cannot"):

@@ -22,6 +22,8 @@ from quaybook.queries import (
     writes,
     writes_sql,
 )
+from quaybook.sources.tables import TABLE_SCHEMAS
+from tests.building import add_rows
 from tests.comparing import assert_matches_sql, data_dir, plan_of
 from tests.odd_tables import write_odd_tables
 
@@ -106,6 +108,7 @@ EXPECTED = {
     streams.stream_staging_upsert: streams_sql.LATEST_STAGED_ROWS,
     streams.stream_ledger_state: streams_sql.CALLED_JOB_STATUSES,
     streams.stream_fetch_windows: streams_sql.HOURLY_FETCHES,
+    streams.stream_feed_status: streams_sql.LATEST_FEED_ANSWERS,
     streams.stream_stage_timeouts: streams_sql.START_OUTCOMES,
 }
 
@@ -129,6 +132,27 @@ def test_query_matches_its_sql(spark, odd_tables, query):
         list(pool.map(check, [data_dir("sf0.01"), odd_tables]))
 
 
+def mismatches(spark, folder):
+    """The errors of the jobs that do not give what their SQL gives, by name."""
+
+    def check(query):
+        assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        checks = {query.__name__: pool.submit(check, query) for query in EXPECTED}
+    return {name: done.exception() for name, done in checks.items() if done.exception()}
+
+
+def test_the_plans_for_large_data_give_the_same_rows(spark, odd_tables, as_if_large):
+    assert not mismatches(spark, odd_tables)
+
+
+def test_tables_may_be_empty(spark, tmp_path):
+    for table in TABLE_SCHEMAS:
+        add_rows(tmp_path, table, [])
+    assert not mismatches(spark, str(tmp_path))
+
+
 def test_ledger_filters_reach_the_scan(spark):
     plan = plan_of(ledger.failed_silver_list(spark, data_dir("sf0.001")))
     assert "EqualTo(endpoint,events)" in plan

@@ -52,6 +52,15 @@ def test_a_sieve_never_holds_back_a_match(spark, monkeypatch, words, most_passin
     assert len(passed) <= most_passing
 
 
+def test_a_table_is_narrowed_for_a_batch_that_is_too_large_to_broadcast(spark):
+    batch, table = spark.range(2_000_000), spark.range(20_000_000)
+    assert not joins.fits_broadcast(batch)
+    kept = joins.narrowed_to(batch, table, ["id"]).agg(F.count_if(F.col("id") < 2_000_000), F.count("*"))
+    ((matching, in_all),) = values(kept)
+    assert matching == 2_000_000
+    assert in_all < 4_000_000
+
+
 def test_segmented_timelines_equal_plain_windows(skewed, as_if_large):
     # A long stretch without values makes the previous one come from several segments back.
     rows = skewed.withColumn("value", F.when(~F.col("number").between(20, 200), F.col("value")))

@@ -88,6 +88,16 @@ def test_each_fetch_counts_once_in_its_own_hour(lake, feed, tmp_path):
     assert_matches_sql(fetches.fetch_hours(lake).read(), streams_sql.HOURLY_FETCHES, str(tmp_path))
 
 
+def test_a_late_response_does_not_become_a_feeds_latest(lake, feed, tmp_path):
+    feed_ids = [None, *range(12)]
+    responses = [
+        {**row, "feed_id": feed_ids[row["fetch_id"] % len(feed_ids)], "http_status": 200 + row["fetch_id"]}
+        for row in made_up_responses()
+    ]
+    feed(fetches.start_feed_monitor, lake, "api_responses", [*responses, response(500, None, feed_id=99)])
+    assert_matches_sql(fetches.feed_statuses(lake).read(), streams_sql.LATEST_FEED_ANSWERS, str(tmp_path))
+
+
 def test_statuses_follow_the_order_of_calling_not_of_arrival(spark, lake, feed, tmp_path):
     lake = replace(lake, seeds={"job_ledger": add_rows(tmp_path, "job_ledger", EVERY_STATE)})
     log = made_up_calls(600, seconds=100)
