@@ -27,7 +27,7 @@ from quaybook.operators.transitions import (
     rewind,
 )
 from quaybook.runtime.scratch import Saved
-from quaybook.schemas import PENDING, PROCESSING, STAGES
+from quaybook.schemas import PROCESSING, STAGES
 from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)

@@ -13,19 +13,27 @@ from quaybook.queries import events, files, ledger, monitoring, runs, streams, w
 from quaybook.session import build_session
 
 
+def all_jobs() -> dict[str, Callable]:
+    """The ready-made jobs, by name."""
+    return {
+        name: job
+        for module in (runs, ledger, writes, files, events, monitoring, streams)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="quaybook.queries", description="Ready-made jobs over a folder of input tables.")
     add_common_options(parser)
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for module in (runs, ledger, writes, files, events, monitoring, streams):
-        for name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
-                command = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-                command.add_argument("data_dir", help="a folder with one NAME.parquet for each input table")
-                for parameter, default in _parameters(job).items():
-                    flag = f"--{parameter.replace('_', '-')}"
-                    command.add_argument(flag, default=default, help="default: %(default)s", **_reading(default))
-                command.set_defaults(job=job)
+    for name, job in all_jobs().items():
+        command = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command.add_argument("data_dir", help="a folder with one NAME.parquet for each input table")
+        for parameter, default in _parameters(job).items():
+            flag = f"--{parameter.replace('_', '-')}"
+            command.add_argument(flag, default=default, help="default: %(default)s", **_reading(default))
+        command.set_defaults(job=job)
     options = parser.parse_args(arguments)
     chosen = {parameter: getattr(options, parameter) for parameter in _parameters(options.job)}
     deliver(options.job(build_session(options.master), options.data_dir, **chosen), options)

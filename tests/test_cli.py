@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,11 @@ def test_a_ready_made_job_runs_by_its_name(spark, monkeypatch, capsys):
     assert "ingestion_id" in capsys.readouterr().out
 
 
+def test_every_ready_made_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert not [name for name in ready_made.all_jobs() if f"| `{name}` |" not in catalogue]
+
+
 def test_a_ready_made_job_takes_its_parameters_as_options(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(ready_made, "build_session", lambda master: spark)
     started = [job(str(ago), "processing", bronze_started_at=at(-ago)) for ago in (300, 301)]
