@@ -21,9 +21,11 @@ ship_with_tasks(__name__)
 # A task holds about this many nodes at a time, however large its partition is.
 NODES_IN_MEMORY = 1_000_000
 
+Node = str | bytes | int
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Group the nodes that are connected through shared links, given rows of a text `node` and its `link`.
+    """Group the nodes that are connected through shared links, given rows of a `node` and its `link`.
 
     Gives `node` and `group_id`, the least node of its group, for all but those least nodes themselves.
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
@@ -34,7 +36,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     shared = materialize(holders.where("low < high").drop("high"))
     edges = join_lookup(links, shared, ["link"], "inner", salt_by=["node"]).selectExpr("node AS high", "low")
     while True:
-        edges = materialize(edges.where("high > low").distinct().mapInArrow(_fold_edges, "high string, low string"))
+        edges = materialize(edges.where("high > low").distinct().mapInArrow(_fold_edges, edges.schema))
         # In a finished star every node is a root, with no lower neighbour, or a leaf with no other edge.
         inner_nodes = save(
             edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
@@ -63,17 +65,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _fold_edges(batches: Batches) -> Batches:
     """Replace edges with ones that tie each node straight to the least node that they connect it with."""
-    lower: dict[str, str] = {}
+    lower: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while node in lower:
             lower[node] = lower.get(lower[node], lower[node])
             node = lower[node]
         return node
 
-    def stars() -> pa.RecordBatch:
+    def stars(schema: pa.Schema) -> pa.RecordBatch:
         nodes = list(lower)
-        return pa.record_batch({"high": pa.array(nodes, pa.string()), "low": pa.array(map(root, nodes), pa.string())})
+        return pa.record_batch({"high": nodes, "low": list(map(root, nodes))}, schema)
 
     for batch in batches:
         for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
@@ -81,9 +83,10 @@ def _fold_edges(batches: Batches) -> Batches:
             if low != high:
                 lower[high] = low
         if len(lower) >= NODES_IN_MEMORY:
-            yield stars()
+            yield stars(batch.schema)
             lower.clear()
-    yield stars()
+    if lower:
+        yield stars(batch.schema)
 
 
 def reached_later(nodes: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str = "rows") -> str:
+    """An unused path that lasts as long as the current scratch scope, or for good outside any."""
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep what is materialized inside the block in one new folder, and remove that folder at the end.
@@ -83,7 +88,7 @@ class Saved:
 def save(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = (), **metrics: Column) -> Saved:
     """Write rows to a new folder, a scratch one by default. `metrics` are aggregates to compute on the way."""
     spark = rows.sparkSession
-    folder = folder or f"{_scope_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    folder = folder or scratch_path(spark)
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
     writer = rows.observe(observation, *aggregates).write
