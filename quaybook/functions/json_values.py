@@ -21,13 +21,16 @@ STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 ACCEPTED_TYPES = {STRING: r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z", BOOLEAN: r"\ABOOLEAN\z"}
 # A line like those that `from_json` makes of an object, a list, a flag or a fraction in a string field.
 DOUBTFUL_LINE = r'\n(?:[{\[]|(?:true|false|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")(?![^\n]))'
+# A variant rounds an integer of this many digits to a double.
+HUGE_INTEGER = r"[-:,\[\s]\d{39}"
 
 
 def parse_document(content: Column, schema: DataType) -> Column:
     """Bytes as a value of the schema, or null unless they are valid UTF-8 holding exactly one JSON value.
 
     A value of another type than its field is null, and takes nothing beside it along. Only an integer in
-    a string field is converted: it gives its digits.
+    a string field is converted: it gives its digits. The result is null too for a file beyond the limits of Spark's
+    parsers, on the length of strings and numbers and on nesting.
     """
     # Inside an envelope, trailing text is a syntax error. The seal after it shows that the file did not close
     # the envelope by itself.
@@ -41,7 +44,7 @@ def parse_document(content: Column, schema: DataType) -> Column:
         return F.when(intact, F.get(documents, 0))
 
     with_variants = _let(F.try_parse_json(sealed).try_cast(_envelope(_with_variant_leaves(schema))), opened)
-    read_again = _let(with_variants, lambda document: _typed(document, schema))
+    read_again = F.when(~text.rlike(HUGE_INTEGER), _let(with_variants, lambda document: _typed(document, schema)))
 
     def checked(parsed: Column) -> Column:
         document = opened(parsed)

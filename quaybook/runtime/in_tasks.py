@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from quaybook.schemas import record
 
 Batches = Iterator[pa.RecordBatch]
 
+# A task keeps its results for this many files, so that a body which keeps coming is converted once.
+REMEMBERED_FILES = 64
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so that executors need no installed copy."""
@@ -27,8 +31,9 @@ def map_content(files: DataFrame, name: str, kind: DataType, convert: Callable[[
     arrow_type = to_arrow_type(kind)
 
     def convert_batches(batches: Batches) -> Batches:
+        remembered = lru_cache(REMEMBERED_FILES)(convert)
         for batch in batches:
-            values = [convert(content.as_py()) if content.is_valid else None for content in batch["content"]]
+            values = [remembered(content.as_py()) if content.is_valid else None for content in batch["content"]]
             yield batch.drop_columns(["content"]).append_column(name, pa.array(values, arrow_type))
 
     return files.mapInArrow(convert_batches, record(files.drop("content").schema, **{name: kind}))

@@ -11,18 +11,41 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from quaybook.functions.json_values import parse_document
 from quaybook.operators.columns import with_columns_once
 from quaybook.schemas import LISTED_ID, STRING, record
+from quaybook.sources.json_text import parse_without_limits
 
+# The columns that say why a page is refused.
+VERDICT = ("reason", "cause")
 
-def parse_json(files: DataFrame, schema: DataType) -> DataFrame:
-    """Replace `content` with `document`: the file read by the schema, or null if it holds no such value."""
-    return with_columns_once(files, document=_document(schema)).drop("content")
+
+def parse_json(files: DataFrame, schema: StructType | MapType) -> DataFrame:
+    """Replace `content` with `document`: the file's one JSON object read by the schema, or null if it has none.
+
+    `flaw` then says why: `empty_file`, `not_utf8`, `not_an_object` or `malformed_json`. Files are parsed in the JVM.
+    Only those that fail there go to Python, which tells a damaged file from one that is beyond the parser's limits.
+    """
+    parsed = with_columns_once(files, document=_document(schema))
+    unread, text = F.when(F.isnull("document"), F.col("content")), F.col("content").cast("string")
+    flaw = F.coalesce(
+        text_flaw(F.col("content")),
+        F.when(text.rlike(r"\A[ \t\r\n]*+\{"), "malformed_json").when(text.isNotNull(), "not_an_object"),
+    )
+    flawed = with_columns_once(parsed, content=unread).withColumn("flaw", flaw)
+    second_reading = parse_without_limits(F.when(F.col("flaw") == "malformed_json", F.col("content")), schema)
+    documents = flawed.withColumn("document", F.coalesce("document", second_reading)).drop("content")
+    return documents.withColumn("flaw", F.when(F.isnull("document"), F.col("flaw")))
+
+
+def text_flaw(content: Column) -> Column:
+    """`empty_file` or `not_utf8` for bytes that are no text at all, else null."""
+    return F.when(F.length(content) == 0, "empty_file").when(~F.is_valid_utf8(content.cast("string")), "not_utf8")
 
 
 def parse_pages(files: DataFrame, endpoint: str, item_schema: StructType) -> DataFrame:
     """Replace `content` with the page's list, `items`, and the `reason` why it is no good page, if any.
 
     The reasons are `unreadable` (no JSON object), `no_events` (no list) and `null_key` (an element without
-    an id). A page is taken whole or not at all, so a bad one has no items.
+    an id). `cause` is the same, but names the flaw of an unreadable file. A page is taken whole or not at all, so
+    a bad one has no items.
     """
     return _parse_lists(files, endpoint, item_schema).withColumn("items", F.when(F.isnull("reason"), F.col("items")))
 
@@ -45,7 +68,8 @@ def _parse_lists(files: DataFrame, endpoint: str | Column, item_schema: StructTy
         .when(items.isNull(), "no_events")
         .when(F.exists(items, lambda item: item["id"].isNull()), "null_key")
     )
-    return with_columns_once(documents, reason=reason).withColumn("items", items).drop("document")
+    judged = with_columns_once(documents, reason=reason)
+    return judged.withColumns({"cause": F.coalesce("flaw", "reason"), "items": items}).drop("document", "flaw")
 
 
 @cache

@@ -1,42 +1,65 @@
-"""Two readings of JSON files that need no schema: their normal form, and the paths that they hold.
+"""What Spark's JSON functions cannot do: a file's normal form, the paths that it holds, and reading past their limits.
 
-Spark's variants sort keys and offer no recursive walk, so each file is handed to Python's `json`.
+Spark's variants sort keys and offer no recursive walk, and its parser refuses very long strings and numbers and very
+deep nesting. So these files are handed to Python's `json`, in a way that has no such limits either.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from quaybook.operators.columns import unnest
 from quaybook.runtime.in_tasks import map_content, ship_with_tasks
-from quaybook.schemas import BINARY, LONG, STRING, record
+from quaybook.schemas import BINARY, BOOLEAN, LONG, STRING, record
 
 ship_with_tasks(__name__)
 
+
+class _Integer(str):
+    """An integer as it is written, which needs no conversion however many digits it has."""
+
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
+    _Integer: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
 }
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_STRING_OR_BRACKET = re.compile(rf"({_STRING}|[\]\[{{}}])")
+_TOKEN = re.compile(rf"{_STRING}|[-+.\w]++|\S")
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def canonical_json(content: bytes) -> bytes | None:
-    """The file's one JSON value with uniform spacing and escapes and its key order kept, or None if it has none."""
+    """The file's one JSON value with uniform spacing and escapes and its key order kept, or None if it has none.
+
+    Integers stay as they are written. Other numbers become the shortest decimal for their double, if they have one.
+    """
     try:
-        return json.dumps(_load(content)).encode()
+        return json.dumps(json.loads(content.decode(), parse_int=_exact_int), allow_nan=False).encode()
     except (ValueError, RecursionError):
+        pass
+    try:
+        _load(content)
+    except ValueError:
         return None
+    return "".join(map(_canonical_token, _TOKEN.findall(content.decode()))).encode()
 
 
 def with_canonical_bodies(responses: DataFrame) -> DataFrame:
@@ -59,12 +82,86 @@ def json_paths(files: DataFrame) -> DataFrame:
     return map_content(files, "_paths", tally, _count_paths).select("*", F.inline("_paths")).drop("_paths")
 
 
+def parse_without_limits(content: Column, schema: DataType) -> Column:
+    """What `parse_document` would give if Spark's parser had no limits. It is slow, so pass null for most files."""
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def without_limits(contents: pa.Array) -> pa.Array:
+        values = [_conformed(_load_or_none(one), schema) if one else None for one in contents.to_pylist()]
+        return pa.array(values, arrow_type)
+
+    return without_limits(content)
+
+
+def _exact_int(literal: str) -> int:
+    if literal == "-0":
+        raise ValueError("an int would lose the sign")
+    return int(literal)
+
+
+def _canonical_token(token: str) -> str:
+    if token.startswith('"'):
+        return json.dumps(json.loads(token))
+    if token in (",", ":"):
+        return f"{token} "
+    is_fraction = token[-1].isdigit() and not token.removeprefix("-").isdigit()
+    return repr(float(token)) if is_fraction and math.isfinite(float(token)) else token
+
+
 def _load(content: bytes) -> Any:
-    return json.loads(content.decode(), parse_constant=_refuse_constant)
+    """The file's one JSON value, or a ValueError."""
+    text = content.decode()
+    try:
+        return _load_level([text], [])
+    except RecursionError:
+        pass
+    # Each list and object is read on its own once it closes, and leaves a NaN in its parent's text to stand for it.
+    levels: list[tuple[list[str], list[Any]]] = [([], [])]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            levels[-1][0].append(" NaN ")
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            closed = _load_level(*levels.pop())
+            levels[-1][1].append(closed)
+    return _load_level(*levels[-1])
+
+
+def _load_level(pieces: list[str], children: list[Any]) -> Any:
+    return json.loads("".join(pieces), parse_int=_Integer, parse_constant=partial(_next_child, children[::-1]))
+
 
+def _next_child(remaining: list[Any], word: str) -> Any:
+    if not remaining:
+        raise ValueError(f"{word} is not JSON")
+    return remaining.pop()
 
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
+
+def _load_or_none(content: bytes) -> Any:
+    try:
+        return _load(content)
+    except ValueError:
+        return None
+
+
+def _conformed(value: Any, schema: DataType) -> Any:
+    """A loaded value as far as the schema reads it. Whatever has another type than its field is None."""
+    if isinstance(schema, StructType) and isinstance(value, dict):
+        return {field.name: _conformed(value.get(field.name), field.dataType) for field in schema}
+    if isinstance(schema, MapType) and isinstance(value, dict):
+        return {_encodable(key): _conformed(member, schema.valueType) for key, member in value.items()}
+    if isinstance(schema, ArrayType) and isinstance(value, list):
+        return [_conformed(element, schema.elementType) for element in value]
+    if schema == STRING and isinstance(value, str):
+        return "0" if isinstance(value, _Integer) and value == "-0" else _encodable(value)
+    return value if schema == BOOLEAN and isinstance(value, bool) else None
+
+
+def _encodable(text: str) -> str:
+    """JSON can escape a lone surrogate, which UTF-8 cannot hold. Spark writes a question mark for it too."""
+    return _LONE_SURROGATE.sub("?", text)
 
 
 def _digest(content: bytes) -> tuple[str, int] | None:
@@ -73,10 +170,7 @@ def _digest(content: bytes) -> tuple[str, int] | None:
 
 
 def _count_paths(content: bytes) -> list[tuple[str, str, int]]:
-    try:
-        root = _load(content)
-    except (ValueError, RecursionError):
-        return []
+    root = _load_or_none(content)
     values = list(root.items()) if isinstance(root, dict) else []
     for path, value in values:
         if isinstance(value, dict):
@@ -84,5 +178,4 @@ def _count_paths(content: bytes) -> list[tuple[str, str, int]]:
         elif isinstance(value, list):
             values.extend([(f"{path}[]", element) for element in value])
     counts = Counter([(path, _JSON_TYPES[type(value)]) for path, value in values])
-    # A key can hold an escaped lone surrogate, which UTF-8 cannot.
-    return [(path.encode(errors="replace").decode(), kind, count) for (path, kind), count in counts.items()]
+    return [(_encodable(path), kind, count) for (path, kind), count in counts.items()]

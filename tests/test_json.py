@@ -12,7 +12,7 @@ from quaybook.plans.datasets import EVENTS
 from quaybook.queries.monitoring import canonical_payload_hash
 from quaybook.schemas import BOOLEAN, LISTED_EVENT, record
 from quaybook.sources.json_pages import parse_json, parse_page_ids
-from quaybook.sources.json_text import json_paths
+from quaybook.sources.json_text import canonical_json, json_paths
 from tests.building import add_rows, at, digest, files_of, page, response
 from tests.comparing import dicts, values
 
@@ -184,3 +184,40 @@ def test_paths_are_counted_at_any_depth(spark):
         (0, "a[][]", "number", 2),
         (0, "c", "array", 1),
     ]
+
+
+def nested(depth):
+    return b"[" * depth + b"]" * depth
+
+
+def test_valid_pages_beyond_the_limits_of_sparks_parser_are_read(spark):
+    unread_members = [b'"' + b"x" * 21_000_000 + b'"', nested(1100), nested(50_000), b"7" * 1100, b"7" * 5000 + b".5"]
+    contents = [GOOD[:-1] + b', "other": ' + member + b"}" for member in unread_members]
+    long_name, long_id = "y" * 21_000_000, 10**40
+    contents += [page({"id": "a", "name": long_name})]
+    contents += [page({"id": long_id, "name": name}) for name in ("x", "[live]")]
+    damaged = [contents[2][:-1], contents[2].replace(b"[]", b"[NaN]"), contents[2].replace(b"[]", b"[}")]
+    parsed = EVENTS.parse(files_of(spark, [*contents, *damaged]))
+    assert [row[1:] for row in values(parsed.selectExpr("file", "cause", "event_id", "length(event_name)"))] == [
+        *[(None, "a", None)] * len(unread_members),
+        (None, "a", len(long_name)),
+        (None, str(long_id), 1),
+        (None, str(long_id), 6),
+        *[("malformed_json", None, None)] * len(damaged),
+    ]
+
+
+def test_the_normal_form_keeps_integers_and_is_always_json():
+    assert canonical_json(b'[-0,1e999,-1E+999,2.50,1e2,"\\u0041,:",{"a":null}]') == (
+        b'[-0, 1e999, -1E+999, 2.5, 100.0, "A,:", {"a": null}]'
+    )
+    for content in (b"7" * 4301, nested(50_000)):
+        assert canonical_json(b" " + content) == content
+    for content in (b"[NaN]", b"[-0, Infinity]", b"-0 1", nested(50_000) + b"]", nested(50_000)[:-1]):
+        assert canonical_json(content) is None
+
+
+def test_paths_are_found_beside_huge_integers_and_at_any_depth(spark):
+    content = b'{"n": ' + b"7" * 4301 + b', "deep": ' + nested(1500) + b"}"
+    found = values(json_paths(files_of(spark, [content])), "json_path", "json_type")
+    assert found == [*(("deep" + "[]" * depth, "array") for depth in range(1500)), ("n", "number")]
