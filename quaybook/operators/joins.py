@@ -1,76 +1,50 @@
-"""Joins that suit the size of their sides, and stay balanced when one key holds much of the data."""
+"""Joins that stay cheap for a small batch, and balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.functions.values import quoted
 from quaybook.operators.columns import select_named
+from quaybook.runtime.scratch import Saved, save
 
+# This many rows of keys and other short values are some tens of megabytes.
+MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 250_000
 # Only this many keys are salted, which bounds the broadcast. Any other key holds under 1/10,000 of the
 # rows, and is joined in the ordinary way.
 MAX_SALTED_KEYS = 10_000
-# A sieve has at most this many 64-bit words, so it can always be broadcast.
-SIEVE_WORDS = 2**19
-# Sieving a table for a batch pays if the table has this many times as much in keys.
-SIEVE_RATIO = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's own choice of a join would take the rows to have."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def may_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether this many narrow rows are few enough, in a session that has not turned broadcasts off."""
+    return rows <= MAX_BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def narrowed_to(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table as far as a left or anti join from the batch needs it.
 
-    Such a join cannot broadcast its left side, so it would shuffle a huge table for a small batch. Where
-    the batch's keys fit a broadcast, they filter the table first. Otherwise a far larger table is sieved.
-    """
-    if fits_broadcast(table):
-        return table
-    keys = select_named(batch, key)
-    if fits_broadcast(keys):
-        return table.join(F.broadcast(keys), list(key), "left_semi")
-    if estimated_bytes(select_named(table, key)) >= SIEVE_RATIO * estimated_bytes(keys):
-        return sieved_by(keys, table, F.struct(*map(quoted, key)))
-    return table
-
-
-def sieved_by(batch: DataFrame, table: DataFrame, value: Column) -> DataFrame:
-    """The table without most rows whose `value` the batch lacks, so that a join that follows moves fewer.
-
-    The batch's values set bits in a Bloom filter of fixed size. Beyond some millions of values it lets
-    ever more rows through, but it never holds back a match. The value must have one type on both sides.
+    Such a join cannot broadcast its left side, so it would shuffle a huge table for a small batch. For this
+    semi join Spark can broadcast the batch's keys. If they are too many, the join that follows reuses its shuffle.
     """
-    word = F.pmod(F.xxhash64(value), SIEVE_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), 64))
-    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return table.join(F.broadcast(sieve), passes, "left_semi")
+    return table.join(select_named(batch, key), list(key), "left_semi")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, *, salt_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame | Saved, key: Sequence[str], how: str, *, salt_by: Sequence[str]
 ) -> DataFrame:
-    """`rows.join(lookup, key, how)` for a lookup with one row per key, as an inner, left, semi or anti join.
+    """`rows.join(lookup, key, how)` for a narrow lookup with one row per key, as an inner, left, semi or anti join.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not
-    so when the lookup is an aggregate on the join key. So unless the lookup fits a broadcast, the rows of
-    each hot key are dealt into slices by the `salt_by` columns, and that key's lookup row is copied to each
-    slice. `rows` is read twice then, so it should be cheap or materialized.
+    The lookup is saved and counted first. Unless it is small enough to broadcast, the rows of each hot key are
+    dealt into slices by the `salt_by` columns, and that key's lookup row is copied to each slice. Unlike adaptive
+    execution, that also holds where an aggregate on the key follows. `rows` is read twice then, so it should be
+    cheap or materialized.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
+    saved = lookup if isinstance(lookup, Saved) else save(lookup)
+    if may_broadcast(rows.sparkSession, saved.count):
+        return rows.join(F.broadcast(saved.rows), list(key), how)
 
     fingerprint = F.xxhash64(*key)
     hot_keys = (
@@ -87,5 +61,5 @@ def join_lookup(
         return sized.withColumn("_salt", salt).drop("_fingerprint", "_slices")
 
     dealt = salted(rows, F.pmod(F.xxhash64(*salt_by), slices))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    copied = salted(saved.rows, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")

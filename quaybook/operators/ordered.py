@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaybook.operators.joins import fits_broadcast
 from quaybook.runtime.scratch import save
 
 SEGMENT = "_segment"
@@ -41,8 +40,6 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
-        if fits_broadcast(rows):
-            return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
         saved = save(into_segments(rows, [*key, *order]))
         if saved.count <= MAX_ROWS_UNCUT:
             return cls(saved.rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
