@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from quaybook.functions.times import utc_now
 from quaybook.plans.ledger import Ledger
 from quaybook.runtime.scratch import Saved, new_folder, save
-from quaybook.schemas import LEDGER
+from quaybook.schemas import LEDGER, RAW_OBJECT
 from quaybook.sources.tables import table_path
-from quaybook.storage.raw_store import STORED_OBJECT, RawStore
+from quaybook.storage.raw_store import SHELF, STORED_OBJECT, RawStore
 from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,9 @@ class Lake:
 
     @cached_property
     def store(self) -> RawStore:
-        return RawStore(self.table("raw_objects", STORED_OBJECT))
+        table = Table(self.spark, self._table_path("raw_objects"), STORED_OBJECT, (), SHELF, ["file_path"])
+        seed = self.seeds.get("raw_objects")
+        return RawStore(table, self.spark.read.schema(RAW_OBJECT).parquet(seed) if seed else None)
 
     def table(
         self,

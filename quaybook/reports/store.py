@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.naming import LAYERS, byte_count, content_hash
+from quaybook.functions.naming import LAYERS
 from quaybook.operators.jobs import LANDED
 from quaybook.sources.json_text import json_paths
 from quaybook.sources.stored import stored_files
+from quaybook.storage.raw_store import measured
 
 PATH_PIECES = ("source_system", "endpoint", "layer", "file_name")
 # The findings which say that a file is no longer what was landed.
@@ -16,7 +17,10 @@ DAMAGE = ("missing", "size_mismatch", "hash_mismatch")
 
 
 def listing(objects: DataFrame, folder: str | None = None) -> DataFrame:
-    """The files that lie directly in a raw or clean folder: in all of them, or in `{source}/{endpoint}/{layer}`."""
+    """The files that lie directly in a raw or clean folder: in all of them, or in `{source}/{endpoint}/{layer}`.
+
+    The objects must be `measured`, as those of a lake are. No content is read.
+    """
     if folder is not None:
         objects = objects.where(F.col("file_path").startswith(f"{folder}/"))
     pieces = F.split("file_path", "/")
@@ -24,7 +28,7 @@ def listing(objects: DataFrame, folder: str | None = None) -> DataFrame:
     files = objects.where(in_layout).select(
         "file_path",
         *(F.get(pieces, place).alias(name) for place, name in enumerate(PATH_PIECES)),
-        byte_count("content").alias("size_bytes"),
+        "size_bytes",
         "content_type",
         "stored_at",
     )
@@ -33,9 +37,7 @@ def listing(objects: DataFrame, folder: str | None = None) -> DataFrame:
 
 def reconcile(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """A finding for every job and for every object without one. Content is hashed where it is read, not shuffled."""
-    measured = objects.select(
-        "file_path", byte_count("content").alias("stored_size"), content_hash("content").alias("stored_hash")
-    )
+    found = measured(objects).selectExpr("file_path", "size_bytes AS stored_size", "stored_hash")
     landed = F.expr(LANDED)
     finding = (
         F.when(F.isnull("bronze_status"), "orphan")
@@ -47,7 +49,7 @@ def reconcile(jobs: DataFrame, objects: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        jobs.join(measured, "file_path", "full")
+        jobs.join(found, "file_path", "full")
         .select("file_path", "ingestion_id", "bronze_status", finding.alias("finding"), "stored_size", "stored_hash")
         .fillna("", "ingestion_id")
     )
@@ -55,9 +57,9 @@ def reconcile(jobs: DataFrame, objects: DataFrame) -> DataFrame:
 
 def schema_drift(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Per endpoint, every path and type in the landed JSON files, with how often and between which times it occurs."""
-    files = stored_files(jobs.where(LANDED).where("file_type = 'json'"), objects, "endpoint", "created_at")
+    landed = jobs.where(LANDED).where("file_type = 'json'")
     return (
-        json_paths(files)
+        stored_files(landed, objects, "endpoint", "created_at", parse=json_paths)
         .groupBy("endpoint", "json_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

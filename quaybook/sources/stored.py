@@ -2,55 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.columns import select_named
 from quaybook.operators.events import flatten_entities, flatten_events, list_items
-from quaybook.operators.joins import fits_broadcast, sieved_by
+from quaybook.operators.joins import may_broadcast
 from quaybook.schemas import LISTED_ENTITY, LISTED_EVENT
-from quaybook.sources.json_pages import parse_page_ids, parse_pages
+from quaybook.sources.json_pages import VERDICT, parse_page_ids, parse_pages
 
+# Replaces the column `content` with what it holds, and passes the other columns through.
+Parser = Callable[[DataFrame], DataFrame]
 
-def attach_objects(wanted: DataFrame, objects: DataFrame) -> DataFrame:
-    """The inner join on `file_path`, partitioned by it, moving as little content as it can.
+# From this share of wanted objects on, parsing the others in vain costs less than moving the bytes of all.
+MIN_SHARE_TO_PARSE_FIRST = 0.5
 
-    While `wanted` fits a broadcast, only its own files move, to be parsed on all cores rather than the few
-    that read them. Beyond that, the objects are sieved before they are shuffled: by their paths, and by their
-    shelves, which stay few when the paths run into billions.
-    """
-    if fits_broadcast(wanted):
-        cores = objects.sparkSession.sparkContext.defaultParallelism
-        return objects.join(F.broadcast(wanted), "file_path").repartition(cores, "file_path")
-    for value in (_shelf(), F.col("file_path")):
-        objects = sieved_by(wanted, objects, value)
-    return objects.join(wanted, "file_path")
+
+def unparsed(files: DataFrame) -> DataFrame:
+    return files
 
 
-def _shelf() -> Column:
-    """A path's source, endpoint and day, which is all that stands before its last underscore."""
-    name_length = F.length(F.substring_index("file_path", "_", -1))
-    return F.left("file_path", F.length("file_path") - name_length)
+def attach_objects(
+    wanted: DataFrame,
+    objects: DataFrame,
+    parse: Parser = unparsed,
+    *,
+    on: Sequence[str] = ("file_path",),
+    wanted_count: int | None = None,
+) -> DataFrame:
+    """`parse` of the inner join of both, in the order that moves the fewest bytes. The rows are always the same.
+
+    A few files are picked by a broadcast, and dealt out to be parsed on all cores rather than the few that read
+    them. If most files are wanted, as in a rebuild, they are parsed where they are read, and only their records
+    are shuffled. Otherwise the join comes first, so that no unwanted file is parsed.
+    """
+    spark, count = objects.sparkSession, wanted.count() if wanted_count is None else wanted_count
+    if may_broadcast(spark, count):
+        picked = objects.join(F.broadcast(wanted), list(on))
+        return parse(picked.repartition(spark.sparkContext.defaultParallelism, "file_path"))
+    if count >= MIN_SHARE_TO_PARSE_FIRST * objects.count():
+        return parse(objects).join(wanted, list(on))
+    return parse(objects.join(wanted, list(on)))
 
 
-def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of each job that has an object, with the object's `content`."""
-    wanted = select_named(jobs, [*columns, "file_path"])
-    return attach_objects(wanted, objects.select("file_path", "content")).select(*columns, "content")
+def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str, parse: Parser = unparsed) -> DataFrame:
+    """The named columns of each job that has an object, with what `parse` makes of the object's `content`."""
+    files = attach_objects(select_named(jobs, [*columns, "file_path"]), objects.select("file_path", "content"), parse)
+    return select_named(files, [*columns, *(name for name in files.columns if name != "file_path")])
 
 
 def stored_events(jobs: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
     """One row per event on the jobs' good pages: the named job columns, `list_position` and the event columns."""
-    pages = parse_pages(stored_files(jobs, objects, *columns), "events", LISTED_EVENT)
-    return flatten_events(list_items(pages.drop("reason")))
+
+    def parse(files: DataFrame) -> DataFrame:
+        return flatten_events(list_items(parse_pages(files, "events", LISTED_EVENT).drop(*VERDICT)))
+
+    return stored_files(jobs, objects, *columns, parse=parse)
 
 
 def stored_entities(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns: str) -> DataFrame:
     """The same as `stored_events`, for the attractions or the venues."""
-    pages = parse_pages(stored_files(jobs, objects, *columns), endpoint, LISTED_ENTITY)
-    return flatten_entities(list_items(pages.drop("reason")))
+
+    def parse(files: DataFrame) -> DataFrame:
+        return flatten_entities(list_items(parse_pages(files, endpoint, LISTED_ENTITY).drop(*VERDICT)))
+
+    return stored_files(jobs, objects, *columns, parse=parse)
 
 
-def stored_ids(jobs: DataFrame, objects: DataFrame, endpoint: str | Column, *columns: str) -> DataFrame:
+def stored_ids(jobs: DataFrame, objects: DataFrame, endpoint: str, *columns: str) -> DataFrame:
     """One row per job with a good page: the named job columns and the `ids` on the page, in list order."""
-    return parse_page_ids(stored_files(jobs, objects, *columns), endpoint).where("reason IS NULL").drop("reason")
+
+    def parse(files: DataFrame) -> DataFrame:
+        return parse_page_ids(files, endpoint).where("reason IS NULL").drop(*VERDICT)
+
+    return stored_files(jobs, objects, *columns, parse=parse)

@@ -1,88 +1,108 @@
 """The bronze layer: every file's bytes, unchanged, retrievable by path.
 
-Payloads are a few kilobytes each, so they are packed as rows of large Parquet files rather than stored
-one object apiece. The store only grows: storing a path again adds a newer generation of it.
+Payloads are a few kilobytes each, so they are packed as rows of large Parquet files rather than stored one object
+apiece. The packs lie on shelves, one folder for each source, endpoint and month, and are sorted by day. A path
+tells its shelf and day, so a read opens only the packs that can hold its files.
+
+The store only grows. Storing a path again adds a copy, and the copy that was written last is the path's object.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.functions.naming import content_type
-from quaybook.operators.keyed import last_per_key
+from quaybook.functions.naming import BATCH_ID_ENDING, byte_count, content_hash, content_type, folder_name
 from quaybook.runtime.scratch import Saved, materialize
-from quaybook.schemas import LONG, RAW_OBJECT, record
-from quaybook.sources.stored import attach_objects
-from quaybook.storage.table import Table
-
-STORED_OBJECT = record(RAW_OBJECT, generation=LONG)
-# Writers that overlap can be given the same generation. Their clocks then decide.
-COPY_ORDER = ("generation", "stored_at")
-
-# Beyond this size it pays to find out which packs hold the wanted paths before reading any content.
-SCAN_WHOLE_BYTES = 2**30
-# If more packs than this are needed, all are scanned.
-MAX_NAMED_PACKS = 20_000
-
-
+from quaybook.schemas import LONG, RAW_OBJECT, STRING, record
+from quaybook.sources.stored import Parser, attach_objects, unparsed
+from quaybook.storage.table import FIRST_VERSION, Table
+
+SHELF = ("source", "endpoint", "month")
+STORED_OBJECT = record(
+    RAW_OBJECT,
+    size_bytes=LONG,
+    stored_hash=STRING,
+    generation=LONG,
+    write_id=STRING,
+    day=STRING,
+    **dict.fromkeys(SHELF, STRING),
+)
+# Writers that overlap can be given the same generation. Their clocks then decide, and failing that a unique name.
+COPY_ORDER = ("generation", "stored_at", "write_id")
+
+
+@dataclass(frozen=True)
 class RawStore:
-    def __init__(self, table: Table) -> None:
-        self.table = table
+    """The objects in `table`, on top of any `inherited` ones, which are read in place and have unique paths."""
+
+    table: Table
+    inherited: DataFrame | None = None
 
     def put(self, files: DataFrame, stored_at: datetime) -> Saved:
         """Store `content` at `file_path`, with the content type of `file_type`. Each path may be given once."""
+        objects = files.select("file_path", "content", content_type("file_type").alias("content_type"))
         stamps = {
-            "content_type": content_type("file_type"),
             "stored_at": F.lit(stored_at),
             "generation": F.lit(self.table.snapshot().version).cast("long"),
+            "write_id": F.lit(uuid4().hex),
         }
-        return self.table.append(files.withColumns(stamps))
+        shelved = objects.withColumns(_place()).hint("rebalance", *SHELF).sortWithinPartitions(*SHELF, "file_path")
+        return self.table.append(measured(shelved).withColumns(stamps))
 
     def paths(self) -> DataFrame:
-        """The stored values of `file_path`, once per generation."""
-        return self.table.read().select("file_path")
+        """The stored values of `file_path`, once per copy."""
+        return self._copies().select("file_path")
 
     def objects(self) -> DataFrame:
-        """Every stored path with its current object."""
-        return _without_superseded(self.table.read())
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Each of the distinct rows `wanted`, with the object at its `file_path`. Unstored paths are left out."""
-        snapshot = self.table.snapshot()
-        stored = self.table.read(snapshot)
-        if snapshot.size > SCAN_WHOLE_BYTES:
-            return attach_objects(wanted, _without_superseded(_packs_holding(stored, wanted)))
-        # For a small store, sorting the joined content costs less than a further job that looks at the paths.
-        return _current(attach_objects(wanted, stored), *wanted.columns)
-
-    def get(self, file_path: str) -> bytes:
-        """One file's bytes, for a look at it."""
-        found = _current(self.table.read().where(F.col("file_path") == file_path)).first()
-        if found is None:
-            raise FileNotFoundError(f"the raw store has no object at {file_path}")
-        return bytes(found.content)
-
-
-def _current(generations: DataFrame, *kept: str) -> DataFrame:
-    key = list(dict.fromkeys(["file_path", *kept]))
-    return last_per_key(generations, key, COPY_ORDER).drop("generation")
-
-
-def _without_superseded(stored: DataFrame) -> DataFrame:
-    """Few paths were stored more than once. They are found first, so that no content is moved or sorted to choose."""
-    place = F.struct(*COPY_ORDER)
-    generations = stored.groupBy("file_path").agg(F.count("*").alias("copies"), F.max(place).alias("latest"))
-    rewritten = materialize(generations.where("copies > 1"))
-    current = stored.join(rewritten, "file_path", "left").where(F.isnull("latest") | (place == F.col("latest")))
-    return current.select(*RAW_OBJECT.names)
-
-
-def _packs_holding(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Narrow a scan to the Parquet files that hold a wanted path, found by reading nothing but paths."""
-    pack = F.xxhash64("_metadata.file_path")
-    holding = stored.select("file_path", pack.alias("pack")).join(wanted, "file_path", "left_semi")
-    packs = [row.pack for row in holding.select("pack").distinct().take(MAX_NAMED_PACKS + 1)]
-    return stored if len(packs) > MAX_NAMED_PACKS else stored.where(pack.isin(packs))
+        """Every stored path with its object, and the `size_bytes` and `stored_hash` that were noted beside that."""
+        copies = self._copies()
+        if self._may_repeat_paths():
+            # Few paths were stored more than once. They are found first, so that no content is sorted to choose.
+            rewritten = materialize(_last_copies(copies).where("copies > 1").withColumnRenamed("copy", "last"))
+            copies = copies.join(rewritten, "file_path", "left").where("last IS NULL OR copy = last")
+        return copies.select(*RAW_OBJECT.names, "size_bytes", "stored_hash")
+
+    def fetch(self, wanted: DataFrame, parse: Parser = unparsed) -> DataFrame:
+        """Each row of `wanted` with the object at its `file_path`, put through `parse`. Unstored paths are left out."""
+        shelf = F.concat_ws("/", *SHELF)
+        # The two sets have at most one entry per folder and per calendar day.
+        needs = F.count("*"), F.collect_set(shelf), F.collect_set("day")
+        ((count, shelves, days),) = wanted.select("file_path").withColumns(_place()).agg(*needs).collect()
+        copies, on = self._copies().where(shelf.isin(shelves) & F.col("day").isin(days)), ["file_path"]
+        if self._may_repeat_paths():
+            wanted, on = wanted.join(_last_copies(copies).drop("copies"), "file_path"), ["file_path", "copy"]
+        objects = copies.select(*dict.fromkeys([*RAW_OBJECT.names, *on]))
+        return attach_objects(wanted, objects, parse, on=on, wanted_count=count).drop("copy")
+
+    def _copies(self) -> DataFrame:
+        copies = self.table.read()
+        if self.inherited is not None:
+            copies = copies.unionByName(measured(self.inherited).withColumns(_place()), allowMissingColumns=True)
+        return copies.withColumn("copy", F.struct(*COPY_ORDER))
+
+    def _may_repeat_paths(self) -> bool:
+        """One write has each path once. Asked after reading, so that a commit in between errs on the safe side."""
+        writes = self.table.snapshot().version - FIRST_VERSION
+        return writes + (self.inherited is not None) > 1
+
+
+def measured(objects: DataFrame) -> DataFrame:
+    """Objects with the `size_bytes` and `stored_hash` of their content as it is now."""
+    return objects.withColumns({"size_bytes": byte_count("content"), "stored_hash": content_hash("content")})
+
+
+def _place() -> dict[str, Column]:
+    """The shelf and day of `file_path`. Any path has them, even one that bronze would not give a file."""
+    day = F.regexp_extract("file_path", BATCH_ID_ENDING, 1)
+    source, endpoint = (F.split_part("file_path", F.lit("/"), F.lit(number)) for number in (1, 2))
+    shelf = map(folder_name, (source, endpoint, day.substr(1, len("yyyy-MM"))))
+    return {**dict(zip(SHELF, shelf, strict=True)), "day": day}
+
+
+def _last_copies(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("file_path").agg(F.max("copy").alias("copy"), F.count("*").alias("copies"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
@@ -34,9 +34,13 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Capturing its output would mix up the plans of several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def steps_in(plans: Iterable[str], name: str) -> list[str]:
+    """The descriptions of all steps with this name."""
+    return [step for plan in plans for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {name}\b", step)]
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

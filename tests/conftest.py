@@ -4,13 +4,15 @@ from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quaybook.operators import joins, ordered
 from quaybook.plans.lake import Lake
 from quaybook.session import build_session
-from quaybook.storage import raw_store, table
+from quaybook.storage import table
 from quaybook.storage.commits import CommitLog
 from tests.building import NOON, Stopped
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +39,10 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Send small data down the paths meant for large data: shuffled and salted joins, segments, patches, packs."""
+    """Send small data down the paths meant for large data: shuffled and salted joins, segments and patches."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(joins, "SIEVE_RATIO", 0)
     monkeypatch.setattr(ordered, "MAX_ROWS_UNCUT", 0)
     monkeypatch.setattr(table, "REWRITE_BYTES", 0)
-    monkeypatch.setattr(raw_store, "SCAN_WHOLE_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -51,15 +51,28 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written as Parquet during the test, which is where a run does its work."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_then_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_then_write)
+    return plans
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
-    """`stop_after(n)` lets n more commits through, and makes the next raise `Stopped`, as if the process had died."""
+    """`stop_after(n)` lets n more commits through, and makes all others raise `Stopped`, as in a dead process."""
     commit, remaining = CommitLog.try_commit, [-1]
 
     def counted(log, version, manifest):
-        remaining[0] -= 1
-        if remaining[0] == -1:
+        if remaining[0] == 0:
             raise Stopped("stopped by the test")
+        remaining[0] -= 1
         return commit(log, version, manifest)
 
     def allow(commits):

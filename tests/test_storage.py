@@ -16,10 +16,10 @@ from quaybook.runtime.scratch import save, scratch_scope, shared_folder
 from quaybook.schemas import INT, LEDGER, RAW_OBJECT, STRING, record
 from quaybook.storage import table as tables
 from quaybook.storage.commits import CommitLog
-from quaybook.storage.raw_store import STORED_OBJECT
-from tests.building import NOON, at, frame, job, page, stored
-from tests.comparing import values
+from tests.building import NOON, at, digest, frame, job, page, seeded, stored
+from tests.comparing import plan_of, steps_in, values
 
+FILE = "file_path string, file_type string, content binary"
 PAIR = record(key=INT, value=STRING)
 ODD_SOURCES = ["hall", "Hall", "007", "", "../up", "_x", "a b=c%2F", "día*"]
 
@@ -135,7 +135,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_store_gives_back_the_bytes_stored_last(spark, lake, as_if_large):
     def put(*files):
-        lake.store.put(frame(spark, "file_path string, file_type string, content binary", files), NOON)
+        lake.store.put(frame(spark, FILE, files), NOON)
 
     put(("s/e/raw/a_1", "json", b"old"), ("s/e/raw/b_2", "csv", b""), ("s/x/raw/c", "xml", b"\xff\x00"))
     put(("s/e/raw/a_1", "json", b"new"))
@@ -143,23 +143,40 @@ def test_the_store_gives_back_the_bytes_stored_last(spark, lake, as_if_large):
     fetched = values(lake.store.fetch(wanted), "content", "content_type")
     assert fetched == [(b"new", "application/json"), (b"\xff\x00", None)]
     assert values(listing(lake.store.objects(), "s/e/raw"), "file_name", "size_bytes") == [("a_1", 3), ("b_2", 0)]
-    assert lake.store.get("s/e/raw/b_2") == b""
-    with pytest.raises(FileNotFoundError):
-        lake.store.get("nowhere")
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_of_two_copies_stored_at_once_only_one_counts(spark, lake, request, large):
+def test_of_two_copies_stored_at_once_only_one_counts(spark, lake, request, monkeypatch, large):
     if large:
         request.getfixturevalue("as_if_large")
-    copies = [("p", None, at(9), b"seeded", None), ("p", None, at(2), b"later", 4), ("p", None, at(1), b"earlier", 4)]
-    lake.store.table.append(frame(spark, STORED_OBJECT, copies))
-    assert values(lake.store.fetch(frame(spark, "file_path string", [("p",)])), "content") == [b"later"]
-    assert values(lake.store.objects(), "content") == [b"later"]
+    append = tables.Table.append
+    same_generation = {"generation": F.lit(4).cast("long")}
+    monkeypatch.setattr(tables.Table, "append", lambda table, rows: append(table, rows.withColumns(same_generation)))
+    lake = seeded(lake, raw_objects=[{"file_path": "p", "stored_at": at(9), "content": b"inherited"}])
+    for seconds, content in [(2, b"later"), (2, b"as late"), (1, b"earlier")]:
+        lake.store.put(frame(spark, FILE, [("p", "csv", content)]), at(seconds))
+    (current,) = values(lake.store.objects(), "content")
+    assert current in (b"later", b"as late")
+    assert values(lake.store.fetch(frame(spark, "file_path string", [("p",)])), "content") == [current]
+
+
+def test_a_fetch_opens_only_its_own_shelves_and_a_listing_reads_no_content(spark, lake):
+    days = ["2026-05-31", "2026-06-01"]
+    paths = [f"{source}/events/raw/x_{day}_{digest(b'')}.json" for source in ("hall", "_a b=%") for day in days]
+    lake.store.put(frame(spark, FILE, [(path, "json", path.encode()) for path in paths]), NOON)
+    for pack in Path(lake.root).glob("tables/raw_objects/data/*/source=hall/*/*/*.parquet"):
+        pack.write_bytes(b"corrupted on purpose")
+
+    fetched = lake.store.fetch(frame(spark, "file_path string", [(paths[-1],)]))
+    (scan,) = steps_in([plan_of(fetched)], "Scan parquet")
+    assert "2026-06" in scan.partition("PartitionFilters")[2]
+    assert "EqualTo(day,2026-06-01)" in scan
+    assert values(fetched, "content") == [paths[-1].encode()]
+    assert "content:binary" not in plan_of(listing(lake.store.objects()))
 
 
 def test_jobs_that_share_a_path_each_get_its_object(spark, lake):
-    lake.store.put(frame(spark, "file_path string, file_type string, content binary", [("p", "csv", b"a")]), NOON)
+    lake.store.put(frame(spark, FILE, [("p", "csv", b"a")]), NOON)
     wanted = frame(spark, "job int, file_path string", [(1, "p"), (2, "p")])
     assert values(lake.store.fetch(wanted), "job", "content") == [(1, b"a"), (2, b"a")]
 
