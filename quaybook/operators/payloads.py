@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions import naming
 from quaybook.functions.times import utc_day
-from quaybook.operators.joins import fits_broadcast, join_lookup, narrowed_to, sieved_by
+from quaybook.operators.joins import join_lookup, narrowed_to
 from quaybook.operators.keyed import absent_from, first_per_key
 from quaybook.operators.transitions import rewind
 from quaybook.runtime.scratch import materialize
@@ -25,8 +25,7 @@ def receipts(responses: DataFrame) -> DataFrame:
         "endpoint",
         "file_type",
         "source_url",
-        # Declared non-null, or a join on the hash would compute it once more for its null check.
-        F.coalesce(naming.content_hash("body"), F.lit("")).alias("content_hash"),
+        _body_hash(),
         naming.byte_count("body").alias("bytes_size"),
     )
 
@@ -89,14 +88,16 @@ def deliveries(received: DataFrame) -> DataFrame:
 
 
 def with_bodies(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """The rows of `wanted`, each with the body of its `fetch_id` as `content`.
+    """Those rows of `wanted` whose `content_hash` some response has, each with that body as `content`.
 
-    Bodies are shuffled once: repeated rows collapse on the way, and the join reuses that partitioning.
+    Bodies are found by their own hash, so no other bytes can take their place. They are shuffled once: copies
+    collapse on the way, and the joins reuse that partitioning. If Spark can broadcast the wanted hashes, it moves
+    the semi join before the shuffle.
     """
-    bodies = responses.where("body IS NOT NULL").select("fetch_id", F.col("body").alias("content"))
-    wanted_ids = wanted.select("fetch_id")
-    if fits_broadcast(wanted_ids):
-        bodies = bodies.join(F.broadcast(wanted_ids), "fetch_id", "left_semi")
-    else:
-        bodies = sieved_by(wanted_ids, bodies, F.col("fetch_id"))
-    return bodies.dropDuplicates(["fetch_id"]).join(wanted, "fetch_id")
+    bodies = responses.where("body IS NOT NULL").select(_body_hash(), F.col("body").alias("content"))
+    return narrowed_to(wanted, bodies.dropDuplicates(["content_hash"]), ["content_hash"]).join(wanted, "content_hash")
+
+
+def _body_hash() -> Column:
+    """Declared non-null, or a join on the hash would compute it once more for its null check."""
+    return F.coalesce(naming.content_hash("body"), F.lit("")).alias("content_hash")

@@ -20,6 +20,7 @@ from quaybook.operators.payloads import first_receipts, new_jobs, receipts, with
 from quaybook.operators.transitions import RETRY, move
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import Claim, Selection
+from quaybook.runtime.errors import error_text, in_turn
 from quaybook.runtime.scratch import Saved, materialize, scratch_scope
 from quaybook.schemas import BRONZE, SILVER
 
@@ -49,14 +50,17 @@ class BronzeRun:
 def run_bronze(lake: Lake, responses: DataFrame, *, requeue: bool = True) -> BronzeRun:
     """Retry unfinished landings, then land the new files.
 
-    With `requeue`, known files that were fetched again get another chance at a silver stage that failed.
+    With `requeue`, known files that were fetched again get another chance at a silver stage that failed. If the
+    store cannot be written, the jobs concerned fail, the other steps go on, and the error is raised at the end.
     """
     with scratch_scope(lake.spark):
         delivery = Delivery.of(responses)
-        retried = land_again(lake, lambda jobs: jobs, delivery)
-        if requeue:
-            requeue_refetched(lake, delivery.firsts)
-        return BronzeRun(retried, land_new(lake, delivery))
+        retried, _, added = in_turn(
+            lambda: land_again(lake, lambda jobs: jobs, delivery),
+            lambda: requeue and requeue_refetched(lake, delivery.firsts),
+            lambda: land_new(lake, delivery),
+        )
+    return BronzeRun(retried, added)
 
 
 def land_new(lake: Lake, delivery: Delivery) -> DataFrame:
@@ -98,18 +102,20 @@ def requeue_refetched(lake: Lake, fetched: DataFrame) -> Saved:
 
 def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Store what `files` finds for the claimed jobs, and settle each job by whether the store then has its path."""
-    wanted = claim.jobs.select("fetch_id", "file_path", "file_type", "content_hash")
+
+    def settle(problem: str | None) -> DataFrame:
+        def verify(jobs: DataFrame) -> DataFrame:
+            if problem is None:
+                return jobs.withColumn("problem", F.lit(None).cast("string"))
+            stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(), ["file_path"]))
+            return jobs.withColumn("problem", F.when(stored, None).otherwise(problem))
+
+        return lake.ledger.settle(claim, verify)
+
+    wanted = claim.jobs.select("file_path", "file_type", "content_hash")
     try:
         written = lake.store.put(files(wanted), lake.clock()).count if claim.size else 0
     except Exception as error:
-        message = f"the raw store could not be written: {error}".splitlines()[0]
-        lake.ledger.settle(claim, lambda jobs: jobs.withColumn("problem", F.lit(message)))
+        settle(f"the raw store could not be written: {error_text(error)}")
         raise
-
-    def verify(jobs: DataFrame) -> DataFrame:
-        if written == claim.size:
-            return jobs.withColumn("problem", F.lit(None).cast("string"))
-        stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(), ["file_path"]))
-        return jobs.withColumn("problem", F.when(stored, None).otherwise(NO_BYTES))
-
-    return lake.ledger.settle(claim, verify)
+    return settle(None if written == claim.size else NO_BYTES)

@@ -10,14 +10,16 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.plans.bronze import BronzeRun, run_bronze
 from quaybook.plans.datasets import EVENTS, Dataset
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import run_silver
+from quaybook.runtime.errors import in_turn
 from quaybook.runtime.scratch import materialize, scratch_scope
 from quaybook.sources.json_text import with_canonical_bodies
-from quaybook.sources.landing import read_landing
+from quaybook.sources.landing import LandingFolder
 
 Result = TypeVar("Result")
 
@@ -42,12 +44,15 @@ def ingest(
 
     With `requeue`, that includes the files that failed silver before and are now fetched again. With
     `canonical`, JSON is hashed and stored in normal form, so that spacing and escapes make no new file.
-    A lake should be fed always with that or always without.
+    A lake should be fed always with that or always without. An error in bronze is raised only after silver has run.
     """
-    with scratch_scope(lake.spark):
-        delivered = materialize(with_canonical_bodies(responses)) if canonical else responses
-        bronze = run_bronze(lake, delivered, requeue=requeue)
-    return IngestRun(bronze, run_silver(lake, datasets))
+
+    def bronze() -> BronzeRun:
+        with scratch_scope(lake.spark):
+            delivered = materialize(with_canonical_bodies(responses)) if canonical else responses
+            return run_bronze(lake, delivered, requeue=requeue)
+
+    return IngestRun(*in_turn(bronze, lambda: run_silver(lake, datasets)))
 
 
 def ingest_folder(
@@ -57,14 +62,26 @@ def ingest_folder(
     since: datetime | None = None,
     *,
     canonical: bool = False,
+    stamped_names: bool = False,
 ) -> IngestRun:
     """Ingest the files delivered to a landing folder, or only those modified `since` a time.
 
     They stay there, and a later run knows them by content. Seeing a failed one again is thus no reason to retry it.
+    `LandingFolder` describes the layout and `stamped_names`.
     """
+    landing = LandingFolder(lake.spark, landing_folder, stamped_names)
     with scratch_scope(lake.spark):
-        delivered = read_landing(lake.spark, landing_folder, since)
-        return ingest(lake, delivered, datasets, requeue=False, canonical=canonical)
+        entries = landing.entries()
+        recent = entries if since is None else entries.where(F.col("modified_at") >= F.lit(since))
+        return ingest_entries(lake, landing, recent, datasets, canonical=canonical)
+
+
+def ingest_entries(
+    lake: Lake, landing: LandingFolder, entries: DataFrame, datasets: Sequence[Dataset], *, canonical: bool = False
+) -> IngestRun:
+    """Ingest these entries of a landing folder, and report those that are no delivered files."""
+    lake.report("skipped_landing_paths", entries.where("skipped IS NOT NULL"))
+    return ingest(lake, landing.read(entries), datasets, requeue=False, canonical=canonical)
 
 
 def run_together(lake: Lake, runs: Mapping[str, Callable[[Lake], Result]]) -> dict[str, Result]:

@@ -1,37 +1,35 @@
 """A landing folder of delivered files, read as responses.
 
-The layout is `{source_system}/{endpoint}/[any subfolders/]{name}.{file_type}`. A name of the form
-`{microseconds}_{number}` gives the file's `fetched_at` and `fetch_id`; for other names they are the
-modification time and a hash of the path. Names with a leading dot or underscore are unfinished uploads.
-
-Spark's `binaryFile` source skips empty files and holds the whole listing in one process. So for a
-batch run, tasks do the listing too, folder by folder, through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+Spark's `binaryFile` source skips empty files and holds the whole listing in one process. So tasks do the listing
+too, folder by folder, through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
 
+import os
 import re
-from datetime import datetime
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.naming import folder_text
 from quaybook.runtime.filesystem import FileSystem
 from quaybook.runtime.in_tasks import Batches, ship_with_tasks
 from quaybook.runtime.scratch import materialize, save
-from quaybook.sources.tables import MICRO_BATCH_BYTES
 
 ship_with_tasks(__name__)
 
 FILES_PER_TASK = 10_000
 FILES_PER_BATCH = 256
 
-_ENTRY = "path string, is_folder boolean, modified_micros bigint"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "path string, is_folder boolean, modified_at timestamp"
+_HIDDEN_NAME = r"/[._][^/]*\z"
 _STAMPED_NAME = r"/(-?\d{1,18})_(-?\d{1,19})\.[^./]*\z"
 _EXTENSION = r"\.([^./]*)\z"
 
@@ -44,67 +42,81 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem,
     return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def read_landing(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """The delivered files as responses. They are packed into scratch, so each is opened only once.
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder with the layout `{source_system}/{endpoint}/[any subfolders/]{name}.{file_type}`.
 
-    With `since`, files that were last modified before that time are not opened at all.
+    A file's `fetched_at` is its modification time, and its `fetch_id` a hash of its whole path. Only with
+    `stamped_names` does a name of the form `{microseconds}_{number}` give those two.
     """
-    fs, root = open_folder(spark, folder)
-    listed, file_count = _list_files(spark, fs, root)
-    if since is not None:
-        listed = listed.where(F.timestamp_micros("modified_micros") >= F.lit(since))
-    tasks = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_TASK)
-    files = listed.repartition(tasks, "path").mapInArrow(partial(_read_files, fs), f"{_ENTRY}, content binary")
-    return materialize(_as_responses(files, root))
-
-
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files as a stream of responses, each once as it appears. Spark leaves out the empty ones."""
-    root = FileSystem(spark, folder).absolute(folder)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MICRO_BATCH_BYTES}
-    files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options)
-    return _as_responses(files.withColumn("modified_micros", F.unix_micros("modificationTime")), root)
-
-
-def _as_responses(files: DataFrame, root: str) -> DataFrame:
-    pieces = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
-    stamp, number = (F.regexp_extract("path", _STAMPED_NAME, group).try_cast("long") for group in (1, 2))
-    return files.where(F.size(pieces) >= 3).select(
-        F.coalesce(number, F.xxhash64("path")).alias("fetch_id"),
-        folder_text(pieces[0]).alias("source_system"),
-        folder_text(pieces[1]).alias("endpoint"),
-        folder_text(F.regexp_extract("path", _EXTENSION, 1)).alias("file_type"),
-        F.col("path").alias("source_url"),
-        F.timestamp_micros(F.coalesce(stamp, "modified_micros")).alias("fetched_at"),
-        F.col("content").alias("body"),
-    )
-
-
-def _list_files(spark: SparkSession, fs: arrow_fs.FileSystem, root: str) -> tuple[DataFrame, int]:
-    """All files below the root and their number, listing each level of folders in parallel."""
-    folders, folder_count = spark.range(1).select(F.lit(root).alias("path")), 1
-    levels, file_count = [], 0
-    while folder_count:
-        spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism), "path")
-        entries = save(spread.mapInArrow(partial(_list_folders, fs), _ENTRY), folders=F.count_if("is_folder"))
-        folders, folder_count = entries.rows.where("is_folder").select("path"), entries.metrics["folders"]
-        levels.append(entries.rows.where("NOT is_folder"))
-        file_count += entries.count - folder_count
-    return reduce(DataFrame.union, levels), file_count
+
+    spark: SparkSession
+    folder: str
+    stamped_names: bool = False
+
+    def entries(self) -> DataFrame:
+        """The `path` and `modified_at` of every file, listing each level of folders in parallel.
+
+        `skipped` is null for a delivered file. It is `hidden` for a file or whole folder whose name begins with a dot
+        or an underscore, as those of unfinished uploads do, and `outside_layout` for a file above the endpoints.
+        """
+        fs, root = open_folder(self.spark, self.folder)
+        skipped = F.when(F.col("path").rlike(_HIDDEN_NAME), "hidden").when(
+            ~F.col("is_folder") & (F.size(_pieces(root)) < 3), "outside_layout"
+        )
+        to_enter = F.col("is_folder") & skipped.isNull()
+        folders, folder_count, levels = self.spark.range(1).select(F.lit(root).alias("path")), 1, []
+        while folder_count:
+            spread = folders.repartition(min(folder_count, self.spark.sparkContext.defaultParallelism), "path")
+            level = save(spread.mapInArrow(partial(_list_folders, fs), _ENTRY), folders=F.count_if(to_enter))
+            folders, folder_count = level.rows.where(to_enter).select("path"), level.metrics["folders"]
+            levels.append(level.rows.where(~to_enter))
+        return reduce(DataFrame.union, levels).select("path", "modified_at", skipped.alias("skipped"))
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        """The delivered files among the entries, as responses. They are packed into scratch, so each is opened once."""
+        fs, root = open_folder(self.spark, self.folder)
+        listed = entries.where("skipped IS NULL").select("path", "modified_at")
+        tasks = max(self.spark.sparkContext.defaultParallelism, listed.count() // FILES_PER_TASK)
+        schema = "path string, modified_at timestamp, content binary"
+        files = listed.repartition(tasks, "path").mapInArrow(partial(_read_files, fs), schema)
+        stamped = F.when(F.lit(self.stamped_names), F.col("path"))
+        micros, number = (F.regexp_extract(stamped, _STAMPED_NAME, group).try_cast("long") for group in (1, 2))
+        return materialize(
+            files.select(
+                F.coalesce(number, F.xxhash64("path")).alias("fetch_id"),
+                folder_text(_pieces(root)[0]).alias("source_system"),
+                folder_text(_pieces(root)[1]).alias("endpoint"),
+                folder_text(F.regexp_extract("path", _EXTENSION, 1)).alias("file_type"),
+                F.col("path").alias("source_url"),
+                F.coalesce(F.timestamp_micros(micros), "modified_at").alias("fetched_at"),
+                F.col("content").alias("body"),
+            )
+        )
+
+
+def _pieces(root: str) -> Column:
+    return F.split(F.substr("path", F.lit(len(root) + 2)), "/")
 
 
 def _list_folders(fs: arrow_fs.FileSystem, batches: Batches) -> Batches:
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = fs.get_file_info(arrow_fs.FileSelector(folder))
-            entries = [entry for entry in found if not entry.base_name.startswith((".", "_"))]
-            yield pa.record_batch(
-                {
-                    "path": pa.array([entry.path for entry in entries], pa.string()),
-                    "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-                    "modified_micros": pa.array([(entry.mtime_ns or 0) // 1000 for entry in entries], pa.int64()),
-                }
-            )
+    folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+    for entries in batched((entry for folder in folders for entry in _entries_in(fs, folder)), FILES_PER_TASK):
+        micros = [(entry.mtime_ns or 0) // 1000 for entry in entries]
+        yield pa.record_batch(
+            {
+                "path": [entry.path for entry in entries],
+                "is_folder": [entry.type == arrow_fs.FileType.Directory for entry in entries],
+                "modified_at": pa.array(micros, pa.timestamp("us", "UTC")),
+            }
+        )
+
+
+def _entries_in(fs: arrow_fs.FileSystem, folder: str) -> Iterable[arrow_fs.FileInfo]:
+    """A mounted folder is streamed, however many files it has. Arrow gives any other folder's listing in one piece."""
+    if isinstance(fs, arrow_fs.LocalFileSystem):
+        return (fs.get_file_info(entry.path) for entry in os.scandir(folder))
+    return fs.get_file_info(arrow_fs.FileSelector(folder))
 
 
 def _read_files(fs: arrow_fs.FileSystem, batches: Batches) -> Batches:

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaybook.functions.naming import content_hash
 from quaybook.operators.columns import select_named
 from quaybook.operators.keyed import absent_from, last_per_key, newer_than
-from quaybook.operators.payloads import first_receipts, receipts
+from quaybook.operators.payloads import first_receipts, receipts, with_bodies
 from quaybook.plans.bronze import Delivery, land_again, land_new
 from quaybook.plans.datasets import EVENTS, Dataset
+from quaybook.plans.ingest import ingest_entries
 from quaybook.plans.lake import Lake
 from quaybook.plans.silver import refusal_message, run_silver
-from quaybook.runtime.scratch import materialize
+from quaybook.runtime.errors import in_turn
+from quaybook.runtime.scratch import materialize, save
 from quaybook.schemas import EVENT, FETCH_ORDER, INT, LONG, STAGING_ORDER, STRING, TIMESTAMP, record
+from quaybook.sources.landing import LandingFolder
 from quaybook.storage.table import Table
 from quaybook.streaming.runner import start_stream
 
@@ -32,6 +34,7 @@ RECEIPT = record(
     content_hash=STRING,
     bytes_size=LONG,
 )
+LANDING_ENTRY = record(path=STRING, modified_at=TIMESTAMP)
 REFUSED_PAGE = record(content_hash=STRING, fetch_id=LONG, reason=STRING, error_msg=STRING)
 # Each row keeps its place in the order, so that a late row can be told from a new one.
 FETCHED_EVENT = record(EVENT, fetched_at=TIMESTAMP, fetch_id=LONG, list_position=INT)
@@ -66,14 +69,35 @@ def start_landing(
         logged = receipt_log(lake).append(receipts(batch).withColumn("batch_number", F.lit(batch_number).cast("long")))
         delivery = Delivery(batch, materialize(first_receipts(logged.rows)))
         # A repeated batch finds its files registered by the attempt that stopped.
-        land_again(lake, lambda jobs: jobs.join(delivery.firsts, "content_hash", "left_semi"), delivery)
-        land_new(lake, delivery)
-        if datasets:
-            run_silver(lake, datasets)
+        in_turn(
+            lambda: land_again(lake, lambda jobs: jobs.join(delivery.firsts, "content_hash", "left_semi"), delivery),
+            lambda: land_new(lake, delivery),
+            lambda: datasets and run_silver(lake, datasets),
+        )
 
     return start_stream(lake, "landing", responses, step, every)
 
 
+def start_folder_ingest(
+    lake: Lake, landing: LandingFolder, every: str | None = None, datasets: Sequence[Dataset] = (EVENTS,)
+) -> StreamingQuery:
+    """Ingest each file of a landing folder when it appears or changes, exactly as `ingest_folder` would.
+
+    Spark's file stream would skip empty files, so the stream only keeps time, and tasks list the folder on each tick.
+    The table `landing_entries` remembers what was seen. It is written last, so a stopped tick is made up by the next.
+    """
+
+    def step(lake: Lake, _: DataFrame, __: int) -> None:
+        seen = lake.table("landing_entries", LANDING_ENTRY, LANDING_ENTRY.names)
+        new = save(absent_from(seen.read(), landing.entries(), seen.key))
+        if new.count:
+            ingest_entries(lake, landing, new.rows, datasets)
+            seen.append(new.rows)
+
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(lake, "folder_ingest", ticks, step, every)
+
+
 def landed_contents(lake: Lake) -> DataFrame:
     """Each content that the landing stream has seen, with its deliveries, its job's status and its first arrival."""
     return (
@@ -97,13 +121,12 @@ def start_event_merge(lake: Lake, responses: DataFrame, every: str | None = None
     """
 
     def step(lake: Lake, batch: DataFrame, _: int) -> None:
-        pages = batch.where((F.col("endpoint") == EVENTS.endpoint) & F.isnotnull("body")).select(
-            content_hash("body").alias("content_hash"), *FETCH_ORDER, F.col("body").alias("content")
-        )
-        # Only a body's latest fetch can win, so each distinct body is parsed once.
-        latest = last_per_key(pages, ["content_hash"], FETCH_ORDER)
-        records = materialize(EVENTS.parse(absent_from(lake.ledger.known_hashes(), latest, ["content_hash"])))
-        refused = records.where("reason IS NOT NULL").withColumn("error_msg", refusal_message("reason"))
+        pages = batch.where(F.col("endpoint") == EVENTS.endpoint)
+        # Only a body's latest fetch can win. That is decided on receipts, and just those bodies move and are parsed.
+        latest = last_per_key(receipts(pages).select("content_hash", *FETCH_ORDER), ["content_hash"], FETCH_ORDER)
+        unknown = materialize(absent_from(lake.ledger.known_hashes(), materialize(latest), ["content_hash"]))
+        records = materialize(EVENTS.parse(with_bodies(unknown, pages)))
+        refused = records.where("reason IS NOT NULL").withColumn("error_msg", refusal_message("cause"))
         refused_pages(lake).patch(refused.select(*REFUSED_PAGE.names))
         merge_newer(live_events(lake), records.where("list_position IS NOT NULL"), [*FETCH_ORDER, "list_position"])
 

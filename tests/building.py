@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
@@ -60,6 +61,15 @@ def add_rows(folder: Path, table: str, rows: Iterable[Fields]) -> str:
     return str(path)
 
 
+def deliver(folder: Path, files: Mapping[str, bytes]) -> str:
+    """Write files into a landing folder, modified a second apart from noon on, and give the folder's path."""
+    for seconds, (name, content) in enumerate(files.items()):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (at(seconds).timestamp(),) * 2)
+    return str(folder)
+
+
 def seeded(lake: Lake, **tables: Iterable[Fields]) -> Lake:
     """The lake, with tables that start with these rows."""
     folder = Path(lake.root).with_name("seeds")

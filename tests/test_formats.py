@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import json
-import os
 from datetime import date, time
 from io import BytesIO, StringIO
 
@@ -13,13 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from quaybook.plans.housekeeping import create_export_tables
+from quaybook.plans.ingest import ingest_folder
 from quaybook.queries import files
 from quaybook.schemas import PARQUET_EXPORT
 from quaybook.sources.formats import file_shapes, load_files
-from quaybook.sources.landing import read_landing
 from quaybook.sources.parquet_files import RECORDS_PER_BATCH, parse_parquet
 from quaybook.sources.tables import read_tables
-from tests.building import NOON, add_rows, at, files_of, frame, job, parquet_bytes, stored
+from tests.building import NOON, add_rows, at, deliver, files_of, frame, job, parquet_bytes, stored
 from tests.comparing import data_dir, dicts, run_sql, values
 
 SEATS = parquet_bytes(pa.table({"seats": [3, None], "event_id": ["a", "a"], "further": [1.5, 2.5]}))
@@ -140,13 +139,11 @@ def test_files_at_a_path_are_read_by_their_type(spark, tmp_path):
         load_files(spark, str(tmp_path), "xml")
 
 
-def test_landing_files_from_before_a_time_are_skipped(spark, tmp_path):
-    (tmp_path / "hall/events").mkdir(parents=True)
-    for name, modified_at in {"old.json": at(-1), "new.csv": at(0)}.items():
-        (tmp_path / "hall/events" / name).write_bytes(b"")
-        os.utime(tmp_path / "hall/events" / name, (modified_at.timestamp(),) * 2)
-    delivered = read_landing(spark, str(tmp_path), since=at(0))
-    assert values(delivered, "source_system", "file_type", "fetched_at", "body") == [("hall", "csv", at(0), b"")]
+def test_landing_files_from_before_a_time_are_skipped(lake, tmp_path):
+    landing = deliver(tmp_path / "landing", {"hall/events/old.json": b"{}", "hall/events/new.csv": b""})
+    ingest_folder(lake, landing, [], since=at(1))
+    jobs = values(lake.ledger.read(), "source_system", "file_type", "created_at", "bytes_size")
+    assert jobs == [("hall", "csv", at(1), 0)]
 
 
 def test_tables_are_derived_from_parquet_schemas_and_created_if_absent(spark, lake, tmp_path):
