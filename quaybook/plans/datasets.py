@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from quaybook.operators.events import NON_TEXT_TYPES, flatten_entities, flatten_
 from quaybook.plans.lake import Lake
 from quaybook.schemas import ENTITY, EVENT, EVENT_COLUMNS, LISTED_ENTITY, LISTED_EVENT, STRING, record
 from quaybook.sources.csv_files import keyed_records, parse_csv
-from quaybook.sources.json_pages import parse_pages
+from quaybook.sources.json_pages import parse_pages, text_flaw
 from quaybook.sources.parquet_files import keyed_parquet_records
 from quaybook.storage.table import Table
 
@@ -29,7 +29,8 @@ class Dataset:
 
     `parse` turns rows with a file's `content` into one row per record, passing other columns through. It
     adds the schema's columns, the record's `list_position` from 0, and the file's `row_count` and the
-    `reason` for refusing it. A refused or empty file gives one row with a null position.
+    `reason` for refusing it, which a finer `cause` may accompany. A refused or empty file gives one row with a
+    null position.
     """
 
     endpoint: str
@@ -63,6 +64,12 @@ def datasets_of(*endpoints: str) -> list[Dataset]:
     return [dataset for dataset in DATASETS if dataset.endpoint in endpoints]
 
 
+def with_table_mates(datasets: Sequence[Dataset]) -> list[Dataset]:
+    """The datasets, and the built-in ones of other endpoints that fill the same tables."""
+    tables, endpoints = {dataset.table_name for dataset in datasets}, {dataset.endpoint for dataset in datasets}
+    return [*datasets, *(mate for mate in DATASETS if mate.table_name in tables and mate.endpoint not in endpoints)]
+
+
 def page_parser(endpoint: str, item_schema: StructType, flatten: Transform, *checks: Transform) -> Transform:
     """The `parse` of a dataset of JSON pages. `flatten` turns the column `item` into the table's columns.
 
@@ -79,7 +86,13 @@ def page_parser(endpoint: str, item_schema: StructType, flatten: Transform, *che
 
 
 def _parse_csv_events(files: DataFrame) -> DataFrame:
-    return cast_leniently(keyed_records(parse_csv(files), EVENT_COLUMNS, "event_id"), NON_TEXT_TYPES)
+    parsed = parse_csv(files.withColumn("cause", text_flaw(F.col("content"))))
+    return cast_leniently(keyed_records(parsed, EVENT_COLUMNS, "event_id"), NON_TEXT_TYPES)
+
+
+def _parse_parquet_events(files: DataFrame) -> DataFrame:
+    flawed = files.withColumn("cause", F.when(F.length("content") == 0, "empty_file"))
+    return cast_leniently(keyed_parquet_records(flawed, EVENT, "event_id"), NON_TEXT_TYPES)
 
 
 def _entities(endpoint: str) -> Dataset:
@@ -89,14 +102,13 @@ def _entities(endpoint: str) -> Dataset:
 
 EVENTS = Dataset("events", "silver_events", EVENT, "event_id", page_parser("events", LISTED_EVENT, flatten_events))
 CSV_EXPORTS = Dataset("exports", "silver_events", EVENT, "event_id", _parse_csv_events, file_type="csv")
-PARQUET_EXPORTS = replace(
-    CSV_EXPORTS, parse=partial(keyed_parquet_records, schema=EVENT, key="event_id"), file_type="parquet"
-)
+PARQUET_EXPORTS = replace(CSV_EXPORTS, parse=_parse_parquet_events, file_type="parquet")
 ATTRACTIONS = _entities("attractions")
 VENUES = _entities("venues")
 
 DATASETS = (EVENTS, CSV_EXPORTS, PARQUET_EXPORTS, ATTRACTIONS, VENUES)
 ENDPOINTS = tuple(dict.fromkeys(dataset.endpoint for dataset in DATASETS))
+PAGE_ENDPOINTS = tuple(dataset.endpoint for dataset in (EVENTS, ATTRACTIONS, VENUES))
 
 # In place of EVENTS: when a source stops sending, say, promoters, its pages fail instead of nulling that column.
 STRICT_EVENTS = replace(EVENTS, parse=page_parser("events", LISTED_EVENT, flatten_events, refuse_incomplete))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.jobs import FAILED_SILVER, IN_PROGRESS, LANDED, WORK_ITEM, named_batches, of_endpoint
-from quaybook.operators.payloads import deliveries, first_receipts, receipts, stored_receipts, with_bodies
+from quaybook.operators.payloads import deliveries, first_receipts, new_jobs, receipts, stored_receipts, with_bodies
+from quaybook.operators.transitions import COMPLETE, START, move
 from quaybook.plans.bronze import Delivery, land_again, requeue_refetched
 from quaybook.plans.datasets import EVENTS, Dataset, datasets_of, jobs_of
 from quaybook.plans.lake import Lake
@@ -18,7 +19,7 @@ from quaybook.plans.silver import run_silver
 from quaybook.reports.provenance import reprocessing_closure
 from quaybook.reports.store import DAMAGE, reconcile
 from quaybook.runtime.scratch import materialize, scratch_scope
-from quaybook.schemas import COMPLETED, FAILED, PENDING, SILVER, STAGES
+from quaybook.schemas import BRONZE, COMPLETED, FAILED, PENDING, SILVER, STAGES
 
 
 class RetryRefused(ValueError):
@@ -118,10 +119,16 @@ def adopt_stored_files(lake: Lake) -> DataFrame:
     """Give each intact raw file whose content the ledger lacks a job that waits for silver, and give those jobs.
 
     This rebuilds a ledger that was lost, or brings one up to date that was restored from an older copy.
+    The bytes are stored already, so one commit both registers the jobs and completes their bronze stage.
     """
     with scratch_scope(lake.spark):
-        added = lake.ledger.register(stored_receipts(lake.store.objects())).rows
-        return land_again(lake, lambda jobs: jobs.join(added, "ingestion_id", "left_semi"))
+        intact, now = stored_receipts(lake.store.objects()), F.lit(lake.clock())
+
+        def landed(_: DataFrame) -> DataFrame:
+            started = move(new_jobs(intact, lake.ledger.known_hashes()), BRONZE, START, at=now)
+            return move(started, BRONZE, COMPLETE, at=now)
+
+        return lake.ledger.update(landed).rows
 
 
 def reset_jobs(lake: Lake, named: DataFrame) -> DataFrame:

@@ -7,30 +7,39 @@ run writes again, so nothing is lost or doubled.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.functions.naming import content_hash
 from quaybook.functions.values import mapped
-from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, of_endpoint
-from quaybook.operators.keyed import last_per_key
-from quaybook.operators.transitions import FAIL, START, move
+from quaybook.operators.jobs import FAILED_SILVER, LANDED, WAITS_FOR_SILVER, of_endpoint
+from quaybook.operators.keyed import last_per_key, overlay
+from quaybook.operators.transitions import FAIL, START, move, rewind
 from quaybook.plans.datasets import EVENTS, Dataset, jobs_of
 from quaybook.plans.lake import Lake
+from quaybook.plans.ledger import Claim
+from quaybook.runtime.errors import error_text, in_turn
 from quaybook.runtime.scratch import materialize, no_rows, scratch_scope
-from quaybook.schemas import JOB_ORDER, LEDGER, LONG, RECORD_ORDER, SILVER, STRING, record
-from quaybook.sources.json_pages import parse_page_ids
+from quaybook.schemas import FAILED, INT, JOB_ORDER, LEDGER, LONG, PENDING, RECORD_ORDER, SILVER, STRING, record
+from quaybook.sources.json_pages import VERDICT, parse_page_ids
+from quaybook.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 SETTLED_JOB = record(LEDGER, reason=STRING, row_count=LONG)
+_FILE_VERDICT = record(ingestion_id=STRING, reason=STRING, cause=STRING, row_count=INT)
 _ONE_PER_FILE = "list_position IS NULL OR list_position = 0"
 
 # Why a file can be refused, with the words that the ledger keeps for it.
 REFUSALS = {
     "missing_object": "the raw store has no object at this path",
+    "empty_file": "the file has no bytes",
+    "not_utf8": "the file is not valid UTF-8",
+    "not_an_object": "the file does not begin like a JSON object",
+    "malformed_json": "the file is not exactly one JSON object, as when it is cut off",
     "unreadable": "the file is damaged or not in the expected format",
     "no_events": "the page has no list under _embedded",
     "null_key": "a record has no id",
@@ -39,37 +48,37 @@ REFUSALS = {
 }
 
 
-def run_silver(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,), *, replace: bool = False) -> DataFrame:
+def run_silver(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
     """Process the datasets' waiting jobs, and give them back as settled, with `reason` and `row_count`.
 
     A file gives all of its rows or none. Of several rows with one key, the last by job order and list
-    position wins whole. With `replace`, the rows become their table's whole content.
+    position wins whole. If a table's files cannot be read or its rows cannot be written, its jobs fail with the
+    error's own text, the other tables go on, and the error is raised once no job is left processing.
     """
-    tables = {dataset.table_name: dataset.table(lake) for dataset in datasets}
     claim = lake.ledger.claim(SILVER, lambda jobs: jobs_of(datasets, jobs).where(WAITS_FOR_SILVER))
-    if not (claim.size or replace):
-        return no_rows(lake.spark, SETTLED_JOB)
-
-    with scratch_scope(lake.spark):
-        verdicts = []
-        for name, table in tables.items():
-            parsed = (_records(lake, dataset, claim.jobs) for dataset in datasets if dataset.table_name == name)
-            records = reduce(DataFrame.union, parsed)
-            contenders = records.where("list_position IS NOT NULL").drop("reason", "row_count")
-            write = table.replace if replace else table.upsert
-            write(last_per_key(contenders, table.key, RECORD_ORDER))
-            verdicts.append(records.where(_ONE_PER_FILE).select("ingestion_id", "reason", "row_count"))
-        settled = lake.ledger.settle(claim, lambda jobs: _with_verdicts(jobs, reduce(DataFrame.union, verdicts)))
-    return settled.select(*SETTLED_JOB.names)
+    if claim.size:
+        return _process(lake, datasets, claim, Table.upsert)
+    for dataset in datasets:
+        dataset.table(lake)
+    return no_rows(lake.spark, SETTLED_JOB)
 
 
 def rebuild_silver(lake: Lake, datasets: Sequence[Dataset] = (EVENTS,)) -> DataFrame:
     """Process all of the datasets' landed files anew. Readers see an old table until the new one is whole.
 
-    A table then holds only these datasets' rows, so name all those that fill it.
+    The jobs are reset and claimed in one commit, so no other run can take them. Of the old rows, just those stay
+    that another job wrote: one of another dataset, or one that a run has processed meanwhile.
     """
-    lake.ledger.reset(lambda jobs: jobs_of(datasets, jobs).where(LANDED), [SILVER])
-    return run_silver(lake, datasets, replace=True)
+    claim = lake.ledger.claim(SILVER, lambda jobs: rewind(jobs_of(datasets, jobs).where(LANDED), SILVER))
+
+    def replace(table: Table, rebuilt: DataFrame) -> None:
+        def beneath_others(current: DataFrame) -> DataFrame:
+            others = current.where("ingestion_id IS NOT NULL").join(claim.jobs, "ingestion_id", "left_anti")
+            return overlay(rebuilt.select(*table.schema.names), materialize(others), table.key)
+
+        table.replace(beneath_others)
+
+    return _process(lake, datasets, claim, replace)
 
 
 def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
@@ -78,23 +87,7 @@ def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
     The endpoint may be given in any case.
     """
     endpoint = endpoint.lower()
-    jobs = of_endpoint(lake.ledger.read(), endpoint).where(WAITS_FOR_SILVER)
-    good_ids = F.when(F.isnull("reason"), F.col("ids"))
-    pages = parse_page_ids(lake.store.fetch(jobs.select("file_path", "ingestion_id")), endpoint).select(
-        "ingestion_id",
-        "reason",
-        F.array_size(good_ids).alias("row_count"),
-        F.array_size(F.array_distinct(good_ids)).cast("long").alias("distinct_events"),
-    )
-    verdicts = materialize(_with_verdicts(jobs.select("ingestion_id", "batch_id"), pages))
-    refused = verdicts.where("reason IS NOT NULL").select("ingestion_id", "problem")
-
-    def fail_refused(ledger: DataFrame) -> DataFrame:
-        doomed = ledger.where(WAITS_FOR_SILVER).join(refused, "ingestion_id")
-        return move(move(doomed, SILVER, START, at=F.lit(lake.clock())), SILVER, FAIL, message=F.col("problem"))
-
-    lake.ledger.update(fail_refused)
-    return verdicts.selectExpr(
+    return _examine(lake, endpoint, [PENDING]).selectExpr(
         "ingestion_id",
         "batch_id",
         "IF(reason IS NULL, 'passed', 'failed') AS verdict",
@@ -105,25 +98,101 @@ def validate_pages(lake: Lake, endpoint: str) -> DataFrame:
     )
 
 
-def refusal_message(reason: Column | str) -> Column:
-    """A reason in words, or null if there is none."""
-    return F.when(F.isnotnull(reason), F.concat_ws(": ", reason, mapped(reason, REFUSALS)))
+def diagnose_pages(lake: Lake, endpoint: str) -> DataFrame:
+    """Find the `cause` for which each failed or waiting page of an endpoint cannot pass, and record it in the ledger.
+
+    A failed job whose page is good met a passing error: it is `retryable`, and stays as it is. Waiting jobs with a
+    good page are left out. `object_intact` tells a bad delivery from damage in the store.
+    """
+    examined = _examine(lake, endpoint, [PENDING, FAILED])
+    return examined.where(F.isnotnull("cause") | F.expr(FAILED_SILVER)).selectExpr(
+        "ingestion_id",
+        "batch_id",
+        "coalesce(cause, 'retryable') AS cause",
+        "stored_hash = content_hash AS object_intact",
+        "error_msg AS previous_error",
+        "coalesce(problem, error_msg) AS error_msg",
+    )
+
+
+def refusal_message(cause: Column | str) -> Column:
+    """A cause in words, or null if there is none."""
+    return F.when(F.isnotnull(cause), F.concat_ws(": ", cause, mapped(cause, REFUSALS)))
+
+
+def _process(
+    lake: Lake, datasets: Sequence[Dataset], claim: Claim, write: Callable[[Table, DataFrame], None]
+) -> DataFrame:
+    """Parse the claimed files, `write` each table's winning rows, and settle the claim."""
+    verdicts, failures = [], []
+
+    def fill(table_name: str) -> None:
+        sharing = [dataset for dataset in datasets if dataset.table_name == table_name]
+        try:
+            table = sharing[0].table(lake)
+            records = reduce(DataFrame.union, (_records(lake, dataset, claim.jobs) for dataset in sharing))
+            contenders = records.where("list_position IS NOT NULL").drop(*VERDICT, "row_count")
+            write(table, last_per_key(contenders, table.key, RECORD_ORDER))
+        except Exception as error:
+            message = f"{table_name} could not be filled: {error_text(error)}"
+            failures.extend(F.when(dataset.owns_job(), message) for dataset in sharing)
+            raise
+        verdicts.append(records.where(_ONE_PER_FILE).select(*_FILE_VERDICT.names))
+
+    def judge(jobs: DataFrame) -> DataFrame:
+        judged = _with_verdicts(jobs, reduce(DataFrame.union, verdicts or [no_rows(lake.spark, _FILE_VERDICT)]))
+        return judged.withColumn("problem", F.coalesce(*failures, "problem"))
+
+    fills = (partial(fill, name) for name in dict.fromkeys(dataset.table_name for dataset in datasets))
+    with scratch_scope(lake.spark):
+        *_, settled = in_turn(*fills, lambda: lake.ledger.settle(claim, judge))
+    return settled.select(*SETTLED_JOB.names)
+
+
+def _examine(lake: Lake, endpoint: str, statuses: Sequence[str]) -> DataFrame:
+    """Fail the endpoint's landed jobs in these silver statuses whose page is bad. Gives all as they were, judged."""
+    examined = F.expr(LANDED) & F.col("silver_status").isin(*statuses)
+    jobs = of_endpoint(lake.ledger.read(), endpoint).where(examined)
+
+    def parse(files: DataFrame) -> DataFrame:
+        pages = parse_page_ids(files.withColumn("stored_hash", content_hash("content")), endpoint)
+        good_ids = F.when(F.isnull("reason"), F.col("ids"))
+        distinct_events = F.array_size(F.array_distinct(good_ids)).cast("long")
+        return pages.withColumns({"row_count": F.array_size(good_ids), "distinct_events": distinct_events})
+
+    pages = lake.store.fetch(jobs.select("file_path", "ingestion_id"), parse)
+    before = jobs.select("ingestion_id", "batch_id", "content_hash", "silver_status", "error_msg")
+    verdicts = materialize(_with_verdicts(before, pages.select(*_FILE_VERDICT.names, "distinct_events", "stored_hash")))
+    refused = verdicts.where("reason IS NOT NULL").select("ingestion_id", "problem")
+
+    def fail_refused(ledger: DataFrame) -> DataFrame:
+        started = move(ledger.where(examined).join(refused, "ingestion_id"), SILVER, START, at=F.lit(lake.clock()))
+        return move(started, SILVER, FAIL).withColumn("error_msg", F.col("problem"))
+
+    lake.ledger.update(fail_refused)
+    return verdicts
 
 
 def _records(lake: Lake, dataset: Dataset, claimed: DataFrame) -> DataFrame:
     """The records of the dataset's claimed files, parsed once for both the table and the ledger."""
-    files = lake.store.fetch(jobs_of([dataset], claimed).select("file_path", "ingestion_id", *JOB_ORDER))
-    records = materialize(dataset.parse(files.select("ingestion_id", *JOB_ORDER, "content")))
-    if "absent_columns" in records.columns:
-        _warn_of_absent_columns(records.where(_ONE_PER_FILE))
-    return records.select("ingestion_id", *RECORD_ORDER, "reason", "row_count", *dataset.schema.names)
+    wanted = jobs_of([dataset], claimed).select("file_path", "ingestion_id", *JOB_ORDER)
+    parsed = lake.store.fetch(wanted, dataset.parse)
+    if "cause" not in parsed.columns:
+        parsed = parsed.withColumn("cause", F.col("reason"))
+    columns = [*_FILE_VERDICT.names, *RECORD_ORDER, *dataset.schema.names]
+    if "absent_columns" not in parsed.columns:
+        return materialize(parsed.select(*columns))
+    records = materialize(parsed.select(*columns, "absent_columns"))
+    _warn_of_absent_columns(records.where(_ONE_PER_FILE))
+    return records.select(*columns)
 
 
 def _with_verdicts(jobs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Jobs with their file's verdict and its `problem` in words. A job without a verdict had no file."""
-    reason = F.when(F.isnull("row_count"), F.coalesce("reason", F.lit("missing_object")))
+    refused, missing = F.isnull("row_count"), F.lit("missing_object")
+    why = {name: F.when(refused, F.coalesce(name, "reason", missing)) for name in VERDICT}
     return jobs.join(verdicts, "ingestion_id", "left").withColumns(
-        {"reason": reason, "row_count": F.col("row_count").cast("long"), "problem": refusal_message(reason)}
+        {**why, "row_count": F.col("row_count").cast("long"), "problem": refusal_message(why["cause"])}
     )
 
 

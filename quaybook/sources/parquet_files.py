@@ -50,9 +50,10 @@ def keyed_parquet_records(files: DataFrame, schema: StructType, key: str) -> Dat
     """Like `parse_parquet`, but with each record's `list_position` from 0 and its file's `row_count`.
 
     A file in which a record lacks the key is refused whole, as `null_key`. Like an unreadable file or one
-    without records, it keeps one row with a null position.
+    without records, it keeps one row with a null position. On a file's first record, `absent_columns` lists the
+    columns that it lacks or holds with another type.
     """
-    added = record(record(reason=STRING, row_count=INT, list_position=INT), schema)
+    added = record(record(reason=STRING, row_count=INT, list_position=INT, absent_columns=ArrayType(STRING)), schema)
     arrow_schema, wanted = to_arrow_schema(added), to_arrow_schema(schema)
 
     def records(table: pa.Table | None) -> pa.Table:
@@ -63,7 +64,9 @@ def keyed_parquet_records(files: DataFrame, schema: StructType, key: str) -> Dat
         if not (count := len(table)):
             return pa.Table.from_pylist([{"row_count": 0}], arrow_schema)
         numbering = [pa.nulls(count, pa.string()), np.full(count, count, np.int32), np.arange(count, dtype=np.int32)]
-        return pa.Table.from_arrays(numbering + [_column(table, field) for field in wanted], schema=arrow_schema)
+        absent = [[field.name for field in wanted if _found(table, field) is None]] + [None] * (count - 1)
+        columns = [_column(table, field) for field in wanted]
+        return pa.Table.from_arrays([*numbering, absent, *columns], schema=arrow_schema)
 
     return _expand(files, added, records)
 
@@ -100,10 +103,18 @@ def _decode(content: bytes) -> pa.Table | None:
 
 
 def _column(table: pa.Table, field: pa.Field) -> pa.Array | pa.ChunkedArray:
-    for index in table.schema.get_all_field_indices(field.name):
-        if _logical_type(table.field(index).type) == _logical_type(field.type):
-            return table.column(index).cast(field.type, safe=False)
-    return pa.nulls(len(table), field.type)
+    found = _found(table, field)
+    return pa.nulls(len(table), field.type) if found is None else found.cast(field.type, safe=False)
+
+
+def _found(table: pa.Table, field: pa.Field) -> pa.ChunkedArray | None:
+    """The column with the field's name and type. Spark has no time of day, so a text field takes one as HH:mm:ss."""
+    for column in map(table.column, table.schema.get_all_field_indices(field.name)):
+        if _logical_type(column.type) == _logical_type(field.type):
+            return column
+        if pa.types.is_time(column.type) and pa.types.is_string(field.type):
+            return column.cast(pa.time32("s"), safe=False)
+    return None
 
 
 def _logical_type(kind: pa.DataType) -> pa.DataType:

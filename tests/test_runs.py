@@ -34,7 +34,7 @@ from quaybook.reports.store import reconcile
 from quaybook.schemas import EVENT_COLUMNS, RESPONSE
 from quaybook.storage.commits import CommitLog
 from quaybook.storage.raw_store import RawStore
-from tests.building import Stopped, at, digest, frame, job, page, parquet_bytes, response, seeded, stored
+from tests.building import Stopped, at, deliver, digest, frame, job, page, parquet_bytes, response, seeded, stored
 from tests.comparing import data_dir, dicts, run_sql, values
 
 STATUSES = ("ingestion_id", "bronze_status", "silver_status")
@@ -73,11 +73,7 @@ def test_a_folder_is_ingested_once(lake, tmp_path, caplog):
         "pier/events/.uploading.json": page("hidden"),
         "stray.json": page("stray"),
     }
-    for name, content in delivered.items():
-        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landing" / name).write_bytes(content)
-
-    ingest_folder(lake, str(tmp_path / "landing"), [EVENTS, VENUES, CSV_EXPORTS])
+    ingest_folder(lake, deliver(tmp_path / "landing", delivered), [EVENTS, VENUES, CSV_EXPORTS])
     assert events_in(lake) == [("a", "new"), ("b", "second"), ("c", "exported")]
     assert values(VENUES.rows(lake), "entity_id", "entity_name") == [("v", "Pier")]
     assert values(lake.ledger.read(), "silver_status") == ["completed"] * 4 + ["failed"]
@@ -186,10 +182,11 @@ def test_the_old_table_stays_until_a_rebuild_is_complete(lake, stop_after):
         silver_events=[{"event_id": "stale"}],
     )
     assert (lake.ledger.read().count(), lake.store.paths().count(), EVENTS.rows(lake).count()) == (1, 1, 1)
-    stop_after(2)
+    stop_after(1)
     with pytest.raises(Stopped):
         rebuild_silver(lake)
     assert events_in(lake) == [("stale", None)]
+    stop_after(-1)
     rebuild_silver(lake)
     assert events_in(lake) == [("a", "rebuilt")]
 
