@@ -6,15 +6,13 @@ as much as any other row. Each pass is written to scratch, which keeps plans sho
 
 from __future__ import annotations
 
-from itertools import count
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import join_lookup
 from quaybook.runtime.in_tasks import Batches, ship_with_tasks
-from quaybook.runtime.scratch import materialize, save
+from quaybook.runtime.scratch import Saved, materialize, save
 
 ship_with_tasks(__name__)
 
@@ -94,18 +92,31 @@ def reached_later(nodes: DataFrame) -> DataFrame:
 
     Takes rows of a unique `node`, a comparable `position`, an array of `keys` and `is_seed`; other columns
     are kept. A step leads from a reached node to any node at a later position that shares a key with it.
+
+    The holders of each key are indexed once, in key order. A pass looks up the keys of the nodes that the last one
+    reached, and writes only those keys and the nodes that they newly reach.
     """
-    remaining = nodes.withColumn("depth", F.when(F.col("is_seed"), 0)).drop("is_seed")
-    passes = []
-    for depth in count(1):
-        state = save(remaining, reached=F.count("depth"))
-        passes.append(state.folder)
-        if state.metrics["reached"] in (0, state.count):
+    stored = save(nodes)
+    holdings = stored.rows.select("node", "position", "is_seed", F.explode("keys").alias("key"))
+    index = materialize(holdings.where("NOT is_seed").repartitionByRange("key", "node").sortWithinPartitions("key"))
+    frontiers, fronts = [save(stored.rows.where("is_seed").withColumn("depth", F.lit(0)))], []
+    while frontiers[-1].count:
+        # Of the newly reached holders of a key only the earliest matters, and only if none reached before is earlier.
+        held = frontiers[-1].rows.select("position", F.explode("keys").alias("key"))
+        earliest = held.groupBy("key").agg(F.min("position").alias("earliest"))
+        if fronts:
+            passed = _all_rows(fronts).toDF("passed_key", "passed")
+            earliest = earliest.join(passed, F.expr("key = passed_key AND passed <= earliest"), "left_anti")
+        fronts.append(front := save(earliest, low=F.min("key"), high=F.max("key")))
+        if not front.count:
             break
-        keyed = state.rows.select("node", "position", "depth", F.explode("keys").alias("key"))
-        # Of the newly reached holders of a key, only the earliest matters.
-        earliest = keyed.where("depth IS NOT NULL").groupBy("key").agg(F.min("position").alias("earliest"))
-        hits = join_lookup(keyed.where("depth IS NULL"), earliest, ["key"], "inner", salt_by=["node"])
-        stepped = hits.where("position > earliest").select("node", F.lit(depth).alias("depth")).distinct()
-        remaining = state.rows.where("depth IS NULL").drop("depth").join(stepped, "node", "left")
-    return nodes.sparkSession.read.schema(state.schema).parquet(*passes).where("depth IS NOT NULL")
+        nearby = index.where(F.col("key").between(front.metrics["low"], front.metrics["high"]))
+        hits = join_lookup(nearby, front, ["key"], "inner", salt_by=["node"]).where("position > earliest")
+        new = hits.select("node").distinct().join(_all_rows(frontiers), "node", "left_anti")
+        frontiers.append(save(stored.rows.join(new, "node", "left_semi").withColumn("depth", F.lit(len(frontiers)))))
+    return _all_rows(frontiers).drop("is_seed")
+
+
+def _all_rows(passes: list[Saved]) -> DataFrame:
+    """The rows of all passes in one scan, so that plans do not grow with the depth."""
+    return passes[0].spark.read.schema(passes[0].schema).parquet(*(saved.folder for saved in passes))

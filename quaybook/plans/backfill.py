@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quaybook.functions.times import utc_day
+from quaybook.operators.joins import narrowed_to
 from quaybook.plans.datasets import EVENTS
 from quaybook.plans.ingest import ingest
 from quaybook.plans.lake import Lake
+from quaybook.runtime.scratch import save, scratch_scope
 from quaybook.schemas import COMPLETED, DATE, FAILED, LONG, record
+from quaybook.storage.table import FIRST_VERSION, Snapshot
 
 WEEKLY_RUN = record(
     week_start=DATE,
@@ -25,30 +28,34 @@ WEEKLY_RUN = record(
     events_updated=LONG,
     table_rows=LONG,
 )
+_FINISHED_WEEK = record(WEEKLY_RUN, table_version=LONG)
 
 
 def backfill(lake: Lake, responses: DataFrame) -> DataFrame:
     """Ingest responses into a new lake in one run per week of `fetched_at`, oldest first, and report each run.
 
     A week counts as finished once its report is stored, and a backfill that is started again skips those.
-    A bad page that the history repeats is judged only once.
+    A bad page that the history repeats is judged only once. The responses are sorted into a folder for each week
+    first, so a run reads only its own, in whatever order they were stored.
     """
-    reports = lake.table("backfill_weeks", WEEKLY_RUN, ["week_start"])
+    reports, events = lake.table("backfill_weeks", _FINISHED_WEEK, ["week_start"]), EVENTS.table(lake)
     # Both collected lists have one row per calendar week.
-    table_sizes = dict(reports.read().select("week_start", "table_rows").collect())
-    rows_before = 0
-    for week in sorted(_weeks(responses).collect()):
-        if week.week_start not in table_sizes:
-            ingest(lake, responses.where(_in_week("fetched_at", week.week_start)), requeue=False)
-            report = reports.append(_report(lake, week, rows_before), table_rows=F.max("table_rows"))
-            table_sizes[week.week_start] = report.metrics["table_rows"]
-        rows_before = table_sizes[week.week_start]
-    return reports.read()
+    finished = sorted(reports.read().select("week_start", "table_rows", "table_version").collect())
+    rows_before, version = finished[-1][1:] if finished else (0, FIRST_VERSION)
+    dated = responses.withColumn("week_start", F.trunc(utc_day("fetched_at"), "week"))
+    remaining = dated.where(~F.col("week_start").isin([week.week_start for week in finished]))
+    with scratch_scope(lake.spark):
+        by_week = save(remaining, partition_by=["week_start"]).rows
+        for week in sorted(_weeks(by_week).collect()):
+            ingest(lake, by_week.where(F.col("week_start") == week.week_start), requeue=False)
+            report = _report(lake, week, events.snapshot(version), rows_before)
+            stored = reports.append(report, size=F.max("table_rows"), version=F.max("table_version"))
+            rows_before, version = stored.metrics["size"], stored.metrics["version"]
+    return reports.read().select(*WEEKLY_RUN.names)
 
 
 def _weeks(responses: DataFrame) -> DataFrame:
-    week_start = F.trunc(utc_day("fetched_at"), "week")
-    fetches = responses.select("fetch_id", week_start.alias("week_start"), F.isnull("body").alias("failed")).distinct()
+    fetches = responses.select("fetch_id", "week_start", F.isnull("body").alias("failed")).distinct()
     return fetches.groupBy("week_start").agg(F.count("*").alias("responses"), F.count_if("failed").alias("failed"))
 
 
@@ -58,14 +65,19 @@ def _in_week(column: str, monday: date) -> Column:
     return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(start + timedelta(weeks=1)))
 
 
-def _report(lake: Lake, week: Row, rows_before: int) -> DataFrame:
-    """A week's figures. They are read from the stored tables, so they are right even if it took two attempts."""
+def _report(lake: Lake, week: Row, before: Snapshot, rows_before: int) -> DataFrame:
+    """A week's figures, from its jobs and from what the silver table has gained since the version `before`.
+
+    They are read from the stored tables, so they are right even if the week took two attempts.
+    """
     jobs = lake.ledger.read().where(_in_week("created_at", week.week_start)).select("ingestion_id", "silver_status")
-    rows_per_job = EVENTS.table(lake).read().groupBy("ingestion_id").agg(F.count("*").alias("events"))
-    status = F.col("silver_status")
-    table_rows = F.zeroifnull(F.sum("events"))
-    written = F.zeroifnull(F.sum(F.when(status.isNotNull(), F.col("events"))))
-    return jobs.join(rows_per_job, "ingestion_id", "full").agg(
+    events = EVENTS.table(lake)
+    after = events.snapshot()
+    written = events.read(after.added_since(before)).join(jobs, "ingestion_id", "left_semi").select(*events.key)
+    held = narrowed_to(written, events.read(before), events.key).select(*events.key, F.lit(True).alias("held"))
+    changes = written.join(held, events.key, "left").select(F.isnull("held").alias("inserted"))
+    status, inserted = F.col("silver_status"), F.col("inserted")
+    return jobs.unionByName(changes, allowMissingColumns=True).agg(
         F.lit(week.week_start).alias("week_start"),
         F.lit(week.responses).cast("long").alias("responses"),
         F.lit(week.failed).cast("long").alias("failed_fetches"),
@@ -73,7 +85,8 @@ def _report(lake: Lake, week: Row, rows_before: int) -> DataFrame:
         (week.responses - week.failed - F.count(status)).alias("duplicates"),
         F.count_if(status == COMPLETED).alias("silver_completed"),
         F.count_if(status == FAILED).alias("silver_failed"),
-        (table_rows - rows_before).alias("events_inserted"),
-        (written - (table_rows - rows_before)).alias("events_updated"),
-        table_rows.alias("table_rows"),
+        F.count_if(inserted).alias("events_inserted"),
+        F.count_if(~inserted).alias("events_updated"),
+        (rows_before + F.count_if(inserted)).alias("table_rows"),
+        F.lit(after.version).cast("long").alias("table_version"),
     )

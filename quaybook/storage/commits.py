@@ -34,7 +34,7 @@ class CommitLog:
             else:
                 stride //= 2
         if version != known[0]:
-            known = self._known = (version, self._read(version))
+            known = self._known = (version, self.manifest(version))
         return known
 
     def try_commit(self, version: int, manifest: Manifest) -> bool:
@@ -46,12 +46,12 @@ class CommitLog:
         self._fs.write_text(f"{self._folder}/{attempt}/manifest.json", json.dumps(manifest))
         self._fs.move(f"{self._folder}/{attempt}", f"{self._folder}/{version:012d}")
         # A rename onto an existing folder reports success and nests inside it, so ask who owns the version.
-        if self._read(version)["attempt"] != attempt:
+        if self.manifest(version)["attempt"] != attempt:
             return False
         self._known = (version, manifest)
         return True
 
-    def _read(self, version: int) -> Manifest:
+    def manifest(self, version: int) -> Manifest:
         return json.loads(self._fs.read_text(self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:

@@ -34,6 +34,8 @@ FILE_BYTES = 128 * 2**20
 # Patches that have grown to this share of the parts are merged into them rather than with each other.
 MAX_PATCH_SHARE = 0.25
 MAX_COMMIT_ATTEMPTS = 100
+# The version of a table that has just been created.
+FIRST_VERSION = 1
 
 # Rows to write, or a function that derives them from the table's current rows. When another writer
 # commits first, the function is called again on that writer's result.
@@ -59,6 +61,12 @@ class Snapshot:
     def size(self) -> int:
         return sum(self.parts.values()) + sum(self.patches.values())
 
+    def added_since(self, older: Snapshot) -> Snapshot:
+        """Just the folders that an older version lacks. They hold every row that was written in between."""
+        parts = {name: size for name, size in self.parts.items() if name not in older.parts}
+        patches = {name: size for name, size in self.patches.items() if name not in older.patches}
+        return replace(self, parts=parts, patches=patches)
+
 
 class Table:
     """The table at `path`, created if absent.
@@ -103,8 +111,9 @@ class Table:
         stored = manifest["definition"]
         return cls(spark, path, **{**stored, "schema": StructType.fromJson(stored["schema"])})
 
-    def snapshot(self) -> Snapshot:
-        version, manifest = self._log.latest()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, by default the current one."""
+        version, manifest = self._log.latest() if version is None else (version, self._log.manifest(version))
         return Snapshot(version, manifest["parts"], manifest["patches"], manifest["notes"])
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:

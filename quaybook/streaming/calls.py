@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.functions.times import in_micros, micros_between, period_number
 from quaybook.operators.joins import join_lookup
-from quaybook.operators.keyed import last_per_key, overlay
+from quaybook.operators.keyed import overlay
 from quaybook.operators.ordered import Timelines
 from quaybook.operators.replay import TRACED_STATUSES, trace_calls
 from quaybook.operators.transitions import COMPLETE, FAIL, START
 from quaybook.plans.lake import Lake
-from quaybook.runtime.scratch import materialize, save
+from quaybook.runtime.scratch import materialize, no_rows, save
 from quaybook.schemas import CALL_ORDER, COMPLETED, FAILED, LONG, STAGES, STRING, TIMESTAMP, record
 from quaybook.storage.table import Table
 from quaybook.streaming.runner import start_stream
@@ -27,7 +27,7 @@ from quaybook.streaming.runner import start_stream
 STAGE_TIMEOUT = timedelta(minutes=15)
 
 LOGGED_CALL = record(call_id=LONG, ingestion_id=STRING, stage=STRING, verb=STRING, called_at=TIMESTAMP)
-TRACED_CALL = record(LOGGED_CALL, outcome=STRING, **dict.fromkeys(TRACED_STATUSES, STRING), batch_number=LONG)
+TRACED_CALL = record(LOGGED_CALL, outcome=STRING, **dict.fromkeys(TRACED_STATUSES, STRING))
 JOB_STATUS = record(
     ingestion_id=STRING,
     bronze_status=STRING,
@@ -47,6 +47,11 @@ def job_statuses(lake: Lake) -> Table:
     return lake.table("job_statuses", JOB_STATUS, ["ingestion_id"])
 
 
+def call_trail(lake: Lake) -> Table:
+    """Each call once, with its job's statuses before and after it."""
+    return lake.table("call_trail", TRACED_CALL, ["call_id"], cluster_by=["called_at"])
+
+
 def stage_outcomes(lake: Lake) -> Table:
     return lake.table("stage_outcomes", STAGE_OUTCOME, ["call_id"])
 
@@ -86,25 +91,31 @@ def match_ends(calls: DataFrame) -> DataFrame:
 
 
 def _follow_statuses(lake: Lake, calls: DataFrame, batch_number: int) -> None:
-    """Wind the called jobs back to the batch's earliest call, and replay them from there with the new calls."""
-    statuses, trail = job_statuses(lake), lake.table("call_trail", TRACED_CALL)
-    # The statuses are committed last. Until then, a repeated batch sees just what its first attempt saw.
-    if statuses.snapshot().notes.get("last batch") == str(batch_number):
+    """Wind each called job back to its own earliest new call, and replay it from there with the new calls."""
+    statuses, trail = job_statuses(lake), call_trail(lake)
+    # The statuses are committed last, and note the version of the trail that they go with. Until then, a repeated
+    # batch sees just what its first attempt saw.
+    notes = statuses.snapshot().notes
+    if notes.get("last batch") == str(batch_number) or not (arrived := save(calls)).count:
         return
-    arrived = save(calls, since=F.unix_micros(F.min("called_at")))
-    if not arrived.count:
-        return
-    called = arrived.rows.select("ingestion_id").distinct()
-    since = F.timestamp_micros(F.lit(arrived.metrics["since"]))
-    recent = trail.read().where((F.col("called_at") >= since) & (F.col("batch_number") < batch_number))
-    overtaken = join_lookup(recent, called, ["ingestion_id"], "left_semi", salt_by=["call_id"])
-    undone = materialize(last_per_key(overtaken, ["call_id"], ["batch_number"]))
-
-    wound_back = _moved(_known_statuses(lake, called), undone, forwards=False)
+    firsts = arrived.rows.groupBy("ingestion_id").agg(F.min("called_at").alias("since"))
+    known = _known_statuses(lake, firsts).join(firsts, "ingestion_id")
+    overtakes = F.col("since") <= F.col("last_called_at")
+    called = save(known, since=F.unix_micros(F.min(F.when(overtakes, F.col("since")))))
+
+    undone = no_rows(lake.spark, TRACED_CALL)
+    if called.metrics["since"] is not None:
+        logged = trail.read(trail.snapshot(int(notes["trail version"])))
+        recent = logged.where(F.col("called_at") >= F.timestamp_micros(F.lit(called.metrics["since"])))
+        late_jobs = called.rows.where(overtakes).select("ingestion_id", "since")
+        of_late_jobs = join_lookup(recent, late_jobs, ["ingestion_id"], "inner", salt_by=["call_id"])
+        undone = materialize(of_late_jobs.where("called_at >= since"))
+
+    wound_back = _moved(called.rows, undone, forwards=False)
     traced = trace_calls(wound_back, arrived.rows.unionByName(undone.select(*LOGGED_CALL.names)))
-    stamped = traced.where("outcome <> 'unknown_job'").withColumn("batch_number", F.lit(batch_number).cast("long"))
-    replayed = trail.append(stamped).rows
-    statuses.patch(_moved(wound_back, replayed, forwards=True), notes={"last batch": str(batch_number)})
+    replayed = trail.patch(traced.where("outcome <> 'unknown_job'").select(*TRACED_CALL.names)).rows
+    progress = {"last batch": str(batch_number), "trail version": str(trail.snapshot().version)}
+    statuses.patch(_moved(wound_back, replayed, forwards=True), notes=progress)
 
 
 def _known_statuses(lake: Lake, called: DataFrame) -> DataFrame:

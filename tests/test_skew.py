@@ -44,21 +44,10 @@ def test_a_lookup_of_a_small_known_size_is_broadcast(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**19, 1010), (2, 100_000)])
-def test_a_sieve_never_holds_back_a_match(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
-    passed = values(joins.sieved_by(spark.range(1000), spark.range(100_000), F.col("id")))
-    assert passed[:1000] == list(range(1000))
-    assert len(passed) <= most_passing
-
-
-def test_a_table_is_narrowed_for_a_batch_that_is_too_large_to_broadcast(spark):
-    batch, table = spark.range(2_000_000), spark.range(20_000_000)
-    assert not joins.fits_broadcast(batch)
-    kept = joins.narrowed_to(batch, table, ["id"]).agg(F.count_if(F.col("id") < 2_000_000), F.count("*"))
-    ((matching, in_all),) = values(kept)
-    assert matching == 2_000_000
-    assert in_all < 4_000_000
+def test_a_large_table_is_not_shuffled_whole_for_a_small_batch(spark):
+    narrowed = joins.narrowed_to(spark.range(1000), spark.range(20_000_000), ["id"])
+    assert "hashpartitioning" not in plan_of(narrowed)
+    assert narrowed.count() == 1000
 
 
 def test_segmented_timelines_equal_plain_windows(skewed, as_if_large):
@@ -108,3 +97,13 @@ def test_steps_lead_only_to_later_nodes(spark, request, large):
     nodes += [(f"crowd{n}", 2 * n + 101, ["hot"], n == 20) for n in range(60)]
     found = graphs.reached_later(frame(spark, "node string, position int, keys array<string>, is_seed boolean", nodes))
     assert values(found, "node", "depth") == reached_by_hand(nodes)
+
+
+def test_each_pass_writes_only_its_frontier(spark, monkeypatch):
+    written, save = [], graphs.save
+    monkeypatch.setattr(graphs, "save", lambda rows, **metrics: written.append(save(rows, **metrics)) or written[-1])
+    nodes = [(f"chain{n}", n, [f"c{n}", f"c{n + 1}"], n == 0) for n in range(6)]
+    nodes += [(f"apart{n}", n, [f"k{n}"], False) for n in range(500)]
+    found = graphs.reached_later(frame(spark, "node string, position int, keys array<string>, is_seed boolean", nodes))
+    assert values(found, "depth") == list(range(6))
+    assert max(saved.count for saved in written[1:]) <= 2

@@ -14,7 +14,7 @@ from quaybook.reports.store import reconcile
 from quaybook.schemas import EVENT_COLUMNS
 from quaybook.sources.tables import stream_table
 from quaybook.streaming import calls, fetches, ingest
-from tests.building import EVERY_STATE, add_rows, at, job, made_up_calls, page, response, staged
+from tests.building import EVERY_STATE, add_rows, at, call, job, made_up_calls, page, response, staged
 from tests.comparing import assert_matches_sql, values
 
 KNOWN = page("a:known")
@@ -114,3 +114,15 @@ def test_a_start_finds_its_end_whichever_arrives_first(lake, feed, tmp_path):
     outcomes = calls.stage_outcomes(lake).read()
     assert_matches_sql(outcomes, streams_sql.START_OUTCOMES, str(tmp_path))
     assert {None, 0, 15 * 60 * 10**6} <= set(values(outcomes, "elapsed_micros"))
+
+
+def test_a_late_call_replays_only_its_own_job(spark, lake, tmp_path):
+    names = [f"job{number}" for number in range(100)]
+    lake = replace(lake, seeds={"job_ledger": add_rows(tmp_path, "job_ledger", map(job, [*names, "late"]))})
+    for batch in range(5):
+        timely = [call(1000 * batch + number, name, "silver", "start", batch) for number, name in enumerate(names)]
+        add_rows(tmp_path, "job_calls", [*timely, call(-1 - batch, "late", "silver", "start", -1 - batch)])
+        calls.start_status_monitor(lake, stream_table(spark, str(tmp_path), "job_calls")).awaitTermination()
+    assert calls.call_trail(lake).read().count() == 505
+    assert calls.call_trail(lake).read_unmerged().count() == 505 + (1 + 2 + 3 + 4)
+    assert_matches_sql(calls.job_statuses(lake).read(), streams_sql.CALLED_JOB_STATUSES, str(tmp_path))
