@@ -16,13 +16,22 @@ from quaybook.operators import jobs
 from quaybook.operators.loads import WRITE_MODES
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
-from quaybook.plans.datasets import ENDPOINTS, EVENTS, STRICT_EVENTS, Dataset, datasets_of
+from quaybook.plans.datasets import (
+    ENDPOINTS,
+    EVENTS,
+    PAGE_ENDPOINTS,
+    STRICT_EVENTS,
+    Dataset,
+    datasets_of,
+    with_table_mates,
+)
+from quaybook.plans.download import download_batches, download_paths, save_downloads
 from quaybook.plans.housekeeping import export_clean_events
 from quaybook.plans.ingest import ingest, ingest_folder
 from quaybook.plans.inspection import REPORTS
 from quaybook.plans.lake import Lake
 from quaybook.plans.ledger import PATIENCE
-from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
+from quaybook.plans.silver import diagnose_pages, rebuild_silver, run_silver, validate_pages
 from quaybook.plans.writer import KeyViolation, write
 from quaybook.reports.ledger import status_summary
 from quaybook.reports.store import clean_folders, listing
@@ -30,10 +39,10 @@ from quaybook.runtime.scratch import scratch_scope
 from quaybook.schemas import FEED, RESPONSE
 from quaybook.session import build_session
 from quaybook.sources.formats import READER_OPTIONS, load_files
-from quaybook.sources.landing import stream_landing
+from quaybook.sources.landing import LandingFolder
 from quaybook.sources.web_feeds import CONNECTIONS, fetch_feeds, http_get
 from quaybook.storage.table import Table
-from quaybook.streaming.ingest import start_landing
+from quaybook.streaming.ingest import start_folder_ingest, start_landing
 
 Command = Callable[[Lake, Namespace], DataFrame]
 
@@ -47,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(lake.spark):
             deliver(options.command(lake, options), options)
-    except (recovery.RetryRefused, KeyViolation) as refusal:
+    except (recovery.RetryRefused, KeyViolation, FileExistsError) as refusal:
         raise SystemExit(str(refusal)) from None
 
 
@@ -94,6 +103,7 @@ def _parser() -> ArgumentParser:
         if landing is ingesting:
             origin.add_argument("--feeds", help="a Parquet table of feeds to fetch now")
         landing.add_argument("--silver", nargs="*", choices=ENDPOINTS, default=[EVENTS.endpoint], dest="endpoints")
+        landing.add_argument("--stamped-names", action="store_true", help="files are named MICROSECONDS_FETCHID.TYPE")
     ingesting.add_argument("--since", type=instant, help="skip landing files modified before this time")
     ingesting.add_argument("--api-keys", type=Path, help="a JSON file that maps sources to their API keys")
     ingesting.add_argument("--connections", type=int, default=CONNECTIONS, help="how many feeds to fetch at once")
@@ -107,6 +117,7 @@ def _parser() -> ArgumentParser:
     for run in (ingesting, following, *processing):
         run.add_argument("--strict", action="store_true", help="fail pages that lack a structure in all their events")
     command("validate", _validate).add_argument("endpoint")
+    command("diagnose", _diagnose).add_argument("endpoint", choices=PAGE_ENDPOINTS)
 
     retrying = command("retry", _retry)
     retrying.add_argument("--batch-id")
@@ -126,6 +137,11 @@ def _parser() -> ArgumentParser:
     command("failed", _failed).add_argument("endpoint")
     command("job", _job).add_argument("batch_ids", nargs="+")
     command("files", _files).add_argument("folder", nargs="?", help="such as SOURCE/ENDPOINT/raw")
+    downloading = command("download", _download)
+    named = downloading.add_mutually_exclusive_group(required=True)
+    named.add_argument("--batch-ids", nargs="+")
+    named.add_argument("--paths", nargs="+")
+    downloading.add_argument("--to", help="a new folder for the files; without it, their bytes are a column")
     command("export", _export)
     command("table", _table).add_argument("table")
     command("compact", _compact).add_argument("table")
@@ -145,7 +161,8 @@ def _ingest(lake: Lake, options: Namespace) -> DataFrame:
     """Register and land new files, then process what waits for silver."""
     datasets = _datasets(options)
     if options.landing:
-        ingest_folder(lake, options.landing, datasets, options.since, canonical=options.canonical)
+        choices = {"canonical": options.canonical, "stamped_names": options.stamped_names}
+        ingest_folder(lake, options.landing, datasets, options.since, **choices)
     elif options.feeds:
         api_keys = json.loads(options.api_keys.read_text()) if options.api_keys else {}
         feeds = load_files(lake.spark, options.feeds, "parquet", FEED)
@@ -163,10 +180,12 @@ def _backfill(lake: Lake, options: Namespace) -> DataFrame:
 def _follow(lake: Lake, options: Namespace) -> DataFrame:
     """Ingest responses or files as they arrive."""
     if options.landing:
-        arriving = stream_landing(lake.spark, options.landing)
+        landing = LandingFolder(lake.spark, options.landing, options.stamped_names)
+        query = start_folder_ingest(lake, landing, options.every, _datasets(options))
     else:
         arriving = lake.spark.readStream.schema(RESPONSE).parquet(options.responses)
-    start_landing(lake, arriving, options.every, _datasets(options)).awaitTermination()
+        query = start_landing(lake, arriving, options.every, _datasets(options))
+    query.awaitTermination()
     return _status(lake, options)
 
 
@@ -176,8 +195,8 @@ def _silver(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _rebuild(lake: Lake, options: Namespace) -> DataFrame:
-    """Build these endpoints' silver tables anew from all their landed files."""
-    return _outcomes(rebuild_silver(lake, _datasets(options)))
+    """Build these endpoints' silver tables anew, from the landed files of every endpoint that fills them."""
+    return _outcomes(rebuild_silver(lake, with_table_mates(_datasets(options))))
 
 
 def _validate(lake: Lake, options: Namespace) -> DataFrame:
@@ -185,6 +204,11 @@ def _validate(lake: Lake, options: Namespace) -> DataFrame:
     return validate_pages(lake, options.endpoint)
 
 
+def _diagnose(lake: Lake, options: Namespace) -> DataFrame:
+    """Say and record why an endpoint's failed and waiting pages cannot pass, and which ones a retry would mend."""
+    return diagnose_pages(lake, options.endpoint)
+
+
 def _retry(lake: Lake, options: Namespace) -> DataFrame:
     """Requeue the failed silver jobs of a batch or an endpoint, and process them."""
     return recovery.retry_silver(lake, options.batch_id, options.endpoint).requeued.select(*jobs.WORK_ITEM)
@@ -256,6 +280,15 @@ def _files(lake: Lake, options: Namespace) -> DataFrame:
     return listing(lake.store.objects(), options.folder)
 
 
+def _download(lake: Lake, options: Namespace) -> DataFrame:
+    """Give the stored bytes of files, named by batch id or by path."""
+    if options.paths:
+        downloads = download_paths(lake, _listed(lake, "file_path", options.paths).distinct())
+    else:
+        downloads = download_batches(lake, _listed(lake, "batch_id", options.batch_ids))
+    return save_downloads(downloads, options.to) if options.to else downloads
+
+
 def _export(lake: Lake, _: Namespace) -> DataFrame:
     """Publish the rows of processed event pages to each source's clean folder."""
     return clean_folders(export_clean_events(lake, lake.ledger.read(), lake.store.objects()).read())

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quaybook.functions.naming import byte_count, content_hash
 from quaybook.functions.times import utc_day
 from quaybook.operators.jobs import LANDED, WAITS_FOR_SILVER, WORK_ITEM, of_endpoint
+from quaybook.operators.keyed import absent_from
 from quaybook.plans import housekeeping
+from quaybook.plans.download import download_batches
 from quaybook.plans.lake import Lake
 from quaybook.reports import store
 from quaybook.runtime.scratch import materialize
@@ -17,6 +19,7 @@ from quaybook.sources.csv_files import cells, header_names, parse_csv
 from quaybook.sources.formats import file_shapes
 from quaybook.sources.parquet_files import parse_parquet
 from quaybook.sources.tables import read_table, read_tables
+from quaybook.storage.raw_store import measured
 
 
 def _files_ending(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
@@ -32,10 +35,17 @@ def _readable(lake: Lake, parsed: DataFrame) -> DataFrame:
 
 
 def waiting_silver_files(spark: SparkSession, data_dir: str, endpoint: str = "events") -> DataFrame:
-    """The work items that wait for an endpoint's silver stage, each with its bytes as read back from the store."""
+    """The work items that wait for an endpoint's silver stage, each with its stored bytes, or null without any."""
     lake = Lake.working_copy(spark, data_dir, "job_ledger", "raw_objects")
     waiting = of_endpoint(lake.ledger.read(), endpoint.lower()).where(WAITS_FOR_SILVER).select(*WORK_ITEM)
-    return lake.store.fetch(waiting).select(*WORK_ITEM, "content_type", "content")
+    found = lake.store.fetch(waiting).select(*WORK_ITEM, "content_type", "content")
+    return found.unionByName(absent_from(lake.store.paths(), waiting, ["file_path"]), allowMissingColumns=True)
+
+
+def download_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bytes of each batch that operators asked about, and whether they are still those that were landed."""
+    lake = Lake.working_copy(spark, data_dir, "job_ledger", "raw_objects")
+    return download_batches(lake, read_table(spark, data_dir, "retry_requests"))
 
 
 def load_files_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,7 @@ def snake_case_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in every raw and clean folder of the store."""
-    return store.listing(read_table(spark, data_dir, "raw_objects"))
+    return store.listing(measured(read_table(spark, data_dir, "raw_objects")))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

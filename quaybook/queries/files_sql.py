@@ -6,9 +6,18 @@ _STORED_CSV = csv_files("raw_objects WHERE ends_with(file_path, '.csv')")
 
 WAITING_EVENT_FILES = """
 SELECT ingestion_id, batch_id, file_path, endpoint, content_type, content
-FROM job_ledger JOIN raw_objects USING (file_path)
+FROM job_ledger LEFT JOIN raw_objects USING (file_path)
 WHERE endpoint = 'events' AND bronze_status = 'completed' AND silver_status = 'pending'"""
 
+REQUESTED_FILES = """
+SELECT batch_id, file_path,
+       CASE WHEN ingestion_id IS NULL THEN 'unknown_batch' WHEN content IS NULL THEN 'missing' ELSE 'found' END
+           AS outcome,
+       content, octet_length(content) AS size_bytes, sha256(content) AS stored_hash,
+       stored_hash = content_hash AS object_intact
+FROM (SELECT DISTINCT batch_id FROM retry_requests WHERE batch_id <> '')
+LEFT JOIN job_ledger USING (batch_id) LEFT JOIN raw_objects USING (file_path)"""
+
 CSV_CELLS = f"""
 WITH {_STORED_CSV}
 SELECT file_path, record_no, CAST(column_no AS INTEGER) AS column_no, column_name, cell FROM cells"""

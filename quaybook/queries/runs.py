@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.naming import byte_count, content_hash, content_type
 from quaybook.operators import payloads
+from quaybook.operators.joins import join_lookup, narrowed_to
 from quaybook.plans import recovery
 from quaybook.plans.backfill import backfill
 from quaybook.plans.bronze import run_bronze
@@ -23,9 +24,11 @@ from quaybook.plans.datasets import (
 )
 from quaybook.plans.ingest import ingest, run_together
 from quaybook.plans.lake import Lake
-from quaybook.plans.silver import rebuild_silver, run_silver, validate_pages
+from quaybook.plans.silver import diagnose_pages, rebuild_silver, run_silver, validate_pages
 from quaybook.runtime.scratch import materialize
-from quaybook.sources.tables import read_table
+from quaybook.sources.json_text import with_canonical_bodies
+from quaybook.sources.polls import poll_responses
+from quaybook.sources.tables import read_table, read_tables
 
 
 def _installation(spark: SparkSession, data_dir: str) -> Lake:
@@ -49,6 +52,24 @@ def canonical_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.ledger.read().select("content_hash", "bytes_size", "batch_id", "bronze_status", "silver_status")
 
 
+def polled_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle each logged poll by its replies, land the bodies in normal form, and give each poll with its job.
+
+    Polls of unknown feeds are reported.
+    """
+    lake = _installation(spark, data_dir)
+    polls, feeds = read_tables(spark, data_dir, "feed_polls", "feeds")
+    lake.report("polls_without_feed", polls.select("feed_id", "poll_id").join(feeds, "feed_id", "left_anti").distinct())
+    responses = materialize(with_canonical_bodies(poll_responses(polls, feeds)))
+    run_bronze(lake, responses)
+    outcome = ["feed_id", "request_url", "attempts", "http_status", "received_at"]
+    hashed = responses.select(F.col("fetch_id").alias("poll_id"), *outcome, content_hash("body").alias("content_hash"))
+    results, key = materialize(hashed.distinct()), ["content_hash"]
+    jobs = narrowed_to(results, lake.ledger.read().select(*key, "batch_id", "bronze_status"), key)
+    landed = join_lookup(results, jobs, key, "left", salt_by=["poll_id"])
+    return landed.select(*results.columns, "batch_id", "bronze_status")
+
+
 def register_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a pending job for each new content, and give every fetch's hash, names and the ledger's decision."""
     ledger = _installation(spark, data_dir).ledger
@@ -139,6 +160,11 @@ def silver_file_verdicts(spark: SparkSession, data_dir: str, endpoint: str = "EV
     return validate_pages(_installation(spark, data_dir), endpoint)
 
 
+def silver_failure_causes(spark: SparkSession, data_dir: str, endpoint: str = "events") -> DataFrame:
+    """Say and record why each failed or waiting page cannot pass: a bad delivery, store damage, or nothing lasting."""
+    return diagnose_pages(_installation(spark, data_dir), endpoint)
+
+
 def csv_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every waiting CSV export into the silver table, and give the table."""
     lake = _installation(spark, data_dir)

@@ -120,6 +120,16 @@ SELECT ingestion_id, batch_id, CASE WHEN reason IS NULL THEN 'passed' ELSE 'fail
        problem AS error_msg
 FROM pages"""
 
+FAILURE_CAUSES = f"""
+WITH {FILES},
+examined AS (
+    SELECT *, sha256(content) = content_hash AS object_intact FROM files
+    WHERE endpoint = 'events' AND bronze_status = 'completed' AND silver_status IN ('failed', 'pending')),
+{pages("examined")}
+SELECT ingestion_id, batch_id, coalesce(cause, 'retryable') AS cause, object_intact, error_msg AS previous_error,
+       coalesce(problem, error_msg) AS error_msg
+FROM pages WHERE reason IS NOT NULL OR silver_status = 'failed'"""
+
 _CELL_READERS = {"local_date": as_date, "local_time": as_time, "event_datetime": as_timestamp} | {
     column.name: "CASE lower({}) WHEN 'true' THEN true WHEN 'false' THEN false END".format
     for column in EVENT

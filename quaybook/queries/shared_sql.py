@@ -1,7 +1,8 @@
 """Pieces of DuckDB SQL that several of the `*_sql` modules use.
 
 That SQL says what each job returns in the plainest way, with windows, self-joins and recursion that would
-not scale. It shares no logic with the Spark code, which makes it a fair check of it.
+not scale. It is written from the same reading of the rules as the Spark code, and shares its CSV grammar and its
+messages. So the tests also hold the jobs against rows that were worked out by hand.
 """
 
 from __future__ import annotations
@@ -87,7 +88,13 @@ pages AS MATERIALIZED (
                 WHEN json_type(listed) IS DISTINCT FROM 'ARRAY' THEN 'no_events'
                 WHEN len(list_filter(items, lambda element: ({text_at("id", "element")}) IS NULL)) > 0 THEN 'null_key'
            END AS reason,
-           CASE reason {messages} END AS problem
+           CASE WHEN reason IS DISTINCT FROM 'unreadable' THEN reason
+                WHEN octet_length(content) = 0 THEN 'empty_file'
+                WHEN try(decode(content)) IS NULL THEN 'not_utf8'
+                WHEN starts_with(ltrim(try(decode(content)), E' \\t\\r\\n'), '{{') THEN 'malformed_json'
+                ELSE 'not_an_object'
+           END AS cause,
+           CASE cause {messages} END AS problem
     FROM lists),
 elements AS (
     SELECT * EXCLUDE (items), unnest(items) AS item, CAST(unnest(range(len(items))) AS INTEGER) AS list_position

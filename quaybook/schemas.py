@@ -84,6 +84,10 @@ FEED = record(
     classification_name=STRING,
     page_size=INT,
 )
+# A due fetch of a feed, with what its service replies to each try.
+FEED_POLL = record(
+    poll_id=LONG, feed_id=LONG, polled_at=TIMESTAMP, replies=ArrayType(record(http_status=INT, body=BINARY))
+)
 RESPONSE = record(
     fetch_id=LONG,
     feed_id=LONG,

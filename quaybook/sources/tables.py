@@ -8,6 +8,7 @@ from quaybook import schemas
 
 TABLE_SCHEMAS = {
     "feeds": schemas.FEED,
+    "feed_polls": schemas.FEED_POLL,
     "api_responses": schemas.RESPONSE,
     "job_ledger": schemas.LEDGER,
     "raw_objects": schemas.RAW_OBJECT,

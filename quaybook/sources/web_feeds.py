@@ -12,7 +12,7 @@ from urllib.parse import quote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -53,6 +53,13 @@ def http_get(request: Mapping[str, Any], api_keys: Mapping[str, str] | None = No
         raise OSError(f"no valid answer from {url}") from error
 
 
+def request_url() -> Column:
+    """The address of a feed's first page."""
+    query = (F.concat(F.lit(f"{name}="), F.url_encode(column)) for name, column in PARAMETERS.items())
+    joint = F.when(F.col("source_url").contains("?"), "&").otherwise("?")
+    return F.concat("source_url", joint, F.concat_ws("&", *query))
+
+
 def fetch_feeds(
     feeds: DataFrame,
     transport: Transport = http_get,
@@ -64,14 +71,7 @@ def fetch_feeds(
     `connections` bounds the requests in flight. The responses are written to scratch, so that using them
     twice does not fetch twice.
     """
-    query = (F.concat(F.lit(f"{name}="), F.url_encode(column)) for name, column in PARAMETERS.items())
-    joint = F.when(F.col("source_url").contains("?"), "&").otherwise("?")
-    requests = feeds.withColumns(
-        {
-            "fetch_id": F.xxhash64("feed_id", F.lit(utc_now())),
-            "request_url": F.concat("source_url", joint, F.concat_ws("&", *query)),
-        }
-    )
+    requests = feeds.withColumns({"fetch_id": F.xxhash64("feed_id", F.lit(utc_now())), "request_url": request_url()})
     fetch, arrow_schema = partial(_fetch, transport, sleep), to_arrow_schema(FETCHED)
 
     def fetch_batches(batches: Batches) -> Batches:

@@ -43,6 +43,29 @@ def test_an_operator_can_ingest_inspect_retry_and_reset(run, tmp_path):
     assert values(run("pending"), "ingestion_id", "stage") == [(ingestion_id, "bronze")]
 
 
+def test_an_operator_can_find_out_why_a_file_failed_and_get_its_bytes(run, tmp_path):
+    run("ingest", "--responses", add_rows(tmp_path, "api_responses", [response(1, b"caf\xe9", source_system="../up")]))
+    ((batch_id, cause, intact),) = values(run("diagnose", "events"), "batch_id", "cause", "object_intact")
+    assert (cause, intact) == ("not_utf8", True)
+
+    saved = run("download", "--batch-ids", batch_id, "other", "--to", str(tmp_path / "files"))
+    (_, file_path, name), unknown = values(saved, "outcome", "file_path", "saved_as")
+    assert unknown == ("unknown_batch", None, None)
+    assert [(file.name, file.read_bytes()) for file in (tmp_path / "files").iterdir()] == [(name, b"caf\xe9")]
+    by_path = run("download", "--paths", file_path, "nowhere")
+    assert values(by_path, "outcome", "content") == [("found", b"caf\xe9"), ("missing", None)]
+    with pytest.raises(SystemExit, match="exists"):
+        run("download", "--paths", file_path, "--to", str(tmp_path / "files"))
+
+
+def test_rebuilding_the_exports_keeps_the_rows_from_event_pages(run, tmp_path):
+    export = response(2, b"event_id\nb\n", endpoint="exports", file_type="csv")
+    responses = add_rows(tmp_path, "api_responses", [response(1, page("a")), export])
+    run("ingest", "--responses", responses, "--silver", "events", "exports")
+    assert values(run("rebuild", "exports"), "silver_status") == ["completed"] * 2
+    assert values(run("table", "silver_events"), "event_id") == ["a", "b"]
+
+
 def test_following_responses_lands_and_processes_them(run, tmp_path):
     responses = add_rows(tmp_path, "api_responses", [response(1, page("v", endpoint="venues"), endpoint="venues")])
     run("follow", "--responses", responses, "--silver", "venues")

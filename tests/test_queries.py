@@ -22,9 +22,10 @@ from quaybook.queries import (
     writes,
     writes_sql,
 )
+from quaybook.runtime.scratch import materialize
 from quaybook.sources.tables import TABLE_SCHEMAS
 from tests.building import add_rows
-from tests.comparing import assert_matches_sql, data_dir, plan_of
+from tests.comparing import assert_matches_sql, data_dir, plan_of, steps_in
 from tests.odd_tables import write_odd_tables
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -36,6 +37,7 @@ EXPECTED = {
     runs.duplicate_recovery_run: runs_sql.RECOVERED_DUPLICATES,
     runs.silver_run: runs_sql.SILVER_AFTER_WAITING_PAGES,
     runs.silver_file_verdicts: runs_sql.PAGE_VERDICTS,
+    runs.silver_failure_causes: runs_sql.FAILURE_CAUSES,
     runs.csv_exports_run: runs_sql.SILVER_AFTER_CSV_EXPORTS,
     runs.other_endpoints_run: runs_sql.ATTRACTIONS_AND_VENUES,
     runs.retry_batches_run: runs_sql.JOBS_AFTER_BATCH_RETRIES,
@@ -49,6 +51,7 @@ EXPECTED = {
     runs.store_repair_run: runs_sql.STORE_REPAIRS,
     runs.adopt_orphans_run: runs_sql.ADOPTED_JOBS,
     files.waiting_silver_files: files_sql.WAITING_EVENT_FILES,
+    files.download_stored_files: files_sql.REQUESTED_FILES,
     files.load_csv_files: files_sql.CSV_CELLS,
     files.snake_case_headers: files_sql.CSV_HEADER_NAMES,
     files.list_stored_files: files_sql.STORE_LISTING,
@@ -121,17 +124,27 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, odd_tables, query):
+def unscalable_steps(plans):
+    return [step for name in UNSCALABLE_STEPS for step in steps_in(plans, name)]
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, odd_tables, written_plans, query):
     def check(folder):
         result = query(spark, folder)
-        plan = plan_of(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert not unscalable_steps([plan_of(result), *written_plans])
         assert_matches_sql(result, EXPECTED[query], folder)
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(check, [data_dir("sf0.01"), odd_tables]))
 
 
+def test_a_cross_join_behind_a_write_would_be_noticed(spark, written_plans):
+    read_back = materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert not unscalable_steps([plan_of(read_back)])
+    assert unscalable_steps(written_plans)
+
+
 def mismatches(spark, folder):
     """The errors of the jobs that do not give what their SQL gives, by name."""
 
@@ -163,7 +176,8 @@ def test_ledger_filters_reach_the_scan(spark):
 def test_each_page_is_parsed_once_and_in_the_jvm(spark):
     plan = plan_of(events.flatten_stored_events(spark, data_dir("sf0.001")))
     assert plan.count("from_json(") == 1
-    assert "Arrow" not in plan
+    (in_python,) = steps_in([plan], "ArrowEvalPython")
+    assert "without_limits(CASE WHEN" in in_python
 
 
 def test_checking_for_objects_reads_no_content(spark):
