@@ -5,7 +5,7 @@ NUMBER UNIT; case, spacing and punctuation do not count. Windows of the template
 at the same offset form an alignment, which counts only if its slots are filled consistently: where the item repeats
 a value, the document must repeat its own, and different values must stay different.
 
-A name is a capitalised word. Items are also indexed in lower case, which finds copies in one case throughout.
+A name is a capitalised word. A second template leaves the names as they are, and so finds copies in any other case.
 """
 
 from __future__ import annotations
@@ -115,28 +115,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` with its lower-cased `tokens` and its `template`."""
+    """Replace `text` with its lower-cased `tokens`, and give a row for each `form` of its `template`."""
     units = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *OTHER_UNITS]
 
-    def canonical(written: Column, token: Column) -> Column:
+    def canonical(token: Column) -> Column:
         listed = F.when(token.isin(NUMBER_WORDS), NUMBER).when(token.isin(units), UNIT).otherwise(PRONOUN)
         return (
             F.when(token.isin([*NUMBER_WORDS, *units, *PRONOUNS]), listed)
             .when((token >= "0") & (token < ":"), NUMBER)
-            .when((written != token) & written.rlike(r"^\p{Lu}.*\p{Ll}"), NAME)
             .otherwise(F.xxhash64(token))
         )
 
+    def unless_name(kind: Column, place: Column) -> Column:
+        written = F.get("written", place)
+        is_name = (written != F.get("tokens", place)) & _is_literal(kind) & written.rlike(r"^\p{Lu}.*\p{Ll}")
+        return F.when(is_name, NAME).otherwise(kind)
+
     # In capitals, ß is written SS.
     written = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     return (
         texts.withColumn("written", written)
         .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("written", "tokens", canonical))
-        .drop("text", "written")
+        .withColumn("with_names", F.transform("tokens", canonical))
+        .withColumn("without_names", F.transform("with_names", unless_name))
+        .select("*", F.posexplode(F.array("with_names", "without_names")).alias("form", "template"))
+        .drop("text", "written", "with_names", "without_names")
     )
 
 
+def _is_literal(kind: Column) -> Column:
+    return ~kind.between(NUMBER, PRONOUN)
+
+
 def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     """A row for each `width` and `position`, with the `key` of the template there."""
     last = F.size("tokens") - F.col("width") + 1
@@ -148,25 +158,24 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 
 
 def _spelled_out(windows: DataFrame, owner: Sequence[str], rules: MatchRules) -> DataFrame:
-    """Windows with their own `words` and `kinds`. The key of one that has few literals is made to cover its slots."""
+    """Windows with their own `words` and `kinds`. One with few literals has a hash of its words as `anchor`."""
     words, kinds = (F.slice(name, "position", "width") for name in ("tokens", "template"))
-    literals = F.size(F.filter("kinds", lambda kind: ~kind.between(NUMBER, PRONOUN)))
-    narrow = windows.select(*owner, "position", "key", words.alias("words"), kinds.alias("kinds"))
-    return narrow.withColumn("key", F.when(literals < rules.min_literals, F.xxhash64("words")).otherwise(F.col("key")))
+    literals = F.size(F.filter("kinds", _is_literal))
+    narrow = windows.select(*owner, "form", "position", "key", words.alias("words"), kinds.alias("kinds"))
+    return narrow.withColumn("anchor", F.when(literals < rules.min_literals, F.xxhash64("words")).otherwise(0))
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text")
-    templates = _templates(items.select("item_id", F.xxhash64("text").alias("item_hash"), forms))
+    templates = _templates(items.withColumn("item_hash", F.xxhash64("text")))
     sized = templates.withColumn("item_tokens", F.size("tokens")).where(F.col("item_tokens") >= rules.min_item_tokens)
-    return _spelled_out(_windows(sized, F.array(F.least("item_tokens", F.lit(rules.window)))), [*_ITEM, "form"], rules)
+    return _spelled_out(_windows(sized, F.array(F.least("item_tokens", F.lit(rules.window)))), _ITEM, rules)
 
 
 def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
     """For each document, item and offset between them: the item's matched `places`, and how its slots are filled."""
     items = index.withColumnsRenamed({"position": "item_position", "words": "item_words"})
-    token_pairs = hits.join(items, "key").select(
+    token_pairs = hits.join(items, ["form", "key", "anchor"]).select(
         *IDENTITY,
         *_ITEM,
         "form",
@@ -174,8 +183,8 @@ def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
         (F.col("position") - F.col("item_position")).alias("offset"),
         F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "pair"),
     )
-    pair = F.expr("struct(item_position + step AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)")
-    aligned = token_pairs.groupBy(*IDENTITY, *_ITEM, "form", "offset").agg(F.collect_set(pair).alias("pairs"))
+    pair = "struct(item_position + step AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)"
+    aligned = token_pairs.groupBy(*IDENTITY, *_ITEM, "form", "offset").agg(F.collect_set(F.expr(pair)).alias("pairs"))
     slotted = aligned.withColumn("slots", F.filter("pairs", lambda pair: pair.kind.between(NUMBER, NAME)))
 
     def distinct(*fields: str) -> Column:
