@@ -27,7 +27,7 @@ _META = re.compile(rf"<meta\b({_ATTRIBUTES})>", re.I)
 _ANCHOR = re.compile(rf"<a\s({_ATTRIBUTES})>((?:[^<]++|<(?!/?a[\s>]))*+)", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
+_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*|\r)?\n")
 _MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 
