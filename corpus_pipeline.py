@@ -25,7 +25,7 @@ from quaybook.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what is more likely sound than junk, by a model of the folder's labelled documents. Null and blank texts go."""
+    """Keep what is more likely sound than junk, by a model of the folder's labels. Null and blank texts go."""
     return quality_model(spark, sf_dir).select(docs)
 
 
