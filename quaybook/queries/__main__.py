@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -24,10 +24,15 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = ArgumentParser(prog="quaybook.queries", description="Ready-made jobs over a folder of input tables.")
+    run_job("quaybook.queries", all_jobs(), arguments)
+
+
+def run_job(program: str, offered: Mapping[str, Callable], arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show its result or write it as Parquet."""
+    parser = ArgumentParser(prog=program, description="Ready-made jobs over a folder of input tables.")
     add_common_options(parser)
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in offered.items():
         command = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="a folder with one NAME.parquet for each input table")
         for parameter, default in _parameters(job).items():

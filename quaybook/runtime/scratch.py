@@ -5,6 +5,7 @@ Writing a result cuts its lineage, survives the loss of any executor, and tells
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,14 +25,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. A local session without one gets a temporary folder until Python exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quaybook-"))
+    temporary = tempfile.TemporaryDirectory(prefix="quaybook-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
