@@ -8,17 +8,16 @@ tokens before it reads any as text.
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, bounds_of, chunks
 from quaybook.llm.corpus import texts_of
-from quaybook.llm.tokenizing import BatchEncoder
+from quaybook.llm.tokenizing import SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 
 _ENCODED = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
@@ -69,12 +68,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, round_trip: bool =
     Each row is encoded on its own, whatever its doc_id; other columns are ignored. With `round_trip`, the same task
     decodes the ids again, into the binary column `decoded`.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer_path))
+    tokenizer = _byte_tokenizer(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        encoder, vocabulary = BatchEncoder(definition.value, plain_specials=True), ByteVocabulary(definition.value)
+        vocabulary = ByteVocabulary(tokenizer.definition)
         for chunk in chunks(batches):
-            ids = encoder.encode(chunk["text"])
+            ids = tokenizer.encoder.encode(chunk["text"])
             starts, ends = vocabulary.offsets(ids, Ragged.of_bytes(chunk["text"]))
             lists = {"token_ids": ids.to_lists(), "token_starts": starts.to_lists(), "token_ends": ends.to_lists()}
             decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
@@ -91,10 +90,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     while `decoded` can be joined to its neighbours without loss. A null list is empty. A null or unknown id
     gives U+FFFD.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(_definition(tokenizer_path))
+    tokenizer = _byte_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Batches) -> Batches:
-        vocabulary = ByteVocabulary(definition.value)
+        vocabulary = ByteVocabulary(tokenizer.definition)
         for chunk in chunks(batches, "token_ids"):
             ids = Ragged.of_lists(chunk["token_ids"])
             ids = ids.holding(np.asarray(chunk["token_ids"].flatten().fill_null(-1)))
@@ -104,8 +103,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def _definition(tokenizer_path: str) -> str:
-    """The tokenizer's file, checked before any task starts. Executors need no copy of it."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    ByteVocabulary(definition)
-    return definition
+def _byte_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
+    """The tokenizer, refused before any task starts if it is not byte-level."""
+    tokenizer = SharedTokenizer.of(spark, path, plain_specials=True)
+    ByteVocabulary(tokenizer.definition)
+    return tokenizer

@@ -20,7 +20,6 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
-from pathlib import Path
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -34,7 +33,7 @@ from tokenizers import Tokenizer
 from quaybook.llm.arrays import Ragged, bounds_of, chunks, runs
 from quaybook.llm.corpus import by_id, save_step, texts_of
 from quaybook.llm.folders import new_task_folder, task_folder
-from quaybook.llm.tokenizing import BatchEncoder
+from quaybook.llm.tokenizing import SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 from quaybook.runtime.scratch import scratch_scope
 
@@ -76,15 +75,14 @@ def write_token_files(
     are ignored. With `plain_specials`, the name of a special token in a text is encoded as ordinary text.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    size = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) + 1
+    tokenizer = SharedTokenizer.of(spark, tokenizer_path, plain_specials=plain_specials)
+    size = max(end_id, *Tokenizer.from_str(tokenizer.definition).get_vocab().values()) + 1
     dtype = np.min_scalar_type(size).str
     fs, root = new_task_folder(spark, folder)
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = BatchEncoder(definition.value, plain_specials)
         for chunk in chunks(batches, size=_TOKENIZED_BYTES):
-            ids = encoder.encode(chunk["text"])
+            ids = tokenizer.encoder.encode(chunk["text"])
             values = np.insert(ids.values.astype(dtype), ids.bounds[1:], end_id)
             ended = Ragged(values, bounds_of(ids.sizes + 1))
             yield chunk.drop_columns(["text"]).append_column("ids", ended.to_binary())

@@ -1,30 +1,36 @@
 """Running a tokenizer of the `tokenizers` library over Arrow batches.
 
-Most tokenizers never join a word to the white space after it. Texts are cut there, and a task has the library encode
-each distinct piece once. That spares most of its work, and it never holds the encoding of a whole long text.
+Most tokenizers never join a word to the white space or punctuation after it. Texts are cut there, and each Python
+worker has the library encode each distinct piece once. That spares most of its work, and it never holds the encoding
+of a whole long text.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quaybook.llm.arrays import Ragged, bounds_of
 
-# A task forgets what it has encoded when that takes about this much memory.
+# A worker forgets half of what it has encoded when that takes about this much memory.
 CACHE_BYTES = 2**27
 
 _ENTRY_BYTES = 150
 _PIECES_PER_CALL = 256
 # A character that ends in one of these bytes may be white space.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
-_PROBE = "It's 12 345 o'clock.\nNew York ,  NY!\n\n\tnaïve é ́a ΟΔΟΣ 東京 の\r\nof the end "
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_PROBE = "It's 12 345 o'clock, e.g., so...\nNew York ,  NY!\n\n\tnaïve é ́a ΟΔΟΣ 東京 の\r\nof the end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,13 +49,13 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        # A tokenizer that gives other ids for a text in pieces gets its texts whole.
-        self._cuts = True
-        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.encode(pa.array([" ".join(reversed(_PROBE.split(" "))), _PROBE.replace("\n", "x\n")]))
-        self._cuts = self.encode(pa.array([_PROBE])).values.tolist() == expected
-        self._forget()
+        self._ids: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
+        # A tokenizer that finds other words in a text's pieces than in the text gets its texts whole.
+        probe = _PROBE.encode()
+        edges = [0, *np.flatnonzero(_word_ends(np.frombuffer(probe, np.uint8))), len(probe)]
+        in_pieces = [word for start, end in pairwise(edges) for word in self._words(probe[start:end].decode())]
+        self._cuts = in_pieces == self._words(_PROBE)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as 32-bit integers."""
@@ -68,16 +74,18 @@ class BatchEncoder:
         return Ragged(ids.values, ids.bounds[np.searchsorted(edges, text.bounds)])
 
     def _forget(self) -> None:
-        self._ids: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        """Drop the pieces that turned up last, which tend to be the rarest."""
+        while self._cached_bytes > CACHE_BYTES // 2:
+            self._cached_bytes -= _ENTRY_BYTES + sum(map(len, self._ids.popitem()))
+
+    def _words(self, text: str) -> list[str]:
+        """The stretches that the tokenizer's model gets to see, each on its own."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
-        """For each gap around the bytes, whether a space or line feed follows a visible character there."""
-        may_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts:
-            before = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-            may_cut[before + 1] = ~_MAY_END_SPACE[data[before]]
-        return may_cut
+        return _word_ends(data) if self._cuts else np.zeros(len(data) + 1, bool)
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces, many to a call wherever they can be joined, and part the ids again by their offsets."""
@@ -98,3 +106,37 @@ class BatchEncoder:
         encoded = Ragged(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.concatenate(sizes)))
         self._ids.update(zip(pieces, encoded.to_binary().to_numpy(zero_copy_only=False).tolist(), strict=True))
         self._cached_bytes += _ENTRY_BYTES * len(pieces) + joined.values.nbytes + encoded.values.nbytes
+
+
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer file as sent to the executors, which need no copy of it."""
+
+    _sent: Broadcast
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, *, plain_specials: bool) -> SharedTokenizer:
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(spark.sparkContext.broadcast({"definition": definition, "plain_specials": plain_specials}))
+
+    @property
+    def definition(self) -> str:
+        return self._sent.value["definition"]
+
+    @property
+    def encoder(self) -> BatchEncoder:
+        """This worker's encoder. It is kept in the worker's copy of the broadcast, which lasts as long as the stage."""
+        copy = self._sent.value
+        if "encoder" not in copy:
+            copy["encoder"] = BatchEncoder(**copy)
+        return copy["encoder"]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each gap around the bytes, whether white space follows something visible, or a point or comma a letter."""
+    is_end, following = np.zeros(len(data) + 1, bool), data[1:]
+    before_space = np.flatnonzero((following == ord(" ")) | (following == ord("\n")))
+    before_mark = np.flatnonzero((following == ord(".")) | (following == ord(",")))
+    is_end[before_space + 1] = ~_MAY_END_SPACE[data[before_space]]
+    is_end[before_mark + 1] = _IS_LETTER[data[before_mark]]
+    return is_end
