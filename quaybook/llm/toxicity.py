@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.llm.arrays import Ragged, bounds_of, chunks
+from quaybook.llm.arrays import Ragged, bounds_of, chunk_slices, chunks
 from quaybook.llm.corpus import texts_of
 from quaybook.llm.fitting import Examples, Features, SampleBounds, collect_examples, labelled_texts, minimize, sigmoid
 from quaybook.runtime.in_tasks import Batches
@@ -25,6 +25,8 @@ FEATURE_BITS = 22
 NGRAM_LENGTHS = (3, 4, 5)
 
 _COLUMNS = 2**FEATURE_BITS
+# So little text is hashed at once, since each character makes three n-grams that are copied several times.
+_HASHED_BYTES = 2**17
 _FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -84,6 +86,12 @@ def character_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> Ragge
 
     A text is lower-cased and put between two spaces, and any control character counts as a space.
     """
+    parts = [_hashed_ngrams(texts[rows], wanted) for rows in chunk_slices(texts, _HASHED_BYTES)]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+
+
+def _hashed_ngrams(texts: pa.Array, wanted: np.ndarray | None) -> Ragged:
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
     bounds = bounds_of(np.asarray(pc.utf8_length(padded)))
     utf32 = Ragged.of_bytes(padded).values.tobytes().decode().encode("utf-32-le")
