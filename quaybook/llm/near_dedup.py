@@ -26,8 +26,9 @@ from quaybook.llm.arrays import Ragged, chunks
 from quaybook.llm.corpus import IDENTITY, by_id, kept_rows, save_step, texts_of
 from quaybook.llm.order_minhash import OrderMinHash, lower_words
 from quaybook.operators.graphs import connected_groups
+from quaybook.operators.joins import join_lookup
 from quaybook.runtime.in_tasks import Batches
-from quaybook.runtime.scratch import scratch_path, scratch_scope
+from quaybook.runtime.scratch import Saved, scratch_path, scratch_scope
 
 BLOCK_WORDS = 250_000
 
@@ -36,7 +37,9 @@ _TEXT_WEIGHT = 100
 _ROUNDING = 1e-9
 
 
-def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_words: int = BLOCK_WORDS) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """For each row: doc_id, `class_id`, `class_size`, `kept` and text_hash.
 
     The class is named after its least doc_id, with nulls last, and exactly that one row is kept, even among repeated
@@ -60,8 +63,9 @@ def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash(), bloc
     with scratch_scope(docs.sparkSession):
         rows = save_step(sketched.withColumn("row", F.monotonically_increasing_id())).rows
         nodes = save_step(rows.drop("row").dropDuplicates(["node"])).rows
-        members = _with_texts(nodes.join(_neighbourhoods(nodes, method.min_shared_buckets), "node"), texts)
-        labels = _verified_labels(save_step(members).rows, method, block_words)
+        members = save_step(nodes.join(_neighbourhoods(nodes, method.min_shared_buckets), "node")).rows
+        dealt = save_step(_with_texts(_in_blocks(members, block_words), texts)).rows
+        labels = _verified_labels(dealt, method, block_words)
         return save_step(_classes(rows, labels), result).rows
 
 
@@ -84,37 +88,47 @@ def _neighbourhoods(nodes: DataFrame, min_shared: int) -> DataFrame:
     return with_roots.toDF("node", "neighbourhood").join(held.drop("links"), "node")
 
 
+def _in_blocks(members: DataFrame, block_words: int) -> DataFrame:
+    """Add the neighbourhood's number of `blocks` and its most typical node as `pivot`, and each node's own `block`."""
+    most_typical = F.max(F.struct("typical", "node"))["node"].alias("pivot")
+    layout = members.groupBy("neighbourhood").agg(_blocks_needed(block_words).alias("blocks"), most_typical)
+    return _by_neighbourhood(members, save_step(layout)).withColumn("block", _block_among("blocks")).drop("typical")
+
+
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     members = save_step(members).rows
     fetched = texts.join(members, [texts[name].eqNullSafe(members[name]) for name in IDENTITY])
-    return fetched.select("node", "neighbourhood", "typical", "weight", "buckets", "text").dropDuplicates(["node"])
+    return fetched.drop(*IDENTITY).dropDuplicates(["node"])
 
 
-def _verified_labels(members: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
+def _verified_labels(dealt: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
     """A `label` for each node, the same for just those that verified links connect."""
-    needed = F.ceil(F.sum("weight") / block_words)
-    most_typical = F.max(F.struct("typical", "node"))["node"]
-    layout = members.groupBy("neighbourhood").agg(needed.alias("blocks"), most_typical.alias("pivot"))
-    dealt = members.join(save_step(layout).rows, "neighbourhood").withColumn("block", _block_among("blocks"))
-
     blocks = F.when(F.col("node") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
     alone = {"label": F.col("node"), "visit": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
     merged = _merges(dealt.withColumn("block", F.explode(blocks)).withColumns(alone), method).toDF("node", "label")
     labelled = dealt.join(save_step(merged).rows, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
     strays = labelled.where("blocks > 1 AND label != pivot")
-    visits = save_step(strays.groupBy("neighbourhood").agg(needed.alias("visits")))
+    visits = save_step(strays.groupBy("neighbourhood").agg(_blocks_needed(block_words).alias("visits")))
     if not visits.count:
         return labelled.select("node", "label")
-    visitors = strays.join(visits.rows, "neighbourhood").withColumn("block", F.explode(_all_of("blocks")))
+    visitors = _by_neighbourhood(strays, visits).withColumn("block", F.explode(_all_of("blocks")))
     visitors = visitors.withColumns({"visit": _block_among("visits"), "asks": F.lit(True)})
-    hosts = labelled.join(visits.rows, "neighbourhood").withColumn("visit", F.explode(_all_of("visits")))
+    hosts = _by_neighbourhood(labelled, visits).withColumn("visit", F.explode(_all_of("visits")))
     tiles = visitors.unionByName(hosts.withColumn("asks", F.lit(False))).withColumn("answers", ~F.col("asks"))
     links = save_step(_merges(tiles, method).selectExpr("explode(array(label, target)) AS node", "target AS link"))
     joined = labelled.join(connected_groups(links.rows).toDF("label", "group_id"), "label", "left")
     return joined.select("node", F.coalesce("group_id", "label").alias("label"))
 
 
+def _by_neighbourhood(nodes: DataFrame, lookup: Saved) -> DataFrame:
+    return join_lookup(nodes, lookup, ["neighbourhood"], "inner", salt_by=["node"])
+
+
+def _blocks_needed(block_words: int) -> Column:
+    return F.ceil(F.sum("weight") / block_words)
+
+
 def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
@@ -137,7 +151,8 @@ def _merges(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
 
     key = ["neighbourhood", "block", "visit"]
     narrow = tiles.selectExpr(*key, "label", "label = pivot AS has_pivot", "asks", "answers", "buckets", "text")
-    return narrow.groupBy(key).applyInArrow(merge, "label binary, target binary")
+    # Rows that are partitioned by neighbourhood alone would satisfy the grouping, with all its tiles in one task.
+    return narrow.repartition(*key).groupBy(key).applyInArrow(merge, "label binary, target binary")
 
 
 def _linked(tile: pa.Table, classes: np.ndarray, method: OrderMinHash) -> np.ndarray:
