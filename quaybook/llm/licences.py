@@ -46,6 +46,7 @@ _COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©0-9\[<{])|©|\(c\)[ \t]*+[0-9]{4}
 _RESERVATION = r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved)?"
 _LIST_NUMBER = r"\(?(?:[0-9]{1,2}|[a-h]|[ivx]{1,4}(?=\)))[.)](?=[ \t]++\p{L})"
 _SKIPPED = f"(?md){_LINE_MARKS}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_NUMBER})"
+_PARTS = "array<struct<scope: string, number: int, part: string>>"
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
@@ -68,21 +69,17 @@ def licence_matches(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     known = save_step(digests.distinct())
     listed = known.rows.dropna()
 
-    def numbered(scope: str, parts: Column) -> Column:
-        numbers = F.sequence(F.lit(1), F.size(parts))
-        return F.arrays_zip(F.array_repeat(F.lit(scope), F.size(parts)), numbers, parts).cast(
-            "array<struct<scope: string, number: int, part: string>>"
-        )
+    def numbered(scope: str, parts: Column | str) -> Column:
+        """The parts with their numbers, unless there is just one that the document itself stands for."""
+        count = F.size(parts)
+        zipped = F.arrays_zip(F.array_repeat(F.lit(scope), count), F.sequence(F.lit(1), count), parts)
+        return F.when((count > 1) | (scope == "document"), zipped.cast(_PARTS)).otherwise(F.array())
 
     canonical = texts_of(docs).select(*IDENTITY, _canonical_lines(F.col("text")).alias("text"))
     parted = canonical.withColumns({"lines": F.split("text", "\n"), "paragraphs": F.split("text", r"\n *+\n[ \n]*+")})
-    scopes = [numbered("document", F.array("text")), numbered("paragraph", F.col("paragraphs"))]
-    is_new = (
-        F.when(F.col("scope") == "line", F.size("lines") > 1)
-        .when(F.col("scope") == "paragraph", (F.size("paragraphs") > 1) & F.btrim("part", F.lit(" \n")).contains("\n"))
-        .otherwise(True)
-    )
-    parts = parted.select("*", F.inline(F.concat(*scopes, numbered("line", F.col("lines"))))).where(is_new)
+    scopes = numbered("document", F.array("text")), numbered("paragraph", "paragraphs"), numbered("line", "lines")
+    repeats_line = (F.col("scope") == "paragraph") & ~F.btrim("part", F.lit(" \n")).contains("\n")
+    parts = parted.select(*IDENTITY, F.inline(F.concat(*scopes))).where(~repeats_line)
     return (
         parts.select(*IDENTITY, "scope", "number", F.coalesce(_digest(F.col("part")), F.lit("")).alias("digest"))
         .join(F.broadcast(listed) if known.count <= MAX_BROADCAST_DIGESTS else listed, "digest")
