@@ -107,7 +107,7 @@ def _land(lake: Lake, claim: Claim, files: Callable[[DataFrame], DataFrame]) ->
         def verify(jobs: DataFrame) -> DataFrame:
             if problem is None:
                 return jobs.withColumn("problem", F.lit(None).cast("string"))
-            stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(), ["file_path"]))
+            stored = F.col("file_path").isin(narrowed_to(jobs, lake.store.paths(near=jobs), ["file_path"]))
             return jobs.withColumn("problem", F.when(stored, None).otherwise(problem))
 
         return lake.ledger.settle(claim, verify)

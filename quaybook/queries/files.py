@@ -39,7 +39,8 @@ def waiting_silver_files(spark: SparkSession, data_dir: str, endpoint: str = "ev
     lake = Lake.working_copy(spark, data_dir, "job_ledger", "raw_objects")
     waiting = of_endpoint(lake.ledger.read(), endpoint.lower()).where(WAITS_FOR_SILVER).select(*WORK_ITEM)
     found = lake.store.fetch(waiting).select(*WORK_ITEM, "content_type", "content")
-    return found.unionByName(absent_from(lake.store.paths(), waiting, ["file_path"]), allowMissingColumns=True)
+    lost = absent_from(lake.store.paths(near=waiting), waiting, ["file_path"])
+    return found.unionByName(lost, allowMissingColumns=True)
 
 
 def download_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ class RawStore:
         shelved = objects.withColumns(_place()).hint("rebalance", *SHELF).sortWithinPartitions(*SHELF, "file_path")
         return self.table.append(measured(shelved).withColumns(stamps))
 
-    def paths(self) -> DataFrame:
-        """The stored values of `file_path`, once per copy."""
-        return self._copies().select("file_path")
+    def paths(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored values of `file_path`, once per copy: all, or those with the shelves and days of some rows."""
+        return (self._copies() if near is None else self._copies_near(near)[0]).select("file_path")
 
     def objects(self) -> DataFrame:
         """Every stored path with its object, and the `size_bytes` and `stored_hash` that were noted beside that."""
@@ -69,11 +69,7 @@ class RawStore:
 
     def fetch(self, wanted: DataFrame, parse: Parser = unparsed) -> DataFrame:
         """Each row of `wanted` with the object at its `file_path`, put through `parse`. Unstored paths are left out."""
-        shelf = F.concat_ws("/", *SHELF)
-        # The two sets have at most one entry per folder and per calendar day.
-        needs = F.count("*"), F.collect_set(shelf), F.collect_set("day")
-        ((count, shelves, days),) = wanted.select("file_path").withColumns(_place()).agg(*needs).collect()
-        copies, on = self._copies().where(shelf.isin(shelves) & F.col("day").isin(days)), ["file_path"]
+        (copies, count), on = self._copies_near(wanted), ["file_path"]
         if self._may_repeat_paths():
             wanted, on = wanted.join(_last_copies(copies).drop("copies"), "file_path"), ["file_path", "copy"]
         objects = copies.select(*dict.fromkeys([*RAW_OBJECT.names, *on]))
@@ -85,6 +81,14 @@ class RawStore:
             copies = copies.unionByName(measured(self.inherited).withColumns(_place()), allowMissingColumns=True)
         return copies.withColumn("copy", F.struct(*COPY_ORDER))
 
+    def _copies_near(self, wanted: DataFrame) -> tuple[DataFrame, int]:
+        """The copies with the shelves and days of the wanted paths, and the number of those paths."""
+        shelf = F.concat_ws("/", *SHELF)
+        # The two sets have at most one entry per folder and per calendar day.
+        needs = F.count("*"), F.collect_set(shelf), F.collect_set("day")
+        ((count, shelves, days),) = wanted.select("file_path").withColumns(_place()).agg(*needs).collect()
+        return self._copies().where(shelf.isin(shelves) & F.col("day").isin(days)), count
+
     def _may_repeat_paths(self) -> bool:
         """One write has each path once. Asked after reading, so that a commit in between errs on the safe side."""
         writes = self.table.snapshot().version - FIRST_VERSION
