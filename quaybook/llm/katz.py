@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,7 @@ SHARD_TOKENS = 2_000_000
 MAX_FREQUENT_WORDS = 2**22
 
 _BLOCK_BYTES = 2**22
+_CHUNKS_PER_COUNT = 16
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -118,8 +120,9 @@ class KatzModel:
                 .cogroup(tables.withColumn("lane", F.explode(F.lit(list(range(lanes))))).groupBy("shard", "lane"))
                 .applyInArrow(lambda asked, table: _answer(asked, table, summary.order), _answer_schema(summary.order))
             )
+            answers = save_step(answers).rows
             scores = (
-                self.spark.read.schema(blocks.schema).parquet(blocks.folder).groupBy("block")
+                blocks.rows.groupBy("block")
                 .cogroup(answers.groupBy("block"))
                 .applyInArrow(lambda block, answered: _evaluate(block, answered, summary, frequent.value), _SCORES)
             )
@@ -178,9 +181,8 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches, size=4 * _BLOCK_BYTES):
-        hashes = np.concatenate([tokens_of(part["text"]).values for part in chunks([chunk])])
-        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["word", "count"])
+    for hashes in batched((tokens_of(chunk["text"]).values for chunk in chunks(batches)), _CHUNKS_PER_COUNT):
+        yield pa.record_batch(list(np.unique(np.concatenate(hashes), return_counts=True)), names=["word", "count"])
 
 
 def _frequent_words(words: DataFrame, min_count: int) -> pd.DataFrame:
