@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, bounds_of, chunks
 from quaybook.llm.corpus import texts_of
-from quaybook.llm.tokenizing import SharedTokenizer
+from quaybook.llm.tokenizing import ENCODED_BYTES, SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 
 _ENCODED = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
@@ -72,7 +72,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, round_trip: bool =
 
     def encode(batches: Batches) -> Batches:
         vocabulary = ByteVocabulary(tokenizer.definition)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size=ENCODED_BYTES):
             ids = tokenizer.encoder.encode(chunk["text"])
             starts, ends = vocabulary.offsets(ids, Ragged.of_bytes(chunk["text"]))
             lists = {"token_ids": ids.to_lists(), "token_starts": starts.to_lists(), "token_ends": ends.to_lists()}

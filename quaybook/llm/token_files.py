@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from quaybook.llm.arrays import Ragged, bounds_of, chunks, runs
 from quaybook.llm.corpus import by_id, save_step, texts_of
 from quaybook.llm.folders import new_task_folder, task_folder
-from quaybook.llm.tokenizing import SharedTokenizer
+from quaybook.llm.tokenizing import ENCODED_BYTES, SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 from quaybook.runtime.scratch import scratch_scope
 
@@ -45,8 +45,6 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<u4")])
 # For each control byte, which of the sixteen bytes of its four values are stored.
 _STORED = np.array([[byte <= control >> 2 * value & 3 for value, byte in np.ndindex(4, 4)] for control in range(256)])
 _MANIFEST = "file string, first_row long, documents long, n_tokens long, bytes long"
-# The more text is tokenized at once, the more of its words repeat.
-_TOKENIZED_BYTES = 2**22
 
 
 def encode_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +79,7 @@ def write_token_files(
     fs, root = new_task_folder(spark, folder)
 
     def tokenize(batches: Batches) -> Batches:
-        for chunk in chunks(batches, size=_TOKENIZED_BYTES):
+        for chunk in chunks(batches, size=ENCODED_BYTES):
             ids = tokenizer.encoder.encode(chunk["text"])
             values = np.insert(ids.values.astype(dtype), ids.bounds[1:], end_id)
             ended = Ragged(values, bounds_of(ids.sizes + 1))

@@ -8,8 +8,9 @@ of a whole long text.
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -23,9 +24,10 @@ from tokenizers import Tokenizer
 from quaybook.llm.arrays import Ragged, bounds_of
 
 # A worker forgets half of what it has encoded when that takes about this much memory.
-CACHE_BYTES = 2**27
+CACHE_BYTES = 2**26
+# Each call looks through all that the worker remembers, so it should bring about this much text.
+ENCODED_BYTES = 2**22
 
-_ENTRY_BYTES = 150
 _PIECES_PER_CALL = 256
 # A character that ends in one of these bytes may be white space.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
@@ -49,8 +51,7 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known = pa.record_batch({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
         # A tokenizer that finds other words in a text's pieces than in the text gets its texts whole.
         probe = _PROBE.encode()
         edges = [0, *np.flatnonzero(_word_ends(np.frombuffer(probe, np.uint8))), len(probe)]
@@ -64,19 +65,21 @@ class BatchEncoder:
         is_edge[text.bounds] = True
         edges = np.flatnonzero(is_edge)
         pieces = Ragged(text.values, edges).to_binary().dictionary_encode()
-
-        if self._cached_bytes > CACHE_BYTES:
-            self._forget()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([piece for piece in distinct if piece not in self._ids])
-        known = pa.array(list(map(self._ids.__getitem__, distinct)), pa.large_binary())
-        ids = Ragged.of_bytes(known.take(pieces.indices), "i4")
+        ids = Ragged.of_bytes(self._ids_of(pieces.dictionary).take(pieces.indices), "i4")
         return Ragged(ids.values, ids.bounds[np.searchsorted(edges, text.bounds)])
 
-    def _forget(self) -> None:
-        """Drop the pieces that turned up last, which tend to be the rarest."""
-        while self._cached_bytes > CACHE_BYTES // 2:
-            self._cached_bytes -= _ENTRY_BYTES + sum(map(len, self._ids.popitem()))
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. Those that are new are encoded and remembered."""
+        if self._known.nbytes > CACHE_BYTES:
+            # The pieces that turned up last tend to be the rarest.
+            self._known = self._known[: len(self._known) // 2]
+        places = np.asarray(pc.index_in(self._known["piece"], pieces).fill_null(-1))
+        entries = np.full(len(pieces), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := pieces.filter(entries < 0)):
+            entries[entries < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_batches([self._known, pa.record_batch({"piece": new, "ids": self._encoded(new)})])
+        return self._known["ids"].take(entries)
 
     def _words(self, text: str) -> list[str]:
         """The stretches that the tokenizer's model gets to see, each on its own."""
@@ -87,25 +90,20 @@ class BatchEncoder:
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return _word_ends(data) if self._cuts else np.zeros(len(data) + 1, bool)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces, many to a call wherever they can be joined, and part the ids again by their offsets."""
-        if not pieces:
-            return
-        column = pa.array(pieces, pa.large_binary())
-        joined = Ragged.of_bytes(column)
-        characters = bounds_of(np.asarray(pc.utf8_length(column.view(pa.large_string()))))
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        """Encode pieces, many to a call wherever they can be joined, and part the ids again by their offsets."""
+        joined = Ragged.of_bytes(pieces)
+        text, bounds = joined.values.tobytes().decode(), bounds_of(np.asarray(pc.utf8_length(pieces.view(pa.string()))))
         starts_call = ~self._may_cut(joined.values)[joined.bounds]
         starts_call[::_PIECES_PER_CALL] = True
-        ids, sizes = [], []
-        for first, end in pairwise(np.flatnonzero(starts_call).tolist()):
-            encoding = self._tokenizer.encode(b"".join(pieces[first:end]).decode(), add_special_tokens=False)
-            starts = [start for start, _ in encoding.offsets]
-            parted = np.searchsorted(starts, characters[first:end] - characters[first])
-            sizes.append(np.diff(parted, append=len(starts)))
-            ids.append(encoding.ids)
-        encoded = Ragged(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.concatenate(sizes)))
-        self._ids.update(zip(pieces, encoded.to_binary().to_numpy(zero_copy_only=False).tolist(), strict=True))
-        self._cached_bytes += _ENTRY_BYTES * len(pieces) + joined.values.nbytes + encoded.values.nbytes
+        ids, starts, sizes = array("i"), array("i"), []
+        for start, end in pairwise(bounds[starts_call].tolist()):
+            encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.fromlist([offset for offset, _ in encoding.offsets])
+            sizes.append(len(encoding))
+        in_text = np.repeat(bounds[starts_call][:-1], sizes) + starts
+        return Ragged(np.asarray(ids), np.searchsorted(in_text, bounds)).to_binary()
 
 
 @dataclass(frozen=True)
