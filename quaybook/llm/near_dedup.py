@@ -7,34 +7,29 @@ whatever such links connect. No step lists the pairs of a bucket, and no bucket
 1. Texts with the same words become one node, and each node is sketched.
 2. A candidate pair shares at least n buckets, so it shares one that is not among either node's n - 1 fullest. The
    other buckets connect the nodes into neighbourhoods. Buckets that only stand for a common passage drop out.
-3. Only the texts of these nodes are fetched. A neighbourhood is dealt into blocks of bounded size, and its most
-   typical text joins each block. A task aligns two texts only if nothing has connected them yet.
-4. Texts that did not reach the typical one meet the other blocks too, so that no link between blocks is lost. For
-   a tight group of any size there are none. For a loose one, this step costs their number times that of the blocks.
+3. Only the texts of these nodes are fetched, and `verification` compares them.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.llm.alignment import banded_distance
-from quaybook.llm.arrays import Ragged, chunks
+from quaybook.llm.arrays import chunks
 from quaybook.llm.corpus import IDENTITY, by_id, kept_rows, save_step, texts_of
 from quaybook.llm.order_minhash import OrderMinHash, lower_words
+from quaybook.llm.verification import Verifier
 from quaybook.operators.graphs import connected_groups
 from quaybook.operators.joins import join_lookup
 from quaybook.runtime.in_tasks import Batches
-from quaybook.runtime.scratch import Saved, scratch_path, scratch_scope
+from quaybook.runtime.scratch import scratch_path, scratch_scope
 
 BLOCK_WORDS = 250_000
 
 # Each text weighs this many words more in a block, which bounds the number of short ones.
 _TEXT_WEIGHT = 100
-_ROUNDING = 1e-9
 
 
 def near_duplicates(
@@ -64,8 +59,7 @@ def near_duplicates(
         rows = save_step(sketched.withColumn("row", F.monotonically_increasing_id())).rows
         nodes = save_step(rows.drop("row").dropDuplicates(["node"])).rows
         members = save_step(nodes.join(_neighbourhoods(nodes, method.min_shared_buckets), "node")).rows
-        dealt = save_step(_with_texts(_in_blocks(members, block_words), texts)).rows
-        labels = _verified_labels(dealt, method, block_words)
+        labels = Verifier(_member_texts(members, texts), method, block_words).labels(members)
         return save_step(_classes(rows, labels), result).rows
 
 
@@ -75,124 +69,31 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 
 def _neighbourhoods(nodes: DataFrame, min_shared: int) -> DataFrame:
-    """The `neighbourhood` of each node that may have a near duplicate, and how `typical` its buckets are."""
+    """The `neighbourhood` of each node that may have a near duplicate, its `links`, and how `typical` it is."""
     entries = nodes.select("node", F.explode("buckets").alias("link"))
-    shared = save_step(entries.groupBy("link").count().where("count > 1")).rows
-    held = entries.join(shared, "link").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("count", "link")))["link"].alias("links"), F.sum("count").alias("typical")
+    shared = save_step(entries.groupBy("link").count().where("count > 1"))
+    by_fullness = F.sort_array(F.collect_list(F.struct("count", "link")))["link"]
+    held = (
+        join_lookup(entries, shared, ["link"], "inner", salt_by=["node"])
+        .groupBy("node")
+        .agg(by_fullness.alias("links"), F.sum("count").alias("typical"))
+        .where(F.size("links") >= min_shared)
     )
-    held = save_step(held.where(F.size("links") >= min_shared)).rows
-    emptiest = F.slice("links", 1, F.size("links") - min_shared + 1)
-    groups = connected_groups(held.select("node", F.explode(emptiest).alias("link")))
+    held = save_step(held.withColumn("links", F.slice("links", 1, F.size("links") - min_shared + 1))).rows
+    groups = connected_groups(held.select("node", F.explode("links").alias("link")))
     with_roots = groups.union(groups.select("group_id").distinct().select("group_id", "group_id"))
-    return with_roots.toDF("node", "neighbourhood").join(held.drop("links"), "node")
+    return with_roots.toDF("node", "neighbourhood").join(held, "node")
 
 
-def _in_blocks(members: DataFrame, block_words: int) -> DataFrame:
-    """Add the neighbourhood's number of `blocks` and its most typical node as `pivot`, and each node's own `block`."""
-    most_typical = F.max(F.struct("typical", "node"))["node"].alias("pivot")
-    layout = members.groupBy("neighbourhood").agg(_blocks_needed(block_words).alias("blocks"), most_typical)
-    return _by_neighbourhood(members, save_step(layout)).withColumn("block", _block_among("blocks")).drop("typical")
-
-
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    members = save_step(members).rows
+def _member_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     fetched = texts.join(members, [texts[name].eqNullSafe(members[name]) for name in IDENTITY])
-    return fetched.drop(*IDENTITY).dropDuplicates(["node"])
-
-
-def _verified_labels(dealt: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
-    """A `label` for each node, the same for just those that verified links connect."""
-    blocks = F.when(F.col("node") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
-    alone = {"label": F.col("node"), "visit": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
-    merged = _merges(dealt.withColumn("block", F.explode(blocks)).withColumns(alone), method).toDF("node", "label")
-    labelled = dealt.join(save_step(merged).rows, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-    strays = labelled.where("blocks > 1 AND label != pivot")
-    visits = save_step(strays.groupBy("neighbourhood").agg(_blocks_needed(block_words).alias("visits")))
-    if not visits.count:
-        return labelled.select("node", "label")
-    visitors = _by_neighbourhood(strays, visits).withColumn("block", F.explode(_all_of("blocks")))
-    visitors = visitors.withColumns({"visit": _block_among("visits"), "asks": F.lit(True)})
-    hosts = _by_neighbourhood(labelled, visits).withColumn("visit", F.explode(_all_of("visits")))
-    tiles = visitors.unionByName(hosts.withColumn("asks", F.lit(False))).withColumn("answers", ~F.col("asks"))
-    links = save_step(_merges(tiles, method).selectExpr("explode(array(label, target)) AS node", "target AS link"))
-    joined = labelled.join(connected_groups(links.rows).toDF("label", "group_id"), "label", "left")
-    return joined.select("node", F.coalesce("group_id", "label").alias("label"))
-
-
-def _by_neighbourhood(nodes: DataFrame, lookup: Saved) -> DataFrame:
-    return join_lookup(nodes, lookup, ["neighbourhood"], "inner", salt_by=["node"])
-
-
-def _blocks_needed(block_words: int) -> Column:
-    return F.ceil(F.sum("weight") / block_words)
-
-
-def _block_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), count)
-
-
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _merges(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Compare the texts that ask with those that answer, tile by tile. Gives each `label` that joins a `target`."""
-
-    def merge(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("has_pivot", "descending"), ("label", "ascending")])
-        labels = tile["label"].combine_chunks().dictionary_encode()
-        before = np.asarray(labels.indices)
-        after = _linked(tile, before.copy(), method)
-        moved, first = np.unique(before[before != after], return_index=True)
-        targets = after[before != after][first]
-        return pa.table({"label": labels.dictionary.take(moved), "target": labels.dictionary.take(targets)})
-
-    key = ["neighbourhood", "block", "visit"]
-    narrow = tiles.selectExpr(*key, "label", "label = pivot AS has_pivot", "asks", "answers", "buckets", "text")
-    # Rows that are partitioned by neighbourhood alone would satisfy the grouping, with all its tiles in one task.
-    return narrow.repartition(*key).groupBy(key).applyInArrow(merge, "label binary, target binary")
-
-
-def _linked(tile: pa.Table, classes: np.ndarray, method: OrderMinHash) -> np.ndarray:
-    """Merge the numbered classes of a tile's rows along verified links. The lower number survives."""
-    words = lower_words(tile["text"])
-    labelled = method.labelled_shingles(words)
-    sizes, bits = labelled.sizes, _shared_shingle_bits(labelled)
-    buckets = Ragged.of_lists(tile["buckets"]).values.reshape(len(tile), -1)
-    answers, min_shared = np.array(tile["answers"]), method.min_shared_buckets
-    for row in np.flatnonzero(tile["asks"]):
-        answers[row] = False
-        others = np.flatnonzero(answers & (classes != classes[row]))
-        others = others[(buckets[others] == buckets[row]).sum(axis=1) >= min_shared]
-        common = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
-        jaccard = common / (sizes[others] + sizes[row] - common)
-        closest = others[np.argsort(-jaccard)[: np.count_nonzero(jaccard >= method.threshold - _ROUNDING)]]
-        for other in closest:
-            if classes[other] == classes[row]:
-                continue
-            max_edits = int((1 - method.threshold) * max(len(words[row]), len(words[other])) + _ROUNDING)
-            if banded_distance(words[row], words[other], max_edits) is not None:
-                low, high = sorted((classes[row], classes[other]))
-                classes[classes == high] = low
-    return classes
-
-
-def _shared_shingle_bits(labelled: Ragged) -> np.ndarray:
-    """A row for each text, with one bit for each labelled shingle that several of the texts have."""
-    _, shingle, holders = np.unique(labelled.values, return_inverse=True, return_counts=True)
-    is_shared = (holders > 1)[shingle]
-    word, bit = np.divmod(np.cumsum(holders > 1, dtype=np.uint64)[shingle[is_shared]], np.uint64(64))
-    bits = np.zeros((len(labelled), int(word.max(initial=0)) + 1), np.uint64)
-    np.bitwise_or.at(bits, (labelled.rows[is_shared], word), np.uint64(1) << bit)
-    return bits
+    return save_step(fetched.select("node", "buckets", "text").dropDuplicates(["node"])).rows
 
 
 def _classes(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(save_step(labels).rows, "node", "left")
+    labelled = join_lookup(rows, labels, ["node"], "left", salt_by=["row"])
     labelled = save_step(labelled.select(*IDENTITY, "row", F.coalesce("label", "node").alias("label"))).rows
     classes = labelled.groupBy("label").agg(F.min(F.struct(*by_id(), "row")).alias("best"), F.count("*").alias("size"))
-    return labelled.join(save_step(classes).rows, "label").selectExpr(
+    return join_lookup(labelled, classes, ["label"], "inner", salt_by=["row"]).selectExpr(
         "doc_id", "best.doc_id AS class_id", "size AS class_size", "row = best.row AS kept", "text_hash"
     )

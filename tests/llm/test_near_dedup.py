@@ -14,6 +14,7 @@ from quaybook.llm import queries
 from quaybook.llm.alignment import banded_distance
 from quaybook.llm.near_dedup import BLOCK_WORDS, drop_near_duplicates, near_duplicates
 from quaybook.llm.order_minhash import OrderMinHash, lower_words
+from quaybook.llm.verification import Verifier
 from tests.comparing import data_dir, values
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents, given_rows, in_order, prose, with_clashing_columns
 
@@ -81,7 +82,7 @@ def test_sketches_notice_order_and_repeats():
     assert [np.mean(plain == other) for other in others] == pytest.approx([1, 1 / 4, 1 / 8], abs=0.07)
 
 
-@pytest.mark.parametrize("block_words", [BLOCK_WORDS, 1500])
+@pytest.mark.parametrize("block_words", [BLOCK_WORDS, 1500, 200])
 def test_classes_are_those_of_all_pairs_whatever_the_block_size(spark, block_words):
     rows = families()
     found = near_duplicates(documents(spark, rows), block_words=block_words)
@@ -89,6 +90,22 @@ def test_classes_are_those_of_all_pairs_whatever_the_block_size(spark, block_wor
     assert values(found.where("kept"), "doc_id", "class_size") == sorted(Counter(values(found, "class_id")).items())
 
 
+def test_the_work_on_a_long_chain_grows_with_its_length_and_not_its_square(spark, monkeypatch):
+    chance, chain, seats, merged = random.Random(5), [prose(1, 100)], [], Verifier._merged
+    while len(chain) < 1000:
+        words = chain[-1].split()
+        words[chance.randrange(len(words))] = f"new{len(chain)}"
+        chain.append(" ".join(words))
+
+    def count_seats(verifier, before, tiles):
+        seats.append(tiles.count())
+        return merged(verifier, before, tiles)
+
+    monkeypatch.setattr(Verifier, "_merged", count_seats)
+    assert set(values(near_duplicates(documents(spark, enumerate(chain)), block_words=4000), "class_id")) == {0}
+    assert sum(seats) < OrderMinHash().bands * len(chain)
+
+
 def test_the_job_matches_brute_force(spark):
     found = queries.near_duplicate_classes(spark, data_dir("sf0.001"))
     assert values(found, "doc_id", "class_id") == brute_force(given_rows("sf0.001"))
