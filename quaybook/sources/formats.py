@@ -29,17 +29,16 @@ def load_files(spark: SparkSession, path: str, file_type: str, schema: StructTyp
 
 def file_shapes(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Load each job's object with the parser for its `file_type`, and give the `outcome` and the file's shape."""
-    # Parquet comes last, so that no other file's content is left when the rows pass through Python.
-    measures = {"json": _with_json_shape, "csv": _with_csv_shape, "parquet": _with_parquet_shape}
-    supported = F.col("file_type").isin(*measures)
+    supported, extension = F.col("file_type").isin(*READER_OPTIONS), F.substring_index("file_path", ".", -1)
 
-    # The store is read once. Each type has a column, in which its files' content gives way to their shape.
-    files = stored_files(jobs.where(supported), objects, "ingestion_id", "file_type").select(
-        "ingestion_id", *(F.when(F.col("file_type") == name, F.col("content")).alias(name) for name in measures)
-    )
-    for name, measure in measures.items():
-        files = measure(files.withColumnRenamed(name, "content")).withColumnRenamed("shape", name).select(files.columns)
-    found = files.select("ingestion_id", F.lit(True).alias("found"), F.coalesce(*measures).alias("shape"))
+    def by_extension(files: DataFrame) -> DataFrame:
+        return _with_shapes(files.withColumn("file_type", extension))
+
+    # A path that ends in its job's type can be parsed before it meets the job. Bronze gives no file another path.
+    told = F.col("file_type") == extension
+    usual = stored_files(jobs.where(supported & told), objects, "ingestion_id", parse=by_extension)
+    others = _with_shapes(stored_files(jobs.where(supported & ~told), objects, "ingestion_id", "file_type"))
+    found = usual.unionByName(others).withColumn("found", F.lit(True))
 
     outcome = (
         F.when(~supported, "unsupported")
@@ -51,6 +50,17 @@ def file_shapes(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     return loaded.select("ingestion_id", "file_type", outcome.alias("outcome"), "shape.*")
 
 
+def _with_shapes(files: DataFrame) -> DataFrame:
+    """Replace `file_type` and `content` with the file's `shape`."""
+    # Each type has a column, in which its files' content gives way to their shape. So the files are read once.
+    measures = {"csv": _with_csv_shape, "json": _with_json_shape, "parquet": _with_parquet_shape}
+    by_type = {name: F.when(F.col("file_type") == name, F.col("content")) for name in measures}
+    files = files.withColumns(by_type).drop("file_type", "content")
+    for name, measure in measures.items():
+        files = measure(files.withColumnRenamed(name, "content")).withColumnRenamed("shape", name).select(files.columns)
+    return files.withColumn("shape", F.coalesce(*measures)).drop(*measures)
+
+
 def _with_json_shape(files: DataFrame) -> DataFrame:
     documents = parse_json(files, MapType(STRING, VariantType()))
     return documents.withColumn("shape", _shape(F.lit(1), "document"))

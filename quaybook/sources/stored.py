@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +24,27 @@ def unparsed(files: DataFrame) -> DataFrame:
     return files
 
 
-def attach_objects(
-    wanted: DataFrame,
-    objects: DataFrame,
-    parse: Parser = unparsed,
-    *,
-    on: Sequence[str] = ("file_path",),
-    wanted_count: int | None = None,
-) -> DataFrame:
-    """`parse` of the inner join of both, in the order that moves the fewest bytes. The rows are always the same.
+def attach_objects(wanted: DataFrame, objects: DataFrame, parse: Parser = unparsed) -> DataFrame:
+    """`parse` of the inner join on `file_path`. Objects of other sources and endpoints are dropped as they are read."""
+    folder = F.substring_index("file_path", "/", 2)
+    ((count, folders),) = wanted.agg(F.count("*"), F.collect_set(folder)).collect()
+    return join_and_parse(wanted, count, objects.where(folder.isin(folders)), parse, ["file_path"])
+
+
+def join_and_parse(wanted: DataFrame, count: int, objects: DataFrame, parse: Parser, on: list[str]) -> DataFrame:
+    """Join `count` wanted rows to their objects and parse those, in the order that moves the fewest bytes.
 
     A few files are picked by a broadcast, and dealt out to be parsed on all cores rather than the few that read
     them. If most files are wanted, as in a rebuild, they are parsed where they are read, and only their records
-    are shuffled. Otherwise the join comes first, so that no unwanted file is parsed.
+    are shuffled. Otherwise the join comes first, so that no unwanted file is parsed. The rows are always the same.
     """
-    spark, count = objects.sparkSession, wanted.count() if wanted_count is None else wanted_count
+    spark = objects.sparkSession
     if may_broadcast(spark, count):
-        picked = objects.join(F.broadcast(wanted), list(on))
+        picked = objects.join(F.broadcast(wanted), on)
         return parse(picked.repartition(spark.sparkContext.defaultParallelism, "file_path"))
     if count >= MIN_SHARE_TO_PARSE_FIRST * objects.count():
-        return parse(objects).join(wanted, list(on))
-    return parse(objects.join(wanted, list(on)))
+        return parse(objects).join(wanted, on)
+    return parse(objects.join(wanted, on))
 
 
 def stored_files(jobs: DataFrame, objects: DataFrame, *columns: str, parse: Parser = unparsed) -> DataFrame:

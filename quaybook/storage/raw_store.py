@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.naming import BATCH_ID_ENDING, byte_count, content_hash, content_type, folder_name
 from quaybook.runtime.scratch import Saved, materialize
 from quaybook.schemas import LONG, RAW_OBJECT, STRING, record
-from quaybook.sources.stored import Parser, attach_objects, unparsed
+from quaybook.sources.stored import Parser, join_and_parse, unparsed
 from quaybook.storage.table import FIRST_VERSION, Table
 
 SHELF = ("source", "endpoint", "month")
@@ -73,7 +73,7 @@ class RawStore:
         if self._may_repeat_paths():
             wanted, on = wanted.join(_last_copies(copies).drop("copies"), "file_path"), ["file_path", "copy"]
         objects = copies.select(*dict.fromkeys([*RAW_OBJECT.names, *on]))
-        return attach_objects(wanted, objects, parse, on=on, wanted_count=count).drop("copy")
+        return join_and_parse(wanted, count, objects, parse, on).drop("copy")
 
     def _copies(self) -> DataFrame:
         copies = self.table.read()

@@ -14,11 +14,11 @@ import pytest
 from quaybook.plans.housekeeping import create_export_tables
 from quaybook.plans.ingest import ingest_folder
 from quaybook.queries import files
-from quaybook.schemas import PARQUET_EXPORT
+from quaybook.schemas import LEDGER, PARQUET_EXPORT
 from quaybook.sources.formats import file_shapes, load_files
 from quaybook.sources.parquet_files import RECORDS_PER_BATCH, parse_parquet
 from quaybook.sources.tables import read_tables
-from tests.building import NOON, add_rows, at, deliver, files_of, frame, job, parquet_bytes, stored
+from tests.building import NOON, add_rows, at, deliver, files_of, frame, job, parquet_bytes, seeded, stored
 from tests.comparing import data_dir, dicts, run_sql, values
 
 SEATS = parquet_bytes(pa.table({"seats": [3, None], "event_id": ["a", "a"], "further": [1.5, 2.5]}))
@@ -139,6 +139,13 @@ def test_files_at_a_path_are_read_by_their_type(spark, tmp_path):
         load_files(spark, str(tmp_path), "xml")
 
 
+def test_the_jobs_type_decides_the_parser_whatever_the_path_says(spark, lake, as_if_large):
+    contents = {"a.csv": b"x,y\n1,2\n", "b.json": b"x\n1\n2\n"}
+    lake = seeded(lake, raw_objects=[stored(*file) for file in contents.items()])
+    jobs = frame(spark, LEDGER, [job(name, file_type="csv") for name in contents])
+    assert values(file_shapes(jobs, lake.store.objects()), "row_count", "column_count") == [(1, 2), (2, 1)]
+
+
 def test_landing_files_from_before_a_time_are_skipped(lake, tmp_path):
     landing = deliver(tmp_path / "landing", {"hall/events/old.json": b"{}", "hall/events/new.csv": b""})
     ingest_folder(lake, landing, [], since=at(1))
