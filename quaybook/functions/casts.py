@@ -25,6 +25,14 @@ TEXT_FORMS = {
 def parse_text(text: Column, type_name: str) -> Column:
     """Text as a value of a Spark SQL type, or null. The type `time` gives `HH:mm:ss` text."""
     value = F.rpad(text, len("HH:mm:ss"), ":00") if type_name == "time" else text.try_cast(type_name)
+    if type_name == "timestamp":
+        value = F.coalesce(value, _with_any_offset(text))
     if type_name not in TEXT_FORMS:
         return value
     return F.when(text.rlike(rf"\A{TEXT_FORMS[type_name]}\z"), value)
+
+
+def _with_any_offset(text: Column) -> Column:
+    """The instant of a timestamp whose offset may exceed the 18 hours that Spark's cast accepts."""
+    offset = F.right(text, F.lit(len("+HH:mm")))
+    return F.replace(text, offset, F.lit("Z")).try_cast("timestamp") - offset.try_cast("interval hour to minute")

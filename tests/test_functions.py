@@ -21,6 +21,8 @@ READINGS = {
     "timestamp": {
         "2026-08-14T20:00:00Z": EIGHT_PM,
         "2026-08-15T01:30:00+05:30": EIGHT_PM,
+        "2026-08-15T19:59:00+23:59": EIGHT_PM,
+        "2026-08-14T01:30:00-18:30": EIGHT_PM,
         "2026-08-14T19:00:00.25-01:00": EIGHT_PM.replace(microsecond=250_000),
     },
     "boolean": {"true": True, "FALSE": False, "True": True},
