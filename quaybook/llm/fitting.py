@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.llm.arrays import Ragged, chunks
+from quaybook.llm.arrays import Ragged, chunks, runs
 from quaybook.llm.corpus import save_step, texts_of
 from quaybook.runtime.in_tasks import Batches
 from quaybook.runtime.scratch import scratch_scope
 
+_BLOCK_VALUES = 2**16
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -34,10 +36,23 @@ class Features:
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return self.columns.holding(weights.take(self.columns.values) * self.values).sums()
+        products = np.zeros(len(self.columns))
+        for rows, columns, values in self._blocks():
+            products[rows] = columns.holding(weights.take(columns.values) * values).sums()
+        return products
 
     def transposed_times(self, row_weights: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns.values, np.repeat(row_weights, self.columns.sizes) * self.values, width)
+        products = np.zeros(width)
+        for rows, columns, values in self._blocks():
+            np.add.at(products, columns.values, np.repeat(row_weights[rows], columns.sizes) * values)
+        return products
+
+    def _blocks(self) -> Iterator[tuple[slice, Ragged, np.ndarray]]:
+        """A few rows at a time, so that no intermediate array is as large as the matrix."""
+        for rows in runs(self.columns.bounds[:-1] // _BLOCK_VALUES):
+            bounds = self.columns.bounds[rows.start : rows.stop + 1]
+            cells = slice(bounds[0], bounds[-1])
+            yield rows, Ragged(self.columns.values[cells], bounds - bounds[0]), self.values[cells]
 
 
 @dataclass(frozen=True)
@@ -81,7 +96,7 @@ def collect_examples(texts: DataFrame, features_of: Callable[[pa.Array], Feature
         sample = rows.where(fits).toArrow().sort_by([(name, "ascending") for name in order])
     columns = Ragged.of_lists(sample["columns"])
     is_used = np.bincount(columns.values) > 0
-    renumbered = columns.holding((np.cumsum(is_used) - 1)[columns.values])
+    renumbered = columns.holding((np.cumsum(is_used, dtype=np.int32) - 1)[columns.values])
     features = Features(renumbered, Ragged.of_lists(sample["values"]).values)
     return Examples(features, np.asarray(sample["label"]), np.flatnonzero(is_used))
 
