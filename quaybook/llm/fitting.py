@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, chunks, runs
@@ -64,6 +65,18 @@ class Examples:
     used: np.ndarray
 
 
+class StoredModel:
+    """Lets a dataclass of arrays and numbers be kept as one Parquet row, to be fitted once and applied in many jobs."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        (row,) = spark.read.parquet(folder).toArrow().to_pandas().to_dict("records")
+        return cls(**row)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
     """The sampled texts with their `label` and `draw`. The bound on labels lets them be broadcast to the texts.
 

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, chunk_slices
 from quaybook.llm.corpus import whole_text
-from quaybook.llm.fitting import Examples, Features, SampleBounds, collect_examples, labelled_texts, minimize, sigmoid
+from quaybook.llm.fitting import (
+    Examples,
+    Features,
+    SampleBounds,
+    StoredModel,
+    collect_examples,
+    labelled_texts,
+    minimize,
+    sigmoid,
+)
 from quaybook.llm.words import Words, scrambled, shingles
 
 FEATURE_BITS = 18
@@ -38,11 +47,11 @@ _OUTLINE = np.frombuffer(
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(StoredModel):
     """The weight of each feature, and the rising thresholds between the grades."""
 
     weights: np.ndarray
-    thresholds: tuple[float, ...]
+    thresholds: np.ndarray
 
     def grade(self, docs: DataFrame, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:
         """For each row: doc_id, `expected_grade`, the `tail_probability` of at least `min_grade`, and `kept`.
@@ -67,7 +76,7 @@ class QualityModel:
     def _tail(self, score: Column, grade: int) -> Column:
         if not 1 <= grade <= len(self.thresholds):
             raise ValueError(f"the least grade to ask for must be from 1 to {len(self.thresholds)}")
-        return 1 / (1 + F.exp(self.thresholds[grade - 1] - score))
+        return 1 / (1 + F.exp(float(self.thresholds[grade - 1]) - score))
 
     def _score(self, docs: DataFrame) -> Column:
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
@@ -102,7 +111,7 @@ def fit_quality(
     examples = collect_examples(labelled_texts(docs, labels, bounds), text_features, bounds)
     weights = np.zeros(_FIRST_HASHED + 2**FEATURE_BITS)
     weights[examples.used], thresholds = fit_cumulative_logit(examples, grades, penalty)
-    return QualityModel(weights, tuple(thresholds.tolist()))
+    return QualityModel(weights, thresholds)
 
 
 def fit_cumulative_logit(examples: Examples, grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, bounds_of, chunk_slices, chunks
 from quaybook.llm.corpus import texts_of
-from quaybook.llm.fitting import Examples, Features, SampleBounds, collect_examples, labelled_texts, minimize, sigmoid
+from quaybook.llm.fitting import (
+    Examples,
+    Features,
+    SampleBounds,
+    StoredModel,
+    collect_examples,
+    labelled_texts,
+    minimize,
+    sigmoid,
+)
 from quaybook.runtime.in_tasks import Batches
 
 FEATURE_BITS = 22
@@ -31,7 +40,7 @@ _FACTOR = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(StoredModel):
     """The hashed n-grams that count, with the log-count ratio and the regression weight of each."""
 
     columns: np.ndarray

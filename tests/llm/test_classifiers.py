@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quaybook.llm import queries
 from quaybook.llm.arrays import Ragged
 from quaybook.llm.fitting import Examples, Features, SampleBounds, collect_examples, labelled_texts
-from quaybook.llm.quality import fit_cumulative_logit, fit_quality, text_features
-from quaybook.llm.toxicity import character_ngrams, fit_toxicity, log_count_ratios
+from quaybook.llm.quality import QualityModel, fit_cumulative_logit, fit_quality, text_features
+from quaybook.llm.toxicity import ToxicityModel, character_ngrams, fit_toxicity, log_count_ratios
 from tests.building import frame
 from tests.comparing import data_dir, values
 from tests.llm.documents import ODD_ROWS, documents, in_order, prose, with_clashing_columns
@@ -119,3 +119,12 @@ def test_toxicity_without_labels_is_undecided(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, "toxic", []))
     assert values(model.score(documents(spark, [(1, "a text")]))) == [(1, 0.5, 1)]
     assert values(model.score(documents(spark, []))) == []
+
+
+def test_a_stored_model_scores_as_the_fitted_one(spark, tmp_path):
+    docs, given = (queries.read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    quality, toxicity = queries.quality_model(spark, data_dir("sf0.001")), fit_toxicity(docs, given)
+    quality.save(spark, f"{tmp_path}/quality")
+    toxicity.save(spark, f"{tmp_path}/toxicity")
+    assert values(QualityModel.load(spark, f"{tmp_path}/quality").grade(docs)) == values(quality.grade(docs))
+    assert values(ToxicityModel.load(spark, f"{tmp_path}/toxicity").score(docs)) == values(toxicity.score(docs))
