@@ -10,15 +10,13 @@ total is raised by one, so that no text is impossible. Nothing is pruned, and th
 A model is a folder: `words` has the count of every word, `ngrams` the counts of the longest n-grams by shard, and
 `contexts/N` the total and backoff weight of each context of N words. Only the frequent words are ever broadcast.
 To score, each block of documents asks the shards about its distinct n-grams, and then evaluates its own tokens.
-Words and n-grams are told apart by hashes of at least 62 bits.
+Words and n-grams are told apart by hashes of at least 62 bits. `katz_training` makes the tables.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import batched
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,33 +25,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.llm.arrays import Ragged, bounds_of, chunks
+from quaybook.llm.arrays import Ragged, chunks
 from quaybook.llm.corpus import save_step, texts_of
 from quaybook.llm.ngram_shards import (
-    END,
+    BLOCK_BYTES,
     FIRST_HASH,
+    SHARD_TOKENS,
     START,
     BlockNgrams,
-    distinct,
-    grouped_order,
+    counts_of,
+    frequent_words,
+    ids_of,
+    looked_up,
+    message_schema,
+    messages_of,
     ngram_keys,
     pack,
-    shard_of,
-    tokens_of,
+    unless_frequent,
     unpack,
+    words_in,
 )
 from quaybook.runtime.filesystem import FileSystem
 from quaybook.runtime.in_tasks import Batches
 from quaybook.runtime.scratch import scratch_path, scratch_scope
 
-# Counts above this are taken as reliable and are not discounted.
-MAX_DISCOUNTED = 5
-SHARD_TOKENS = 2_000_000
-# A word is frequent if it makes up more than one in this many tokens, so there are fewer than this many.
-MAX_FREQUENT_WORDS = 2**22
-
-_BLOCK_BYTES = 2**22
-_CHUNKS_PER_COUNT = 16
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -98,7 +93,7 @@ class KatzModel:
         summary, read, result = self.summary, self.spark.read.parquet, scratch_path(self.spark)
         contexts = read(*(f"{self.folder}/contexts/{length}" for length in range(1, summary.order)))
         is_frequent = (F.col("length") == 1) & (F.col("context") < FIRST_HASH)
-        words = _frequent_words(read(f"{self.folder}/words"), summary.min_frequent_count)
+        words = frequent_words(read(f"{self.folder}/words"), summary.min_frequent_count)
         weights = contexts.where(is_frequent).select("context", "total", "log_backoff").toArrow().to_pandas()
         frequent = self.spark.sparkContext.broadcast(words.join(weights.set_index("context")).fillna(0))
         tables = read(f"{self.folder}/ngrams").drop("spectra")
@@ -107,13 +102,13 @@ class KatzModel:
         def ask(batches: Batches) -> Batches:
             for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
                 ngrams = BlockNgrams.of(_ids_in(block), summary.order, summary.shards)
-                yield pa.record_batch({"block": np.repeat(block["block"], len(ngrams.shards)), **_messages(ngrams)})
+                yield pa.record_batch({"block": np.repeat(block["block"], len(ngrams.shards)), **messages_of(ngrams)})
 
         with scratch_scope(self.spark):
             blocks = save_step(_blocks(docs, frequent), tokens=F.sum("tokens"))
             # If far more is scored than was learnt from, each shard is copied to several tasks.
             lanes = (blocks.metrics["tokens"] or 0) // (2 * SHARD_TOKENS * summary.shards) + 1
-            questions = blocks.rows.mapInArrow(ask, f"block long, {_message_schema(summary.order)}")
+            questions = blocks.rows.mapInArrow(ask, f"block long, {message_schema(summary.order)}")
             answers = (
                 questions.withColumn("lane", F.pmod(F.hash("block"), lanes))
                 .groupBy("shard", "lane")
@@ -129,182 +124,13 @@ class KatzModel:
             return save_step(scores, result).rows
 
 
-def train_katz(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
-    """Count all n-grams of up to `order` words in all rows, and write the model to a new folder.
-
-    Words are parted by ASCII white space, with A to Z in lower case. A repeated row counts each time, and a null or
-    empty text counts as one end mark. A model of an empty table knows only the unknown word, and scores all texts 0.
-    """
-    if order < 2:
-        raise ValueError("backing off needs an order of at least 2")
-    spark, texts = docs.sparkSession, texts_of(docs).select("text")
-    by_block = texts.mapInArrow(_count_words, "word long, count long")
-    spectrum = F.array(*(F.count_if(F.col("count") == count) for count in range(MAX_DISCOUNTED + 2)))
-    totals = by_block.groupBy("word").agg(F.sum("count").alias("count"))
-    words = save_step(totals, f"{folder}/words", tokens=F.sum("count"), spectrum=spectrum)
-    tokens = words.metrics["tokens"] or 0
-    shards = max(-(-tokens // SHARD_TOKENS), spark.sparkContext.defaultParallelism)
-    min_frequent_count = tokens // MAX_FREQUENT_WORDS + 1
-    frequent = spark.sparkContext.broadcast(_frequent_words(words.rows, min_frequent_count))
-
-    ngrams = save_step(_count_ngrams(texts, frequent, order, shards), f"{folder}/ngrams").rows
-    cells = ngrams.select(F.posexplode("spectra")).groupBy("pos").sum("col").toArrow().sort_by("pos")
-    spectra = [words.metrics["spectrum"], *np.resize(cells.column(1), (order - 1, MAX_DISCOUNTED + 2)).tolist()]
-    discounts = [good_turing_discounts(spectrum) for spectrum in spectra]
-    freed = sum(count * kinds * (1 - discounts[0][count]) for count, kinds in enumerate(spectra[0]))
-    unknown_count, word_total = (freed, tokens) if freed else (1, tokens + 1)
-    summary = KatzSummary(order, shards, tokens, words.count, min_frequent_count, discounts, unknown_count, word_total)
-
-    shorter = None
-    for length in range(1, order):
-        weights = _context_weights(ngrams, shorter, length, summary, frequent)
-        shorter = save_step(weights, f"{folder}/contexts/{length}").rows
-    FileSystem(spark, folder).write_text(f"{folder}/summary.json", json.dumps(asdict(summary)))
-    return KatzModel(spark, folder)
-
-
-def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
-    """The share that is left of each small count, given how many n-grams have a count of 0, 1, 2 and so on.
-
-    Small or much copied corpora can give shares outside (0, 1]. Then fewer counts are discounted, and if no number
-    of them works, a count of 1 is halved.
-    """
-    shares = [0.5]
-    for largest in range(MAX_DISCOUNTED, 1, -1):
-        if not all(spectrum[1 : largest + 1]) or (reliable := (largest + 1) * spectrum[largest + 1] / spectrum[1]) >= 1:
-            continue
-        turing = [(count + 1) * spectrum[count + 1] / (count * spectrum[count]) for count in range(1, largest + 1)]
-        if all(reliable < share <= 1 for share in turing):
-            shares = [(share - reliable) / (1 - reliable) for share in turing]
-            break
-    return [1.0, *shares, *[1.0] * (MAX_DISCOUNTED + 1 - len(shares))]
-
-
-def _count_words(batches: Batches) -> Batches:
-    for hashes in batched((tokens_of(chunk["text"]).values for chunk in chunks(batches)), _CHUNKS_PER_COUNT):
-        yield pa.record_batch(list(np.unique(np.concatenate(hashes), return_counts=True)), names=["word", "count"])
-
-
-def _frequent_words(words: DataFrame, min_count: int) -> pd.DataFrame:
-    """The `word` hash and `count` of each frequent word, in the order of their ids."""
-    found = words.where((F.col("count") >= min_count) | (F.col("word") == END)).toArrow().to_pandas()
-    ranked = found[found["word"] != END].sort_values(["count", "word"], ascending=False)["word"]
-    in_order = pd.Index(np.concatenate([[START, END], ranked]), name="word")
-    return found.set_index("word").reindex(in_order, fill_value=0).reset_index()
-
-
-def _ids_of(texts: pa.Array, frequent: pd.Index) -> Ragged:
-    tokens = tokens_of(texts)
-    ranks = frequent.get_indexer(tokens.values)
-    return tokens.holding(np.where(ranks >= 0, ranks, tokens.values))
-
-
-def _message_schema(order: int) -> str:
-    return ", ".join(["shard long", *(f"word_{place} binary" for place in range(order))])
-
-
-def _messages(ngrams: BlockNgrams) -> dict[str, pa.Array]:
-    return {"shard": pa.array(ngrams.shards)} | {f"word_{place}": pack(ids) for place, ids in enumerate(ngrams.words)}
-
-
-def _words_in(messages: pa.Table | pa.RecordBatch, order: int) -> list[np.ndarray]:
-    return [unpack(messages[f"word_{place}"].drop_null()).values for place in range(order)]
-
-
-def _summed(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams, and the total of each."""
-    numbers, examples = distinct(ngram_keys(words))
-    return [column[examples] for column in words], np.bincount(numbers, counts).astype(np.int64)
-
-
-def _looked_up(wanted: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """Each column's value at each wanted key, or 0."""
-    places = pd.Index(keys).get_indexer(wanted)
-    return [np.append(column, 0)[places] for column in columns]
-
-
-def _counts_of(wanted: Sequence[np.ndarray], words: Sequence[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """How often each wanted n-gram ends one of a shard's counted n-grams."""
-    if len(wanted) < len(words):
-        words, counts = _summed(words[-len(wanted) :], counts)
-    return _looked_up(ngram_keys(wanted), ngram_keys(words), counts)[0]
-
-
-def _unless_frequent(ids: np.ndarray, of_rare: np.ndarray, by_rank: pd.Series) -> np.ndarray:
-    return np.where(ids >= FIRST_HASH, of_rare, by_rank.to_numpy().take(ids, mode="clip"))
-
-
-def _count_ngrams(texts: DataFrame, frequent: Broadcast, order: int, shards: int) -> DataFrame:
-    """A row for each shard: its n-grams, their `counts`, and the `spectra` of small counts for each length from 2."""
-
-    def count(batches: Batches) -> Batches:
-        ranks = pd.Index(frequent.value["word"])
-        for chunk in chunks(batches, size=_BLOCK_BYTES):
-            ngrams = BlockNgrams.of(_ids_of(chunk["text"], ranks), order, shards)
-            counts = ngrams.words[0].holding(np.bincount(ngrams.of_token))
-            yield pa.record_batch({**_messages(ngrams), "counts": pack(counts)})
-
-    def merge(messages: pa.Table) -> pa.Table:
-        words, counts = _summed(_words_in(messages, order), unpack(messages["counts"]).values)
-        by_length = [*(_summed(words[-length:], counts)[1] for length in range(2, order)), counts]
-        spectra = [int(np.sum(totals == count)) for totals in by_length for count in range(MAX_DISCOUNTED + 2)]
-        in_order, whole = grouped_order(np.zeros_like(counts), words[0]), bounds_of([len(counts)])
-        packed = [pack(Ragged(column[in_order], whole)) for column in (*words, counts)]
-        return pa.table([messages["shard"][:1], *packed, pa.array([spectra])], [*messages.column_names, "spectra"])
-
-    schema = f"{_message_schema(order)}, counts binary"
-    return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, f"{schema}, spectra array<long>")
-
-
-def _context_weights(
-    ngrams: DataFrame, shorter: DataFrame | None, length: int, summary: KatzSummary, frequent: Broadcast
-) -> DataFrame:
-    """The `total` and `log_backoff` of each context of `length` words, given those of the contexts one word shorter."""
-
-    def partial_sums(batches: Batches) -> Batches:
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            words, counts = _summed(_words_in(shard, summary.order)[-length - 1 :], unpack(shard["counts"]).values)
-            lower = _counts_of(words[1:], words, counts)
-            if length == 1:
-                lower = _unless_frequent(words[1], lower, frequent.value["count"])
-            numbers, examples = distinct(ngram_keys(words[:-1]))
-            context = [column[examples] for column in words[:-1]]
-            yield pa.record_batch(
-                {
-                    "shard": shard_of(context, summary.shards),
-                    "context": ngram_keys(context),
-                    "parent": ngram_keys(context[1:] or [np.zeros_like(examples)]),
-                    "count": np.bincount(numbers, counts).astype(np.int64),
-                    "freed": np.bincount(numbers, counts - summary.discounted(length + 1, counts)),
-                    "covered": np.bincount(numbers, summary.discounted(length, lower)),
-                }
-            )
-
-    schema = "shard long, context long, parent long, count long, freed double, covered double"
-    parts = ngrams.mapInArrow(partial_sums, schema)
-    if shorter is None:
-        parts = parts.withColumn("parent_total", F.lit(summary.word_total))
-    else:
-        parts = parts.join(shorter.selectExpr("context AS parent", "total AS parent_total"), "parent")
-    sums = parts.groupBy("shard", "context", "parent_total").agg(
-        *(F.sum(name).alias(name) for name in ("count", "freed", "covered"))
-    )
-    return sums.selectExpr(
-        "shard",
-        f"{length} AS length",
-        "context",
-        "IF(freed > 0, count, count + 1) AS total",
-        "log10(IF(freed > 0, freed, 1) / total) - log10((parent_total - covered) / parent_total) AS log_backoff",
-    )
-
-
 def _blocks(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """The documents as numbered blocks of packed word ids. The numbers are stable only once they are saved."""
 
     def encode(batches: Batches) -> Batches:
         ranks = pd.Index(frequent.value["word"])
-        for chunk in chunks(batches, size=_BLOCK_BYTES):
-            ids = _ids_of(chunk["text"], ranks)
+        for chunk in chunks(batches, size=BLOCK_BYTES):
+            ids = ids_of(chunk["text"], ranks)
             columns = {"doc_ids": chunk["doc_id"], "ids": pack(ids)}
             lists = {name: pa.ListArray.from_arrays([0, len(chunk)], column) for name, column in columns.items()}
             yield pa.record_batch({**lists, "tokens": [len(ids.values)]})
@@ -326,17 +152,17 @@ def _answer_schema(order: int) -> str:
 
 def _answer(questions: pa.Table, table: pa.Table, order: int) -> pa.Table:
     """What a shard knows of each ending of each n-gram that it is asked about: its count, and its context weights."""
-    words, counts = _words_in(table, order), unpack(table["counts"].drop_null()).values
+    words, counts = words_in(table, order), unpack(table["counts"].drop_null()).values
     asked = [unpack(questions[f"word_{place}"]) for place in range(order)]
     layout, wanted = asked[0], [column.values for column in asked]
     answers = {name: questions[name] for name in ("block", "shard")}
     for length in range(1, order + 1):
-        found = _counts_of(wanted[-length:], words, counts)
+        found = counts_of(wanted[-length:], words, counts)
         # A shard has only a part of a frequent word's count, and the block has all of it.
         answers[f"count_{length}"] = pack(layout.holding(found * (wanted[-1] >= FIRST_HASH) if length == 1 else found))
     for length in range(1, order):
         contexts = table.select(["context", "total", "log_backoff"]).filter(np.asarray(table["length"]) == length)
-        totals, backoffs = _looked_up(ngram_keys(wanted[-length:]), *map(np.asarray, contexts.columns))
+        totals, backoffs = looked_up(ngram_keys(wanted[-length:]), *map(np.asarray, contexts.columns))
         known = np.flatnonzero(totals)
         answers[f"total_{length}"] = pack(layout.holding(totals))
         answers[f"log_backoff_{length}"] = Ragged(backoffs[known], np.searchsorted(known, layout.bounds)).to_binary()
@@ -347,7 +173,7 @@ def _evaluate(block: pa.Table, answers: pa.Table, summary: KatzSummary, frequent
     """Score a block's documents, token by token, from the answers of the shards."""
     ids, answers = _ids_in(block), answers.sort_by("shard")
     of_token, places = BlockNgrams.of(ids, summary.order, summary.shards).of_token, ids.places
-    word_counts = _unless_frequent(ids.values, unpack(answers["count_1"]).values[of_token], frequent["count"])
+    word_counts = unless_frequent(ids.values, unpack(answers["count_1"]).values[of_token], frequent["count"])
 
     def context_weights(length: int) -> list[np.ndarray]:
         """The total and log backoff of the words before each token. They came with the answer for the token before."""
@@ -359,7 +185,7 @@ def _evaluate(block: pa.Table, answers: pa.Table, summary: KatzSummary, frequent
         if length > 1:
             return [np.where(places + 1 >= length, column, 0) for column in weights.values()]
         previous = np.where(places > 0, np.roll(ids.values, 1), START)
-        return [_unless_frequent(previous, column, frequent[name]) for name, column in weights.items()]
+        return [unless_frequent(previous, column, frequent[name]) for name, column in weights.items()]
 
     def log_probabilities(length: int) -> np.ndarray:
         if length == 1:

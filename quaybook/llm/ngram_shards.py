@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaybook.llm.arrays import Ragged, bounds_of
 from quaybook.llm.words import Words, sequence_hashes
@@ -23,6 +25,9 @@ from quaybook.llm.words import Words, sequence_hashes
 START, END = 0, 1
 # Hashes are at least this, and ranks are less.
 FIRST_HASH = 2**62
+# A block holds about this much text, and a shard the n-grams of about this many tokens.
+BLOCK_BYTES = 2**22
+SHARD_TOKENS = 2_000_000
 
 _BYTE_LIMITS = 128 ** np.arange(1, 9)
 
@@ -87,6 +92,55 @@ def grouped_order(shard: np.ndarray, word: np.ndarray) -> np.ndarray:
     return np.sort(keys) & 2**place_bits - 1
 
 
+def frequent_words(words: DataFrame, min_count: int) -> pd.DataFrame:
+    """The `word` hash and `count` of each frequent word, in the order of their ids."""
+    found = words.where((F.col("count") >= min_count) | (F.col("word") == END)).toArrow().to_pandas()
+    ranked = found[found["word"] != END].sort_values(["count", "word"], ascending=False)["word"]
+    in_order = pd.Index(np.concatenate([[START, END], ranked]), name="word")
+    return found.set_index("word").reindex(in_order, fill_value=0).reset_index()
+
+
+def ids_of(texts: pa.Array, frequent: pd.Index) -> Ragged:
+    tokens = tokens_of(texts)
+    ranks = frequent.get_indexer(tokens.values)
+    return tokens.holding(np.where(ranks >= 0, ranks, tokens.values))
+
+
+def message_schema(order: int) -> str:
+    return ", ".join(["shard long", *(f"word_{place} binary" for place in range(order))])
+
+
+def messages_of(ngrams: BlockNgrams) -> dict[str, pa.Array]:
+    return {"shard": pa.array(ngrams.shards)} | {f"word_{place}": pack(ids) for place, ids in enumerate(ngrams.words)}
+
+
+def words_in(messages: pa.Table | pa.RecordBatch, order: int) -> list[np.ndarray]:
+    return [unpack(messages[f"word_{place}"].drop_null()).values for place in range(order)]
+
+
+def summed(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams, and the total of each."""
+    numbers, examples = distinct(ngram_keys(words))
+    return [column[examples] for column in words], np.bincount(numbers, counts).astype(np.int64)
+
+
+def looked_up(wanted: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Each column's value at each wanted key, or 0."""
+    places = pd.Index(keys).get_indexer(wanted)
+    return [np.append(column, 0)[places] for column in columns]
+
+
+def counts_of(wanted: Sequence[np.ndarray], words: Sequence[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """How often each wanted n-gram ends one of a shard's counted n-grams."""
+    if len(wanted) < len(words):
+        words, counts = summed(words[-len(wanted) :], counts)
+    return looked_up(ngram_keys(wanted), ngram_keys(words), counts)[0]
+
+
+def unless_frequent(ids: np.ndarray, of_rare: np.ndarray, by_rank: pd.Series) -> np.ndarray:
+    return np.where(ids >= FIRST_HASH, of_rare, by_rank.to_numpy().take(ids, mode="clip"))
+
+
 def pack(numbers: Ragged) -> pa.Array:
     """Each row of non-negative numbers as bytes: seven bits to a byte, with the top bit set if more follow."""
     edges = bounds_of(np.searchsorted(_BYTE_LIMITS, numbers.values, side="right") + 1)

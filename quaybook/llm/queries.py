@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaybook.llm.byte_bpe import encode_documents
 from quaybook.llm.decontamination import contamination
 from quaybook.llm.exact_dedup import exact_duplicates
-from quaybook.llm.katz import train_katz
+from quaybook.llm.katz_training import train_katz
 from quaybook.llm.licences import scan_licences
 from quaybook.llm.near_dedup import near_duplicates
 from quaybook.llm.quality import QualityModel, fit_quality

@@ -7,8 +7,9 @@ from math import log10
 
 import pytest
 
-from quaybook.llm import katz, queries
-from quaybook.llm.katz import KatzModel, good_turing_discounts, train_katz
+from quaybook.llm import katz, katz_training, queries
+from quaybook.llm.katz import KatzModel
+from quaybook.llm.katz_training import good_turing_discounts, train_katz
 from tests.comparing import data_dir, values
 from tests.llm.documents import ODD_ROWS, documents, given_rows, in_order, prose, with_clashing_columns
 
@@ -82,7 +83,7 @@ def test_every_distribution_of_the_definition_sums_to_one():
 
 @pytest.mark.parametrize(("order", "frequent_words"), [(2, 1), (2, 200), (3, 200), (4, 10**6)])
 def test_scores_match_the_definition_whatever_is_broadcast(spark, tmp_path, monkeypatch, order, frequent_words):
-    monkeypatch.setattr(katz, "MAX_FREQUENT_WORDS", frequent_words)
+    monkeypatch.setattr(katz_training, "MAX_FREQUENT_WORDS", frequent_words)
     rows = [(id_, prose(id_, id_ % 90, 2500) if id_ % 3 else "Always the SAME É") for id_ in range(240)]
     train_katz(documents(spark, rows[:180]), str(tmp_path / "model"), order)
     monkeypatch.setattr(katz, "SHARD_TOKENS", 200)
