@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -69,6 +71,11 @@ class Ragged:
         """The place of each value within its row."""
         return np.arange(len(self.values)) - np.repeat(self.bounds[:-1], self.sizes)
 
+    def part(self, rows: slice) -> Ragged:
+        """Some consecutive rows, without copying their values."""
+        bounds = self.bounds[rows.start : rows.stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def holding(self, values: np.ndarray) -> Ragged:
         """The same rows with other values."""
         return Ragged(values, self.bounds)
@@ -103,3 +110,11 @@ def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> B
     """The same rows, in batches whose `column` holds about `size` bytes."""
     for batch in batches:
         yield from (batch[rows] for rows in chunk_slices(batch[column], size))
+        _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """A Python worker outlives its task, and its allocators would hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

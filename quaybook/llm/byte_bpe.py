@@ -15,12 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.llm.arrays import Ragged, bounds_of, chunks
+from quaybook.llm.arrays import Ragged, bounds_of, chunk_slices, chunks
 from quaybook.llm.corpus import texts_of
-from quaybook.llm.tokenizing import ENCODED_BYTES, SharedTokenizer
+from quaybook.llm.tokenizing import SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 
 _ENCODED = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
+# Offsets are worked out for so little text at a time, since that takes some thirty times its size.
+_DESCRIBED_BYTES = 2**18
+# Encoding tends to come last in a pipeline, when the JVM has taken most of an executor's memory.
+_CACHE_BYTES = 2**25
 
 
 def byte_characters() -> dict[int, str]:
@@ -72,12 +76,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, round_trip: bool =
 
     def encode(batches: Batches) -> Batches:
         vocabulary = ByteVocabulary(tokenizer.definition)
-        for chunk in chunks(batches, size=ENCODED_BYTES):
+        for chunk in chunks(batches, size=tokenizer.encoder.chunk_bytes):
             ids = tokenizer.encoder.encode(chunk["text"])
-            starts, ends = vocabulary.offsets(ids, Ragged.of_bytes(chunk["text"]))
-            lists = {"token_ids": ids.to_lists(), "token_starts": starts.to_lists(), "token_ends": ends.to_lists()}
-            decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **lists, **decoded})
+            for rows in chunk_slices(chunk["text"], _DESCRIBED_BYTES):
+                yield _described(chunk[rows], ids.part(rows), vocabulary, round_trip)
 
     schema = f"{_ENCODED}, decoded binary" if round_trip else _ENCODED
     return texts_of(docs).select("doc_id", "text").mapInArrow(encode, schema)
@@ -103,8 +105,15 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _described(texts: pa.RecordBatch, ids: Ragged, vocabulary: ByteVocabulary, round_trip: bool) -> pa.RecordBatch:
+    starts, ends = vocabulary.offsets(ids, Ragged.of_bytes(texts["text"]))
+    lists = {"token_ids": ids.to_lists(), "token_starts": starts.to_lists(), "token_ends": ends.to_lists()}
+    decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
+    return pa.record_batch({"doc_id": texts["doc_id"], **lists, **decoded})
+
+
 def _byte_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
     """The tokenizer, refused before any task starts if it is not byte-level."""
-    tokenizer = SharedTokenizer.of(spark, path, plain_specials=True)
+    tokenizer = SharedTokenizer.of(spark, path, plain_specials=True, cache_bytes=_CACHE_BYTES)
     ByteVocabulary(tokenizer.definition)
     return tokenizer

@@ -51,9 +51,7 @@ class Features:
     def _blocks(self) -> Iterator[tuple[slice, Ragged, np.ndarray]]:
         """A few rows at a time, so that no intermediate array is as large as the matrix."""
         for rows in runs(self.columns.bounds[:-1] // _BLOCK_VALUES):
-            bounds = self.columns.bounds[rows.start : rows.stop + 1]
-            cells = slice(bounds[0], bounds[-1])
-            yield rows, Ragged(self.columns.values[cells], bounds - bounds[0]), self.values[cells]
+            yield rows, self.columns.part(rows), self.columns.holding(self.values).part(rows).values
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from quaybook.llm.arrays import Ragged, bounds_of, chunks, runs
 from quaybook.llm.corpus import by_id, save_step, texts_of
 from quaybook.llm.folders import new_task_folder, task_folder
-from quaybook.llm.tokenizing import ENCODED_BYTES, SharedTokenizer
+from quaybook.llm.tokenizing import SharedTokenizer
 from quaybook.runtime.in_tasks import Batches
 from quaybook.runtime.scratch import scratch_scope
 
@@ -79,7 +79,7 @@ def write_token_files(
     fs, root = new_task_folder(spark, folder)
 
     def tokenize(batches: Batches) -> Batches:
-        for chunk in chunks(batches, size=ENCODED_BYTES):
+        for chunk in chunks(batches, size=tokenizer.encoder.chunk_bytes):
             ids = tokenizer.encoder.encode(chunk["text"])
             values = np.insert(ids.values.astype(dtype), ids.bounds[1:], end_id)
             ended = Ragged(values, bounds_of(ids.sizes + 1))

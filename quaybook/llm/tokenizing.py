@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,7 @@ from tokenizers import Tokenizer
 
 from quaybook.llm.arrays import Ragged, bounds_of
 
-# A worker forgets half of what it has encoded when that takes about this much memory.
 CACHE_BYTES = 2**26
-# Each call looks through all that the worker remembers, so it should bring about this much text.
-ENCODED_BYTES = 2**22
 
 _PIECES_PER_CALL = 256
 # A character that ends in one of these bytes may be white space.
@@ -43,10 +41,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Encodes columns of texts as the library would encode each whole text without adding special tokens.
 
-    With `plain_specials`, the name of a special token in a text is encoded as ordinary text.
+    With `plain_specials`, the name of a special token in a text is encoded as ordinary text. The encoder forgets half
+    of the pieces that it knows when they take more than `cache_bytes`.
     """
 
-    def __init__(self, definition: str, plain_specials: bool) -> None:
+    def __init__(self, definition: str, plain_specials: bool, cache_bytes: int = CACHE_BYTES) -> None:
+        self._cache_bytes = cache_bytes
+        # Each call looks through all known pieces, so it should bring about this much text.
+        self.chunk_bytes = cache_bytes // 16 + 1
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
@@ -70,7 +72,7 @@ class BatchEncoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces. Those that are new are encoded and remembered."""
-        if self._known.nbytes > CACHE_BYTES:
+        if self._known.nbytes > self._cache_bytes:
             # The pieces that turned up last tend to be the rarest.
             self._known = self._known[: len(self._known) // 2]
         places = np.asarray(pc.index_in(self._known["piece"], pieces).fill_null(-1))
@@ -113,9 +115,10 @@ class SharedTokenizer:
     _sent: Broadcast
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, *, plain_specials: bool) -> SharedTokenizer:
+    def of(cls, spark: SparkSession, path: str, **options: Any) -> SharedTokenizer:
+        """The options are those of `BatchEncoder`."""
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(spark.sparkContext.broadcast({"definition": definition, "plain_specials": plain_specials}))
+        return cls(spark.sparkContext.broadcast({"definition": definition, **options}))
 
     @property
     def definition(self) -> str:

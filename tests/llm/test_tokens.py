@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from quaybook.llm import queries, tokenizing
+from quaybook.llm import queries
 from quaybook.llm.byte_bpe import decode_documents, encode_documents
 from quaybook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from quaybook.llm.token_files import decode_values, encode_values, read_blocks, read_token_files, write_token_files
@@ -50,11 +50,11 @@ def test_texts_in_pieces_get_the_ids_of_whole_texts(name, texts):
     assert [ids.tolist() for ids in found] == [whole(name, text).ids for text in texts]
 
 
-def test_a_tokenizer_that_marks_the_start_of_a_text_gets_texts_whole(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 0)
+def test_a_tokenizer_that_marks_the_start_of_a_text_gets_texts_whole():
     marking = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     marking.normalizer = normalizers.Prepend("_")
-    encoder, texts = BatchEncoder(marking.to_str(), plain_specials=False), [prose(1, 900), prose(2, 900)]
+    encoder = BatchEncoder(marking.to_str(), plain_specials=False, cache_bytes=0)
+    texts = [prose(1, 900), prose(2, 900)]
     for _ in range(2):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [marking.encode(text).ids for text in texts]
 
