@@ -46,6 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, its byte-level token ids with their offsets, and `n_tokens`, which is 0 for a null text."""
+    # This stage needs the most memory in Python, so its workers get their texts a few megabytes at a time.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return encode_documents(docs, tokenizer_file(BYTE_TOKENIZER)).selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
 
 
