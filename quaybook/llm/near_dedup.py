@@ -71,10 +71,11 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 def _neighbourhoods(nodes: DataFrame, min_shared: int) -> DataFrame:
     """The `neighbourhood` of each node that may have a near duplicate, its `links`, and how `typical` it is."""
     entries = nodes.select("node", F.explode("buckets").alias("link"))
-    shared = save_step(entries.groupBy("link").count().where("count > 1"))
+    shared = save_step(entries.groupBy("link").count().where("count > 1")).rows
     by_fullness = F.sort_array(F.collect_list(F.struct("count", "link")))["link"]
+    # Both sides come straight from a shuffle, so adaptive execution splits a hot bucket without counting it again.
     held = (
-        join_lookup(entries, shared, ["link"], "inner", salt_by=["node"])
+        entries.join(shared, "link")
         .groupBy("node")
         .agg(by_fullness.alias("links"), F.sum("count").alias("typical"))
         .where(F.size("links") >= min_shared)
