@@ -6,14 +6,30 @@ import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 from quaybook.llm.warc import MalformedRecord, Message
 
 # A compressed body that grows beyond this is reported, so that it cannot take a task down.
 MAX_INFLATED_BYTES = 2**28
 
+# Encodings that pages declare, and the superset that browsers read instead (WHATWG Encoding Standard).
+SUPERSETS = {
+    "ascii": "cp1252",
+    "big5": "big5hkscs",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+    "tis-620": "cp874",
+}
+
 # The HTML elements that break a line of text.
 BLOCK_ELEMENTS = """address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th title tr
@@ -29,6 +45,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*|\r)?\n")
 _MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_READ_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -66,28 +84,54 @@ def without_transfer_coding(response: Message) -> bytes:
 
 def payload_text(response: Message, payload: bytes) -> str:
     """The payload inflated and decoded: by its byte order mark, the header, the markup, or else as UTF-8."""
-    coding = (response.get("Content-Encoding") or "identity").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        payload = _inflated(payload)
-    elif coding != "identity":
-        raise MalformedRecord(f"the content coding {coding} is not supported")
+    for coding in reversed((response.get("Content-Encoding") or "").lower().replace(",", " ").split()):
+        payload = payload if coding == "identity" else _inflated(payload, coding)
     marked = [encoding for mark, encoding in _MARKS.items() if payload.startswith(mark)]
-    declared = _CHARSET.findall(f"{response.get('Content-Type')} {payload[:1024].decode('latin-1')}")
-    for encoding in [*marked, *declared]:
+    # Markup that can be read a byte at a time is not in a wider encoding, whatever it says.
+    in_markup = [name for name in _declared(payload[:1024].decode("latin-1")) if name[:6] not in ("utf-16", "utf-32")]
+    for encoding in [*marked, *_declared(response.get("Content-Type") or ""), *in_markup]:
         with suppress(LookupError, UnicodeError):
             return payload.decode(encoding, "replace")
     return payload.decode(errors="replace")
 
 
-def _inflated(payload: bytes) -> bytes:
+def _declared(text: str) -> Iterator[str]:
+    """The encoding to read for each known charset that the text names."""
+    for label in _CHARSET.findall(text):
+        with suppress(LookupError):
+            name = codecs.lookup(label).name
+            yield SUPERSETS.get(name, name)
+
+
+def _inflated(payload: bytes, coding: str) -> bytes:
+    if coding in ("gzip", "x-gzip", "deflate"):
+        inflated = _through_zlib(payload)
+    elif coding in _ARROW_CODECS:
+        inflated = _through_arrow(payload, _ARROW_CODECS[coding])
+    else:
+        raise MalformedRecord(f"the content coding {coding} is not supported")
+    if inflated is None:
+        raise MalformedRecord("the compressed body is damaged")
+    if len(inflated) > MAX_INFLATED_BYTES:
+        raise MalformedRecord(f"the body inflates to more than {MAX_INFLATED_BYTES} bytes")
+    return inflated
+
+
+def _through_zlib(payload: bytes) -> bytes | None:
     # The first takes a gzip or zlib header, the second none, as some servers send it.
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            inflated = zlib.decompressobj(window).decompress(payload, MAX_INFLATED_BYTES + 1)
-            if len(inflated) > MAX_INFLATED_BYTES:
-                raise MalformedRecord(f"the body inflates to more than {MAX_INFLATED_BYTES} bytes")
-            return inflated
-    raise MalformedRecord("the compressed body is damaged")
+            return zlib.decompressobj(window).decompress(payload, MAX_INFLATED_BYTES + 1)
+    return None
+
+
+def _through_arrow(payload: bytes, codec: str) -> bytes | None:
+    inflated = bytearray()
+    with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+        while len(inflated) <= MAX_INFLATED_BYTES and (part := stream.read(_READ_BYTES)):
+            inflated += part
+        return bytes(inflated)
+    return None
 
 
 def _lines(markup: str, blocks: frozenset[str] = frozenset(BLOCK_ELEMENTS)) -> list[str]:

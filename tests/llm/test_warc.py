@@ -7,6 +7,7 @@ import json
 import time
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from quaybook.llm import web_pages
@@ -76,6 +77,39 @@ def test_payloads_are_joined_inflated_and_decoded():
     assert text_of(response(b"")) == [""]
 
 
+@pytest.mark.parametrize(("coding", "codec"), [("br", "brotli"), ("zstd", "zstd"), ("gzip", "gzip")])
+def test_every_usual_content_coding_is_undone_within_the_bound(coding, codec, monkeypatch):
+    def packed(data):
+        return pa.compress(data, codec, asbytes=True)
+
+    assert text_of(response(packed(LONG_TEXT.encode()), f"Content-Encoding: {coding}")) == [LONG_TEXT]
+    assert text_of(response(packed(gzip.compress(b"tea")), f"Content-Encoding: gzip, {coding.upper()}")) == ["tea"]
+    assert text_of(response(b"", f"Content-Encoding: {coding}")) == [""]
+    monkeypatch.setattr(web_pages, "MAX_INFLATED_BYTES", 100)
+    for body, problem in [(packed(bytes(101)), "inflates"), (b"\xff" * 9, "damaged")]:
+        (row,) = derivatives(response(body, f"Content-Encoding: {coding}"))
+        assert problem in row["problem"]
+
+
+@pytest.mark.parametrize(
+    ("label", "encoding", "text"),
+    [
+        ("ISO-8859-1", "cp1252", "“5 €”"),
+        ("us-ascii", "cp1252", "café"),
+        ("gb2312", "gbk", "镕炉"),
+        ("Shift_JIS", "cp932", "①"),
+        ("euc-kr", "cp949", "똠"),
+        ("utf-16", "utf-8", "café"),
+    ],
+)
+def test_a_charset_in_the_markup_means_what_it_means_to_a_browser(label, encoding, text):
+    assert text_of(response(f"<meta charset={label}>{text}".encode(encoding), "Content-Type: text/html")) == [text]
+
+
+def test_the_header_may_declare_utf_16():
+    assert text_of(response("café".encode("utf-16-be"), "Content-Type: text/plain; charset=UTF-16BE")) == ["café"]
+
+
 def test_only_successful_text_is_converted():
     assert text_of(response(b"gone", status="404 Not Found")) == []
     assert text_of(response(b"x", "Content-Type: image/png")) == []
