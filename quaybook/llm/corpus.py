@@ -11,7 +11,10 @@ These rules hold for all operators of this package:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.runtime.scratch import Saved, save
@@ -43,17 +46,23 @@ def by_id() -> list[Column]:
     return [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("text_hash")]
 
 
+@contextmanager
+def restoring_settings(spark: SparkSession, *names: str) -> Iterator[None]:
+    """Give these settings of the session their present values again when the block ends."""
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def save_step(rows: DataFrame, folder: str | None = None, **metrics: Column) -> Saved:
     """Like `save`, for steps as large as the corpus: it compresses hard and frees the step's shuffle files."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _STEP_SETTINGS}
-    try:
+    with restoring_settings(rows.sparkSession, *_STEP_SETTINGS):
         for name, value in _STEP_SETTINGS.items():
-            conf.set(name, value)
+            rows.sparkSession.conf.set(name, value)
         return save(rows, folder, **metrics)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
