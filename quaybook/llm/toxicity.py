@@ -31,10 +31,10 @@ from quaybook.llm.fitting import (
 from quaybook.runtime.in_tasks import Batches
 
 FEATURE_BITS = 22
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 4, 5, 6)
 
 _COLUMNS = 2**FEATURE_BITS
-# So little text is hashed at once, since each character makes three n-grams that are copied several times.
+# So little text is hashed at once, since each character makes four n-grams that are copied several times.
 _HASHED_BYTES = 2**17
 _FACTOR = np.uint32(0x9E3779B1)
 

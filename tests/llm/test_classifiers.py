@@ -79,7 +79,7 @@ def test_ngrams_are_of_characters_and_stay_within_their_text():
     texts = ["", "é", "Abab\nabab", "abab abab", "東京🙂x"]
     found = character_ngrams(pa.array(texts))
     padded = [f" {' '.join(text.lower().split())} " for text in texts]
-    plain = [{text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1)} for text in padded]
+    plain = [{text[at : at + n] for n in (3, 4, 5, 6) for at in range(len(text) - n + 1)} for text in padded]
     assert found.sizes.tolist() == list(map(len, plain))
     assert found[2].tolist() == found[3].tolist() == character_ngrams(pa.array(texts[3:4]))[0].tolist()
 
