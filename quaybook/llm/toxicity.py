@@ -8,6 +8,7 @@ of those that they would drown the few insults in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,9 @@ NGRAM_LENGTHS = (3, 4, 5, 6)
 _COLUMNS = 2**FEATURE_BITS
 # So little text is hashed at once, since each character makes four n-grams that are copied several times.
 _HASHED_BYTES = 2**17
+# A longer text is hashed in overlapping stretches.
+_STRETCH_CHARACTERS = 2**18
+_COUNTS_PER_BATCH = 2**16
 _FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -103,11 +107,20 @@ def character_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> Ragge
 def _hashed_ngrams(texts: pa.Array, wanted: np.ndarray | None) -> Ragged:
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
     bounds = bounds_of(np.asarray(pc.utf8_length(padded)))
-    utf32 = Ragged.of_bytes(padded).values.tobytes().decode().encode("utf-32-le")
-    points = np.maximum(np.frombuffer(utf32, "<u4"), ord(" "))
-    row_starts = np.repeat(np.arange(len(texts)) * _COLUMNS, np.diff(bounds))
-
-    hashes, cells = points * _FACTOR, []
+    points = np.frombuffer(Ragged.of_bytes(padded).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    row_bounds, distinct = np.arange(len(texts) + 1) * _COLUMNS, np.zeros(0, np.int64)
+    for start in range(0, len(points), _STRETCH_CHARACTERS):
+        end = start + _STRETCH_CHARACTERS + max(NGRAM_LENGTHS) - 1
+        row_starts = np.repeat(row_bounds[:-1], np.diff(bounds.clip(start, end)))
+        cells = np.concatenate([distinct, *_cells(np.maximum(points[start:end], ord(" ")), row_starts, wanted)])
+        cells.sort()
+        distinct = cells[np.diff(cells, prepend=-1) > 0]
+    return Ragged(distinct & _COLUMNS - 1, np.searchsorted(distinct, row_bounds))
+
+
+def _cells(points: np.ndarray, row_starts: np.ndarray, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
+    """For each length, the n-grams that lie within one text, as the start of that text's row plus their column."""
+    hashes = points * _FACTOR
     for length in range(2, max(NGRAM_LENGTHS) + 1):
         hashes = ((hashes ^ hashes >> 15)[:-1] + points[length - 1 :]) * _FACTOR
         if length in NGRAM_LENGTHS:
@@ -115,10 +128,7 @@ def _hashed_ngrams(texts: pa.Array, wanted: np.ndarray | None) -> Ragged:
             counted = first_rows == row_starts[length - 1 :]
             if wanted is not None:
                 counted &= wanted.take(columns)
-            cells.append(first_rows[counted] + columns[counted])
-    in_order = np.sort(np.concatenate(cells))
-    distinct = in_order[np.diff(in_order, prepend=-1) > 0]
-    return Ragged(distinct & _COLUMNS - 1, np.searchsorted(distinct, np.arange(len(texts) + 1) * _COLUMNS))
+            yield first_rows[counted] + columns[counted]
 
 
 def log_count_ratios(
@@ -138,16 +148,19 @@ def _ngram_counts(texts: DataFrame) -> list[np.ndarray]:
     """The hashed n-grams in rising order, and the numbers of clean and of toxic texts that have each."""
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros((2, _COLUMNS), np.int64)
+        counts = np.zeros((2, _COLUMNS), np.int32)
         for chunk in chunks(batches):
             ngrams = character_ngrams(chunk["text"])
             label_starts = np.repeat(np.asarray(chunk["label"]) * _COLUMNS, ngrams.sizes)
-            np.add.at(counts.reshape(-1), label_starts + ngrams.values, 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"column": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    by_task = texts.select("label", "text").mapInArrow(count, "column long, clean long, toxic long")
-    totals = by_task.groupBy("column").sum("clean", "toxic").toArrow().sort_by("column")
+            np.add.at(counts.reshape(-1), label_starts + ngrams.values, np.int32(1))
+        seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        found = pa.table({"column": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+        yield from found.to_batches(_COUNTS_PER_BATCH)
+
+    by_task = texts.select("label", "text").mapInArrow(count, "column int, clean int, toxic int")
+    # A task gives each column once, so summing before the shuffle would only fill memory.
+    sums = by_task.repartition("column").groupBy("column").agg(F.sum("clean").cast("int"), F.sum("toxic").cast("int"))
+    totals = sums.toArrow().sort_by("column")
     return [np.asarray(column) for column in totals.columns]
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quaybook.llm import queries
+from quaybook.llm import queries, toxicity
 from quaybook.llm.arrays import Ragged
 from quaybook.llm.fitting import Examples, Features, SampleBounds, collect_examples, labelled_texts
 from quaybook.llm.quality import QualityModel, fit_cumulative_logit, fit_quality, text_features
 from quaybook.llm.toxicity import ToxicityModel, character_ngrams, fit_toxicity, log_count_ratios
 from tests.building import frame
 from tests.comparing import data_dir, values
-from tests.llm.documents import ODD_ROWS, documents, in_order, prose, with_clashing_columns
+from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashing_columns
 
 
 def labels(spark, name, rows):
@@ -84,6 +86,24 @@ def test_ngrams_are_of_characters_and_stay_within_their_text():
     assert found[2].tolist() == found[3].tolist() == character_ngrams(pa.array(texts[3:4]))[0].tolist()
 
 
+def test_no_ngram_is_lost_between_the_stretches_of_a_text(monkeypatch):
+    texts = pa.array([prose(1, 40), "", "東京🙂x", prose(2, 25)])
+    whole = character_ngrams(texts).to_lists()
+    for stretch in (1, 7, 64):
+        monkeypatch.setattr(toxicity, "_STRETCH_CHARACTERS", stretch)
+        assert character_ngrams(texts).to_lists() == whole
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size():
+    texts = pa.array([LONG_TEXT * 4])
+    tracemalloc.start()
+    try:
+        character_ngrams(texts)
+        assert tracemalloc.get_traced_memory()[1] / texts.nbytes < 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_ratios_are_those_of_naive_bayes_where_the_counts_tell():
     columns, ratios = log_count_ratios(np.arange(3), np.array([0, 900, 2]), np.array([9, 90, 0]), 1, 10)
     assert columns.tolist() == [0]
