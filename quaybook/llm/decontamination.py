@@ -5,7 +5,9 @@ NUMBER UNIT; case, spacing and punctuation do not count. Windows of the template
 at the same offset form an alignment, which counts only if its slots are filled consistently: where the item repeats
 a value, the document must repeat its own, and different values must stay different.
 
-A name is a capitalised word. A second template leaves the names as they are, and so finds copies in any other case.
+Each text has three forms of template. The first leaves names as they are, and so finds copies in any other case. In
+the second, each capitalised word is a name. In the third, "Mary Jane" or "two hundred" fills one slot, as "Bob" or
+"12" does. Such a slot counts as one matched token, so that long names alone cannot make a match.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from quaybook.runtime.scratch import scratch_path, scratch_scope
 KEYS_PER_PASS = 4_000_000
 
 # English words that fill a slot of each type.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-    dozen""".split()
+SMALL_NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen""".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+MULTIPLIERS = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*SMALL_NUMBERS, *TENS, *MULTIPLIERS]
 UNIT_NAMES = """second minute hour day week month year millimeter millimetre centimeter centimetre meter metre kilometer
     kilometre yard mile milligram gram kilogram ounce pound ton tonne milliliter millilitre liter litre pint quart
     gallon acre hectare cent dollar euro rupee degree volt watt joule calorie""".split()
@@ -36,6 +40,9 @@ PRONOUNS = "he she him her his hers himself herself".split()
 
 # In a template, a literal word is its hash and a slot is one of these.
 NUMBER, UNIT, NAME, PRONOUN = range(4)
+# Marks a word that belongs to the slot before it.
+_CONTINUATION = -1
+_FORMS = ("with_names", "without_names", "joined")
 
 # Chinese and Japanese have no spaces, so each of their characters is a token.
 _UNSPACED = r"぀-鿿"
@@ -115,7 +122,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` with its lower-cased `tokens`, and give a row for each `form` of its `template`."""
+    """Replace `text` with its lower-cased `tokens`, and give a row for each `form` of its `template`.
+
+    `joined_edges` has the token at which each entry of the joined form starts, and then the one after the last.
+    """
     units = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *OTHER_UNITS]
 
     def canonical(token: Column) -> Column:
@@ -131,6 +141,14 @@ def _templates(texts: DataFrame) -> DataFrame:
         is_name = (written != F.get("tokens", place)) & _is_literal(kind) & written.rlike(r"^\p{Lu}.*\p{Ll}")
         return F.when(is_name, NAME).otherwise(kind)
 
+    def unless_continuing(kind: Column, place: Column) -> Column:
+        is_compound = F.get("tokens", place).isin(MULTIPLIERS) | F.get("tokens", place - 1).isin(*TENS, *MULTIPLIERS)
+        continues = (kind == F.get("without_names", place - 1)) & ((kind == NAME) | (kind == NUMBER) & is_compound)
+        return F.when(continues, _CONTINUATION).otherwise(kind)
+
+    def starts_entry(number: Column) -> Column:
+        return ~F.get("marked", number - 1).eqNullSafe(_CONTINUATION)
+
     # In capitals, ß is written SS.
     written = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     return (
@@ -138,8 +156,11 @@ def _templates(texts: DataFrame) -> DataFrame:
         .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
         .withColumn("with_names", F.transform("tokens", canonical))
         .withColumn("without_names", F.transform("with_names", unless_name))
-        .select("*", F.posexplode(F.array("with_names", "without_names")).alias("form", "template"))
-        .drop("text", "written", "with_names", "without_names")
+        .withColumn("marked", F.transform("without_names", unless_continuing))
+        .withColumn("joined", F.array_remove("marked", _CONTINUATION))
+        .withColumn("joined_edges", F.filter(F.sequence(F.lit(1), F.size("marked") + 1), starts_entry))
+        .select("*", F.posexplode(F.array(*_FORMS)).alias("form", "template"))
+        .drop("text", "written", "marked", *_FORMS)
     )
 
 
@@ -149,7 +170,7 @@ def _is_literal(kind: Column) -> Column:
 
 def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     """A row for each `width` and `position`, with the `key` of the template there."""
-    last = F.size("tokens") - F.col("width") + 1
+    last = F.size("template") - F.col("width") + 1
     return (
         templates.withColumn("width", F.explode(widths))
         .withColumn("position", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
@@ -158,56 +179,81 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 
 
 def _spelled_out(windows: DataFrame, owner: Sequence[str], rules: MatchRules) -> DataFrame:
-    """Windows with their own `words` and `kinds`. One with few literals has a hash of its words as `anchor`."""
-    words, kinds = (F.slice(name, "position", "width") for name in ("tokens", "template"))
-    literals = F.size(F.filter("kinds", _is_literal))
-    narrow = windows.select(*owner, "form", "position", "key", words.alias("words"), kinds.alias("kinds"))
-    return narrow.withColumn("anchor", F.when(literals < rules.min_literals, F.xxhash64("words")).otherwise(0))
+    """Windows with their `kinds`, `words` and token `edges`. With few literals, `anchor` is a hash of the words."""
+    plain_edges = F.sequence("position", F.col("position") + F.col("width"))
+    joined_edges = F.slice("joined_edges", "position", F.col("width") + 1)
+    edges = F.when(F.col("form") == _FORMS.index("joined"), joined_edges).otherwise(plain_edges)
+    first, literals = F.array_min("edges"), F.size(F.filter("kinds", _is_literal))
+
+    def words_between(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("own_tokens", start - first + 1, end - start), " ")
+
+    # The window's tokens are cut out first, or the whole text would be copied for each window to reach the lambdas.
+    return (
+        windows.withColumns({"edges": edges, "kinds": F.slice("template", "position", "width")})
+        .withColumn("own_tokens", F.slice("tokens", first, F.array_max("edges") - first))
+        .withColumn("words", F.zip_with(F.slice("edges", 1, "width"), F.slice("edges", 2, "width"), words_between))
+        .withColumn("anchor", F.when(literals < rules.min_literals, F.xxhash64("own_tokens")).otherwise(0))
+        .select(*owner, "form", "position", "key", "edges", "words", "kinds", "anchor")
+    )
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     templates = _templates(items.withColumn("item_hash", F.xxhash64("text")))
-    sized = templates.withColumn("item_tokens", F.size("tokens")).where(F.col("item_tokens") >= rules.min_item_tokens)
-    return _spelled_out(_windows(sized, F.array(F.least("item_tokens", F.lit(rules.window)))), _ITEM, rules)
+    sized = templates.withColumn("item_tokens", F.size("tokens")).where(F.size("template") >= rules.min_item_tokens)
+    return _spelled_out(_windows(sized, F.array(F.least(F.size("template"), F.lit(rules.window)))), _ITEM, rules)
 
 
 def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
     """For each document, item and offset between them: the item's matched `places`, and how its slots are filled."""
-    items = index.withColumnsRenamed({"position": "item_position", "words": "item_words"})
+    items = index.withColumnsRenamed({"position": "item_position", "words": "item_words", "edges": "item_edges"})
     token_pairs = hits.join(items, ["form", "key", "anchor"]).select(
         *IDENTITY,
         *_ITEM,
         "form",
-        "item_position",
+        "edges",
+        "item_edges",
         (F.col("position") - F.col("item_position")).alias("offset"),
         F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "pair"),
     )
-    pair = "struct(item_position + step AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)"
-    aligned = token_pairs.groupBy(*IDENTITY, *_ITEM, "form", "offset").agg(F.collect_set(F.expr(pair)).alias("pairs"))
+    pair = "struct(item_edges[step] AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)"
+    aligned = token_pairs.groupBy(*IDENTITY, *_ITEM, "form", "offset").agg(
+        F.collect_set(F.expr(pair)).alias("pairs"),
+        F.min(F.array_min("edges")).alias("first_token"),
+        F.max(F.array_max("edges") - 1).alias("last_token"),
+    )
     slotted = aligned.withColumn("slots", F.filter("pairs", lambda pair: pair.kind.between(NUMBER, NAME)))
-
-    def distinct(*fields: str) -> Column:
-        return F.size(F.array_distinct(F.arrays_zip(*(F.col("slots")[field] for field in fields))))
-
-    # A one-to-one substitution has as many distinct pairs as it has old values and new values.
-    conflicts = distinct("old", "new") - F.least(distinct("old"), distinct("new"))
     return slotted.select(
         *IDENTITY,
         *_ITEM,
-        "offset",
+        "form",
+        "first_token",
+        "last_token",
         F.col("pairs.place").alias("places"),
-        (1 - conflicts / F.greatest(F.size("slots"), F.lit(1))).alias("consistency"),
+        (1 - _conflicts("slots") / F.greatest(F.size("slots"), F.lit(1))).alias("consistency"),
         F.exists("slots", lambda slot: slot.old != slot.new).alias("reparameterised"),
     )
 
 
+def _conflicts(slots: str) -> Column:
+    """How many distinct replacements contradict the one-to-one substitution that the slots before them have set."""
+    replacements = F.array_distinct(F.transform(F.sort_array(slots), lambda slot: F.array(slot.old, slot.new)))
+
+    def extended(substitution: Column, pair: Column) -> Column:
+        is_taken = F.exists(substitution, lambda known: (known[0] == pair[0]) | (known[1] == pair[1]))
+        return F.when(is_taken, substitution).otherwise(F.array_append(substitution, pair))
+
+    return F.size(replacements) - F.size(F.aggregate(replacements, F.array().cast("array<array<string>>"), extended))
+
+
 def _matches(alignments: DataFrame, rules: MatchRules) -> DataFrame:
     ranked = F.struct(
         F.size("places").alias("length"),
         "consistency",
-        (F.col("offset") + F.array_min("places")).alias("first_token"),
-        (F.col("offset") + F.array_max("places")).alias("last_token"),
+        (-F.col("form")).alias("plainness"),
+        "first_token",
+        "last_token",
         "reparameterised",
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
@@ -217,5 +263,5 @@ def _matches(alignments: DataFrame, rules: MatchRules) -> DataFrame:
         .agg((covered / F.col("item_tokens")).alias("coverage"), F.max(ranked).alias("best"))
         .where((F.col("coverage") >= rules.min_coverage) | (F.col("best.length") >= rules.min_passage_tokens))
         .select(*IDENTITY, "item_id", "coverage", "best.*")
-        .drop("length")
+        .drop("length", "plainness")
     )

@@ -43,6 +43,39 @@ def test_copies_are_found_and_lookalikes_are_not(spark):
     assert values(found, "doc_id", "item_id", "reparameterised", "first_token") == expected
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    def walk(one, other, far="two hundred twenty-five", less="3 million", last=None):
+        return WALK.format(one, far, "km", other, less, "km", one, *(last or (one, other)))
+
+    longer, short = walk("Mary Jane Lee", "Jean-Luc Lee"), ITEMS[0][1]
+    mixed_up = walk("Ann Hart", "Omar Hart", far="forty-one", less="forty-one", last=("Cy Young", "Di Young"))
+    docs = documents(spark, [(1, f"so now {longer} say"), (2, short), (3, mixed_up)])
+    found = benchmark_matches(docs, benchmark(spark, [(1, short), (2, longer)]))
+    assert values(found, "doc_id", "item_id", "consistency", "reparameterised", "first_token", "last_token") == [
+        (1, 1, 1, True, 3, 42),
+        (1, 2, 1, False, 3, 42),
+        (2, 1, 1, False, 1, 26),
+        (2, 2, 1, True, 1, 26),
+    ]
+
+
+def test_capitalised_neighbours_change_no_match_and_long_names_make_none(spark):
+    items = [
+        (1, "Alice asks what the old miller once said to Alice"),
+        (2, "The Upper Valley Water Board and the Lower Valley Joint Chamber of Trade are in dispute over which weir?"),
+    ]
+    rows = [
+        (1, "Question: Zoë asks what the old miller once said to Zoë. Answer: nothing"),
+        (2, f"Question: {items[0][1]}. Answer: nothing"),
+        (3, "Ann and the Duke of York are in town"),
+    ]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert values(found, "doc_id", "consistency", "reparameterised", "first_token", "last_token") == [
+        (1, 1, True, 2, 11),
+        (2, 1, False, 2, 11),
+    ]
+
+
 def test_alignments_add_up_and_each_has_its_own_substitution(spark):
     interrupted = " ".join(word + " sic" * (place % 10 == 9) for place, word in enumerate(ITEMS[1][1].split()))
     twice = " ".join(WALK.format(a, 5, "km", b, 2, "km", a, a, b) for a, b in [("Ann", "Ben"), ("Cy", "Di")])
