@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.llm.byte_bpe import encode_documents
-from quaybook.llm.corpus import save_step
+from quaybook.llm.corpus import restoring_settings, save_step
 from quaybook.llm.decontamination import drop_contaminated
 from quaybook.llm.exact_dedup import drop_exact_duplicates
 from quaybook.llm.near_dedup import drop_near_duplicates
@@ -23,6 +23,8 @@ from quaybook.llm.tokenizing import tokenizer_file
 from quaybook.runtime.scratch import scratch_path, scratch_scope
 from quaybook.session import build_session
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is more likely sound than junk, by a model of the folder's labels. Null and blank texts go."""
@@ -47,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, its byte-level token ids with their offsets, and `n_tokens`, which is 0 for a null text."""
     # This stage needs the most memory in Python, so its workers get their texts a few megabytes at a time.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set(BATCH_SETTING, "4m")
     return encode_documents(docs, tokenizer_file(BYTE_TOKENIZER)).selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
 
 
@@ -64,9 +66,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's documents, and give the tokens as stored in `output_dir` or the shared folder.
 
     Each stage's result is written as Parquet and read again by the next, so a lost executor costs a part of one stage.
+    The session's settings are left as they were.
     """
     docs, result = read_documents(spark, sf_dir), output_dir or scratch_path(spark, "corpus")
-    with scratch_scope(spark):
+    with scratch_scope(spark), restoring_settings(spark, BATCH_SETTING):
         folders = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), result]
         for (_, stage), folder in zip(STAGES, folders, strict=True):
             with scratch_scope(spark):
