@@ -31,8 +31,10 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id", "int(doc_id <> 2) AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, folder, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+    batch_bytes = spark.conf.get(corpus_pipeline.BATCH_SETTING)
     decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), tokenizer_file(queries.BYTE_TOKENIZER))
     assert values(decoded, "doc_id", "text") == [(0, first), (1, second)]
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == batch_bytes
 
 
 @pytest.mark.parametrize("name", STAGES)
