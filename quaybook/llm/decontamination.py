@@ -8,6 +8,10 @@ a value, the document must repeat its own, and different values must stay differ
 Each text has three forms of template. The first leaves names as they are, and so finds copies in any other case. In
 the second, each capitalised word is a name. In the third, "Mary Jane" or "two hundred" fills one slot, as "Bob" or
 "12" does. Such a slot counts as one matched token, so that long names alone cannot make a match.
+
+A window that is mostly slots would match any table of figures. It counts where it matches word for word, and where the
+templates go on matching, forwards or backwards, until they hold enough literal words. An item with too few of those
+is looked for as one whole template, in which the names and units that a document leaves unchanged count as literal.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ class MatchRules:
     # Tokens in a window. An item with fewer is one window, unless it is too short to tell from everyday text.
     window: int = 8
     min_item_tokens: int = 5
-    # A window with fewer literal words would match any table of figures, so it must match word for word.
+    # The literal words that a matching stretch needs over its whole length, unless it matches word for word.
     min_literals: int = 4
     # The share of an alignment's slots that must fit one substitution. Below 1, since numbers coincide by chance.
     min_consistency: float = 0.8
@@ -81,15 +85,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     """
     result = scratch_path(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        index = save_step(_item_windows(benchmark, rules), widths=F.collect_set(F.size("words")))
+        index = save_step(_item_windows(benchmark, rules), widths=F.collect_set(F.least("width", F.lit(rules.window))))
         windows = _windows(_templates(texts_of(docs)), F.lit(index.metrics["widths"] or [rules.window]))
         passes = index.count // KEYS_PER_PASS + 1
         hits = []
         for number in range(passes):
-            keys = index.rows.where(F.pmod("key", passes) == number).select("key").distinct()
-            found = windows.join(F.broadcast(keys), "key", "left_semi")
-            hits.append(save_step(_spelled_out(found, IDENTITY, rules).drop("kinds")).rows)
-        alignments = _alignments(reduce(DataFrame.union, hits), index.rows)
+            found = _looked_up(windows, index.rows.where(F.pmod("seed", passes) == number))
+            hits.append(save_step(_spelled_out(found, IDENTITY).drop("kinds", "width", "verbatim")).rows)
+        alignments = _alignments(reduce(DataFrame.union, hits), index.rows, rules)
         return save_step(_matches(alignments, rules), result).rows
 
 
@@ -174,54 +177,123 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     return (
         templates.withColumn("width", F.explode(widths))
         .withColumn("position", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-        .withColumn("key", F.xxhash64(F.slice("template", "position", "width")))
+        .withColumn("key", F.xxhash64(_window_kinds()))
+    )
+
+
+def _window_kinds() -> Column:
+    return F.slice("template", "position", "width")
+
+
+def _looked_up(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The stretches of the documents that have a key of the index. A wide one is hashed only where its seed is."""
+    shapes = index.groupBy("seed").agg(F.collect_set(F.struct("lead", "width", "verbatim")).alias("shapes"))
+    seeded = windows.withColumnRenamed("key", "seed").drop("width").join(F.broadcast(shapes), "seed")
+    return (
+        seeded.select("*", F.inline("shapes"))
+        .withColumn("position", F.col("position") - F.col("lead"))
+        .where(F.col("position").between(1, F.size("template") - F.col("width") + 1))
+        .withColumn("key", F.xxhash64(_window_kinds()))
+        .join(F.broadcast(index.select("key").distinct()), "key", "left_semi")
     )
 
 
-def _spelled_out(windows: DataFrame, owner: Sequence[str], rules: MatchRules) -> DataFrame:
-    """Windows with their `kinds`, `words` and token `edges`. With few literals, `anchor` is a hash of the words."""
+def _spelled_out(windows: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Windows with their `kinds`, `words` and token `edges`. If `verbatim`, `anchor` is a hash of the words."""
     plain_edges = F.sequence("position", F.col("position") + F.col("width"))
     joined_edges = F.slice("joined_edges", "position", F.col("width") + 1)
     edges = F.when(F.col("form") == _FORMS.index("joined"), joined_edges).otherwise(plain_edges)
-    first, literals = F.array_min("edges"), F.size(F.filter("kinds", _is_literal))
+    first = F.array_min("edges")
 
     def words_between(start: Column, end: Column) -> Column:
         return F.array_join(F.slice("own_tokens", start - first + 1, end - start), " ")
 
     # The window's tokens are cut out first, or the whole text would be copied for each window to reach the lambdas.
     return (
-        windows.withColumns({"edges": edges, "kinds": F.slice("template", "position", "width")})
+        windows.withColumns({"edges": edges, "kinds": _window_kinds()})
         .withColumn("own_tokens", F.slice("tokens", first, F.array_max("edges") - first))
         .withColumn("words", F.zip_with(F.slice("edges", 1, "width"), F.slice("edges", 2, "width"), words_between))
-        .withColumn("anchor", F.when(literals < rules.min_literals, F.xxhash64("own_tokens")).otherwise(0))
-        .select(*owner, "form", "position", "key", "edges", "words", "kinds", "anchor")
+        .withColumn("anchor", F.when(F.col("verbatim"), F.xxhash64("own_tokens")).otherwise(0))
+        .select(*owner, "form", "position", "width", "key", "edges", "words", "kinds", "verbatim", "anchor")
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows to look for. `seed` is the key of their plain window with most literals, `lead` entries in."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     templates = _templates(items.withColumn("item_hash", F.xxhash64("text")))
     sized = templates.withColumn("item_tokens", F.size("tokens")).where(F.size("template") >= rules.min_item_tokens)
-    return _spelled_out(_windows(sized, F.array(F.least(F.size("template"), F.lit(rules.window)))), _ITEM, rules)
+    windows = _widened(_windows(sized, F.array(F.least(F.size("template"), F.lit(rules.window)))), rules)
+
+    def rated(lead: Column) -> Column:
+        return F.struct(F.size(F.filter(F.slice("kinds", lead + 1, rules.window), _is_literal)), lead.alias("lead"))
+
+    leads = F.sequence(F.lit(0), F.greatest(F.col("width") - rules.window, F.lit(0)))
+    return (
+        _spelled_out(windows, _ITEM)
+        .withColumn("lead", F.array_max(F.transform(leads, rated))["lead"])
+        .withColumn("seed", F.xxhash64(F.slice("kinds", F.col("lead") + 1, rules.window)))
+    )
+
+
+def _widened(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Mark windows with too few literals as `verbatim`, and add the least wider ones with enough, or the whole item."""
+    start, end, size = F.col("position"), F.col("position") + F.col("width") - 1, F.size("template")
+    literals = F.filter(F.sequence(F.lit(1), size), lambda place: _is_literal(F.get("template", place - 1)))
+    ahead = F.get(F.filter(literals, lambda place: place >= start), rules.min_literals - 1)
+    behind = F.get(F.reverse(F.filter(literals, lambda place: place <= end)), rules.min_literals - 1)
+    is_sparse = F.size(F.filter(_window_kinds(), _is_literal)) < rules.min_literals
+    has_words = F.size(F.array_remove("template", NUMBER)) >= rules.min_literals
 
+    def stretch(first: Column, last: Column, verbatim: Column = F.lit(False)) -> Column:
+        return F.struct(first.alias("position"), (last - first + 1).alias("width"), verbatim.alias("verbatim"))
 
-def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
+    stretches = F.array(
+        stretch(start, end, is_sparse),
+        F.when(is_sparse & ahead.isNotNull(), stretch(start, ahead)),
+        F.when(is_sparse & behind.isNotNull(), stretch(behind, end)),
+        F.when((start == 1) & has_words & (F.size(literals) < rules.min_literals), stretch(start, size)),
+    )
+    return (
+        windows.withColumn("stretches", F.array_compact(stretches))
+        .drop("position", "width")
+        .select("*", F.inline("stretches"))
+        .withColumn("key", F.xxhash64(_window_kinds()))
+    )
+
+
+def _shared_words() -> Column:
+    """The number of a matched window's literal words, and of the different names and units that stayed the same."""
+
+    def stayed(word: Column, step: Column) -> Column:
+        return F.get("kinds", step).isin(NAME, UNIT) & (word == F.get("item_words", step))
+
+    return F.size(F.filter("kinds", _is_literal)) + F.size(F.array_distinct(F.filter("words", stayed)))
+
+
+def _alignments(hits: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
     """For each document, item and offset between them: the item's matched `places`, and how its slots are filled."""
     items = index.withColumnsRenamed({"position": "item_position", "words": "item_words", "edges": "item_edges"})
-    token_pairs = hits.join(items, ["form", "key", "anchor"]).select(
+    matched = (
+        hits.join(items, ["form", "key", "anchor"])
+        .where(F.col("verbatim") | (_shared_words() >= rules.min_literals))
+        .withColumns({"first_token": F.array_min("edges"), "last_token": F.array_max("edges") - 1})
+        .withColumn("places", F.slice("item_edges", 1, "width"))
+    )
+    token_pairs = matched.select(
         *IDENTITY,
         *_ITEM,
         "form",
-        "edges",
-        "item_edges",
+        "first_token",
+        "last_token",
         (F.col("position") - F.col("item_position")).alias("offset"),
-        F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "pair"),
+        F.explode(F.arrays_zip("places", "kinds", "item_words", "words")).alias("pair"),
     )
-    pair = "struct(item_edges[step] AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)"
+    pair = "struct(pair.places AS place, pair.kinds AS kind, pair.item_words AS old, pair.words AS new)"
     aligned = token_pairs.groupBy(*IDENTITY, *_ITEM, "form", "offset").agg(
         F.collect_set(F.expr(pair)).alias("pairs"),
-        F.min(F.array_min("edges")).alias("first_token"),
-        F.max(F.array_max("edges") - 1).alias("last_token"),
+        F.min("first_token").alias("first_token"),
+        F.max("last_token").alias("last_token"),
     )
     slotted = aligned.withColumn("slots", F.filter("pairs", lambda pair: pair.kind.between(NUMBER, NAME)))
     return slotted.select(

@@ -43,6 +43,40 @@ def test_copies_are_found_and_lookalikes_are_not(spark):
     assert values(found, "doc_id", "item_id", "reparameterised", "first_token") == expected
 
 
+def test_questions_dense_in_slots_are_found_with_other_values_and_tables_of_figures_are_not(spark):
+    gift = "{} has {} dollars. {} gives him {} dollars. How many dollars does {} have?"
+    convert = "Convert {} miles to km. How many km is {} miles?"
+
+    def figures(first, unit=""):
+        return ", ".join(f"{number} {unit}" for number in range(first, first + 40))
+
+    items = [
+        (1, gift.format("Tom", 5, "Ann", 3, "Tom")),
+        (2, convert.format(5, 12)),
+        (3, f"sort the list {figures(1)} and then {figures(101)}"),
+        (4, f"Add {figures(1, 'kg')} and 93 kg."),
+        (5, "How many feet are 3 miles?"),
+        (6, f"{prose(6, 40)} Tom owes Ann 5 euros, Ann owes Joe 3 euros, Joe owes Tom 2 euros but {prose(7, 40)}"),
+    ]
+    cases = [
+        (gift.format("Sam", 8, "Eve", 4, "Sam"), (1, 1, 45)),
+        (gift.format("Sam Lee", "two hundred", "Mary Jane", 4, "Sam Lee"), (1, 1, 49)),
+        (convert.format(7, 30), (2, 1, 41)),
+        (f"sort the list {figures(201)} and then {figures(301)}", (3, 1, 115)),
+        ("How many feet are 9 yards?", (5, 1, 36)),
+        ("Cy owes Di 9 cents, Di owes Ed 6 cents, Ed owes Cy 4 cents but", (6, 16 / 96, 46)),
+        (gift.format("Sam", 8, "Eve", 8, "Joe"), None),
+        ("Walk 7 yards to inches. So many inches is 30 yards.", None),
+        (f"{figures(201)} and then {figures(301)}", None),
+        (f"Take {figures(201, 'kg')} and 9 kg.", None),
+    ]
+    rows = [(id_, f"{prose(id_ + 10, 30)} {text} {prose(id_ + 50, 30)}") for id_, (text, _) in enumerate(cases)]
+    found = benchmark_matches(documents(spark, [*rows, (99, cases[0][0])]), benchmark(spark, items))
+    expected = [(id_, *match, 31, True) for id_, (_, match) in enumerate(cases) if match]
+    columns = ("doc_id", "item_id", "coverage", "last_token", "first_token", "reparameterised")
+    assert values(found, *columns) == [*expected, (99, 1, 1, 15, 1, True)]
+
+
 def test_names_and_numbers_of_several_words_fill_one_slot(spark):
     def walk(one, other, far="two hundred twenty-five", less="3 million", last=None):
         return WALK.format(one, far, "km", other, less, "km", one, *(last or (one, other)))
