@@ -12,6 +12,8 @@ the second, each capitalised word is a name. In the third, "Mary Jane" or "two h
 A window that is mostly slots would match any table of figures. It counts where it matches word for word, and where the
 templates go on matching, forwards or backwards, until they hold enough literal words. An item with too few of those
 is looked for as one whole template, in which the names and units that a document leaves unchanged count as literal.
+
+An item too short to tell from running text must be a whole line or document, with the same signs and punctuation.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.corpus import IDENTITY, save_step, texts_of, whole_text, with_findings, without
-from quaybook.runtime.scratch import scratch_path, scratch_scope
+from quaybook.runtime.scratch import Saved, scratch_path, scratch_scope
 
 # One pass over the corpus looks for about this many broadcast keys. A larger benchmark takes more passes.
 KEYS_PER_PASS = 4_000_000
@@ -57,6 +59,7 @@ _TOKEN = "|".join(
         rf"[{_UNSPACED}]|[$€£¥](?=[0-9])|[%°](?<=[0-9].)",
     ]
 )
+_VISIBLE = r"[^\h\v]"
 _ITEM = ("item_id", "item_hash", "item_tokens")
 
 
@@ -64,7 +67,7 @@ _ITEM = ("item_id", "item_hash", "item_tokens")
 class MatchRules:
     """When a document counts as holding an item."""
 
-    # Tokens in a window. An item with fewer is one window, unless it is too short to tell from everyday text.
+    # Tokens in a window. An item with fewer is one window, unless it is so short that it must be a whole line.
     window: int = 8
     min_item_tokens: int = 5
     # The literal words that a matching stretch needs over its whole length, unless it matches word for word.
@@ -85,15 +88,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     """
     result = scratch_path(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        index = save_step(_item_windows(benchmark, rules), widths=F.collect_set(F.least("width", F.lit(rules.window))))
+        items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+        index = save_step(_item_windows(items, rules), widths=F.collect_set(F.least("width", F.lit(rules.window))))
         windows = _windows(_templates(texts_of(docs)), F.lit(index.metrics["widths"] or [rules.window]))
-        passes = index.count // KEYS_PER_PASS + 1
         hits = []
-        for number in range(passes):
-            found = _looked_up(windows, index.rows.where(F.pmod("seed", passes) == number))
+        for part in _passes(index, "seed"):
+            found = _looked_up(windows, part)
             hits.append(save_step(_spelled_out(found, IDENTITY).drop("kinds", "width", "verbatim")).rows)
         alignments = _alignments(reduce(DataFrame.union, hits), index.rows, rules)
-        return save_step(_matches(alignments, rules), result).rows
+        matches = _matches(alignments, rules)
+        short = save_step(_short_items(items, rules))
+        if short.count:
+            for part in _passes(short, "key"):
+                matches = matches.unionByName(save_step(_line_matches(texts_of(docs), part)).rows)
+        return save_step(matches, result).rows
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -124,6 +132,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return without(docs, benchmark_matches(docs, benchmark, rules))
 
 
+def _passes(index: Saved, key: str) -> list[DataFrame]:
+    """The index in parts that are small enough to broadcast."""
+    passes = index.count // KEYS_PER_PASS + 1
+    return [index.rows.where(F.pmod(key, passes) == number) for number in range(passes)]
+
+
+def _tokens(text: Column | str, pattern: str = _TOKEN) -> Column:
+    # In capitals, ß is written SS.
+    return F.regexp_extract_all(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit(pattern), 0)
+
+
+def _line_key(text: Column) -> Column:
+    """A hash of the tokens and all signs between them, whatever their case and spacing. Null for a blank text."""
+    spelling = F.lower(F.array_join(_tokens(text, f"{_TOKEN}|{_VISIBLE}"), " "))
+    return F.when(text.rlike(_VISIBLE), F.xxhash64(spelling))
+
+
+def _short_items(items: DataFrame, rules: MatchRules) -> DataFrame:
+    sized = items.withColumns({"item_hash": F.xxhash64("text"), "item_tokens": F.size(_tokens("text"))})
+    short = sized.where(F.col("item_tokens") < rules.min_item_tokens)
+    return short.select(*_ITEM, _line_key(F.col("text")).alias("key")).where(F.isnotnull("key"))
+
+
+def _line_matches(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The matches of items that are a whole text or one of its lines, each at the first such line."""
+    keyed = texts.withColumn("lines", F.split("text", r"\R")).withColumn(
+        "keys", F.transform(F.array_append("lines", F.col("text")), _line_key)
+    )
+    found = keyed.withColumn("key", F.explode_outer(F.array_distinct("keys"))).join(F.broadcast(items), "key")
+    # The last key is that of the whole text, which has no lines before it.
+    lines_before = F.slice("lines", 1, ((F.array_position("keys", F.col("key")) - 1) % F.size("lines")).cast("int"))
+    matches = found.withColumn("before", F.size(_tokens(F.array_join(lines_before, "\n")))).select(
+        *IDENTITY,
+        *_ITEM,
+        F.lit(1.0).alias("coverage"),
+        F.lit(1.0).alias("consistency"),
+        (F.col("before") + 1).alias("first_token"),
+        (F.col("before") + F.col("item_tokens")).alias("last_token"),
+        F.lit(False).alias("reparameterised"),
+    )
+    return matches.distinct().drop("item_hash", "item_tokens")
+
+
 def _templates(texts: DataFrame) -> DataFrame:
     """Replace `text` with its lower-cased `tokens`, and give a row for each `form` of its `template`.
 
@@ -152,10 +203,8 @@ def _templates(texts: DataFrame) -> DataFrame:
     def starts_entry(number: Column) -> Column:
         return ~F.get("marked", number - 1).eqNullSafe(_CONTINUATION)
 
-    # In capitals, ß is written SS.
-    written = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     return (
-        texts.withColumn("written", written)
+        texts.withColumn("written", _tokens("text"))
         .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
         .withColumn("with_names", F.transform("tokens", canonical))
         .withColumn("without_names", F.transform("with_names", unless_name))
@@ -218,9 +267,8 @@ def _spelled_out(windows: DataFrame, owner: Sequence[str]) -> DataFrame:
     )
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+def _item_windows(items: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows to look for. `seed` is the key of their plain window with most literals, `lead` entries in."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     templates = _templates(items.withColumn("item_hash", F.xxhash64("text")))
     sized = templates.withColumn("item_tokens", F.size("tokens")).where(F.size("template") >= rules.min_item_tokens)
     windows = _widened(_windows(sized, F.array(F.least(F.size("template"), F.lit(rules.window)))), rules)

@@ -117,6 +117,28 @@ def test_alignments_add_up_and_each_has_its_own_substitution(spark):
     assert values(found, "doc_id", "item_id", "coverage", "consistency") == [(1, 2, 1, 1), (2, 1, 1, 1)]
 
 
+def test_short_items_are_found_as_whole_lines_or_documents_with_their_signs(spark):
+    product = "What is 17 * 23?"
+    items = [(1, product), (1, product), (2, "Größe?\nWhy not?"), (3, " \n"), (4, None)]
+    rows = [
+        (1, product),
+        (1, product),
+        (2, f"{prose(1, 30)}\r\n\n  WHAT is\xa017*23 ?\r\n{prose(2, 30)}\n{product}"),
+        (3, "GRÖSSE?\nWHY NOT?\n"),
+        (4, "What is 17 + 23?"),
+        (5, "What is 1 7 * 23?"),
+        (6, f"{prose(1, 30)} {product}"),
+        (7, "\n"),
+        (8, None),
+    ]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert values(found, "doc_id", "item_id", "coverage", "first_token", "last_token", "reparameterised") == [
+        (1, 1, 1, 1, 4, False),
+        (2, 1, 1, 31, 34, False),
+        (3, 2, 1, 1, 3, False),
+    ]
+
+
 def test_odd_rows_and_a_benchmark_that_takes_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "KEYS_PER_PASS", 60)
     items = benchmark(spark, [(None, prose(4, 60)), (7, LONG_TEXT[-200:]), (7, LONG_TEXT[-200:]), (8, None), (9, "")])
